@@ -16,6 +16,8 @@ FORECAST = "Previsão"
 SETTLED = "Liquidação Normal"
 SETTLED_EARLY = "Liquidação Antecipada"
 
+NET_COLUMNS = ("numero_total_parcelas", "valor_liquido_venda", "valor_liquido_parcela")
+
 _CLOCK_TIME = r"^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
 
 

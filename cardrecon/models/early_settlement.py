@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.functions.reports import SETTLED_EARLY, has_status, sale_date
 from cardrecon.operators.versions import INSTALMENT, by_instalment, newest
-from cardrecon.storage.scratch import materialize, new_folder
+from cardrecon.storage.scratch import materialize, materialize_and_measure, new_folder
 
 FEATURES = ["identificacao_loja", "codigo_produto", "meio_captura", "log_term", "log_gross"]
 
@@ -49,28 +49,18 @@ def predict(reports: DataFrame, train_before: date) -> DataFrame:
     It is fitted on counts of alike instalments, so its iterations never touch the reports.
     """
     is_training, label = F.col("sale_date") < train_before, F.col("settled_early")
-    seen = Observation()
-    instalments = credit_instalments(reports).observe(
-        seen, F.count_if(is_training).alias("all"), F.count_if(is_training & label).alias("early")
+    instalments, seen = materialize_and_measure(
+        credit_instalments(reports),
+        "credit-instalments",
+        training=F.count_if(is_training),
+        early=F.count_if(is_training & label),
     )
-    instalments = materialize(instalments, "credit-instalments")
-    training_size, early = seen.get["all"], seen.get["early"]
+    training_size, early = seen["training"], seen["early"]
     later = instalments.where(~is_training)
 
     if 0 < early < training_size:
-        hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=1 << 14)
-        cells = instalments.where(is_training).groupBy(*FEATURES, label.cast("double").alias("label"))
-        learner = LogisticRegression(
-            weightCol="count",
-            regParam=1 / (_PRIOR_SPREAD**2 * training_size),
-            standardization=False,
-            maxIter=60,
-            tol=1e-5,
-        )
-        # A saved model sheds its training summary, which cannot always be sent to executors.
-        model_folder = new_folder(reports.sparkSession, "early-settlement-model")
-        learner.fit(hasher.transform(materialize(cells.count(), "training-cells"))).save(model_folder)
-        later = LogisticRegressionModel.load(model_folder).transform(hasher.transform(later))
+        model = _fit(instalments.where(is_training), training_size)
+        later = model.transform(_with_features(later))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((early + 1) / (training_size + 2))
@@ -79,3 +69,23 @@ def predict(reports: DataFrame, train_before: date) -> DataFrame:
     probability = F.greatest(F.round(probability, 6), F.lit(_LEAST_PROBABILITY))
     probability = F.least(probability, F.lit(1 - _LEAST_PROBABILITY))
     return later.select(*INSTALMENT, label, probability.alias("probability"))
+
+
+def _with_features(instalments: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=1 << 14)
+    return hasher.transform(instalments)
+
+
+def _fit(training: DataFrame, training_size: int) -> LogisticRegressionModel:
+    label = F.col("settled_early").cast("double").alias("label")
+    cells = materialize(training.groupBy(*FEATURES, label).count(), "training-cells")
+    learner = LogisticRegression(
+        weightCol="count",
+        regParam=1 / (_PRIOR_SPREAD**2 * training_size),
+        standardization=False,
+        tol=1e-5,
+    )
+    # A saved model sheds its training summary, which cannot always be sent to executors.
+    folder = new_folder(training.sparkSession, "early-settlement-model")
+    learner.fit(_with_features(cells)).save(folder)
+    return LogisticRegressionModel.load(folder)

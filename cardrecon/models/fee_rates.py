@@ -15,7 +15,9 @@ def fit(reports: DataFrame) -> DataFrame:
     its error exactly. They take one pass, and at most a hundred rows per product.
     """
     rate = F.when(F.col("valor_bruto_venda") > 0, percent(sale_fee(), "valor_bruto_venda"))
-    sales = newest_per_sale(reports, "codigo_produto", (payment_count() - 1).alias("x"), rate.alias("y"))
+    sales = newest_per_sale(
+        reports, "codigo_produto", (payment_count() - 1).alias("x"), rate.alias("y")
+    )
     points = (
         sales.where(F.col("y").isNotNull())
         .groupBy("codigo_produto", "x")

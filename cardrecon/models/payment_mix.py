@@ -2,11 +2,11 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrecon.operators.versions import newest_per_sale
-from cardrecon.storage.scratch import materialize
+from cardrecon.storage.scratch import materialize, materialize_and_measure
 
 SHARES = ["debit_share", "voucher_share", "instalment_share"]
 
@@ -21,22 +21,23 @@ def of_stores(reports: DataFrame) -> DataFrame:
         F.col("tipo_produto") == "V",
         ~F.col("numero_total_parcelas").isin("0", "1", ""),
     ]
-    shares = [(F.count_if(way) / F.count("*")).alias(name) for name, way in zip(SHARES, ways_to_pay)]
+    shares = [
+        (F.count_if(way) / F.count("*")).alias(name) for name, way in zip(SHARES, ways_to_pay)
+    ]
     return sales.groupBy("identificacao_loja").agg(F.count("*").alias("sale_count"), *shares)
 
 
 def segment(mix: DataFrame, segments: int = 4) -> DataFrame:
-    """Add `segment_no` to the rows `of_stores` by k-means, numbered in order of each one's least store.
+    """Add `segment_no` to the stores' mixes by k-means, in order of each segment's least store.
 
-    If the stores have no more distinct mixes than that, each mix is a segment.
+    If the stores have no more distinct mixes than there are segments, each mix is one.
     """
     mix = materialize(mix, "payment-mix")
-    distinct = Observation()
     points = mix.groupBy(*SHARES).agg(
         F.count("*").alias("stores"), F.min("identificacao_loja").alias("least_store")
     )
-    points = materialize(points.observe(distinct, F.count("*").alias("points")), "mix-points")
-    if distinct.get["points"] <= segments:
+    points, distinct = materialize_and_measure(points, "mix-points", points=F.count("*"))
+    if distinct["points"] <= segments:
         clustered = points.withColumn("cluster", F.col("least_store"))
     else:
         clustered = _k_means(points, segments)
@@ -52,7 +53,9 @@ def _k_means(points: DataFrame, segments: int) -> DataFrame:
     # The seeded choice of starting centres repeats only if the rows come in the same order.
     ordered = points.orderBy(*SHARES)
     vectors = VectorAssembler(inputCols=SHARES, outputCol="features").transform(ordered)
-    learner = KMeans(k=segments, weightCol="stores", predictionCol="cluster", maxIter=1000, tol=1e-9)
+    learner = KMeans(
+        k=segments, weightCol="stores", predictionCol="cluster", maxIter=1000, tol=1e-9
+    )
     for seed in _SEEDS:
         model = learner.setSeed(seed).fit(vectors)
         if all(model.summary.clusterSizes):

@@ -80,4 +80,5 @@ def _with_trend(days: DataFrame, years: Column) -> DataFrame:
         F.sum(_fitted() * time * time).over(brand) + _TREND_CAUTION
     )
     trended = F.col("predicted_sales") * F.greatest(1 + growth * time, F.lit(0.0))
-    return days.withColumn("time", years - centre).withColumn("predicted_sales", trended).drop("time")
+    days = days.withColumn("time", years - centre)
+    return days.withColumn("predicted_sales", trended).drop("time")

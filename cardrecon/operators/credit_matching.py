@@ -53,9 +53,9 @@ def explain_divergence(
     settled = materialize(settled, "settled-instalments")
     credits = deposits.card_credits(bank_entries, rules)
 
-    days = _days_to_explain(settled, credits, rules, most_days_late)
+    days = materialize(_days_to_explain(settled, credits, rules, most_days_late), "divergent-days")
     items = _as_items(settled, credits).join(F.broadcast(days), "item_date")
-    items = materialize(_pair_equal_amounts(materialize(items, "items"), heavy_rows), "paired-items")
+    items = materialize(_pair_equal_amounts(items, heavy_rows), "paired-items")
     items = materialize(_match_sets(items), "matched-items")
     return _findings(items, rules)
 

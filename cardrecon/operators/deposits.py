@@ -73,10 +73,13 @@ def bank_days(credits: DataFrame) -> DataFrame:
 
 def match_status(has_credits: Column, gap: Column, tolerance: Decimal) -> Column:
     """How a day compares with the bank. An unknown gap is a divergence."""
-    return F.when(~has_credits, NO_CREDITS).when(F.abs(gap) < tolerance, MATCHED).otherwise(DIVERGENT)
+    agrees = F.abs(gap) < tolerance
+    return F.when(~has_credits, NO_CREDITS).when(agrees, MATCHED).otherwise(DIVERGENT)
 
 
-def match(deposits: DataFrame, bank_entries: DataFrame, rules: BankRules = BankRules()) -> DataFrame:
+def match(
+    deposits: DataFrame, bank_entries: DataFrame, rules: BankRules = BankRules()
+) -> DataFrame:
     """Each deposit with that day's card credits, the difference and the `match_status`."""
     credited = bank_days(card_credits(bank_entries, rules))
     gap = difference("total_liquido_esperado", "valor_extrato")
@@ -145,7 +148,9 @@ def divergence_alerts(matched: DataFrame, tolerance: Decimal = BankRules.toleran
         .drop("stretch")
     )
     shortfall = difference("expected_total", "received_total")
-    return stretches.withColumns({"shortfall": shortfall, "evens_out": F.abs(shortfall) < tolerance})
+    return stretches.withColumns(
+        {"shortfall": shortfall, "evens_out": F.abs(shortfall) < tolerance}
+    )
 
 
 def allocate(deposits: DataFrame, credits: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrecon.functions.money import percent, ratio, total
+from cardrecon.functions.money import difference, percent, ratio, total
 from cardrecon.functions.reports import (
     charged_fee,
     fee_category,
@@ -21,7 +21,7 @@ from cardrecon.functions.reports import (
     sold_in_trailing_year,
     volume,
 )
-from cardrecon.operators.versions import latest_load
+from cardrecon.operators.versions import INSTALMENT, by_instalment, instalment_key, newest_per_sale
 
 SALE = ["nsu_host_transacao", "codigo_produto", "valor_bruto_venda", "valor_liquido_venda"]
 
@@ -60,7 +60,8 @@ def by_product(reports: DataFrame, products: DataFrame, month: date | None = Non
     totals = distinct_sales(reports).groupBy("codigo_produto")
     totals = totals.agg(*sale_totals(), total("valor_liquido_venda").alias("valor_liquido"))
     dearest_first = Window.orderBy(F.desc("mdr_nominal"), "codigo_produto")
-    return totals.join(products, "codigo_produto").select(
+    descriptions = products.groupBy("codigo_produto").agg(F.min("descricao").alias("descricao"))
+    return totals.join(descriptions, "codigo_produto").select(
         "codigo_produto",
         "descricao",
         "total_transacoes",
@@ -87,7 +88,7 @@ def before_and_after(stored: DataFrame, waiting: DataFrame, products: DataFrame)
         total(sale_fee(), is_stored).alias("mdr_before"),
         F.bool_or("is_waiting").alias("is_waiting"),
     )
-    known = products.select("codigo_produto", F.lit(True).alias("is_known"))
+    known = products.select("codigo_produto", F.lit(True).alias("is_known")).distinct()
     return (
         totals.join(known, "codigo_produto", "left")
         .where("is_known OR is_waiting")
@@ -140,6 +141,32 @@ def trend(monthly: DataFrame) -> DataFrame:
     )
 
 
+def components(reports: DataFrame) -> DataFrame:
+    """Each month's fees per product, split into interchange and the acquirer's own margin.
+
+    Interchange goes to the card's issuer whoever acquires, so only the margin is negotiable.
+    """
+    sales = newest_per_sale(
+        reports,
+        sale_month().alias("mes"),
+        "codigo_produto",
+        "valor_bruto_venda",
+        "valor_desconto",
+        "valor_tx_interchange_tarifa",
+        "valor_tx_administracao",
+    )
+    gross, fee = total("valor_bruto_venda"), total("valor_desconto")
+    interchange, margin = total("valor_tx_interchange_tarifa"), total("valor_tx_administracao")
+    return sales.groupBy("mes", "codigo_produto").agg(
+        gross.alias("valor_total"),
+        fee.alias("stated_fee"),
+        interchange.alias("interchange"),
+        margin.alias("acquirer_margin"),
+        difference(fee, interchange + margin).alias("other"),
+        percent(margin, gross).alias("margin_percent"),
+    )
+
+
 def _monthly_by_store(reports: DataFrame) -> DataFrame:
     sales = distinct_sales(reports, "data_transacao", "identificacao_loja")
     cell = [sale_month().alias("mes"), "identificacao_loja", "codigo_produto"]
@@ -149,7 +176,8 @@ def _monthly_by_store(reports: DataFrame) -> DataFrame:
 def rollup(reports: DataFrame, stores: DataFrame) -> DataFrame:
     """Fees at every level from the grand total (0) down to a store's product in a month (5)."""
     hierarchy = ["ano", "mes", "cnpj_ec_pagamento", "identificacao_loja", "codigo_produto"]
-    companies = stores.select("identificacao_loja", "cnpj_ec_pagamento")
+    company = F.min("cnpj_ec_pagamento").alias("cnpj_ec_pagamento")
+    companies = stores.groupBy("identificacao_loja").agg(company)
     cells = _monthly_by_store(reports).join(companies, "identificacao_loja", "left")
     cells = cells.fillna({"cnpj_ec_pagamento": ""})
     cells = cells.withColumns({"ano": F.year("mes"), "mes": F.month("mes")})
@@ -179,16 +207,26 @@ def store_ranking(reports: DataFrame, top: int = 10) -> DataFrame:
 def by_brand(reports: DataFrame, as_of: date) -> DataFrame:
     """Volume and charged fees of the trailing year per month, card brand and fee category.
 
-    These are the cells of a brand rate card.
+    These are the cells of a brand rate card. An instalment counts with all reports of the last
+    load that put its sale in that year, repeats included. The reports of a load are summed before
+    that load is picked, so no heap of repeats reaches the join.
     """
-    cell = [
+    cell = ["mes", "bandeira", "category"]
+    amounts = reports.select(
+        *instalment_key(),
+        "created_at",
         sale_month().alias("mes"),
         F.col("codigo_bandeira").alias("bandeira"),
         fee_category().alias("category"),
-    ]
-    cells = latest_load(reports, sold_in_trailing_year(as_of)).groupBy(*cell)
-    cells = cells.agg(total(volume()).alias("volume_bruto"), total(charged_fee()).alias("mdr_cobrado"))
-    return cells.withColumn("mes", month_label("mes"))
+        volume().alias("volume_bruto"),
+        charged_fee().alias("mdr_cobrado"),
+    )
+    sums = [total(name).alias(name) for name in ("volume_bruto", "mdr_cobrado")]
+    load = [*INSTALMENT, "created_at"]
+    of_the_year = by_instalment(reports.where(sold_in_trailing_year(as_of)))
+    last_loads = of_the_year.agg(F.max("created_at").alias("created_at"))
+    counted = amounts.groupBy(*load, *cell).agg(*sums).join(last_loads, load, "left_semi")
+    return counted.groupBy(*cell).agg(*sums).withColumn("mes", month_label("mes"))
 
 
 def nest_by_month(brand_cells: DataFrame) -> DataFrame:

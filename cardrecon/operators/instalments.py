@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.functions.money import difference, total
@@ -57,12 +57,17 @@ def latest_forecasts(reports: DataFrame) -> DataFrame:
 
 def stale_statuses(reports: DataFrame) -> DataFrame:
     """Instalments whose last loaded report disagrees with the one that was issued last."""
-    shown = {"status": "tipo_lancamento", "date": "data_lancamento", "file": "file_name"}
-    candidates = [
-        newest(*(F.col(c).alias(f"{by}_{name}") for name, c in shown.items()), order=order).alias(by)
-        for by, order in (("loaded", LOAD_ORDER), ("issued", ISSUE_ORDER))
-    ]
-    both = by_instalment(reports).agg(*candidates).select(*INSTALMENT, "loaded.*", "issued.*")
+
+    def last(prefix: str, order: tuple[str, ...]) -> Column:
+        return newest(
+            F.col("tipo_lancamento").alias(f"{prefix}_status"),
+            F.col("data_lancamento").alias(f"{prefix}_date"),
+            F.col("file_name").alias(f"{prefix}_file"),
+            order=order,
+        ).alias(prefix)
+
+    both = by_instalment(reports).agg(last("loaded", LOAD_ORDER), last("issued", ISSUE_ORDER))
+    both = both.select(*INSTALMENT, "loaded.*", "issued.*")
     return both.where("loaded_status != issued_status OR loaded_date != issued_date")
 
 
@@ -96,7 +101,7 @@ def status_history(reports: DataFrame, heavy_rows: int = HEAVY_GROUP_ROWS) -> Da
 
 
 def sale_reconciliation(reports: DataFrame, tolerance: Decimal = BankRules.tolerance) -> DataFrame:
-    """Per sale: whether all its instalments are known, how far they are paid, and if they add up."""
+    """Per sale: whether its instalments are all known, add up, and have been paid."""
     instalments = newest_per_instalment(
         reports,
         *LOAD_ORDER,

@@ -12,6 +12,7 @@ from cardrecon.operators.ordered_groups import HEAVY_GROUP_ROWS, OrderedGroups,
 from cardrecon.operators.versions import instalment_key, newest_per_sale
 from cardrecon.sources.extrato import FIRST_SALE_YEAR
 from cardrecon.sources.extrato_layout import LABELS
+from cardrecon.storage.scratch import materialize
 
 
 def check_table(
@@ -94,9 +95,17 @@ def orphans(
 
 
 def repeated_reports(reports: DataFrame) -> DataFrame:
-    """Reports stored more than once, with what tells resends, corrections and reuse apart."""
+    """Reports stored more than once, with what tells resends, corrections and reuse apart.
+
+    Counting distinct files and stores triples what is shuffled. Repeats are rare, so they are
+    first singled out by a count of hashes; a chance collision is dropped again by the exact count.
+    """
+    alike = F.xxhash64("nsu_host_transacao", "numero_parcela", "tipo_lancamento", "data_lancamento")
+    hashes = reports.groupBy(alike.alias("repeated_hash")).count().where("count > 1").drop("count")
+    hashes = materialize(hashes, "repeated-hashes")
     return (
-        reports.groupBy(*instalment_key(), "tipo_lancamento", "data_lancamento")
+        reports.join(hashes, alike == F.col("repeated_hash"), "left_semi")
+        .groupBy(*instalment_key(), "tipo_lancamento", "data_lancamento")
         .agg(
             F.count("*").alias("report_count"),
             F.count_distinct("file_id").alias("file_count"),

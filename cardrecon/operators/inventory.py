@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrecon.functions import names
-from cardrecon.operators.ledger import FAILED, LOADED, entries
+from cardrecon.operators.ledger import FAILED, LOADED, entries, one_per_name
 from cardrecon.operators.ordered_groups import HEAVY_GROUP_ROWS, OrderedGroups, over_ordered_groups
 from cardrecon.sources.deliveries import ARCHIVED, REMOTE
 from cardrecon.sources.lines import of_family
@@ -54,7 +54,8 @@ def classify(listing: DataFrame, ledger: DataFrame) -> DataFrame:
         .otherwise(0)
     )
     decision = F.when(rule_no == 0, "skip").when(rule_no == 4, OUT_OF_SYNC).otherwise(PROCESS)
-    statements = of_family(file_inventory(listing)).join(entries(ledger), "file_name", "left")
+    registered = entries(one_per_name(ledger))
+    statements = of_family(file_inventory(listing)).join(registered, "file_name", "left")
     return statements.withColumns({"rule_no": rule_no, "decision": decision})
 
 

@@ -26,6 +26,15 @@ def entries(ledger: DataFrame) -> DataFrame:
     )
 
 
+def one_per_name(ledger: DataFrame) -> DataFrame:
+    """The ledger with only the latest row of a name, should an adopted one have several."""
+    row = F.struct(*ledger.drop("nome_arquivo").columns)
+    latest = ledger.groupBy("nome_arquivo").agg(
+        F.max_by(row, F.struct("updated_at", "id")).alias("row")
+    )
+    return latest.select("nome_arquivo", "row.*")
+
+
 def loaded_files(ledger: DataFrame) -> DataFrame:
     """`file_name` and `file_id` of the files that were loaded successfully."""
     return entries(ledger).where(F.col("ledger_status") == LOADED).select("file_name", "file_id")
@@ -42,7 +51,7 @@ def outcomes(verdicts: DataFrame, ledger: DataFrame, run_at: datetime) -> DataFr
     A retried file keeps its id. A file without a readable header date is dated by the run.
     """
     name = F.col("file_name")
-    known_ids = entries(ledger).select("file_name", "file_id")
+    known_ids = entries(one_per_name(ledger)).select("file_name", "file_id")
     return verdicts.join(known_ids, "file_name", "left").withColumns(
         {
             "file_id": F.coalesce("file_id", stable_id(LEDGER, name, local_time(run_at))),
@@ -68,7 +77,8 @@ def register(
         _error_message().alias("erro_processamento"),
         archive_path.alias("arquivo_google_drive_path"),
     ).withColumns(audit_times(run_at))
-    return upsert(ledger, attempts, ["nome_arquivo"], never_cleared=["arquivo_google_drive_path"])
+    kept = ["arquivo_google_drive_path"]
+    return upsert(one_per_name(ledger), attempts, ["nome_arquivo"], never_cleared=kept)
 
 
 def _error_message() -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrecon.storage.scratch import materialize
+from cardrecon.storage.scratch import materialize, materialize_and_measure
 
 HEAVY_GROUP_ROWS = 10_000
 
@@ -96,8 +96,9 @@ def over_ordered_groups(
     """
     key_hash = F.xxhash64(*keys)
     sizes = (rows if sized_by is None else sized_by).groupBy(key_hash.alias("heavy_hash")).count()
-    heavy = materialize(sizes.where(F.col("count") > heavy_rows).drop("count"), "heavy-groups")
-    if heavy.isEmpty():
+    heavy = sizes.where(F.col("count") > heavy_rows).drop("count")
+    heavy, found = materialize_and_measure(heavy, "heavy-groups", groups=F.count("*"))
+    if found["groups"] == 0:
         return compute(rows, OrderedGroups(keys, order))
 
     is_heavy = key_hash == F.col("heavy_hash")

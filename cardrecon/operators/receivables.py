@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrecon.functions.money import TOTAL, ratio, total
+from cardrecon.functions.money import TOTAL, difference, ratio, total
 from cardrecon.functions.reports import FORECAST, SETTLED, has_status, net
 from cardrecon.operators.versions import (
     INSTALMENT,
@@ -17,18 +17,21 @@ from cardrecon.operators.versions import (
 )
 
 
-def _receivable() -> list:
+def _receivable() -> list[Column]:
     return [
         has_status(FORECAST).alias("is_open"),
-        "identificacao_loja",
+        F.col("identificacao_loja"),
         F.col("data_lancamento").alias("due_date"),
         net().alias("net"),
     ]
 
 
-def open_instalments(reports: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Instalments that are still only forecast and that nobody has entered as paid early."""
-    forecast = newest_per_instalment(reports, *_receivable()).where("is_open").drop("is_open")
+def open_instalments(reports: DataFrame, overrides: DataFrame, *also: str) -> DataFrame:
+    """Instalments that are still only forecast and that nobody has entered as paid early.
+
+    Each has its store, `due_date` and `net`, and the columns of its report named in `also`.
+    """
+    forecast = newest_per_instalment(reports, *_receivable(), *also).where("is_open")
     return forecast.join(overrides.select(*INSTALMENT).distinct(), INSTALMENT, "left_anti")
 
 
@@ -60,6 +63,22 @@ def cash_flow(receivables: DataFrame, as_of: date) -> DataFrame:
     return days.withColumn("running_net", F.sum("expected_net").over(so_far).cast(TOTAL))
 
 
+def pledged(reports: DataFrame, overrides: DataFrame) -> DataFrame:
+    """How much of what each store expects per month is tied up in a receivables operation."""
+    operation, amount = "tipo_operacao_recebivel", "valor_operacao_recebivel"
+    is_pledged = F.col(operation) != ""
+    return (
+        open_instalments(reports, overrides, operation, amount)
+        .groupBy("identificacao_loja", F.trunc("due_date", "month").alias("due_month"))
+        .agg(
+            total("net").alias("open_net"),
+            F.count_if(is_pledged).alias("pledged_count"),
+            total(amount, is_pledged).alias("pledged_amount"),
+            difference(total("net"), total(amount, is_pledged)).alias("free_net"),
+        )
+    )
+
+
 def at_month_ends(reports: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Each store's open receivables as they were known at the end of each of these months.
 

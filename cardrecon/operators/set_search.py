@@ -1,7 +1,7 @@
 """Finding, inside one task, which few instalments add up to each of a day's bank credits."""
 
 from collections import Counter
-from itertools import chain, combinations
+from itertools import chain
 from math import comb
 
 import numpy as np
@@ -17,7 +17,7 @@ _SEARCHES = [(size, slack) for slack in (0, ROUNDING_CENTS) for size in range(1,
 
 
 def match_sets(items: pd.DataFrame) -> pd.DataFrame:
-    """Fill in `credit_key` of the instalments that a credit pays, and that credit's `paid_cents`."""
+    """Fill in `credit_key` of the instalments that a credit pays, and its own `paid_cents`."""
     items = items.sort_values("item_key", ignore_index=True)
     cents = items["cents"].to_numpy(np.int64)
     is_credit = items["is_credit"].to_numpy(bool)
@@ -37,10 +37,9 @@ def _next_matches(cents: np.ndarray, credits: np.ndarray, instalments: np.ndarra
     for size, slack in _SEARCHES:
         if not 0 < comb(len(members), size) * (2 * slack + 1) ** 2 <= MOST_SETS:
             continue
-        sets = np.fromiter(chain.from_iterable(combinations(members.tolist(), size)), np.int64)
-        sets = sets.reshape(-1, size)
+        sets = members[_sets_of(size, len(members))]
         sums = cents[sets].sum(axis=1)
-        by_sum = np.argsort(sums, kind="stable")
+        by_sum = np.argsort(sums)
         start = np.searchsorted(sums, amounts - slack, "left", by_sum)
         is_only_set = np.searchsorted(sums, amounts + slack, "right", by_sum) - start == 1
         found = dict(zip(payers[first_of_amount[is_only_set]], sets[by_sum[start[is_only_set]]]))
@@ -51,3 +50,12 @@ def _next_matches(cents: np.ndarray, credits: np.ndarray, instalments: np.ndarra
         if undisputed:
             return undisputed
     return {}
+
+
+def _sets_of(size: int, count: int) -> np.ndarray:
+    """Every choice of `size` positions out of `count`, one per row."""
+    sets = np.arange(count).reshape(-1, 1)
+    for _ in range(size - 1):
+        shorter, added = np.nonzero(sets[:, -1:] < np.arange(count))
+        sets = np.column_stack([sets[shorter], added])
+    return sets

@@ -34,7 +34,9 @@ def fee_quantiles(reports: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of the per-sale fee rate, by product and month."""
     has_gross = F.col("valor_bruto_venda") > 0
     rate = F.when(has_gross, percent(sale_fee(), "valor_bruto_venda"))
-    sales = newest_per_sale(reports, "codigo_produto", sale_month().alias("mes"), rate.alias("rate"))
+    sales = newest_per_sale(
+        reports, "codigo_produto", sale_month().alias("mes"), rate.alias("rate")
+    )
     quantiles = F.percentile_approx("rate", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         sales.where(F.col("rate").isNotNull())
@@ -60,11 +62,12 @@ def frequent_cards(reports: DataFrame, share: float = 0.002) -> DataFrame:
         F.count("*").alias("reports"),
         F.expr(f"approx_top_k_accumulate(numero_cartao, {tracked})").alias("sketch"),
     )
-    merged = partial.agg(
+    # Without a grouping key an idle task would hand in an empty sketch, which Spark cannot write.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("reports").alias("total_reports"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
-    counts = merged.where("total_reports > 0").select(
+    counts = merged.select(
         F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")), "total_reports"
     )
     frequent = counts.where(F.col("count") >= F.col("total_reports") * (0.75 * share))

@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrecon.storage.scratch import materialize
+from cardrecon.storage.scratch import materialize, materialize_and_measure
 
 _ACCOUNT = ["banco", "agencia", "conta"]
 
@@ -20,10 +20,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     labelled = nodes.withColumn("component", F.col("node"))
     for step in count():
-        size = Observation()
         edges = edges.where("left != right").select(F.inline(_both_directions())).distinct()
-        edges = materialize(edges.observe(size, F.count("*").alias("edges")), "component-edges")
-        if size.get["edges"] == 0:
+        edges, remaining = materialize_and_measure(edges, "component-edges", edges=F.count("*"))
+        if remaining["edges"] == 0:
             return labelled
 
         def ranked(node: str, seed: int = step):
@@ -38,7 +37,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _both_directions():
     return F.array(
-        F.struct("left", "right"), F.struct(F.col("right").alias("left"), F.col("left").alias("right"))
+        F.struct("left", "right"), F.struct(
+            F.col("right").alias("left"), F.col("left").alias("right")
+        )
     )
 
 
@@ -52,7 +53,9 @@ def payment_groups(reports: DataFrame, stores: DataFrame) -> DataFrame:
     store = F.col("identificacao_loja").alias("node")
     is_complete = (F.col("banco") != "") & (F.col("agencia") != "") & (F.col("conta") != "")
     accounts = reports.groupBy(store, *_ACCOUNT).count()
-    accounts = accounts.select("node", F.when(is_complete, F.array(*_ACCOUNT)).alias("link"), "count")
+    accounts = accounts.select(
+        "node", F.when(is_complete, F.array(*_ACCOUNT)).alias("link"), "count"
+    )
     tax_number = F.col("cnpj_ec_pagamento")
     companies = stores.select(store, F.when(tax_number != "", F.array(tax_number)), F.lit(0))
     links = materialize(accounts.union(companies), "store-links")

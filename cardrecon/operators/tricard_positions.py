@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrecon.functions.money import difference, total
+from cardrecon.functions.money import difference, percent, total
 from cardrecon.sources.tricard_layout import ADJUSTMENT, CREDIT, EARLY_PAYMENT
 
 
@@ -34,6 +34,17 @@ def batch_settlement(sales: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
+def monthly_fees(sales: DataFrame) -> DataFrame:
+    """Sales and fees per month and number of instalments."""
+    gross, fee = total("valor_bruto"), total(F.col("valor_bruto") - F.col("valor_liquido"))
+    return sales.groupBy(F.trunc("data_venda", "month").alias("mes"), "numero_parcelas").agg(
+        F.count("*").alias("total_transacoes"),
+        gross.alias("valor_total"),
+        fee.alias("mdr_nominal"),
+        percent(fee, gross).alias("mdr_percentual"),
+    )
+
+
 def open_position(balances: DataFrame) -> DataFrame:
     """Each store's open receivables per snapshot, and the change since its previous one.
 

@@ -116,6 +116,17 @@ def rejection_trend(file_verdicts: DataFrame) -> DataFrame:
     return outcomes.withColumn("file_share", ratio("file_count", files_of_month))
 
 
+def trailer_mismatches(envelopes: DataFrame) -> DataFrame:
+    """The EXTRATO files whose trailer does not state their number of lines."""
+    stated = F.col("total_registros")
+    counted = envelopes.where(stated.isNotNull()).select(
+        "file_name",
+        F.when(stated.rlike(r"^[0-9]+\z"), stated.cast("bigint")).alias("stated_count"),
+        "line_count",
+    )
+    return counted.where(~F.col("stated_count").eqNullSafe(F.col("line_count")))
+
+
 def ignored_records(files: DataFrame) -> DataFrame:
     """Lines that are neither header, trailer nor detail, counted by family and record code."""
     is_extrato = F.col("family") == names.EXTRATO

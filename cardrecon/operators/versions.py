@@ -18,6 +18,15 @@ INSTALMENT = ["nsu", "parcela"]
 ISSUE_ORDER = ("data_geracao", "file_name", "line_no", "id")
 LOAD_ORDER = ("created_at", *ISSUE_ORDER)
 
+# What it takes to tell an instalment's newest status.
+STATUS_COLUMNS = (
+    "nsu_host_transacao",
+    "numero_parcela",
+    *LOAD_ORDER,
+    "tipo_lancamento",
+    "data_lancamento",
+)
+
 
 def instalment_key() -> list[Column]:
     """A report's instalment as `nsu` and `parcela`. The store is not part of it."""
@@ -54,14 +63,3 @@ def newest_per_sale(reports: DataFrame, *columns: Column | str) -> DataFrame:
     """`nsu` and the given columns of each sale's newest report, whichever instalment it is for."""
     sales = reports.groupBy(F.col("nsu_host_transacao").alias("nsu"))
     return sales.agg(newest(*columns).alias("report")).select("nsu", "report.*")
-
-
-def latest_load(reports: DataFrame, where: Column) -> DataFrame:
-    """All reports from each instalment's latest load among the reports that satisfy `where`.
-
-    Unlike `newest_per_instalment` this keeps ties, including those that fail `where`. The join
-    includes the load time, so a heavy instalment's reports spread over its loads.
-    """
-    key = ["nsu_host_transacao", "numero_parcela"]
-    loads = reports.where(where).groupBy(*key).agg(F.max("created_at").alias("created_at"))
-    return reports.join(loads, [*key, "created_at"], "left_semi")

@@ -4,18 +4,18 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.operators import inventory
 from cardrecon.operators.ledger import LOADED
 from cardrecon.plans.load import LoadResult, load_statements
 from cardrecon.plans.maintenance import discard_leftovers
-from cardrecon.plans.refresh import REFRESH_DUE, refresh
-from cardrecon.schemas import ARCHIVE, LEDGER
+from cardrecon.plans.refresh import refresh
+from cardrecon.schemas import ARCHIVE, LEDGER, REFRESH_DUE
 from cardrecon.settings import BankRules, StatementRules
 from cardrecon.sources.deliveries import ARCHIVED, REMOTE, StatementSource
-from cardrecon.storage.scratch import materialize
+from cardrecon.storage.scratch import materialize_and_measure
 from cardrecon.storage.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,7 @@ class WorkList:
     planned_count: int
     contents: DataFrame
     out_of_sync: DataFrame
+    out_of_sync_count: int
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,6 @@ def resume(
     """Recover from a load that stored facts but never recorded them, using stored state alone."""
     with warehouse.transaction() as tables:
         discard_leftovers(tables)
-        tables.marks[REFRESH_DUE] = True
     return load_waiting(warehouse, source, run_at, rules, archive)
 
 
@@ -117,8 +117,8 @@ def load_waiting(
     with warehouse.transaction() as tables:
         work = work_list(tables, source)
         report = RunReport(work, load_statements(tables, work.contents, run_at, rules, archive))
-        if report.load.files_loaded:
-            tables.marks[REFRESH_DUE] = True
+    if work.out_of_sync_count:
+        log.warning("%d loaded files are missing from the archive", work.out_of_sync_count)
     log.info("%(processed)d files loaded, %(failed)d failed, %(total)d in all", report.totals)
     return report
 
@@ -135,18 +135,17 @@ def work_list(tables: Snapshot, source: StatementSource) -> WorkList:
     decisions = inventory.classify(source.listing.unionByName(own_listing), tables.read(LEDGER))
     is_planned = F.col("decision") == inventory.PROCESS
     is_out_of_sync = F.col("decision") == inventory.OUT_OF_SYNC
-    found = Observation()
-    decisions = decisions.select("file_name", "family", "is_archived", "decision").observe(
-        found, F.count_if(is_planned).alias("planned"), F.count_if(is_out_of_sync).alias("lost")
+    decisions, found = materialize_and_measure(
+        decisions.where(is_planned | is_out_of_sync),
+        "work-list",
+        planned=F.count_if(is_planned),
+        out_of_sync=F.count_if(is_out_of_sync),
     )
-    decisions = materialize(decisions.where(is_planned | is_out_of_sync), "work-list")
-    if found.get["lost"]:
-        log.warning("%d loaded files are missing from the archive", found.get["lost"])
 
-    planned = decisions.where(is_planned).drop("decision")
+    planned = decisions.where(is_planned).select("file_name", "family", "is_archived")
     wanted = planned.select("file_name")
     contents = source.fetch(wanted.join(archive, "file_name", "left_anti")).unionByName(
         archive.join(wanted, "file_name", "left_semi").drop("size_bytes")
     )
     out_of_sync = decisions.where(is_out_of_sync).select("file_name")
-    return WorkList(planned, found.get["planned"], contents, out_of_sync)
+    return WorkList(planned, found["planned"], contents, out_of_sync, found["out_of_sync"])

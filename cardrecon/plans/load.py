@@ -8,20 +8,19 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.functions import names
 from cardrecon.functions.audit import audit_times, stable_id
 from cardrecon.functions.money import or_zero
 from cardrecon.operators import dimensions, ledger, validation
-from cardrecon.plans.maintenance import delete_files, reset_tables
-from cardrecon.schemas import ARCHIVE, FACT_TABLES, LEDGER, REPORTS, SCHEMAS
+from cardrecon.plans.maintenance import create_tables, delete_files, reset_tables
+from cardrecon.schemas import ARCHIVE, FACT_TABLES, LEDGER, REFRESH_DUE, REPORTS
 from cardrecon.session import side_by_side
 from cardrecon.settings import StatementRules
 from cardrecon.sources import extrato, tricard
-from cardrecon.sources.tables import empty_table
-from cardrecon.storage.scratch import materialize
+from cardrecon.storage.scratch import materialize, materialize_and_measure
 from cardrecon.storage.warehouse import Snapshot, Transaction
 
 # The amount by which a load of each fact table is summed up.
@@ -47,12 +46,19 @@ class JudgedFiles:
     outcomes: DataFrame
     accepted: dict[str, int]
 
+    def accepted_names(self, *target_tables: str) -> DataFrame:
+        """The `file_name` of each accepted file of these fact tables."""
+        return self._accepted(target_tables).select("file_name")
+
     def accepted_contents(self, *target_tables: str) -> DataFrame:
         """The accepted files of these fact tables, with `file_id` and `data_geracao`."""
-        is_wanted = F.col("target_table").isin(*target_tables)
-        accepted = self.outcomes.where(is_wanted & (F.col("status") == ledger.LOADED))
-        identities = accepted.select("file_name", "file_id", "data_geracao")
-        return self.contents.where(is_wanted).join(identities, "file_name")
+        identities = self._accepted(target_tables).select("file_name", "file_id", "data_geracao")
+        contents = self.contents.where(F.col("target_table").isin(*target_tables))
+        return contents.join(identities, "file_name")
+
+    def _accepted(self, target_tables: tuple[str, ...]) -> DataFrame:
+        accepted = self.outcomes.where(F.col("status") == ledger.LOADED)
+        return accepted.where(F.col("target_table").isin(*target_tables))
 
 
 @dataclass(frozen=True)
@@ -74,7 +80,9 @@ class LoadResult:
             for table, rows in self.facts.items()
         ]
         stored = reduce(DataFrame.union, amounts).groupBy("file_name")
-        stored = stored.agg(F.count("*").alias("rows_loaded"), F.sum("amount").alias("amount_loaded"))
+        stored = stored.agg(
+            F.count("*").alias("rows_loaded"), F.sum("amount").alias("amount_loaded")
+        )
         return self.judged.outcomes.join(stored, "file_name", "left").withColumns(
             {"rows_loaded": F.zeroifnull("rows_loaded"), "amount_loaded": or_zero("amount_loaded")}
         )
@@ -119,10 +127,9 @@ def judge_files(
     verdicts = validation.apply_store_rule(contents, stores)
     outcomes = ledger.outcomes(verdicts, tables.read(LEDGER), run_at)
     accepted_into = F.when(F.col("status") == ledger.LOADED, F.col("target_table"))
-    accepted = Observation()
-    counts = [F.count_if(accepted_into == table).alias(table) for table in FACT_TABLES]
-    outcomes = materialize(outcomes.observe(accepted, *counts), "file-outcomes")
-    return JudgedFiles(run_at, contents, outcomes, accepted.get)
+    counts = {table: F.count_if(accepted_into == table) for table in FACT_TABLES}
+    outcomes, accepted = materialize_and_measure(outcomes, "file-outcomes", **counts)
+    return JudgedFiles(run_at, contents, outcomes, accepted)
 
 
 def store_facts(tables: Transaction, judged: JudgedFiles) -> LoadResult:
@@ -130,9 +137,9 @@ def store_facts(tables: Transaction, judged: JudgedFiles) -> LoadResult:
 
     def store(table: str) -> DataFrame:
         if not judged.accepted[table]:
-            return empty_table(tables.spark, SCHEMAS[table])
-        files = judged.accepted_contents(table)
-        return tables.replace(table, files.select("file_name"), _facts(table, files, judged.run_at))
+            return tables.read(table).limit(0)
+        facts = _facts(table, judged.accepted_contents(table), judged.run_at)
+        return tables.replace(table, judged.accepted_names(table), facts)
 
     stored = side_by_side(tables.spark, [partial(store, table) for table in FACT_TABLES])
     return LoadResult(judged, dict(zip(FACT_TABLES, stored)))
@@ -149,17 +156,23 @@ def record_outcomes(tables: Transaction, result: LoadResult, archive: bool = Fal
             "produto": dimensions.products(reports),
             "pagamento": dimensions.brands(reports),
         }
-        steps += [partial(insert_unseen, tables, *each, judged.run_at) for each in candidates.items()]
+        steps += [
+            partial(insert_unseen, tables, *each, judged.run_at) for each in candidates.items()
+        ]
     if archive and result.files_loaded:
-        steps.append(partial(_archive, tables, judged.accepted_contents(*FACT_TABLES)))
+        steps.append(partial(_archive, tables, judged))
     side_by_side(tables.spark, steps)
+    if result.files_loaded:
+        tables.marks[REFRESH_DUE] = True
 
 
 def register_outcomes(
     tables: Transaction, outcomes: DataFrame, run_at: datetime, archived: bool = False
 ) -> DataFrame:
     """Store the ledger with these outcomes merged in, and return it."""
-    return tables.overwrite(LEDGER, ledger.register(tables.read(LEDGER), outcomes, run_at, archived))
+    return tables.overwrite(
+        LEDGER, ledger.register(tables.read(LEDGER), outcomes, run_at, archived)
+    )
 
 
 def insert_unseen(
@@ -171,19 +184,28 @@ def insert_unseen(
 
 
 def reload_files(
-    tables: Transaction, files: DataFrame, run_at: datetime, rules: StatementRules = StatementRules()
+    tables: Transaction,
+    files: DataFrame,
+    run_at: datetime,
+    rules: StatementRules = StatementRules(),
+    archive: bool = False,
 ) -> LoadResult:
     """Replace loaded files by corrected copies. The old facts go even if a copy is rejected."""
     delete_files(tables, files.select("file_name"))
-    return load_statements(tables, files, run_at, rules)
+    return load_statements(tables, files, run_at, rules, archive)
 
 
 def rebuild(
-    tables: Transaction, files: DataFrame, run_at: datetime, rules: StatementRules = StatementRules()
+    tables: Transaction,
+    files: DataFrame,
+    run_at: datetime,
+    rules: StatementRules = StatementRules(),
+    archive: bool = False,
 ) -> LoadResult:
-    """Empty the star schema and fill it again from these files alone."""
+    """Create what is missing of the star schema, empty it, and fill it from these files alone."""
+    create_tables(tables)
     reset_tables(tables)
-    return load_statements(tables, files, run_at, rules)
+    return load_statements(tables, files, run_at, rules, archive)
 
 
 def _facts(table: str, files: DataFrame, run_at: datetime) -> DataFrame:
@@ -196,6 +218,6 @@ def _facts(table: str, files: DataFrame, run_at: datetime) -> DataFrame:
     return details.withColumns({"id": row_id, **audit_times(run_at)})
 
 
-def _archive(tables: Transaction, files: DataFrame) -> None:
-    copies = files.withColumn("size_bytes", F.length("raw_bytes"))
-    tables.replace(ARCHIVE, files.select("file_name"), copies)
+def _archive(tables: Transaction, judged: JudgedFiles) -> None:
+    copies = judged.accepted_contents(*FACT_TABLES).withColumn("size_bytes", F.length("raw_bytes"))
+    tables.replace(ARCHIVE, judged.accepted_names(*FACT_TABLES), copies)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.operators import ledger
-from cardrecon.schemas import FACT_TABLES, LEDGER, STAR_TABLES, WAREHOUSE_SCHEMAS
+from cardrecon.schemas import FACT_TABLES, LEDGER, REFRESH_DUE, STAR_TABLES, WAREHOUSE_SCHEMAS
 from cardrecon.session import side_by_side
-from cardrecon.sources.tables import table_path
+from cardrecon.sources.tables import locate_table
 from cardrecon.storage.scratch import materialize
 from cardrecon.storage.warehouse import Snapshot, Transaction
 
@@ -22,7 +22,7 @@ def create_tables(tables: Transaction) -> None:
 def adopt_tables(tables: Transaction, data_dir: str, *names: str) -> None:
     """Take over tables of a data folder. They are read in place and never changed."""
     for name in names:
-        tables.attach(name, table_path(data_dir, name))
+        tables.adopt(name, locate_table(tables.spark, data_dir, name))
 
 
 def reset_tables(tables: Transaction) -> None:
@@ -31,6 +31,12 @@ def reset_tables(tables: Transaction) -> None:
         tables.truncate(name)
 
 
+def drop_tables(tables: Transaction) -> None:
+    """Forget every table that `create_tables` makes. Their files stay where they are."""
+    for name in WAREHOUSE_SCHEMAS:
+        tables.drop(name)
+
+
 def row_counts(tables: Snapshot, names: tuple[str, ...] = STAR_TABLES) -> DataFrame:
     """`table_name` and `row_count` of each table."""
     counts = [
@@ -51,6 +57,7 @@ def delete_files(tables: Transaction, file_names: DataFrame) -> DataFrame:
     doomed = {name: removed.select("file_id") for name in FACT_TABLES}
     doomed[LEDGER] = removed.select(F.col("file_id").alias("id"))
     side_by_side(tables.spark, [partial(tables.delete, *each) for each in doomed.items()])
+    tables.marks[REFRESH_DUE] = True
     return removed
 
 
@@ -64,3 +71,4 @@ def discard_leftovers(tables: Transaction) -> None:
 
     with_rows = [name for name in FACT_TABLES if tables.has_data(name)]
     side_by_side(tables.spark, [partial(discard, name) for name in with_rows])
+    tables.marks[REFRESH_DUE] = True

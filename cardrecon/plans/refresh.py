@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.operators import deposits, master
-from cardrecon.schemas import DEPOSITS, MASTER, REPORTS
+from cardrecon.schemas import DEPOSITS, MASTER, REFRESH_DUE, REPORTS
 from cardrecon.settings import BankRules
 from cardrecon.storage.warehouse import Snapshot, Transaction, Warehouse
 
-# Set together with a load and cleared by a refresh, so a stop between the two loses nothing.
-REFRESH_DUE = "refresh_due"
-
 
 def refresh(
     warehouse: Warehouse,
@@ -20,12 +17,17 @@ def refresh(
     overrides: DataFrame,
     run_at: datetime,
     rules: BankRules = BankRules(),
+    from_scratch: bool = False,
 ) -> DataFrame:
     """Bring both tables up to date in one transaction, and return their `counts`.
 
     The reports are read and shuffled once: the deposits are summed from the written master.
+    A refresh removes no row, so after files were withdrawn it should be done `from_scratch`.
     """
     with warehouse.transaction() as tables:
+        if from_scratch:
+            tables.truncate(MASTER)
+            tables.truncate(DEPOSITS)
         instalments = refresh_master(tables, tables.read(REPORTS), overrides, run_at)
         expected = deposits.deposits_of(instalments.where("has_reports"))
         refresh_deposits(tables, expected, bank_entries, run_at, rules)

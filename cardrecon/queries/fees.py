@@ -5,9 +5,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrecon.operators import early_settlement, fees, ledger, repricing, scenarios, validation
+from cardrecon.operators import (
+    early_settlement,
+    fees,
+    ledger,
+    repricing,
+    scenarios,
+    tricard_positions,
+    validation,
+)
 from cardrecon.queries.common import AS_OF
 from cardrecon.schemas import LEDGER, REPORTS
+from cardrecon.sources import tricard
 from cardrecon.sources.rate_cards import PROPOSED_CARD, RateCard, parse_cards
 from cardrecon.sources.tables import read_table, read_tables
 from cardrecon.storage.scratch import new_folder
@@ -27,6 +36,12 @@ def mdr_by_product_month(
     return fees.by_product(*read_tables(spark, data_dir, REPORTS, "produto"), month)
 
 
+def distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single sales that the product ranking counts, to trace a figure back."""
+    reports, products = read_tables(spark, data_dir, REPORTS, "produto")
+    return fees.distinct_sales(reports).join(products, "codigo_produto", "left_semi")
+
+
 def mdr_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, volume and fees per month, product and instalment type."""
     return fees.monthly_by_product(*read_tables(spark, data_dir, REPORTS, "produto"))
@@ -47,11 +62,24 @@ def store_fee_ranking(spark: SparkSession, data_dir: str, top: int = 10) -> Data
     return fees.store_ranking(read_table(spark, data_dir, REPORTS), top)
 
 
+def fee_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product's monthly fees is interchange, and how much is negotiable."""
+    return fees.components(read_table(spark, data_dir, REPORTS))
+
+
+def tricard_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What TRICARD sales cost per month and number of instalments. No other report has them."""
+    sales = tricard.accepted_details(read_table(spark, data_dir, "statement_files"), "VENDA")
+    return tricard_positions.monthly_fees(sales)
+
+
 def statement_fee_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees per product with the acceptable waiting statements taken in, and without them."""
     files, registered, stores = read_tables(spark, data_dir, "statement_files", LEDGER, "loja")
     stored, products = read_tables(spark, data_dir, REPORTS, "produto")
-    waiting = validation.accepted_reports(ledger.not_yet_loaded(files, registered), stores, fees.SALE)
+    waiting = validation.accepted_reports(
+        ledger.not_yet_loaded(files, registered), stores, fees.SALE
+    )
     return fees.before_and_after(stored, waiting, products)
 
 
@@ -115,6 +143,12 @@ def nest_by_month(
     return spark.read.schema(documents.schema).json(json_folder).orderBy("mes")
 
 
+def scenario_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The rate that each scenario comes to, defaults and edits merged, in every cell in use."""
+    cells = _repriced_cells(spark, data_dir, as_of)
+    return cells.select("scenario_id", "bandeira", "category", "rate_percent").distinct()
+
+
 def reprice_by_brand(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The trailing year per month, brand and category at the rates of each brand scenario."""
     return _repriced_cells(spark, data_dir, as_of).drop("monthly_fee")

@@ -32,7 +32,9 @@ def store_payment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
     """Stores grouped by their mix of debit, voucher and instalment sales."""
-    return payment_mix.segment(payment_mix.of_stores(read_table(spark, data_dir, REPORTS)), segments)
+    return payment_mix.segment(
+        payment_mix.of_stores(read_table(spark, data_dir, REPORTS)), segments
+    )
 
 
 def fee_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:

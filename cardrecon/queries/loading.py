@@ -30,7 +30,9 @@ def incremental_run(
     return report.files()
 
 
-def ingest_and_reconcile(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+def ingest_and_reconcile(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Do the daily run, and show each instalment before and after, with its day's bank match."""
     warehouse, _ = _daily_run(spark, data_dir, run_at, trial=True, always_refresh=True)
     status_before = F.col("tipo_lancamento").alias("status_before")
@@ -108,6 +110,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, run_at: datetime = RU
     source = TableSource(*read_tables(spark, data_dir, "file_listing", "statement_files"))
     start = warehouse.snapshot()
     with warehouse.transaction() as tables:
+        maintenance.discard_leftovers(tables)
         waiting = daily_run.work_list(tables, source).contents
         load.store_facts(tables, load.judge_files(tables, waiting, run_at))
 
@@ -135,8 +138,12 @@ def register_files(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
     files = read_table(spark, data_dir, "statement_files")
     with scratch_warehouse(spark, data_dir, LEDGER, "loja").transaction() as tables:
         registered = tables.read(LEDGER)
-        verdicts = validation.verdicts(ledger.not_yet_loaded(files, registered), tables.read("loja"))
-        merged = load.register_outcomes(tables, ledger.outcomes(verdicts, registered, run_at), run_at)
+        verdicts = validation.verdicts(
+            ledger.not_yet_loaded(files, registered), tables.read("loja")
+        )
+        merged = load.register_outcomes(
+            tables, ledger.outcomes(verdicts, registered, run_at), run_at
+        )
     return merged.select(
         "nome_arquivo", *merged.drop("nome_arquivo", "arquivo_google_drive_path").columns
     )
@@ -151,7 +158,9 @@ def delete_files(spark: SparkSession, data_dir: str, name_part: str = "_202503")
     with warehouse.transaction() as tables:
         maintenance.delete_files(tables, requested)
 
-    remaining = tables.read(LEDGER).select(F.col("id").alias("file_id"), F.lit("kept").alias("kept"))
+    remaining = tables.read(LEDGER).select(
+        F.col("id").alias("file_id"), F.lit("kept").alias("kept")
+    )
     before, after = (
         version.read(REPORTS).groupBy("file_id").agg(F.count("*").alias(name))
         for version, name in ((start, "facts_before"), (tables, "facts_after"))

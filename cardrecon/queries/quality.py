@@ -38,6 +38,12 @@ def ignored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.ignored_records(read_table(spark, data_dir, "statement_files"))
 
 
+def trailer_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EXTRATO files that may have lost lines on the way. Loading does not enforce the count."""
+    files = read_table(spark, data_dir, "statement_files")
+    return validation.trailer_mismatches(extrato.envelopes(files))
+
+
 def rejection_trend(
     spark: SparkSession, data_dir: str, rules: StatementRules = StatementRules()
 ) -> DataFrame:

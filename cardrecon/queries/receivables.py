@@ -21,6 +21,11 @@ def cash_flow_schedule(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return receivables.cash_flow(_open_instalments(spark, data_dir), as_of)
 
 
+def pledged_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store is owed per month, and how much of it is not pledged to a lender."""
+    return receivables.pledged(*read_tables(spark, data_dir, REPORTS, "antecipacao_override"))
+
+
 def receivables_month_end(
     spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1), as_of: date = AS_OF
 ) -> DataFrame:

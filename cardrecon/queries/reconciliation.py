@@ -24,7 +24,9 @@ def full_refresh(
 ) -> DataFrame:
     """Build the deposits and the master from scratch, and return their counts."""
     warehouse = scratch_warehouse(spark, data_dir, REPORTS)
-    return refresh.refresh(warehouse, *read_tables(spark, data_dir, _BANK, _OVERRIDES), run_at, rules)
+    return refresh.refresh(
+        warehouse, *read_tables(spark, data_dir, _BANK, _OVERRIDES), run_at, rules
+    )
 
 
 def match_deposits(
@@ -38,7 +40,9 @@ def match_deposits(
     return stored.drop(*_BOOKKEEPING)
 
 
-def reconciliation_master(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+def reconciliation_master(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Store and return where every instalment stands: status, forecast, override and deposit."""
     reports, overrides = read_tables(spark, data_dir, REPORTS, _OVERRIDES)
     with scratch_warehouse(spark, data_dir).transaction() as tables:
@@ -135,6 +139,11 @@ def sale_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return instalments.sale_reconciliation(read_table(spark, data_dir, REPORTS))
 
 
+def latest_override(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-entered early payment that counts for each key."""
+    return master.winning_overrides(read_table(spark, data_dir, _OVERRIDES))
+
+
 def override_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-entered early payments, and whether the acquirer's reports bear them out."""
     return master.override_audit(*read_tables(spark, data_dir, _OVERRIDES, REPORTS))
@@ -175,7 +184,7 @@ def deposit_allocation(
 def explain_divergence(
     spark: SparkSession, data_dir: str, rules: BankRules = BankRules()
 ) -> DataFrame:
-    """On days that disagree with the bank: which credit paid which instalments, and what is left."""
+    """Which credit paid which instalments on the days that do not match, and what is left over."""
     tables = read_tables(spark, data_dir, REPORTS, _BANK, _OVERRIDES)
     return credit_matching.explain_divergence(*tables, rules)
 

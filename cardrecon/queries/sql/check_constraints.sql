@@ -14,7 +14,8 @@ SELECT 'sale_time', count(*),
     count(*) FILTER (horario_transacao NOT SIMILAR TO '([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]')
 FROM transacoes
 UNION ALL
-SELECT 'cnpj_form', count(*), count(*) FILTER (cnpj_ec_pagamento NOT SIMILAR TO '[0-9]{14}') FROM loja
+SELECT 'cnpj_form', count(*), count(*) FILTER (cnpj_ec_pagamento NOT SIMILAR TO '[0-9]{14}')
+FROM loja
 UNION ALL
 SELECT 'store_unique', count(*), count(*) FILTER (n > 1)
 FROM (SELECT count(*) OVER (PARTITION BY identificacao_loja) AS n FROM loja)

@@ -5,7 +5,7 @@ SELECT file_name,
     header[9:16] AS data_geracao,
     header[17:22] AS hora_geracao,
     header[23:28] AS id_movimento,
-    regexp_replace(header[29:58], '^[\x09-\x0d\x1c-\x20\x85\xa0]+|[\x09-\x0d\x1c-\x20\x85\xa0]+$', '', 'g')
+    regexp_replace(header[29:58], '^[\t-\r\x1c- \x85\xa0]+|[\t-\r\x1c- \x85\xa0]+$', '', 'g')
         AS nome_admin,
     header[59:62] AS remetente,
     header[63:71] AS destinatario,

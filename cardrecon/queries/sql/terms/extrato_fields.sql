@@ -9,7 +9,8 @@ SELECT file_name, line_no, field_name, field_start, text,
     END::DECIMAL(15,2) AS amount,
     CASE WHEN form = 'amount' THEN amount IS NOT NULL
          WHEN starts_with(field_name, 'data_') THEN
-             text SIMILAR TO '[0-9]{8}' AND text[:4] <> '0000' AND try_strptime(text, '%Y%m%d') IS NOT NULL
+             text SIMILAR TO '[0-9]{8}' AND text[:4] <> '0000'
+             AND try_strptime(text, '%Y%m%d') IS NOT NULL
          ELSE CASE field_name
              WHEN 'identificacao_loja' THEN text[2:] SIMILAR TO '[0-9]{14}'
              WHEN 'nsu_host_transacao' THEN text SIMILAR TO '[0-9]{12}'
@@ -40,7 +41,7 @@ SELECT file_name, line_no, field_name, field_start, text,
     END AS is_valid
 FROM (
     SELECT *, line_text[field_start + 1:field_end] AS piece,
-        regexp_replace(piece, '^[\x09-\x0d\x1c-\x20\x85\xa0]+|[\x09-\x0d\x1c-\x20\x85\xa0]+$', '', 'g')
+        regexp_replace(piece, '^[\t-\r\x1c- \x85\xa0]+|[\t-\r\x1c- \x85\xa0]+$', '', 'g')
             AS trimmed,
         IF(form = 'pad', lpad(trimmed, field_end - field_start, '0'), trimmed) AS text
     FROM file_lines, extrato_layout

@@ -3,7 +3,8 @@
 SELECT * EXCLUDE (edit),
     CASE WHEN edit IS NULL THEN
              MAP {'Debit': 1.2, 'Sight': 1.8, '2-6x': 2.5, '7-12x': 3.5, 'Other': 0}[category]
-         WHEN edit.rate_text SIMILAR TO '-?([0-9]+\.?[0-9]*|\.[0-9]+)' THEN edit.rate_text::DECIMAL(12,4)
+         WHEN edit.rate_text SIMILAR TO '-?([0-9]+\.?[0-9]*|\.[0-9]+)'
+             THEN edit.rate_text::DECIMAL(12,4)
          ELSE 0 END::DECIMAL(12,4) AS rate_percent,
     (volume_bruto * rate_percent * 0.01)::DECIMAL(38,8) AS mdr_proposto
 FROM (

@@ -25,6 +25,11 @@ def ledger_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.entries(read_table(spark, data_dir, LEDGER))
 
 
+def processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that have been loaded successfully."""
+    return ledger.loaded_files(read_table(spark, data_dir, LEDGER))
+
+
 def missing_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps in each feed's numbering, which are statements to ask the acquirer for."""
     listing, registered = read_tables(spark, data_dir, "file_listing", LEDGER)

@@ -36,14 +36,15 @@ def incremental_stream(
 def stream_instalment_state(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Every instalment's status and forecast date after all reports have streamed in."""
     warehouse = scratch_warehouse(spark, data_dir)
-    instalment_state.start(replay(spark, data_dir, REPORTS, batches), warehouse).awaitTermination()
+    reports = replay(spark, data_dir, REPORTS, batches, instalment_state.REPORT_COLUMNS)
+    instalment_state.start(reports, warehouse).awaitTermination()
     return instalment_state.read(warehouse)
 
 
 def stream_deposit_match(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The daily deposit match after all reports and bank entries have streamed in."""
     warehouse = scratch_warehouse(spark, data_dir)
-    reports = replay(spark, data_dir, REPORTS, batches)
+    reports = replay(spark, data_dir, REPORTS, batches, deposit_match.REPORT_COLUMNS)
     bank_entries = replay(spark, data_dir, "extrato_juridica", batches)
     deposit_match.start(reports, bank_entries, warehouse).awaitTermination()
     return deposit_match.read(warehouse)
@@ -52,7 +53,8 @@ def stream_deposit_match(spark: SparkSession, data_dir: str, batches: int = 3) -
 def stream_daily_fees(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Daily sales and fees per product after all reports have streamed in."""
     warehouse = scratch_warehouse(spark, data_dir)
-    daily_fees.start(replay(spark, data_dir, REPORTS, batches), warehouse).awaitTermination()
+    reports = replay(spark, data_dir, REPORTS, batches, daily_fees.REPORT_COLUMNS)
+    daily_fees.start(reports, warehouse).awaitTermination()
     return daily_fees.read(warehouse)
 
 
@@ -61,5 +63,6 @@ def stream_overdue_alerts(
 ) -> DataFrame:
     """The alerts for settlements over a week late, after all reports have streamed in."""
     warehouse = scratch_warehouse(spark, data_dir)
-    overdue_alerts.start(replay(spark, data_dir, REPORTS, batches), warehouse).awaitTermination()
+    reports = replay(spark, data_dir, REPORTS, batches, overdue_alerts.REPORT_COLUMNS)
+    overdue_alerts.start(reports, warehouse).awaitTermination()
     return overdue_alerts.read(warehouse, as_of)

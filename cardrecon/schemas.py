@@ -6,6 +6,10 @@ DEPOSITS = "deposito_diario"
 MASTER = "conciliacao_master"
 ARCHIVE = "statement_archive"
 
+# A mark that is set together with a change of the facts and cleared by a refresh, so that a stop
+# between the two loses nothing.
+REFRESH_DUE = "refresh_due"
+
 FACT_TABLES = (REPORTS, "tricard_vendas", "tricard_financeiro", "tricard_saldos")
 DIMENSION_KEYS = {
     "tempo": "data",

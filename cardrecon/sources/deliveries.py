@@ -86,7 +86,7 @@ def list_folder(spark: SparkSession, folder: str, label: str = REMOTE) -> DataFr
     taken from the listing that Spark has made to plan the scan.
     """
     scan = _scan(spark, folder)
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     every_file = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
     decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))

@@ -14,6 +14,7 @@ from cardrecon.sources.fixed_width import (
     choose,
     cut_lines,
     failing,
+    faults_of,
     from_cents,
     matches,
     real_date,
@@ -23,6 +24,9 @@ from cardrecon.sources.lines import explode_lines, of_family, open_files
 FIRST_SALE_YEAR = 2000
 STORE_VARIANT = ("codigo_ec_venda", "codigo_ec_pagamento", "cnpj_ec_pagamento")
 
+_NOT_IN_FACTS = ("codigo_registro", "reservado", *STORE_VARIANT, "reservado_final", "nseq")
+FACT_FIELDS = tuple(name for name in DETAIL if name not in _NOT_IN_FACTS)
+
 _ORIGIN = ("file_name", "line_no")
 _NUMBERS = ("nsu_host_transacao", "numero_parcela", "numero_total_parcelas", "nsu_host_parcela")
 _HEADER_LINE = f"IF(startswith(get(lines, 0), '{layout.HEADER_CODE}'), get(lines, 0), NULL)"
@@ -62,7 +66,7 @@ def details(files: DataFrame) -> DataFrame:
 
 
 def reports(
-    accepted_files: DataFrame, *carried: str, fields: Sequence[str] = tuple(DETAIL)
+    accepted_files: DataFrame, *carried: str, fields: Sequence[str] = FACT_FIELDS
 ) -> DataFrame:
     """The details of accepted files as they are stored: typed, labelled and unpadded."""
     kept = [*_ORIGIN, *carried]
@@ -106,10 +110,8 @@ def with_findings(opened: DataFrame, rules: StatementRules) -> DataFrame:
         f" line -> startswith(line, '{layout.DETAIL_CODE}'))"
     )
     tests = {name: _obeys_rule(name, DETAIL[name].text("line")) for name in RULES}
-    faults = F.expr(
-        f"filter(transform(filter(details, line -> line NOT RLIKE r'{layout.usual_detail_pattern()}'),"
-        f" line -> {failing(tests)}), failed -> size(failed) > 0)"
-    )
+    suspects = f"filter(details, line -> line NOT RLIKE r'{layout.usual_detail_pattern()}')"
+    faults = F.expr(faults_of(suspects, failing(tests)))
     sold_too_early = F.expr(
         f"exists(details, line -> {DETAIL['data_transacao'].text('line')} < '{FIRST_SALE_YEAR}')"
     )

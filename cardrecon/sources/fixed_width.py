@@ -76,7 +76,9 @@ def cut_lines(
     be compiled into a single method too large for the JVM to optimize.
     """
     forms = {name: field.form for layout in layouts.values() for name, field in layout.items()}
-    names_by_form = {form: [name for name in forms if forms[name] is form] for form in forms.values()}
+    names_by_form = {
+        form: [name for name in forms if forms[name] is form] for form in forms.values()
+    }
     arrays = [
         f"transform(transform({_spans(layouts, names)}, span -> {_span_text(form)}),"
         f" text -> {convert('text', form)}) AS all_{form.name}"
@@ -121,6 +123,11 @@ def failing(tests: Mapping[str, str]) -> str:
     return f"array_compact(array({names}))"
 
 
+def faults_of(lines: str, failed_fields: str) -> str:
+    """SQL for the `failed_fields` of each `line` of an array, leaving out the lines without any."""
+    return f"filter(transform({lines}, line -> {failed_fields}), failed -> size(failed) > 0)"
+
+
 def _with_plain_bytes(lines: DataFrame) -> DataFrame:
     """Add `plain_bytes`: the bytes of `line_text` if it is all printable ASCII, else null.
 

@@ -70,15 +70,16 @@ def parse_cards(cards: DataFrame) -> DataFrame:
     is_rate = F.lit(_STRING_TAG + RATE_KEY)
     stated = F.get(F.filter(_last_members("entry"), lambda each: each["key"] == is_rate), 0)
     rate = stated["value"].try_cast(RATE)
+    no_types = F.format_string("%s is not an object", product)
+    no_rate = F.format_string(f"%s / %s has no numeric {RATE_KEY}", product, type_name)
     problem = (
         F.when(~_is_object("card"), "the rate card is not a JSON object")
-        .when(product.isNotNull() & ~_is_object("types"), F.concat(product, F.lit(" is not an object")))
-        .when(
-            type_name.isNotNull() & rate.isNull(),
-            F.format_string(f"%s / %s has no numeric {RATE_KEY}", product, type_name),
-        )
+        .when(product.isNotNull() & ~_is_object("types"), no_types)
+        .when(type_name.isNotNull() & rate.isNull(), no_rate)
+    )
+    return entries.select(
+        "card_id", product, type_name, rate.alias("rate"), problem.alias("problem")
     )
-    return entries.select("card_id", product, type_name, rate.alias("rate"), problem.alias("problem"))
 
 
 def _tagged(json_text: str) -> Column:
@@ -101,7 +102,9 @@ def _last_members(value: str) -> Column:
     """An object's members as `key` and `value`. Of repeated keys the last counts."""
     text = F.when(_is_object(value), F.col(value))
     members = F.reverse(F.map_entries(F.from_json(text, "map<string,string>", _STRICT_JSON)))
-    return F.filter(members, lambda each, at: F.array_position(members["key"], each["key"]) == at + 1)
+    return F.filter(
+        members, lambda each, at: F.array_position(members["key"], each["key"]) == at + 1
+    )
 
 
 def _members(rows: DataFrame, value: str) -> DataFrame:

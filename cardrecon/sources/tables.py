@@ -1,23 +1,33 @@
-"""The input tables: one Parquet file or folder per table, read with a declared schema."""
+"""The tables of a data folder, read with a declared schema.
+
+A data folder holds each table as `<name>.parquet`. It may also be the root of a warehouse, whose
+tables then take precedence, so that every query can run on what the daily run has loaded.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardrecon.schemas import SCHEMAS
+from cardrecon.storage.warehouse import StoredTable, Warehouse
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the table lies in a data folder."""
+    """Where a table that no warehouse manages lies in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    """The files that make up one table of a data folder."""
+    managed = Warehouse(spark, data_dir).snapshot().tables
+    return managed.get(name) or StoredTable(SCHEMAS[name], [table_path(data_dir, name)])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A scan of one table of a data folder.
 
     Statements compress so well that few input splits can hold much parsing work. They are spread
     over the cores if there are fewer splits than cores; a large table is never shuffled for this.
     """
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    rows = locate_table(spark, data_dir, name).read(spark)
     cores = spark.sparkContext.defaultParallelism
     if name == "statement_files" and rows.rdd.getNumPartitions() < cores:
         return rows.repartition(cores, "file_name")
@@ -27,9 +37,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scans of several tables of a data folder, in the order asked for."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that the optimizer sees through: joins with it cost nothing."""
-    nothing = spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
-    return nothing.select("row.*").limit(0)

@@ -10,6 +10,7 @@ from cardrecon.sources.fixed_width import (
     choose,
     cut_lines,
     failing,
+    faults_of,
     from_cents,
     matches,
     real_date,
@@ -62,10 +63,7 @@ def with_findings(opened: DataFrame) -> DataFrame:
         for kind in KINDS.values()
         for code, layout in kind.details.items()
     }
-    faults = (
-        f"filter(transform(details, line -> {choose(_code('line'), failed_fields)}),"
-        " failed -> size(failed) > 0)"
-    )
+    faults = faults_of("details", choose(_code("line"), failed_fields))
     findings = F.struct(
         F.when(F.col("kind").isNull(), "no_kind")
         .when(F.col("header").isNull(), "no_header")

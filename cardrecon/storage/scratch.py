@@ -9,8 +9,9 @@ import functools
 import shutil
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,6 +35,15 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_measure(
+    rows: DataFrame, purpose: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize` the rows, and take some aggregates over them while they are written."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *named), purpose), observation.get
+
+
 @functools.cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="cardrecon-")

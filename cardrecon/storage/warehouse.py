@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardrecon.session import side_by_side
-from cardrecon.sources.tables import empty_table
 from cardrecon.storage.files import SmallFiles
+from cardrecon.storage.scratch import materialize_and_measure
 
 _PART_NAME = "_metadata.file_name"
 
@@ -32,6 +32,14 @@ class StoredTable:
     folders: list[str] = field(default_factory=list)
     superseded: list[str] = field(default_factory=list)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows. The optimizer can tell if there is no folder, and then drops any join."""
+        if not self.folders:
+            no_row = F.lit(None).cast(f"struct<{self.schema}>").alias("row")
+            return spark.range(0).select(no_row).select("row.*").limit(0)
+        rows = spark.read.schema(self.schema).parquet(*self.folders)
+        return rows.where(~F.col(_PART_NAME).isin(self.superseded)) if self.superseded else rows
+
 
 class Snapshot:
     """The tables as of one version. `marks` holds what jobs noted about their own progress."""
@@ -43,16 +51,12 @@ class Snapshot:
         self.marks: dict[str, Any] = note["marks"]
 
     def has_data(self, name: str) -> bool:
-        """Whether anything was written or attached to the table since it was last emptied."""
+        """Whether anything was written or adopted since the table was last emptied."""
         return bool(self.tables[name].folders)
 
     def read(self, name: str) -> DataFrame:
         """The table's rows. Later changes do not affect the returned DataFrame."""
-        table = self.tables[name]
-        if not self.has_data(name):
-            return empty_table(self.spark, table.schema)
-        rows = self.spark.read.schema(table.schema).parquet(*table.folders)
-        return rows.where(~F.col(_PART_NAME).isin(table.superseded)) if table.superseded else rows
+        return self.tables[name].read(self.spark)
 
     def to_json(self) -> str:
         """The note that describes this snapshot."""
@@ -71,10 +75,15 @@ class Transaction(Snapshot):
         """Add an empty table, unless it exists."""
         self.tables.setdefault(name, StoredTable(" ".join(schema.split())))
 
-    def attach(self, name: str, path: str) -> None:
-        """Let existing Parquet data count as rows of the table, without copying or touching it."""
-        if path not in self.tables[name].folders:
-            self.tables[name].folders.append(path)
+    def adopt(self, name: str, existing: StoredTable) -> None:
+        """Start an empty table from existing Parquet data, without copying or touching it."""
+        if self.has_data(name):
+            raise ValueError(f"{name} has rows already")
+        self.tables[name] = existing
+
+    def drop(self, name: str) -> None:
+        """Forget the table, if it exists."""
+        self.tables.pop(name, None)
 
     def truncate(self, name: str) -> None:
         """Empty the table."""
@@ -100,11 +109,14 @@ class Transaction(Snapshot):
             return
         rows = self.read(name)
         keys_by_part = rows.select(*keys.columns, F.col(_PART_NAME).alias("part")).distinct()
-        affected = keys_by_part.join(keys, keys.columns, "left_semi")
-        parts = affected.agg(F.collect_set("part")).first()[0]
-        if parts:
-            remainder = rows.where(F.col(_PART_NAME).isin(parts))
-            self.append(name, remainder.join(keys, keys.columns, "left_anti"))
+        found, measured = materialize_and_measure(
+            keys_by_part.join(keys, keys.columns, "left_semi"),
+            "keys-to-delete",
+            parts=F.collect_set("part"),
+        )
+        if parts := measured["parts"]:
+            affected = rows.where(F.col(_PART_NAME).isin(parts))
+            self.append(name, affected.join(found, keys.columns, "left_anti"))
             self.tables[name].superseded.extend(parts)
 
     def replace(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
@@ -121,8 +133,8 @@ class Transaction(Snapshot):
         return folder
 
     def _add_folder(self, name: str, folder: str) -> DataFrame:
-        self.attach(name, folder)
-        return self.spark.read.schema(self.tables[name].schema).parquet(folder)
+        self.tables[name].folders.append(folder)
+        return StoredTable(self.tables[name].schema, [folder]).read(self.spark)
 
 
 class Warehouse:

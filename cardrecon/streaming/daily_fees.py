@@ -9,6 +9,8 @@ from cardrecon.operators.fees import SALE, sale_totals, summed_totals
 from cardrecon.storage.warehouse import Transaction, Warehouse
 from cardrecon.streaming import sink
 
+REPORT_COLUMNS = (*SALE, "data_transacao")
+
 TABLE = "daily_fees"
 SCHEMA = """sale_date date, codigo_produto string, total_transacoes bigint,
     valor_total decimal(25,2), mdr_nominal decimal(25,2)"""
@@ -24,7 +26,7 @@ def start(reports: DataFrame, warehouse: Warehouse, every: str | None = None) ->
     batch_time = F.col("batch_time")
     sales = (
         reports.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SALE, "data_transacao")
+        .groupBy(*REPORT_COLUMNS)
         .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
     )
     with warehouse.transaction() as tables:

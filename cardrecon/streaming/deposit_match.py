@@ -2,18 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardrecon.functions.money import TOTAL, difference, total
+from cardrecon.functions.reports import NET_COLUMNS
 from cardrecon.operators import deposits
-from cardrecon.operators.versions import INSTALMENT, LOAD_ORDER, instalment_key
+from cardrecon.operators.versions import INSTALMENT, LOAD_ORDER, STATUS_COLUMNS, instalment_key
 from cardrecon.settings import BankRules
 from cardrecon.storage.scratch import materialize
 from cardrecon.storage.warehouse import Transaction, Warehouse
 from cardrecon.streaming import sink
 
+REPORT_COLUMNS = (*STATUS_COLUMNS, *NET_COLUMNS)
+
 TABLE = "deposit_match"
 SCHEMA = """data_liquidacao date, total_liquido_esperado decimal(25,2), qtd_parcelas bigint,
     entry_count bigint, valor_extrato decimal(25,2), match_status string"""
@@ -43,7 +46,9 @@ def start(
     """
     report = F.struct(*LOAD_ORDER, *deposits.settlement_columns()).alias("report")
     credits = deposits.card_credits(bank_entries, rules).select("bank_date", "valorlancamento")
-    events = reports.select(*instalment_key(), report).unionByName(credits, allowMissingColumns=True)
+    events = reports.select(*instalment_key(), report).unionByName(
+        credits, allowMissingColumns=True
+    )
     with warehouse.transaction() as tables:
         tables.create(TABLE, SCHEMA)
         SETTLEMENTS.create(tables)
@@ -62,10 +67,14 @@ def _apply(tables: Transaction, events: DataFrame, rules: BankRules) -> None:
         F.sum("valorlancamento").alias("valor_extrato"),
     )
     reduced = materialize(reduced, "deposit-batch")
-    credited = reduced.select(F.col("bank_date").alias("data_liquidacao"), "entry_count", "valor_extrato")
+    credited = reduced.select(
+        F.col("bank_date").alias("data_liquidacao"), "entry_count", "valor_extrato"
+    )
     arrived = reduced.where(F.col("report").isNotNull()).select(*INSTALMENT, "report")
 
-    stored = SETTLEMENTS.read(tables, only=arrived).select(*INSTALMENT, F.col("report").alias("replaced"))
+    stored = SETTLEMENTS.read(tables, only=arrived).select(
+        *INSTALMENT, F.col("report").alias("replaced")
+    )
     newer = arrived.join(stored, INSTALMENT, "left").where("replaced IS NULL OR report > replaced")
     moved = SETTLEMENTS.upsert(tables, newer).select(
         F.inline(F.array(_effect("report", 1), _effect("replaced", -1)))
@@ -89,7 +98,7 @@ def _apply(tables: Transaction, events: DataFrame, rules: BankRules) -> None:
     tables.overwrite(TABLE, days.withColumn("match_status", status))
 
 
-def _effect(report: str, sign: int):
+def _effect(report: str, sign: int) -> Column:
     """What counting a report (1) or taking it back (-1) does to its day."""
     return F.struct(
         F.col(f"{report}.data_liquidacao_portal").alias("data_liquidacao"),

@@ -1,12 +1,14 @@
 """Opening folders and tables as streams."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardrecon.schemas import SCHEMAS
 from cardrecon.sources.deliveries import BINARY_FILE_SCHEMA, as_statement_files
-from cardrecon.sources.tables import read_table, table_path
+from cardrecon.sources.tables import locate_table, table_path
 from cardrecon.storage.scratch import new_folder
 
 # Left to itself, Spark ignores a file that is a week older than the newest one it has seen.
@@ -14,13 +16,21 @@ _NO_AGE_LIMIT = "36500d"
 
 
 def table_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    columns: Sequence[str] | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows of a table as Parquet files arrive in a folder."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _NO_AGE_LIMIT)
+    """The rows of a table as Parquet files arrive in a folder.
+
+    Name the `columns` that the job needs: Spark does not prune those of a streaming source.
+    """
+    schema = StructType.fromDDL(SCHEMAS[table])
+    reader = spark.readStream.schema(StructType([schema[name] for name in columns or schema.names]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxFileAge", _NO_AGE_LIMIT).parquet(folder)
 
 
 def statement_stream(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -34,15 +44,22 @@ def statement_stream(spark: SparkSession, folder: str, files_per_batch: int = 10
     return as_statement_files(reader.option("maxFileAge", _NO_AGE_LIMIT).load(folder))
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    batches: int,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """A table of a data folder as a stream of about equal batches, to backfill a streaming job.
 
-    A table of many files is streamed where it lies. One of too few is split into scratch files.
+    A folder of enough files is streamed where it lies. Anything else is split into scratch files.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    file_count = len(rows.inputFiles())
-    if file_count < max(batches, 2):
-        file_count = batches * spark.sparkContext.defaultParallelism
+    stored, folder = locate_table(spark, data_dir, table), table_path(data_dir, table)
+    rows = stored.read(spark).select(*(columns or ["*"]))
+    if stored.folders != [folder] or len(rows.inputFiles()) <= batches:
         folder = new_folder(spark, f"replay-{table}")
-        rows.repartition(file_count, rows.columns[0]).write.parquet(folder)
-    return table_stream(spark, folder, table, math.ceil(file_count / batches))
+        rows_per_file = math.ceil(rows.count() / batches / spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return table_stream(spark, folder, table, columns, math.ceil(len(rows.inputFiles()) / batches))

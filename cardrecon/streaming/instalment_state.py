@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardrecon.functions.reports import net
-from cardrecon.operators.versions import INSTALMENT, by_instalment, newest, newest_forecast_date
+from cardrecon.functions.reports import NET_COLUMNS, net
+from cardrecon.operators.versions import (
+    INSTALMENT,
+    STATUS_COLUMNS,
+    by_instalment,
+    newest,
+    newest_forecast_date,
+)
 from cardrecon.storage.warehouse import Warehouse
 from cardrecon.streaming import sink
 
+REPORT_COLUMNS = (*STATUS_COLUMNS, *NET_COLUMNS)
+
 STATES = sink.KeyedTable(
     "instalment_state",
     INSTALMENT,

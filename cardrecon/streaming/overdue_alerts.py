@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardrecon.functions.reports import FORECAST, SETTLED, SETTLED_EARLY, has_status
-from cardrecon.operators.versions import INSTALMENT, by_instalment, newest
+from cardrecon.operators.versions import INSTALMENT, STATUS_COLUMNS, by_instalment, newest
 from cardrecon.storage.warehouse import Warehouse
 from cardrecon.streaming import sink
 
+REPORT_COLUMNS = (*STATUS_COLUMNS, "identificacao_loja")
+
 ALERTS = sink.KeyedTable(
     "overdue_alerts",
     INSTALMENT,

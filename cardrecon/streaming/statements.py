@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardrecon.operators.ledger import not_yet_loaded
 from cardrecon.plans.load import load_statements
-from cardrecon.plans.refresh import REFRESH_DUE, refresh
-from cardrecon.schemas import LEDGER
+from cardrecon.plans.refresh import refresh
+from cardrecon.schemas import LEDGER, REFRESH_DUE
 from cardrecon.settings import BankRules, StatementRules
 from cardrecon.sources.lines import of_family
 from cardrecon.storage.warehouse import Transaction, Warehouse
@@ -31,6 +31,7 @@ def start(
     clock: Callable[[], datetime] = datetime.now,
     rules: StatementRules = StatementRules(),
     bank_rules: BankRules = BankRules(),
+    archive: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Load each arriving statement that is not loaded yet, and log it in `streamed_files`.
@@ -46,10 +47,8 @@ def start(
 
     def load(tables: Transaction, batch: DataFrame) -> None:
         waiting = not_yet_loaded(_one_per_name(batch), tables.read(LEDGER))
-        result = load_statements(tables, waiting, clock(), rules, known_stores=known_stores)
+        result = load_statements(tables, waiting, clock(), rules, archive, known_stores)
         tables.append(TABLE, result.summary())
-        if result.files_loaded:
-            tables.marks[REFRESH_DUE] = True
 
     def refresh_if_due() -> None:
         if warehouse.snapshot().marks.get(REFRESH_DUE):

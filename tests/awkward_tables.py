@@ -25,7 +25,9 @@ EXTRATO_NAMES = [
 ]
 
 FIELD_TEXTS = ["", "0", "7", "12", "123", "1.5", ".5", "5.", ".", "-1", "+1.005", "1,5", "1 2", "é"]
-FIELD_TEXTS += ["\t1", "1\xa0", "\x851", "\x1f", "²", "00000000", "20240229", "20250229", "19991231"]
+FIELD_TEXTS += [
+    "\t1", "1\xa0", "\x851", "\x1f", "²", "00000000", "20240229", "20250229", "19991231"
+]
 
 RATE_CARDS = [
     None,
@@ -56,7 +58,8 @@ RATE_CARDS = [
     '{"Outros": {"a_vista": {"mdr_percentual": 1, "mdr_percentual": "x"}}}',
     '{"Outros": 3, "Outros": {"a_vista": 4, "a_vista": {"mdr_percentual": 1.00004}}}',
     '{"Outros": {"a_vista": {"mdr_percentual": 9}}, "Outros": {}}',
-    '{"Visa Cr\\u00e9dito": {"parcelado": {"mdr_percentual": 1.9}}, "": {"": {"mdr_percentual": 1}}}',
+    '{"Visa Cr\\u00e9dito": {"parcelado": {"mdr_percentual": 1.9}}}',
+    '{"": {"": {"mdr_percentual": 1}}}',
 ]
 
 
@@ -100,7 +103,9 @@ def _reports(random: Random) -> list[dict]:
     rows = []
     for number in range(1800):
         name = pick(EXTRATO_NAMES[:24])
-        key = ("1", "1") if number % 3 == 0 else (str(random.randint(2, 420)), pick(["1", "1", "01"]))
+        key = ("1", "1") if number % 3 == 0 else (
+            str(random.randint(2, 420)), pick(["1", "1", "01"])
+        )
         amounts = ["valor_liquido_venda", "valor_desconto", "valor_bruto_parcela"]
         amounts += ["valor_desconto_parcela", "valor_liquido_parcela"]
         rows.append(
@@ -121,7 +126,9 @@ def _reports(random: Random) -> list[dict]:
                 horario_transacao=pick(["235900", "000100", "000101", "240000", "999999", "1015"]),
                 data_lancamento=_payment_day(random),
                 data_vencimento_original=_payment_day(random),
-                numero_total_parcelas=pick(["0", "0", "1", "", "01", "00", "2", "6", "7", "12", "13", "x"]),
+                numero_total_parcelas=pick(
+                    ["0", "0", "1", "", "01", "00", "2", "6", "7", "12", "13", "x"]
+                ),
                 identificacao_loja=pick(STORES + STORES[:1] * 8),
                 codigo_produto=pick(PRODUCTS),
                 codigo_bandeira=pick(["Visa", "Master", "Elo", "visa", ""]),
@@ -189,7 +196,8 @@ def _scenarios(random: Random) -> list[dict]:
     lists = [None, [], *([edit() for _ in range(20)] for _ in range(6))]
     fees = [None, Decimal("99.90")]
     return [
-        {"scenario_id": n, "monthly_fee": fees[n % 2], "edits": edits} for n, edits in enumerate(lists)
+        {"scenario_id": n, "monthly_fee": fees[n % 2], "edits": edits}
+        for n, edits in enumerate(lists)
     ]
 
 
@@ -199,9 +207,8 @@ def _listing(random: Random, names: list[str]) -> list[dict]:
     for name in names:
         for folder, prefix in random.sample(places, random.randint(1, 3)):
             size, time = random.choice([(None, None), (0, made_up.LONG_AGO), (9, made_up.RUN_AT)])
-            rows.append(
-                {"file_path": prefix + name, "folder": folder, "size_bytes": size, "modified_at": time}
-            )
+            place = {"file_path": prefix + name, "folder": folder}
+            rows.append(place | {"size_bytes": size, "modified_at": time})
     return rows
 
 
@@ -221,9 +228,12 @@ def _extrato_lines(random: Random) -> list[str]:
         if random.random() < 0.3:
             name = random.choice(list(made_up.DETAIL_WIDTHS))
             width = made_up.DETAIL_WIDTHS[name]
-            fields[name] = random.choice([str.ljust, str.rjust])(random.choice(FIELD_TEXTS), width)[:width]
+            align = random.choice([str.ljust, str.rjust])
+            fields[name] = align(random.choice(FIELD_TEXTS), width)[:width]
         line = made_up.detail(**fields)
-        return random.choice([line] * 30 + [line + " ", line + "7", line[:200], "CV", "cv", "AJ", ""])
+        return random.choice(
+            [line] * 30 + [line + " ", line + "7", line[:200], "CV", "cv", "AJ", ""]
+        )
 
     headers = [made_up.header("20250311"), made_up.header("20250312")] * 12
     headers += [made_up.header("20250230"), made_up.header(layout="002.0A"), "A0", detail()]
@@ -242,15 +252,21 @@ def _tricard_lines(random: Random, code: str) -> list[str]:
             made_up.single_sale(batch, day, random.choice([9800, "-15", "+7", "", "1.5", "N/D"])),
             made_up.instalment_sale(batch, number),
             made_up.credit(batch, day),
-            made_up.adjustment(batch, random.choice("CD"))[: random.choice([75, 76, 99, 108, 109, 146, 147])],
+            made_up.adjustment(batch, random.choice("CD"))[
+                : random.choice([75, 76, 99, 108, 109, 146, 147])
+            ],
             made_up.early_payment(batch),
             made_up.balance(day, instalment=number),
             random.choice(["", "0", "099 total", made_up.tricard_header(code)]),
         ]
         return random.choice(choices)
 
-    first = made_up.tricard_header(code, random.choice(["11032025", "11032025", "12032025", "99999999"]))
-    return [random.choice([first] * 9 + [record()]), *(record() for _ in range(random.randint(0, 12)))]
+    first = made_up.tricard_header(
+        code, random.choice(["11032025", "11032025", "12032025", "99999999"])
+    )
+    return [
+        random.choice([first] * 9 + [record()]), *(record() for _ in range(random.randint(0, 12)))
+    ]
 
 
 def _statement_files(random: Random) -> list[dict]:

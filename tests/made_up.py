@@ -232,7 +232,9 @@ def ledger_row(name: str, status: str = "SUCESSO") -> dict:
     }
 
 
-def bank_entry(day: date, amount: str | None, description: str | None = "Crédito Triangulo") -> dict:
+def bank_entry(
+    day: date, amount: str | None, description: str | None = "Crédito Triangulo"
+) -> dict:
     return {
         "id": next(_serial),
         "datalancamento": day and datetime(day.year, day.month, day.day, 23, 59),
@@ -279,3 +281,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     for table in INPUT_TABLES:
         write_rows(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
+
+
+def files(spark: SparkSession, contents: dict[str, bytes]) -> DataFrame:
+    """Named contents as a DataFrame like `statement_files`."""
+    return frame(spark, "statement_files", downloads(contents))
