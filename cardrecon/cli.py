@@ -23,6 +23,7 @@ from cardrecon.session import build_session
 from cardrecon.settings import BankRules, StatementRules
 from cardrecon.sources.deliveries import FolderSource
 from cardrecon.sources.tables import read_table, read_tables
+from cardrecon.storage.scratch import job_scope
 from cardrecon.storage.warehouse import Warehouse
 from cardrecon.streaming import statements
 from cardrecon.streaming.inputs import statement_stream
@@ -40,8 +41,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        options.action(Warehouse(spark or build_session(), options.folder), options)
+        with job_scope(spark):
+            options.action(Warehouse(spark, options.folder), options)
     except daily_run.FilesFailed as failure:
         print(failure, file=sys.stderr)
         return 1
@@ -116,6 +119,11 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(json.dumps(dict(maintenance.row_counts(tables).collect())))
 
 
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    with warehouse.transaction() as tables:
+        maintenance.compact(tables, *options.tables)
+
+
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     parameters = inspect.signature(query).parameters
@@ -196,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     added = command("reload", _reload, "replace loaded files by corrected copies", folders)
     added.add_argument("names", nargs="+")
     command("rebuild", _rebuild, "empty the star schema and load all statements", folders)
+    added = command("compact", _compact, "merge the small files of tables")
+    added.add_argument("tables", nargs="+")
 
     commands.add_parser("list", help="name the queries")
     added = command("query", _query, "run a query")

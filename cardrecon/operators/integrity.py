@@ -132,7 +132,7 @@ def duplicate_charges(
     )
 
     def close_followers(rows: DataFrame, groups: OrderedGroups) -> DataFrame:
-        gap = F.timestamp_diff("SECOND", "previous.sold_at", "sold_at")
+        gap = (F.col("sold_at") - F.col("previous.sold_at")).cast("bigint")
         followers = groups.with_neighbours(rows, F.struct("nsu", "sold_at"))
         return followers.where(gap <= within_seconds).select(
             "nsu",

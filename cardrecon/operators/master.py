@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.functions.audit import audit_times, local_time
@@ -46,14 +46,23 @@ def reported_states(reports: DataFrame) -> DataFrame:
     states = by_instalment(reports).agg(
         report.alias("report"), newest_forecast_date().alias("data_prevista_pagamento")
     )
-    return states.select(
-        *INSTALMENT,
-        "report.*",
-        "data_prevista_pagamento",
-        F.col("report.portal_last_status").alias("last_status"),
-        F.lit(False).alias("antecipado"),
-        F.lit(None).cast("date").alias("data_antecipacao"),
-        F.lit(None).cast("decimal(15,2)").alias("valor_antecipado"),
+    return states.select(*INSTALMENT, "report.*", "data_prevista_pagamento").withColumns(
+        _without_override()
+    )
+
+
+def _without_override() -> dict[str, Column]:
+    return {
+        "last_status": F.col("portal_last_status"),
+        "antecipado": F.lit(False),
+        "data_antecipacao": F.lit(None).cast("date"),
+        "valor_antecipado": F.lit(None).cast("decimal(15,2)"),
+    }
+
+
+def _set_where(rows: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:
+    return rows.withColumns(
+        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
     )
 
 
@@ -61,18 +70,14 @@ def apply_overrides(states: DataFrame, overrides: DataFrame) -> DataFrame:
     """Mark the instalments that have an override as paid early. The portal's status stays."""
     entered = F.struct("data_antecipacao", "valor_antecipado").alias("override")
     winners = winning_overrides(overrides).select(*INSTALMENT, entered)
-    override = F.col("override")
     overridden = {
-        "antecipado": F.lit(True),
         "last_status": F.lit(OVERRIDDEN),
-        "data_antecipacao": override["data_antecipacao"],
-        "valor_antecipado": override["valor_antecipado"],
-    }
-    changes = {
-        name: F.when(override.isNotNull(), value).otherwise(F.col(name))
-        for name, value in overridden.items()
+        "antecipado": F.lit(True),
+        "data_antecipacao": F.col("override.data_antecipacao"),
+        "valor_antecipado": F.col("override.valor_antecipado"),
     }
-    return states.join(winners, INSTALMENT, "left").withColumns(changes).drop("override")
+    joined = states.join(winners, INSTALMENT, "left")
+    return _set_where(joined, F.col("override").isNotNull(), overridden).drop("override")
 
 
 def link_deposits(states: DataFrame, stored_deposits: DataFrame) -> DataFrame:
@@ -96,16 +101,24 @@ def merge(
     overrides: DataFrame,
     stored_deposits: DataFrame,
     run_at: datetime,
+    only_added: bool = False,
 ) -> DataFrame:
     """`conciliacao_master` after a refresh.
 
     Reported instalments start over from their newest report. The others stay, with `has_reports`
-    false. A forecast date or deposit link is only ever replaced, never cleared. Overrides are
-    joined to each side before the merge, while both are still partitioned by instalment.
+    false. A forecast date or deposit link is only ever replaced, never cleared.
+
+    With `only_added`, `reports` has just the rows added since `stored` was made, each loaded later
+    than any before. The stored rows then stand in for the older reports, with the same result.
     """
+    if only_added:
+        stored = _set_where(stored, F.col("has_reports"), _without_override())
+    else:
+        stored = stored.withColumn("has_reports", F.lit(False))
+    # Overrides are joined before the merge, while each side is still partitioned by instalment.
     fresh = link_deposits(apply_overrides(reported_states(reports), overrides), stored_deposits)
     merged = upsert(
-        apply_overrides(stored, overrides).withColumn("has_reports", F.lit(False)),
+        apply_overrides(stored, overrides),
         fresh.withColumns({"has_reports": F.lit(True), **audit_times(run_at)}),
         INSTALMENT,
         never_cleared=["data_prevista_pagamento", "linked_deposit_date", "deposito_diario_id"],

@@ -22,12 +22,14 @@ def match_sets(items: pd.DataFrame) -> pd.DataFrame:
     cents = items["cents"].to_numpy(np.int64)
     is_credit = items["is_credit"].to_numpy(bool)
     is_open = np.ones(len(items), bool)
+    keys, credit_key = items["item_key"].to_numpy(), items["credit_key"].to_numpy(object, copy=True)
+    paid_cents = items["paid_cents"].to_numpy(np.int64, copy=True)
     while matches := _next_matches(cents, is_open & is_credit, is_open & ~is_credit):
         for credit, instalments in matches.items():
             is_open[[credit, *instalments]] = False
-            items.loc[instalments, "credit_key"] = items.at[credit, "item_key"]
-            items.at[credit, "paid_cents"] = cents[instalments].sum()
-    return items
+            credit_key[instalments] = keys[credit]
+            paid_cents[credit] = cents[instalments].sum()
+    return items.assign(credit_key=credit_key, paid_cents=paid_cents)
 
 
 def _next_matches(cents: np.ndarray, credits: np.ndarray, instalments: np.ndarray) -> dict:

@@ -37,6 +37,12 @@ def drop_tables(tables: Transaction) -> None:
         tables.drop(name)
 
 
+def compact(tables: Transaction, *names: str) -> None:
+    """Rewrite tables into one folder each. A scan packs small files together, so none is left."""
+    for name in names:
+        tables.overwrite(name, tables.read(name))
+
+
 def row_counts(tables: Snapshot, names: tuple[str, ...] = STAR_TABLES) -> DataFrame:
     """`table_name` and `row_count` of each table."""
     counts = [

@@ -10,6 +10,8 @@ from cardrecon.schemas import DEPOSITS, MASTER, REFRESH_DUE, REPORTS
 from cardrecon.settings import BankRules
 from cardrecon.storage.warehouse import Snapshot, Transaction, Warehouse
 
+_REFRESHED_IN = "refreshed_in_version"
+
 
 def refresh(
     warehouse: Warehouse,
@@ -21,25 +23,46 @@ def refresh(
 ) -> DataFrame:
     """Bring both tables up to date in one transaction, and return their `counts`.
 
-    The reports are read and shuffled once: the deposits are summed from the written master.
-    A refresh removes no row, so after files were withdrawn it should be done `from_scratch`.
+    After ordinary loads only the added reports are read. The whole history is read, once, if
+    reports were removed or are not newer than the others. Either way the deposits are summed from
+    the written master. A refresh removes no row; after withdrawing files, do it `from_scratch`.
     """
     with warehouse.transaction() as tables:
         if from_scratch:
             tables.truncate(MASTER)
             tables.truncate(DEPOSITS)
-        instalments = refresh_master(tables, tables.read(REPORTS), overrides, run_at)
+        added = _added_reports(warehouse, tables)
+        reports = tables.read(REPORTS) if added is None else added
+        instalments = refresh_master(tables, reports, overrides, run_at, added is not None)
         expected = deposits.deposits_of(instalments.where("has_reports"))
         refresh_deposits(tables, expected, bank_entries, run_at, rules)
+        tables.marks[_REFRESHED_IN] = tables.version + 1
         tables.marks.pop(REFRESH_DUE, None)
     return counts(tables)
 
 
+def _added_reports(warehouse: Warehouse, tables: Snapshot) -> DataFrame | None:
+    """The reports added since the last refresh, if they are all that the master has to take in."""
+    if _REFRESHED_IN not in tables.marks:
+        return None
+    refreshed = warehouse.snapshot(tables.marks[_REFRESHED_IN])
+    added = tables.added_since(REPORTS, refreshed)
+    if added is None or tables.tables[MASTER] != refreshed.tables[MASTER]:
+        return None
+    last_load = tables.read(MASTER).agg(F.max("portal_last_status_at")).scalar()
+    return added if added.where(F.col("created_at") <= last_load).isEmpty() else None
+
+
 def refresh_master(
-    tables: Transaction, reports: DataFrame, overrides: DataFrame, run_at: datetime
+    tables: Transaction,
+    reports: DataFrame,
+    overrides: DataFrame,
+    run_at: datetime,
+    only_added: bool = False,
 ) -> DataFrame:
     """Merge the reports and overrides into the stored master, and return it."""
-    merged = master.merge(tables.read(MASTER), reports, overrides, tables.read(DEPOSITS), run_at)
+    stored, stored_deposits = tables.read(MASTER), tables.read(DEPOSITS)
+    merged = master.merge(stored, reports, overrides, stored_deposits, run_at, only_added)
     return tables.overwrite(MASTER, merged)
 
 

@@ -6,6 +6,7 @@ from cardrecon.operators import inventory, ledger
 from cardrecon.schemas import LEDGER
 from cardrecon.settings import StatementRules
 from cardrecon.sources import extrato, lines, tricard
+from cardrecon.sources.deliveries import read_folder
 from cardrecon.sources.tables import read_table, read_tables
 
 
@@ -41,9 +42,10 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.duplicate_files(read_table(spark, data_dir, "statement_files"))
 
 
-def statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of every downloaded file, with its position."""
-    return lines.numbered_lines(read_table(spark, data_dir, "statement_files"))
+def statement_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every line of every downloaded file, or of every file below `folder`, with its position."""
+    files = read_folder(spark, folder) if folder else read_table(spark, data_dir, "statement_files")
+    return lines.numbered_lines(files)
 
 
 def header_gate(

@@ -1,11 +1,11 @@
 """Backfills of the streaming jobs: replay the given tables in batches, return the final table."""
 
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrecon.queries.common import AS_OF, RUN_AT, scratch_warehouse
+from cardrecon.queries.common import AS_OF, scratch_warehouse
 from cardrecon.schemas import LEDGER, REPORTS
 from cardrecon.sources.tables import read_table
 from cardrecon.streaming import (
@@ -18,9 +18,7 @@ from cardrecon.streaming import (
 from cardrecon.streaming.inputs import replay
 
 
-def incremental_stream(
-    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, batches: int = 3
-) -> DataFrame:
+def incremental_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Load the downloaded statements as a stream, and tell what each attempted file added."""
     warehouse = scratch_warehouse(spark, data_dir, LEDGER, REPORTS, "loja", "produto")
     statements.start(
@@ -28,7 +26,6 @@ def incremental_stream(
         warehouse,
         partial(read_table, spark, data_dir, "extrato_juridica"),
         partial(read_table, spark, data_dir, "antecipacao_override"),
-        clock=lambda: run_at,
     ).awaitTermination()
     return statements.read(warehouse).drop("reason")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,5 +29,6 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     The results keep the order of `actions`. A failure is raised after all have ended.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_this_job = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_this_job(action)) for action in actions]
     return [action.result() for action in running]

@@ -1,25 +1,38 @@
-"""Small text files on whichever file system Spark is configured to reach."""
+"""Files on whichever file system Spark is configured to reach."""
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+# A row that holds a whole statement can weigh megabytes. Parquet must then check its buffers
+# after every row and keep row groups small, since a reader may unpack a whole group at once.
+_HEAVY_ROW_OPTIONS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
 
-class SmallFiles:
-    """The files directly inside one folder, through the Hadoop file system API."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._jvm = spark._jvm
-        self._folder = self._jvm.org.apache.hadoop.fs.Path(folder)
-        self._file_system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write the rows to a folder that does not exist yet."""
+    options = _HEAVY_ROW_OPTIONS if "raw_bytes" in rows.columns else {}
+    rows.write.options(**options).parquet(folder, partitionBy=partition_by)
 
-    def exists(self, name: str) -> bool:
+
+class Folder:
+    """Small text files in one folder, through the Hadoop file system API."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
         """Whether the file has been published."""
-        return self._file_system.exists(self._path(name))
+        return self._file_system.exists(self._inside(name))
 
     def read(self, name: str) -> str:
         """The file's text."""
-        stream = self._file_system.open(self._path(name))
+        stream = self._file_system.open(self._inside(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -27,14 +40,28 @@ class SmallFiles:
 
     def publish(self, name: str, text: str) -> None:
         """Make the file appear whole or not at all. An existing file is never replaced."""
-        draft, target = self._path(f".draft-{uuid.uuid4().hex}"), self._path(name)
+        draft, target = self._inside(f".draft-{uuid.uuid4().hex}"), self._inside(name)
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._file_system.rename(draft, target):
+        if self.has(name) or not self._file_system.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def _path(self, name: str):
-        return self._folder.suffix(f"/{name}")
+    def _inside(self, name: str):
+        return self._path.suffix(f"/{name}")
+
+
+class OwnFolder(Folder):
+    """A new, uniquely named folder that lasts as long as a `with` block, which gets its path."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/job-{uuid.uuid4().hex}")
+
+    def __enter__(self) -> str:
+        self._file_system.mkdirs(self._path)
+        return self._path.toString()
+
+    def __exit__(self, *error: object) -> None:
+        self._file_system.delete(self._path, True)

@@ -9,29 +9,42 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cardrecon.storage.files import OwnFolder, write_parquet
+
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir`.
+    """An unused path under `spark.checkpoint.dir`."""
+    return f"{_job_folder.get() or _shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch tables in a folder of their own, which is removed at its end.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Outside such a block they stay, because a returned DataFrame may still read them.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = _temporary_folder()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    with OwnFolder(spark, _shared_folder(spark)) as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return a scan of that table."""
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    write_parquet(rows, folder, partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -44,6 +57,16 @@ def materialize_and_measure(
     return materialize(rows.observe(observation, *named), purpose), observation.get
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    """Only a local session may leave the setting out; it then gets a temporary folder."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _temporary_folder()
+
+
 @functools.cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="cardrecon-")

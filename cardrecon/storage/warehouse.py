@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardrecon.session import side_by_side
-from cardrecon.storage.files import SmallFiles
+from cardrecon.storage.files import Folder, write_parquet
 from cardrecon.storage.scratch import materialize_and_measure
 
 _PART_NAME = "_metadata.file_name"
@@ -58,6 +58,14 @@ class Snapshot:
         """The table's rows. Later changes do not affect the returned DataFrame."""
         return self.tables[name].read(self.spark)
 
+    def added_since(self, name: str, earlier: "Snapshot") -> DataFrame | None:
+        """The rows appended to the table since then; None if it has changed in any other way."""
+        now, then = self.tables[name], earlier.tables[name]
+        known = len(then.folders)
+        if now.folders[:known] != then.folders or now.superseded != then.superseded:
+            return None
+        return StoredTable(now.schema, now.folders[known:]).read(self.spark)
+
     def to_json(self) -> str:
         """The note that describes this snapshot."""
         tables = {name: asdict(table) for name, table in self.tables.items()}
@@ -129,7 +137,7 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame) -> str:
         schema = StructType.fromDDL(self.tables[name].schema)
         folder = f"{self._root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.selectExpr(*schema.names).to(schema).write.parquet(folder)
+        write_parquet(rows.selectExpr(*schema.names).to(schema), folder)
         return folder
 
     def _add_folder(self, name: str, folder: str) -> DataFrame:
@@ -143,7 +151,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._notes = SmallFiles(spark, f"{self.root}/_versions")
+        self._notes = Folder(spark, f"{self.root}/_versions")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables now, or as of an earlier version."""
@@ -175,7 +183,7 @@ class Warehouse:
         """Versions are numbered without gaps, so the last is found without listing them all."""
 
         def is_unused(version: int) -> bool:
-            return not self._notes.exists(_note_name(version))
+            return not self._notes.has(_note_name(version))
 
         beyond = 1
         while not is_unused(beyond):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardrecon.storage.scratch import job_scope
 from cardrecon.storage.warehouse import Snapshot, Transaction, Warehouse
 
 # No report is ever too late, so state is never dropped and must be able to outgrow the heap.
@@ -33,9 +34,9 @@ def start(
     has arrived and ends. A batch's changes and its number are published together, so a batch that
     Spark offers again after a stop is recognised and skipped. `after_batch` runs in either case.
     """
-    last_batch = f"{name}.last_batch"
+    spark, last_batch = warehouse.spark, f"{name}.last_batch"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction() as tables:
             applied = tables.marks.get(last_batch, -1)
             if batch_id < applied:
@@ -46,12 +47,18 @@ def start(
             else:
                 apply_batch(tables, batch)
                 tables.marks[last_batch] = batch_id
-        if after_batch:
-            after_batch()
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with job_scope(spark):
+            apply_once(batch, batch_id)
+            if after_batch:
+                after_batch()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _default_settings(warehouse.spark, _STATE_ON_DISK):
+    # The number of state partitions is fixed at the first start, and never adapts.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _default_settings(spark, _STATE_ON_DISK | one_per_core):
         return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
 
 

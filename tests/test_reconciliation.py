@@ -5,10 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from cardrecon.operators import deposits, versions
+from cardrecon.operators import deposits, master, versions
 from cardrecon.plans import refresh
 from cardrecon.schemas import DEPOSITS, MASTER, REPORTS
 from cardrecon.settings import BankRules
+from cardrecon.sources.tables import read_tables
 from tests.comparing import values_of
 from tests.made_up import FORECAST, RUN_AT, SETTLED, bank_entry, frame, override, report
 
@@ -100,6 +101,37 @@ def test_instalments_link_to_the_id_that_their_deposit_has(spark, warehouse):
     assert links[0] == (DAYS[0], "old")
 
 
+def test_taking_in_only_the_added_reports_equals_reading_the_whole_history(
+    spark, awkward_dir, warehouse, monkeypatch
+):
+    reports, bank, overrides = read_tables(
+        spark, awkward_dir, REPORTS, "extrato_juridica", "antecipacao_override"
+    )
+    merge, took_only_added = master.merge, []
+
+    def merge_both_ways(stored, added, entered, stored_deposits, run_at, only_added):
+        took_only_added.append(only_added)
+        merged = merge(stored, added, entered, stored_deposits, run_at, only_added)
+        from_history = merge(stored, warehouse.read(REPORTS), entered, stored_deposits, run_at)
+        assert values_of(merged) == values_of(from_history)
+        return merged
+
+    monkeypatch.setattr(master, "merge", merge_both_ways)
+    loads_and_overrides = [
+        ("created_at < '2024-07-01'", "true"),
+        ("created_at = '2024-07-01'", "valor_antecipado > 0"),
+        ("year(created_at) = 2025 AND line_no = 1", "data_antecipacao IS NULL"),
+        ("year(created_at) = 2025 AND line_no > 1", "true"),
+    ]
+    for step, (loaded, entered) in enumerate(loads_and_overrides):
+        with warehouse.transaction() as tables:
+            tables.append(REPORTS, reports.where(loaded))
+            if step == 1:
+                tables.delete(REPORTS, reports.where("line_no = 2").select("id"))
+        refresh.refresh(warehouse, bank, overrides.where(entered), RUN_AT)
+    assert took_only_added == [False, False, True, False]
+
+
 def test_a_refresh_that_stops_between_its_tables_changes_neither(warehouse, monkeypatch):
     monkeypatch.setattr(refresh, "refresh_deposits", lambda *arguments: 1 / 0)
     with pytest.raises(ZeroDivisionError):

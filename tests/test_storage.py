@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cardrecon.session import side_by_side
 from cardrecon.storage import scratch
 from cardrecon.storage.warehouse import StoredTable, Warehouse
 
@@ -90,6 +91,19 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_job_removes_its_own_scratch_tables_and_no_others(spark):
+    def files_of_a_new_table() -> list[Path]:
+        uris = scratch.materialize(spark.range(3), "numbers").inputFiles()
+        return [Path(uri.removeprefix("file://")) for uri in uris]
+
+    outside = files_of_a_new_table()
+    with scratch.job_scope(spark):
+        [inside] = side_by_side(spark, [files_of_a_new_table])
+        assert all(map(Path.exists, inside))
+    assert not any(map(Path.exists, inside))
+    assert all(map(Path.exists, outside))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardrecon.schemas import LEDGER, MASTER, REPORTS
-from cardrecon.storage.files import SmallFiles
+from cardrecon.storage.files import Folder
 from cardrecon.streaming import (
     daily_fees,
     deposit_match,
@@ -46,7 +46,7 @@ def reports(spark, tmp_path) -> Feed:
 
 def stop_while_publishing(monkeypatch, start, after_publishing: bool) -> None:
     """Run a job so that it dies just before or just after a batch's changes are published."""
-    publish = SmallFiles.publish
+    publish = Folder.publish
 
     def dying(self, name: str, text: str) -> None:
         is_batch = "last_batch" in text
@@ -56,7 +56,7 @@ def stop_while_publishing(monkeypatch, start, after_publishing: bool) -> None:
             raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(SmallFiles, "publish", dying)
+        patch.setattr(Folder, "publish", dying)
         start().awaitTermination()
 
 
