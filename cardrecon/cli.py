@@ -55,6 +55,8 @@ def _init(warehouse: Warehouse, options: argparse.Namespace) -> None:
     with warehouse.transaction() as tables:
         maintenance.create_tables(tables)
         maintenance.adopt_tables(tables, options.inputs or options.folder, *options.adopt)
+        if options.buckets:
+            maintenance.bucket_master(tables, options.buckets)
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -193,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
     added = command("init", _init, "create the tables that are absent")
     added.add_argument("--adopt", nargs="*", default=[], choices=STAR_TABLES, metavar="TABLE")
+    added.add_argument("--buckets", type=int, help="keep a large master in so many buckets")
     added = command("run", _run, "load waiting statements and refresh the reconciliation", folders)
     added.add_argument("--trial", action="store_true", help="do not archive the loaded files")
     command("resume", _resume, "remove unrecorded facts, then load waiting statements", folders)

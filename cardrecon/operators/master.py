@@ -16,6 +16,7 @@ from cardrecon.operators.versions import (
     newest_forecast_date,
     newest_per_instalment,
 )
+from cardrecon.storage.buckets import Buckets
 
 OVERRIDDEN = "Antecipado"
 
@@ -66,17 +67,16 @@ def _set_where(rows: DataFrame, condition: Column, values: dict[str, Column]) ->
     )
 
 
-def apply_overrides(states: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Mark the instalments that have an override as paid early. The portal's status stays."""
+def apply_overrides(states: DataFrame, winners: DataFrame) -> DataFrame:
+    """Mark the instalments among the `winning_overrides` as paid early. The portal's view stays."""
     entered = F.struct("data_antecipacao", "valor_antecipado").alias("override")
-    winners = winning_overrides(overrides).select(*INSTALMENT, entered)
     overridden = {
         "last_status": F.lit(OVERRIDDEN),
         "antecipado": F.lit(True),
         "data_antecipacao": F.col("override.data_antecipacao"),
         "valor_antecipado": F.col("override.valor_antecipado"),
     }
-    joined = states.join(winners, INSTALMENT, "left")
+    joined = states.join(winners.select(*INSTALMENT, entered), INSTALMENT, "left")
     return _set_where(joined, F.col("override").isNotNull(), overridden).drop("override")
 
 
@@ -102,6 +102,7 @@ def merge(
     stored_deposits: DataFrame,
     run_at: datetime,
     only_added: bool = False,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """`conciliacao_master` after a refresh.
 
@@ -110,15 +111,19 @@ def merge(
 
     With `only_added`, `reports` has just the rows added since `stored` was made, each loaded later
     than any before. The stored rows then stand in for the older reports, with the same result.
+    If `stored` lies in `buckets`, the other inputs are brought to it and it is not shuffled.
     """
     if only_added:
         stored = _set_where(stored, F.col("has_reports"), _without_override())
     else:
         stored = stored.withColumn("has_reports", F.lit(False))
+    states, winners = reported_states(reports), winning_overrides(overrides)
+    if buckets:
+        states, winners = buckets.align(states), buckets.align(winners)
     # Overrides are joined before the merge, while each side is still partitioned by instalment.
-    fresh = link_deposits(apply_overrides(reported_states(reports), overrides), stored_deposits)
+    fresh = link_deposits(apply_overrides(states, winners), stored_deposits)
     merged = upsert(
-        apply_overrides(stored, overrides),
+        apply_overrides(stored, winners),
         fresh.withColumns({"has_reports": F.lit(True), **audit_times(run_at)}),
         INSTALMENT,
         never_cleared=["data_prevista_pagamento", "linked_deposit_date", "deposito_diario_id"],

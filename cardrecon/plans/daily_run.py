@@ -125,8 +125,7 @@ def load_waiting(
 
 def work_list(tables: Snapshot, source: StatementSource) -> WorkList:
     """Compare the source and the warehouse's own archive with the ledger."""
-    archive = tables.read(ARCHIVE)
-    own_listing = archive.select(
+    own_listing = tables.read(ARCHIVE).select(
         F.col("file_name").alias("file_path"),
         F.lit(ARCHIVED).alias("folder"),
         "size_bytes",
@@ -144,8 +143,8 @@ def work_list(tables: Snapshot, source: StatementSource) -> WorkList:
 
     planned = decisions.where(is_planned).select("file_name", "family", "is_archived")
     wanted = planned.select("file_name")
-    contents = source.fetch(wanted.join(archive, "file_name", "left_anti")).unionByName(
-        archive.join(wanted, "file_name", "left_semi").drop("size_bytes")
-    )
+    own_copies = tables.lookup(ARCHIVE, wanted).drop("size_bytes")
+    fetched = source.fetch(wanted.join(own_copies, "file_name", "left_anti"))
+    contents = fetched.unionByName(own_copies)
     out_of_sync = decisions.where(is_out_of_sync).select("file_name")
     return WorkList(planned, found["planned"], contents, out_of_sync, found["out_of_sync"])

@@ -139,7 +139,7 @@ def store_facts(tables: Transaction, judged: JudgedFiles) -> LoadResult:
         if not judged.accepted[table]:
             return tables.read(table).limit(0)
         facts = _facts(table, judged.accepted_contents(table), judged.run_at)
-        return tables.replace(table, judged.accepted_names(table), facts)
+        return tables.replace_keys(table, judged.accepted_names(table), facts)
 
     stored = side_by_side(tables.spark, [partial(store, table) for table in FACT_TABLES])
     return LoadResult(judged, dict(zip(FACT_TABLES, stored)))
@@ -220,4 +220,4 @@ def _facts(table: str, files: DataFrame, run_at: datetime) -> DataFrame:
 
 def _archive(tables: Transaction, judged: JudgedFiles) -> None:
     copies = judged.accepted_contents(*FACT_TABLES).withColumn("size_bytes", F.length("raw_bytes"))
-    tables.replace(ARCHIVE, judged.accepted_names(*FACT_TABLES), copies)
+    tables.replace_keys(ARCHIVE, judged.accepted_names(*FACT_TABLES), copies)

@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.operators import ledger
-from cardrecon.schemas import FACT_TABLES, LEDGER, REFRESH_DUE, STAR_TABLES, WAREHOUSE_SCHEMAS
+from cardrecon.operators.versions import INSTALMENT
+from cardrecon.schemas import (
+    FACT_TABLES,
+    LEDGER,
+    MASTER,
+    REFRESH_DUE,
+    STAR_TABLES,
+    WAREHOUSE_SCHEMAS,
+)
 from cardrecon.session import side_by_side
 from cardrecon.sources.tables import locate_table
+from cardrecon.storage.buckets import Buckets
 from cardrecon.storage.scratch import materialize
 from cardrecon.storage.warehouse import Snapshot, Transaction
 
@@ -37,6 +46,14 @@ def drop_tables(tables: Transaction) -> None:
         tables.drop(name)
 
 
+def bucket_master(tables: Transaction, count: int) -> None:
+    """Keep the master in buckets by instalment, so that a refresh shuffles only what is new.
+
+    Each bucket is one task's work; a few million instalments is a good size.
+    """
+    tables.bucket(MASTER, Buckets(count, INSTALMENT))
+
+
 def compact(tables: Transaction, *names: str) -> None:
     """Rewrite tables into one folder each. A scan packs small files together, so none is left."""
     for name in names:

@@ -62,7 +62,8 @@ def refresh_master(
 ) -> DataFrame:
     """Merge the reports and overrides into the stored master, and return it."""
     stored, stored_deposits = tables.read(MASTER), tables.read(DEPOSITS)
-    merged = master.merge(stored, reports, overrides, stored_deposits, run_at, only_added)
+    buckets = tables.tables[MASTER].buckets
+    merged = master.merge(stored, reports, overrides, stored_deposits, run_at, only_added, buckets)
     return tables.overwrite(MASTER, merged)
 
 

@@ -1,6 +1,7 @@
 """Reading EXTRATO statements: a header, one detail line per report, and a trailer."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from cardrecon.settings import StatementRules
 from cardrecon.sources import extrato_layout as layout
 from cardrecon.sources.extrato_layout import DETAIL, HEADER, LABELS, RULES, TRAILER
 from cardrecon.sources.fixed_width import (
+    Field,
     Form,
     choose,
     cut_lines,
@@ -19,7 +21,7 @@ from cardrecon.sources.fixed_width import (
     matches,
     real_date,
 )
-from cardrecon.sources.lines import explode_lines, of_family, open_files
+from cardrecon.sources.lines import of_family, open_files, spread_lines
 
 FIRST_SALE_YEAR = 2000
 STORE_VARIANT = ("codigo_ec_venda", "codigo_ec_pagamento", "cnpj_ec_pagamento")
@@ -153,18 +155,21 @@ def _envelope_fault(rules: StatementRules) -> Column:
 
 def _distinct_stores() -> Column:
     # Spark removes repeats from an array of strings by hashing, but from one of structs by
-    # comparing all pairs. No field holds a line feed, so it can join them for the time being.
-    names = ("identificacao_loja", *STORE_VARIANT)
-    joined = "concat_ws('\n', " + ", ".join(DETAIL[name].text("line") for name in names) + ")"
-    fields = ", ".join(f"'{name}', split(store, '\n')[{at}]" for at, name in enumerate(names))
-    return F.expr(
-        f"transform(array_distinct(transform(details, line -> {joined})),"
-        f" store -> named_struct({fields}))"
+    # comparing all pairs. So the codes, which lie side by side, are cut apart only afterwards.
+    store, codes = DETAIL["identificacao_loja"], [DETAIL[name] for name in STORE_VARIANT]
+    all_codes = Field("codes", codes[0].start, codes[-1].end, Form.RAW)
+    joined = f"concat({store.text('line')}, {all_codes.text('line')})"
+    starts = accumulate((field.width for field in (store, *codes)), initial=1)
+    fields = ", ".join(
+        f"substring(joined, {start}, {field.width}) AS {field.name}"
+        for field, start in zip((store, *codes), starts)
     )
+    distinct = f"array_distinct(transform(details, line -> {joined}))"
+    return F.expr(f"transform({distinct}, joined -> struct({fields}))")
 
 
 def _detail_lines(files: DataFrame, *carried: str) -> DataFrame:
-    return explode_lines(open_files(of_family(files, EXTRATO)), *carried).where(is_detail())
+    return spread_lines(open_files(of_family(files, EXTRATO)), *carried).where(is_detail())
 
 
 def _date(text: str) -> str:

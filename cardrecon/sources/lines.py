@@ -1,15 +1,18 @@
 """From whole statement files to their lines.
 
-A file is one row with `file_name` and `raw_bytes`, a few megabytes at most. Headers and trailers
-are defined by position and files are accepted whole, so the lines stay together in an array
-until the file has been judged. That takes no shuffle; the work spreads over the files.
+A file is one row with `file_name` and `raw_bytes`. Headers and trailers are defined by position
+and files are accepted whole, so the lines stay together in an array until the file has been
+judged. The work spreads over the files; only the lines of unusually long ones are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.functions import names
 
+LONG_FILE_BYTES = 4 << 20
+_LINES_PER_BLOCK = 500
+
 # A line and its ending, if any. The plain range in front only makes the common case faster.
 _LINE = r"(?!\z)([ -\xff]*[^\r\n]*)(?:\r\n?|\n)?"
 
@@ -21,7 +24,7 @@ def of_family(files: DataFrame, *families: str) -> DataFrame:
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """Add each file's `family`, `kind` and `lines`.
+    """Add each file's `family`, `kind` and `lines`, and whether it `is_long`.
 
     Every byte is one Latin-1 character, so accents never shift an offset. CRLF, CR and LF end a
     line, and a final ending opens no new one.
@@ -33,23 +36,33 @@ def open_files(files: DataFrame) -> DataFrame:
         "*",
         names.family(F.col("file_name")).alias("family"),
         names.kind(F.col("file_name")).alias("kind"),
+        (F.length("raw_bytes") > LONG_FILE_BYTES).alias("is_long"),
         F.explode_outer(F.array(lines)).alias("lines"),
     )
 
 
-def explode_lines(opened: DataFrame, *carried: Column | str) -> DataFrame:
+def explode_lines(opened: DataFrame, *carried: str) -> DataFrame:
     """One row per line: `file_name`, `line_no`, `is_last`, `line_text` and `carried` columns."""
-    counted = opened.select("file_name", *carried, "lines", F.size("lines").alias("line_count"))
-    kept = [name for name in counted.columns if name != "lines"]
-    # For an inner explode the optimizer adds an emptiness filter that splits each file again.
+    kept = ["file_name", *carried, "line_count"]
+    # Before an inner explode the optimizer would put a filter that works out `lines` once more.
     return (
-        counted.select(*kept, F.posexplode_outer("lines").alias("line_no", "line_text"))
+        opened.withColumn("line_count", F.size("lines"))
+        .select(*kept, F.posexplode_outer("lines").alias("line_no", "line_text"))
         .where(F.col("line_no").isNotNull())
         .withColumn("is_last", F.col("line_no") == F.col("line_count") - 1)
         .drop("line_count")
     )
 
 
+def spread_lines(opened: DataFrame, *carried: str) -> DataFrame:
+    """`explode_lines`, with those of long files dealt out in blocks for all cores to parse."""
+    lines = explode_lines(opened, "is_long", *carried)
+    cores = opened.sparkSession.sparkContext.defaultParallelism
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+    dealt_out = lines.where("is_long").repartition(cores, "file_name", block)
+    return lines.where("NOT is_long").union(dealt_out)
+
+
 def numbered_lines(files: DataFrame) -> DataFrame:
     """Every line of every file, untrimmed and numbered from 0."""
     return explode_lines(open_files(files)).select("file_name", "line_no", "is_last", "line_text")

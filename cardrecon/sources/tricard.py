@@ -15,7 +15,7 @@ from cardrecon.sources.fixed_width import (
     matches,
     real_date,
 )
-from cardrecon.sources.lines import explode_lines, of_family, open_files
+from cardrecon.sources.lines import of_family, open_files, spread_lines
 from cardrecon.sources.tricard_layout import HEADER_FORMS, KINDS, FileKind
 
 _INTEGER = "[+-]?[0-9]+"
@@ -90,15 +90,16 @@ def accepted_details(files: DataFrame, kind: str) -> DataFrame:
     judged = with_findings(open_files(_of_kind(files, kind)))
     accepted = judged.select(
         "file_name",
+        "is_long",
         "tricard_findings.header_date",
         F.when(F.col("tricard_findings.reason").isNull(), F.col("lines")).alias("lines"),
     )
-    return _parse(explode_lines(accepted, "header_date"), KINDS[kind], "header_date")
+    return _parse(spread_lines(accepted, "header_date"), KINDS[kind], "header_date")
 
 
 def details(accepted_files: DataFrame, kind: str, *carried: str) -> DataFrame:
     """The typed details of files of one kind that were judged before."""
-    lines = explode_lines(open_files(_of_kind(accepted_files, kind)), *carried)
+    lines = spread_lines(open_files(_of_kind(accepted_files, kind)), *carried)
     return _parse(lines, KINDS[kind], *carried)
 
 

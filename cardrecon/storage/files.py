@@ -26,6 +26,10 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The folder's path with its scheme, which means the same from anywhere."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         """Whether the file has been published."""
         return self._file_system.exists(self._inside(name))
@@ -61,7 +65,7 @@ class OwnFolder(Folder):
 
     def __enter__(self) -> str:
         self._file_system.mkdirs(self._path)
-        return self._path.toString()
+        return self.absolute_path()
 
     def __exit__(self, *error: object) -> None:
         self._file_system.delete(self._path, True)

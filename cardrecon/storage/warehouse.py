@@ -10,7 +10,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardrecon.session import side_by_side
+from cardrecon.storage.buckets import Buckets
 from cardrecon.storage.files import Folder, write_parquet
 from cardrecon.storage.scratch import materialize_and_measure
 
@@ -31,12 +32,21 @@ class StoredTable:
     schema: str
     folders: list[str] = field(default_factory=list)
     superseded: list[str] = field(default_factory=list)
+    buckets: Buckets | None = None
+
+    @classmethod
+    def from_json(cls, described: dict[str, Any]) -> "StoredTable":
+        """The table that a note describes."""
+        buckets = described["buckets"] and Buckets(**described["buckets"])
+        return cls(**described | {"buckets": buckets})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows. The optimizer can tell if there is no folder, and then drops any join."""
         if not self.folders:
             no_row = F.lit(None).cast(f"struct<{self.schema}>").alias("row")
             return spark.range(0).select(no_row).select("row.*").limit(0)
+        if self.buckets and len(self.folders) == 1:
+            return self.buckets.read(spark, self.schema, self.folders[0])
         rows = spark.read.schema(self.schema).parquet(*self.folders)
         return rows.where(~F.col(_PART_NAME).isin(self.superseded)) if self.superseded else rows
 
@@ -47,7 +57,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, version: int, note: dict[str, Any]):
         self.spark = spark
         self.version = version
-        self.tables = {name: StoredTable(**table) for name, table in note["tables"].items()}
+        self.tables = {name: StoredTable.from_json(table) for name, table in note["tables"].items()}
         self.marks: dict[str, Any] = note["marks"]
 
     def has_data(self, name: str) -> bool:
@@ -58,6 +68,13 @@ class Snapshot:
         """The table's rows. Later changes do not affect the returned DataFrame."""
         return self.tables[name].read(self.spark)
 
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of `keys`, read from only the part files with any."""
+        if holding := self._parts_holding(name, keys):
+            _, rows, found = holding
+            return rows.join(found, keys.columns, "left_semi")
+        return self.read(name).limit(0)
+
     def added_since(self, name: str, earlier: "Snapshot") -> DataFrame | None:
         """The rows appended to the table since then; None if it has changed in any other way."""
         now, then = self.tables[name], earlier.tables[name]
@@ -71,6 +88,23 @@ class Snapshot:
         tables = {name: asdict(table) for name, table in self.tables.items()}
         return json.dumps({"tables": tables, "marks": self.marks}, indent=1)
 
+    def _parts_holding(
+        self, name: str, keys: DataFrame
+    ) -> tuple[list[str], DataFrame, DataFrame] | None:
+        """The part files with any of the keys, all their rows, and the keys found; None if none.
+
+        Only the key columns are scanned. The names that are collected are a subset of the listing
+        that Spark keeps to plan any scan of the table.
+        """
+        if not self.has_data(name):
+            return None
+        rows = self.read(name)
+        keys_by_part = rows.select(*keys.columns, F.col(_PART_NAME).alias("part")).distinct()
+        found = keys_by_part.join(keys, keys.columns, "left_semi")
+        found, measured = materialize_and_measure(found, "found-keys", parts=F.collect_set("part"))
+        parts = measured["parts"]
+        return (parts, rows.where(F.col(_PART_NAME).isin(parts)), found) if parts else None
+
 
 class Transaction(Snapshot):
     """Changes that become visible together. Different tables may be changed side by side."""
@@ -95,7 +129,14 @@ class Transaction(Snapshot):
 
     def truncate(self, name: str) -> None:
         """Empty the table."""
-        self.tables[name] = StoredTable(self.tables[name].schema)
+        self.tables[name] = replace(self.tables[name], folders=[], superseded=[])
+
+    def bucket(self, name: str, buckets: Buckets) -> None:
+        """Store the table in buckets from now on. That pays for one that is overwritten whole."""
+        rows, had_data = self.read(name), self.has_data(name)
+        self.tables[name].buckets = buckets
+        if had_data:
+            self.overwrite(name, buckets.align(rows))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, matching columns by name, and return a scan of just these rows."""
@@ -108,26 +149,13 @@ class Transaction(Snapshot):
         return self._add_folder(name, folder)
 
     def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove the rows that equal a row of `keys` in its columns.
-
-        Only the part files that hold such a row are rewritten. Their names are all that is
-        collected, a subset of the listing that Spark keeps to plan any scan of the table.
-        """
-        if not self.has_data(name):
-            return
-        rows = self.read(name)
-        keys_by_part = rows.select(*keys.columns, F.col(_PART_NAME).alias("part")).distinct()
-        found, measured = materialize_and_measure(
-            keys_by_part.join(keys, keys.columns, "left_semi"),
-            "keys-to-delete",
-            parts=F.collect_set("part"),
-        )
-        if parts := measured["parts"]:
-            affected = rows.where(F.col(_PART_NAME).isin(parts))
-            self.append(name, affected.join(found, keys.columns, "left_anti"))
+        """Remove the rows that equal a row of `keys`, rewriting only the part files with any."""
+        if holding := self._parts_holding(name, keys):
+            parts, rows, found = holding
+            self.append(name, rows.join(found, keys.columns, "left_anti"))
             self.tables[name].superseded.extend(parts)
 
-    def replace(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """`delete` the keys and `append` the rows, doing the work of both at once."""
         _, folder = side_by_side(
             self.spark, [lambda: self.delete(name, keys), lambda: self._write(name, rows)]
@@ -137,7 +165,9 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame) -> str:
         schema = StructType.fromDDL(self.tables[name].schema)
         folder = f"{self._root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        write_parquet(rows.selectExpr(*schema.names).to(schema), folder)
+        buckets = self.tables[name].buckets
+        write = buckets.write if buckets else write_parquet
+        write(rows.selectExpr(*schema.names).to(schema), folder)
         return folder
 
     def _add_folder(self, name: str, folder: str) -> DataFrame:
@@ -150,7 +180,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).absolute_path()
         self._notes = Folder(spark, f"{self.root}/_versions")
 
     def snapshot(self, version: int | None = None) -> Snapshot:

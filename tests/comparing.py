@@ -27,6 +27,11 @@ def values_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    execution = frame._jdf.queryExecution()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order: doubles nearly, everything else exactly."""
 

@@ -10,12 +10,7 @@ from cardrecon.functions import reports as terms
 from cardrecon.queries import fees
 from cardrecon.schemas import REPORTS
 from tests import made_up
-from tests.comparing import values_of
-
-
-def plan_of(result) -> str:
-    execution = result._jdf.queryExecution()
-    return result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+from tests.comparing import plan_of, values_of
 
 
 @pytest.fixture

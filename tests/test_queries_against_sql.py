@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cardrecon.queries.catalog import QUERIES, has_sql, sql_for
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 EXACT = [name for name in QUERIES if has_sql(name)]
 
@@ -26,7 +26,7 @@ def results(request, spark, data_dir):
 
     def run(name: str) -> tuple[list[dict], str]:
         result = QUERIES[name](spark, data_dir)
-        return rows_of(result), result._jdf.queryExecution().executedPlan().toString()
+        return rows_of(result), plan_of(result)
 
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in EXACT if name in selected}

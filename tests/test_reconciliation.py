@@ -6,11 +6,11 @@ from decimal import Decimal
 import pytest
 
 from cardrecon.operators import deposits, master, versions
-from cardrecon.plans import refresh
+from cardrecon.plans import maintenance, refresh
 from cardrecon.schemas import DEPOSITS, MASTER, REPORTS
 from cardrecon.settings import BankRules
 from cardrecon.sources.tables import read_tables
-from tests.comparing import values_of
+from tests.comparing import plan_of, values_of
 from tests.made_up import FORECAST, RUN_AT, SETTLED, bank_entry, frame, override, report
 
 DAYS = [date(2025, 4, day) for day in range(1, 8)]
@@ -101,17 +101,18 @@ def test_instalments_link_to_the_id_that_their_deposit_has(spark, warehouse):
     assert links[0] == (DAYS[0], "old")
 
 
+@pytest.mark.parametrize("bucket_count", [None, 3])
 def test_taking_in_only_the_added_reports_equals_reading_the_whole_history(
-    spark, awkward_dir, warehouse, monkeypatch
+    spark, awkward_dir, warehouse, monkeypatch, bucket_count
 ):
     reports, bank, overrides = read_tables(
         spark, awkward_dir, REPORTS, "extrato_juridica", "antecipacao_override"
     )
     merge, took_only_added = master.merge, []
 
-    def merge_both_ways(stored, added, entered, stored_deposits, run_at, only_added):
+    def merge_both_ways(stored, added, entered, stored_deposits, run_at, only_added, buckets):
         took_only_added.append(only_added)
-        merged = merge(stored, added, entered, stored_deposits, run_at, only_added)
+        merged = merge(stored, added, entered, stored_deposits, run_at, only_added, buckets)
         from_history = merge(stored, warehouse.read(REPORTS), entered, stored_deposits, run_at)
         assert values_of(merged) == values_of(from_history)
         return merged
@@ -128,10 +129,28 @@ def test_taking_in_only_the_added_reports_equals_reading_the_whole_history(
             tables.append(REPORTS, reports.where(loaded))
             if step == 1:
                 tables.delete(REPORTS, reports.where("line_no = 2").select("id"))
+            if step == 1 and bucket_count:
+                maintenance.bucket_master(tables, bucket_count)
         refresh.refresh(warehouse, bank, overrides.where(entered), RUN_AT)
     assert took_only_added == [False, False, True, False]
 
 
+def test_a_bucketed_master_is_refreshed_bucket_by_bucket(warehouse):
+    with warehouse.transaction() as tables:
+        maintenance.bucket_master(tables, 3)
+    for first in (0, 100):
+        reports = [settled(str(nsu), DAYS[0]) for nsu in range(first, first + 200)]
+        refresh_with(warehouse, reports, overrides=[override("1", "0", None, None)])
+        assert len(warehouse.read(MASTER).inputFiles()) == 3
+
+    tables = warehouse.snapshot()
+    overrides = frame(warehouse.spark, "antecipacao_override", [override("1", "0", None, None)])
+    inputs = (tables.read(MASTER), tables.read(REPORTS), overrides, tables.read(DEPOSITS))
+    merged = master.merge(*inputs, RUN_AT, buckets=tables.tables[MASTER].buckets)
+    assert merged.count() == 300
+    assert "Bucketed: true" in plan_of(merged)
+
+
 def test_a_refresh_that_stops_between_its_tables_changes_neither(warehouse, monkeypatch):
     monkeypatch.setattr(refresh, "refresh_deposits", lambda *arguments: 1 / 0)
     with pytest.raises(ZeroDivisionError):

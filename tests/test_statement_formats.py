@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardrecon.sources import extrato, lines, tricard
 from tests import made_up
@@ -28,6 +29,17 @@ def test_a_very_long_line_is_read_whole(spark):
     assert values_of(numbered.selectExpr("length(line_text)")) == [(3_000_000,)]
 
 
+def test_the_lines_of_a_long_file_are_parsed_by_many_tasks(spark):
+    count = lines.LONG_FILE_BYTES // 396 + 1
+    long_file = made_up.extrato(*(made_up.detail(nsu_origem=str(n)) for n in range(1, count + 1)))
+    contents = {"EXTRATO_long": long_file, "EXTRATO_short": made_up.extrato(made_up.detail())}
+    parsed = extrato.details(made_up.files(spark, contents))
+    rows = parsed.select("line_no", "nsu_origem", F.spark_partition_id()).collect()
+    expected = [(1, "123"), *((n, str(n)) for n in range(1, count + 1))]
+    assert sorted(row[:2] for row in rows) == sorted(expected)
+    assert len({row[2] for row in rows}) > min(spark.sparkContext.defaultParallelism, 8) // 2
+
+
 def test_extrato_header_and_trailer(spark):
     files = made_up.files(spark, {"EXTRATO_1": made_up.extrato(made_up.detail())})
     assert rows_of(extrato.envelopes(files)) == [

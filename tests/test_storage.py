@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardrecon.session import side_by_side
 from cardrecon.storage import scratch
 from cardrecon.storage.warehouse import StoredTable, Warehouse
+from tests.comparing import values_of
 
 
 @pytest.fixture
@@ -58,20 +59,26 @@ def test_the_latest_version_is_found_whatever_their_number(numbers):
         assert latest.version == latest.marks["version"] == version
 
 
-def test_a_delete_rewrites_only_the_affected_part_and_removes_no_file(spark, numbers):
-    files_before = set(Path(numbers.root).rglob("*"))
+def test_a_delete_rewrites_only_the_affected_part_and_removes_no_file(spark, numbers, tmp_path):
+    files_before = set(tmp_path.rglob("*"))
     with numbers.transaction() as tables:
         tables.delete("numbers", spark.range(3, 5))
     assert ids_in(numbers) == [0, 1, 2, *range(5, 40)]
     assert len(tables.tables["numbers"].superseded) == 1
     assert spark.read.parquet(tables.tables["numbers"].folders[-1]).count() == 8
-    assert files_before < set(Path(numbers.root).rglob("*"))
+    assert files_before < set(tmp_path.rglob("*"))
+
+
+def test_a_lookup_finds_the_stored_rows_of_some_keys(spark, numbers):
+    tables = numbers.snapshot()
+    assert values_of(tables.lookup("numbers", spark.range(38, 50))) == [(38,), (39,)]
+    assert tables.lookup("numbers", spark.range(40, 50)).isEmpty()
 
 
 def test_replacing_keys_keeps_their_new_rows(spark, numbers):
     for _ in range(2):
         with numbers.transaction() as tables:
-            tables.replace("numbers", spark.range(2, 50), spark.range(38, 42))
+            tables.replace_keys("numbers", spark.range(2, 50), spark.range(38, 42))
     assert ids_in(numbers) == [0, 1, 38, 39, 40, 41]
 
 
