@@ -28,11 +28,14 @@ from cardrecon.storage.warehouse import Warehouse
 from cardrecon.streaming import statements
 from cardrecon.streaming.inputs import statement_stream
 
+# The exit status of a run that has finished although some of its files failed.
+FILES_FAILED = 3
+
 _BANK_AND_OVERRIDES = ("extrato_juridica", "antecipacao_override")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if a run has finished but some of its files failed."""
+    """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in QUERIES.items():
@@ -42,19 +45,24 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session()
+    warehouse = Warehouse(spark, options.folder)
+    if options.command not in ("init", "query") and not warehouse.snapshot().tables:
+        raise SystemExit(f"there is no warehouse in {options.folder}; create it with init")
     try:
         with job_scope(spark):
-            options.action(Warehouse(spark, options.folder), options)
+            options.action(warehouse, options)
     except daily_run.FilesFailed as failure:
         print(failure, file=sys.stderr)
-        return 1
+        return FILES_FAILED
     return 0
 
 
 def _init(warehouse: Warehouse, options: argparse.Namespace) -> None:
     with warehouse.transaction() as tables:
         maintenance.create_tables(tables)
-        maintenance.adopt_tables(tables, options.inputs or options.folder, *options.adopt)
+        maintenance.adopt_tables(tables, options.inputs or warehouse.root, *options.adopt)
+        if options.inputs:
+            maintenance.take_inputs_from(tables, options.inputs)
         if options.buckets:
             maintenance.bucket_master(tables, options.buckets)
 
@@ -63,7 +71,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     report = daily_run.run(
         warehouse,
         _source(warehouse, options),
-        *read_tables(warehouse.spark, options.inputs or options.folder, *_BANK_AND_OVERRIDES),
+        *read_tables(warehouse.spark, warehouse.root, *_BANK_AND_OVERRIDES),
         options.at,
         _statement_rules(options),
         _bank_rules(options),
@@ -82,7 +90,7 @@ def _resume(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    read_input = partial(read_table, warehouse.spark, options.inputs or options.folder)
+    read_input = partial(read_table, warehouse.spark, warehouse.root)
     statements.start(
         statement_stream(warehouse.spark, options.drop_folder),
         warehouse,
@@ -95,7 +103,7 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    inputs = read_tables(warehouse.spark, options.inputs or options.folder, *_BANK_AND_OVERRIDES)
+    inputs = read_tables(warehouse.spark, warehouse.root, *_BANK_AND_OVERRIDES)
     counts = refresh(warehouse, *inputs, options.at, _bank_rules(options), options.from_scratch)
     print(json.dumps(counts.first().asDict()))
 
@@ -171,7 +179,6 @@ def _bank_rules(options: argparse.Namespace) -> BankRules:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("folder", help="root of the warehouse; for a query, any data folder")
-    common.add_argument("--inputs", help="data folder with the tables that other systems supply")
     common.add_argument(
         "--at", type=datetime.fromisoformat, default=datetime.now(), help="time of the run"
     )
@@ -194,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     added = command("init", _init, "create the tables that are absent")
+    added.add_argument("--inputs", help="data folder with the tables that other systems supply")
     added.add_argument("--adopt", nargs="*", default=[], choices=STAR_TABLES, metavar="TABLE")
     added.add_argument("--buckets", type=int, help="keep a large master in so many buckets")
     added = command("run", _run, "load waiting statements and refresh the reconciliation", folders)

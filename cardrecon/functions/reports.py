@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardrecon.functions.audit import local_time
+from cardrecon.functions.money import percent
 
 FORECAST = "Previsão"
 SETTLED = "Liquidação Normal"
@@ -54,6 +55,16 @@ def sale_fee() -> Column:
     return F.col("valor_bruto_venda") - F.col("valor_liquido_venda")
 
 
+def sale_rate() -> Column:
+    """The `sale_fee` in percent of gross. It means something only if the sale `has_gross`."""
+    return percent(sale_fee(), "valor_bruto_venda")
+
+
+def has_gross() -> Column:
+    """Whether the sale is for more than nothing."""
+    return F.col("valor_bruto_venda") > 0
+
+
 def instalment_type() -> Column:
     """The column of a product rate card that applies. The count is compared as text."""
     return F.when(F.col("numero_total_parcelas") > "01", "parcelado").otherwise("a_vista")

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrecon.functions.money import percent
-from cardrecon.functions.reports import payment_count, sale_fee
+from cardrecon.functions.reports import has_gross, payment_count, sale_rate
 from cardrecon.operators.versions import newest_per_sale
 
 
@@ -14,12 +13,9 @@ def fit(reports: DataFrame) -> DataFrame:
     The count, mean and variance of the rates at each number of instalments determine the line and
     its error exactly. They take one pass, and at most a hundred rows per product.
     """
-    rate = F.when(F.col("valor_bruto_venda") > 0, percent(sale_fee(), "valor_bruto_venda"))
-    sales = newest_per_sale(
-        reports, "codigo_produto", (payment_count() - 1).alias("x"), rate.alias("y")
-    )
+    columns = ["codigo_produto", (payment_count() - 1).alias("x"), sale_rate().alias("y")]
     points = (
-        sales.where(F.col("y").isNotNull())
+        newest_per_sale(reports, *columns, keep_if=has_gross())
         .groupBy("codigo_produto", "x")
         .agg(F.count("*").alias("n"), F.avg("y").alias("y"), F.var_pop("y").alias("variance"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cardrecon.functions.money import TOTAL, difference, total
 from cardrecon.operators import deposits, set_search
 from cardrecon.operators.ordered_groups import HEAVY_GROUP_ROWS, OrderedGroups, over_ordered_groups
-from cardrecon.operators.versions import INSTALMENT, newest_per_instalment
+from cardrecon.operators.versions import INSTALMENT
 from cardrecon.settings import BankRules
 from cardrecon.storage.scratch import materialize
 
@@ -47,9 +47,8 @@ def explain_divergence(
     That of a credit is matched, off_by_cents, in_pool, repeated, reversal, no_amount or
     unexplained.
     """
-    settled = newest_per_instalment(reports, *deposits.settlement_columns())
     entered = overrides.select(*INSTALMENT, F.lit(True).alias("has_override")).distinct()
-    settled = settled.where("data_liquidacao_portal IS NOT NULL").join(entered, INSTALMENT, "left")
+    settled = deposits.settled_instalments(reports).join(entered, INSTALMENT, "left")
     settled = materialize(settled, "settled-instalments")
     credits = deposits.card_credits(bank_entries, rules)
 

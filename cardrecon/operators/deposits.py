@@ -37,13 +37,18 @@ def deposits_of(instalments: DataFrame) -> DataFrame:
     )
 
 
-def expected_deposits(reports: DataFrame) -> DataFrame:
-    """What the acquirer says it paid each day.
+def settled_instalments(reports: DataFrame) -> DataFrame:
+    """The instalments that are settled normally, with the `settlement_columns`.
 
     The status is tested after the newest report is chosen, so a settlement that was later moved
     or taken back no longer counts.
     """
-    return deposits_of(newest_per_instalment(reports, *settlement_columns()))
+    return newest_per_instalment(reports, *settlement_columns(), keep_if=has_status(SETTLED))
+
+
+def expected_deposits(reports: DataFrame) -> DataFrame:
+    """What the acquirer says it paid each day."""
+    return deposits_of(settled_instalments(reports))
 
 
 def deposit_id(day: Column) -> Column:

@@ -13,16 +13,15 @@ _CONVERGED = 1e-14
 
 
 def _settled_early(reports: DataFrame, *columns: Column | str) -> DataFrame:
-    instalments = newest_per_instalment(
+    return newest_per_instalment(
         reports,
-        has_status(SETTLED_EARLY).alias("is_early"),
         F.trunc("data_lancamento", "month").alias("mes"),
         F.datediff("data_vencimento_original", "data_lancamento").alias("days_early"),
         F.col("valor_liquido_antecipado").alias("received"),
         F.col("valor_tx_antecipacao").alias("charge"),
         *columns,
+        keep_if=has_status(SETTLED_EARLY),
     )
-    return instalments.where("is_early")
 
 
 def cost(reports: DataFrame) -> DataFrame:

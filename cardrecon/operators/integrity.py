@@ -125,11 +125,8 @@ def duplicate_charges(
     day, clock = sale_date(), F.col("horario_transacao")
     hour, minute, second = (clock.substr(start, 2).try_cast("int") for start in (1, 3, 5))
     sold_at = F.try_make_timestamp_ntz(F.year(day), F.month(day), F.day(day), hour, minute, second)
-    sales = (
-        newest_per_sale(reports, *alike, "data_transacao", "horario_transacao")
-        .where(has_real_sale_time() & has_known_card())
-        .select("nsu", *alike, sold_at.alias("sold_at"))
-    )
+    is_comparable = has_real_sale_time() & has_known_card()
+    sales = newest_per_sale(reports, *alike, sold_at.alias("sold_at"), keep_if=is_comparable)
 
     def close_followers(rows: DataFrame, groups: OrderedGroups) -> DataFrame:
         gap = (F.col("sold_at") - F.col("previous.sold_at")).cast("bigint")

@@ -47,9 +47,8 @@ def reported_states(reports: DataFrame) -> DataFrame:
     states = by_instalment(reports).agg(
         report.alias("report"), newest_forecast_date().alias("data_prevista_pagamento")
     )
-    return states.select(*INSTALMENT, "report.*", "data_prevista_pagamento").withColumns(
-        _without_override()
-    )
+    states = states.select(*INSTALMENT, "report.*", "data_prevista_pagamento")
+    return states.withColumns(_without_override())
 
 
 def _without_override() -> dict[str, Column]:

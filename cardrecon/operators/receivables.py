@@ -19,7 +19,6 @@ from cardrecon.operators.versions import (
 
 def _receivable() -> list[Column]:
     return [
-        has_status(FORECAST).alias("is_open"),
         F.col("identificacao_loja"),
         F.col("data_lancamento").alias("due_date"),
         net().alias("net"),
@@ -31,7 +30,7 @@ def open_instalments(reports: DataFrame, overrides: DataFrame, *also: str) -> Da
 
     Each has its store, `due_date` and `net`, and the columns of its report named in `also`.
     """
-    forecast = newest_per_instalment(reports, *_receivable(), *also).where("is_open")
+    forecast = newest_per_instalment(reports, *_receivable(), *also, keep_if=has_status(FORECAST))
     return forecast.join(overrides.select(*INSTALMENT).distinct(), INSTALMENT, "left_anti")
 
 
@@ -89,7 +88,7 @@ def at_month_ends(reports: DataFrame, first_month: date, last_month: date) -> Da
     loaded = reports.where(F.col("created_at") < F.add_months(last, 1).cast("timestamp_ntz"))
     known_from = F.greatest(F.trunc(F.col("created_at").cast("date"), "month"), first)
     states = loaded.groupBy(*instalment_key(), known_from.alias("known_from")).agg(
-        newest(*_receivable()).alias("state")
+        newest(*_receivable(), has_status(FORECAST).alias("is_open")).alias("state")
     )
     replaced_in = F.lead("known_from").over(Window.partitionBy(*INSTALMENT).orderBy("known_from"))
     known_until = F.coalesce(F.add_months(replaced_in, -1), last)

@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrecon.functions.money import percent
-from cardrecon.functions.reports import has_known_card, month_label, sale_fee, sale_month
+from cardrecon.functions.reports import (
+    has_gross,
+    has_known_card,
+    month_label,
+    sale_month,
+    sale_rate,
+)
 from cardrecon.operators.versions import newest_per_sale
 
 # A theta sketch keeps the 2^14 least hashes: exact up to that count, then about 0.8% off. Unlike
@@ -32,21 +37,14 @@ def distinct_sales(reports: DataFrame) -> DataFrame:
 
 def fee_quantiles(reports: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of the per-sale fee rate, by product and month."""
-    has_gross = F.col("valor_bruto_venda") > 0
-    rate = F.when(has_gross, percent(sale_fee(), "valor_bruto_venda"))
-    sales = newest_per_sale(
-        reports, "codigo_produto", sale_month().alias("mes"), rate.alias("rate")
-    )
+    columns = ["codigo_produto", sale_month().alias("mes"), sale_rate().alias("rate")]
+    sales = newest_per_sale(reports, *columns, keep_if=has_gross())
     quantiles = F.percentile_approx("rate", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
-    return (
-        sales.where(F.col("rate").isNotNull())
-        .groupBy("codigo_produto", "mes")
-        .agg(
-            F.count("*").alias("sale_count"),
-            quantiles[0].alias("p50_rate"),
-            quantiles[1].alias("p90_rate"),
-            quantiles[2].alias("p99_rate"),
-        )
+    return sales.groupBy("codigo_produto", "mes").agg(
+        F.count("*").alias("sale_count"),
+        quantiles[0].alias("p50_rate"),
+        quantiles[1].alias("p90_rate"),
+        quantiles[2].alias("p99_rate"),
     )
 
 

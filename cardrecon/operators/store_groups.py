@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.storage.scratch import materialize, materialize_and_measure
@@ -25,22 +25,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if remaining["edges"] == 0:
             return labelled
 
-        def ranked(node: str, seed: int = step):
-            return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
-
-        merges = edges.groupBy(F.col("left").alias("merged")).agg(
-            F.min(F.least(ranked("left"), ranked("right")))["node"].alias("into")
-        )
+        nearest = F.min(F.least(_with_hash("left", step), _with_hash("right", step)))
+        merges = edges.groupBy(F.col("left").alias("merged")).agg(nearest["node"].alias("into"))
         edges = _renamed(_renamed(edges, "left", merges), "right", merges)
         labelled = _renamed(labelled, "component", merges)
 
 
-def _both_directions():
-    return F.array(
-        F.struct("left", "right"), F.struct(
-            F.col("right").alias("left"), F.col("left").alias("right")
-        )
-    )
+def _both_directions() -> Column:
+    turned = F.struct(F.col("right").alias("left"), F.col("left").alias("right"))
+    return F.array(F.struct("left", "right"), turned)
+
+
+def _with_hash(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -52,10 +49,8 @@ def payment_groups(reports: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store with the group that it must be reconciled with, named after its least store."""
     store = F.col("identificacao_loja").alias("node")
     is_complete = (F.col("banco") != "") & (F.col("agencia") != "") & (F.col("conta") != "")
-    accounts = reports.groupBy(store, *_ACCOUNT).count()
-    accounts = accounts.select(
-        "node", F.when(is_complete, F.array(*_ACCOUNT)).alias("link"), "count"
-    )
+    account = F.when(is_complete, F.array(*_ACCOUNT)).alias("link")
+    accounts = reports.groupBy(store, *_ACCOUNT).count().select("node", account, "count")
     tax_number = F.col("cnpj_ec_pagamento")
     companies = stores.select(store, F.when(tax_number != "", F.array(tax_number)), F.lit(0))
     links = materialize(accounts.union(companies), "store-links")

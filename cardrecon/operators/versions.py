@@ -52,14 +52,33 @@ def newest_forecast_date() -> Column:
 
 
 def newest_per_instalment(
-    reports: DataFrame, *columns: Column | str, order: Sequence[str] = LOAD_ORDER
+    reports: DataFrame,
+    *columns: Column | str,
+    keep_if: Column | None = None,
+    order: Sequence[str] = LOAD_ORDER,
 ) -> DataFrame:
-    """`nsu`, `parcela` and the given columns of each instalment's newest report."""
-    chosen = by_instalment(reports).agg(newest(*columns, order=order).alias("report"))
-    return chosen.select(*INSTALMENT, "report.*")
+    """`nsu`, `parcela` and the given columns of each instalment's newest report.
 
+    An instalment is left out if that report fails `keep_if`; an older one does not step in.
+    """
+    return _newest_of_each(by_instalment(reports), columns, keep_if, order)
 
-def newest_per_sale(reports: DataFrame, *columns: Column | str) -> DataFrame:
-    """`nsu` and the given columns of each sale's newest report, whichever instalment it is for."""
+
+def newest_per_sale(
+    reports: DataFrame, *columns: Column | str, keep_if: Column | None = None
+) -> DataFrame:
+    """The same per sale, as `nsu`, whichever instalment its newest report is for."""
     sales = reports.groupBy(F.col("nsu_host_transacao").alias("nsu"))
-    return sales.agg(newest(*columns).alias("report")).select("nsu", "report.*")
+    return _newest_of_each(sales, columns, keep_if, LOAD_ORDER)
+
+
+def _newest_of_each(
+    groups: GroupedData,
+    columns: Sequence[Column | str],
+    keep_if: Column | None,
+    order: Sequence[str],
+) -> DataFrame:
+    # A report that would not be kept competes with its version alone, which shrinks the shuffle.
+    report = F.struct(*columns) if keep_if is None else F.when(keep_if, F.struct(*columns))
+    chosen = groups.agg(F.max_by(report, F.struct(*order)).alias("report"))
+    return chosen.where("report IS NOT NULL").select("*", "report.*").drop("report")

@@ -168,11 +168,9 @@ def record_outcomes(tables: Transaction, result: LoadResult, archive: bool = Fal
 
 def register_outcomes(
     tables: Transaction, outcomes: DataFrame, run_at: datetime, archived: bool = False
-) -> DataFrame:
-    """Store the ledger with these outcomes merged in, and return it."""
-    return tables.overwrite(
-        LEDGER, ledger.register(tables.read(LEDGER), outcomes, run_at, archived)
-    )
+) -> None:
+    """Store the ledger with these outcomes merged in."""
+    tables.overwrite(LEDGER, ledger.register(tables.read(LEDGER), outcomes, run_at, archived))
 
 
 def insert_unseen(

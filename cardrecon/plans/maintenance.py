@@ -16,8 +16,9 @@ from cardrecon.schemas import (
     WAREHOUSE_SCHEMAS,
 )
 from cardrecon.session import side_by_side
-from cardrecon.sources.tables import locate_table
+from cardrecon.sources.tables import INPUTS_FOLDER, locate_table
 from cardrecon.storage.buckets import Buckets
+from cardrecon.storage.files import Folder
 from cardrecon.storage.scratch import materialize
 from cardrecon.storage.warehouse import Snapshot, Transaction
 
@@ -28,6 +29,11 @@ def create_tables(tables: Transaction) -> None:
         tables.create(name, schema)
 
 
+def take_inputs_from(tables: Transaction, data_dir: str) -> None:
+    """Name the folder with the tables that other systems supply, such as the bank statement."""
+    tables.marks[INPUTS_FOLDER] = Folder(tables.spark, data_dir).absolute_path()
+
+
 def adopt_tables(tables: Transaction, data_dir: str, *names: str) -> None:
     """Take over tables of a data folder. They are read in place and never changed."""
     for name in names:

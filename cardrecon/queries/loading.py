@@ -80,9 +80,8 @@ def load_extrato(
     files = of_family(read_table(spark, data_dir, "statement_files"), EXTRATO)
     with warehouse.transaction() as tables:
         load.load_statements(tables, files, run_at, rules)
-    origin = ["file_name", "line_no", "data_geracao"]
     stored = warehouse.read(REPORTS).drop("id", "file_id", "created_at", "updated_at")
-    return stored.select(*origin, *stored.drop(*origin).columns)
+    return _leading_with(stored, "file_name", "line_no", "data_geracao")
 
 
 def load_tricard(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -117,10 +116,10 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, run_at: datetime = RU
     reopened = Warehouse(spark, warehouse.root)
     daily_run.resume(reopened, source, run_at)
 
-    recorded = ledger.loaded_files(start.read(LEDGER)).select("file_id", F.lit(0).alias("none"))
+    recorded = ledger.loaded_files(start.read(LEDGER)).select("file_id", F.lit(True).alias("ok"))
+    leftover_rows = F.when(F.col("ok").isNull(), F.col("count")).alias("leftover_rows")
     before = start.read(REPORTS).groupBy("file_name", "file_id").count()
-    before = before.join(recorded, "file_id", "left")
-    before = before.select("file_name", F.coalesce("none", "count").alias("leftover_rows"))
+    before = before.join(recorded, "file_id", "left").select("file_name", leftover_rows)
     after = reopened.read(REPORTS).select("file_name", "valor_bruto_venda")
     return (
         before.unionByName(after, allowMissingColumns=True)
@@ -138,15 +137,10 @@ def register_files(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
     files = read_table(spark, data_dir, "statement_files")
     with scratch_warehouse(spark, data_dir, LEDGER, "loja").transaction() as tables:
         registered = tables.read(LEDGER)
-        verdicts = validation.verdicts(
-            ledger.not_yet_loaded(files, registered), tables.read("loja")
-        )
-        merged = load.register_outcomes(
-            tables, ledger.outcomes(verdicts, registered, run_at), run_at
-        )
-    return merged.select(
-        "nome_arquivo", *merged.drop("nome_arquivo", "arquivo_google_drive_path").columns
-    )
+        waiting = ledger.not_yet_loaded(files, registered)
+        verdicts = validation.verdicts(waiting, tables.read("loja"))
+        load.register_outcomes(tables, ledger.outcomes(verdicts, registered, run_at), run_at)
+    return _leading_with(tables.read(LEDGER).drop("arquivo_google_drive_path"), "nome_arquivo")
 
 
 def delete_files(spark: SparkSession, data_dir: str, name_part: str = "_202503") -> DataFrame:
@@ -158,9 +152,7 @@ def delete_files(spark: SparkSession, data_dir: str, name_part: str = "_202503")
     with warehouse.transaction() as tables:
         maintenance.delete_files(tables, requested)
 
-    remaining = tables.read(LEDGER).select(
-        F.col("id").alias("file_id"), F.lit("kept").alias("kept")
-    )
+    remaining = ledger.entries(tables.read(LEDGER)).select("file_id", F.lit(True).alias("is_kept"))
     before, after = (
         version.read(REPORTS).groupBy("file_id").agg(F.count("*").alias(name))
         for version, name in ((start, "facts_before"), (tables, "facts_after"))
@@ -170,7 +162,7 @@ def delete_files(spark: SparkSession, data_dir: str, name_part: str = "_202503")
         .join(remaining, "file_id", "left")
         .join(before, "file_id", "left")
         .join(after, "file_id", "left")
-        .withColumn("outcome", F.coalesce("kept", F.lit("deleted")))
+        .withColumn("outcome", F.when(F.col("is_kept"), "kept").otherwise("deleted"))
     )
     return (
         registered.join(requested, "file_name", "full")
@@ -267,6 +259,10 @@ def dim_product_payment(spark: SparkSession, data_dir: str, run_at: datetime = R
     return products.union(brands)
 
 
+def _leading_with(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.select(*key, *rows.drop(*key).columns)
+
+
 def _with_inserted(dimension: DataFrame, added: DataFrame) -> DataFrame:
     flags = added.select("id", F.lit(True).alias("inserted"))
     return dimension.join(flags, "id", "left").fillna({"inserted": False})

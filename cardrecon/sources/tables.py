@@ -1,7 +1,8 @@
 """The tables of a data folder, read with a declared schema.
 
 A data folder holds each table as `<name>.parquet`. It may also be the root of a warehouse, whose
-tables then take precedence, so that every query can run on what the daily run has loaded.
+tables then take precedence, so that every query can run on what the daily run has loaded. A
+warehouse may name another folder for the tables that it does not manage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardrecon.schemas import SCHEMAS
 from cardrecon.storage.warehouse import StoredTable, Warehouse
 
+INPUTS_FOLDER = "inputs_folder"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table that no warehouse manages lies in a data folder."""
@@ -17,8 +20,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
     """The files that make up one table of a data folder."""
-    managed = Warehouse(spark, data_dir).snapshot().tables
-    return managed.get(name) or StoredTable(SCHEMAS[name], [table_path(data_dir, name)])
+    warehouse = Warehouse(spark, data_dir)
+    current = warehouse.snapshot()
+    path = table_path(current.marks.get(INPUTS_FOLDER, warehouse.root), name)
+    return current.tables.get(name) or StoredTable(SCHEMAS[name], [path])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

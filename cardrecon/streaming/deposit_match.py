@@ -61,24 +61,15 @@ def read(warehouse: Warehouse) -> DataFrame:
 
 
 def _apply(tables: Transaction, events: DataFrame, rules: BankRules) -> None:
-    reduced = events.groupBy(*INSTALMENT, "bank_date").agg(
+    # One row per instalment and one per bank day, from a single reading of the batch.
+    reduced = events.groupBy(*INSTALMENT, F.col("bank_date").alias("data_liquidacao")).agg(
         F.max("report").alias("report"),
         F.count("bank_date").alias("entry_count"),
         F.sum("valorlancamento").alias("valor_extrato"),
     )
     reduced = materialize(reduced, "deposit-batch")
-    credited = reduced.select(
-        F.col("bank_date").alias("data_liquidacao"), "entry_count", "valor_extrato"
-    )
-    arrived = reduced.where(F.col("report").isNotNull()).select(*INSTALMENT, "report")
-
-    stored = SETTLEMENTS.read(tables, only=arrived).select(
-        *INSTALMENT, F.col("report").alias("replaced")
-    )
-    newer = arrived.join(stored, INSTALMENT, "left").where("replaced IS NULL OR report > replaced")
-    moved = SETTLEMENTS.upsert(tables, newer).select(
-        F.inline(F.array(_effect("report", 1), _effect("replaced", -1)))
-    )
+    moved = _take_in_reports(tables, reduced.select(*INSTALMENT, "report").dropna())
+    credited = reduced.select("data_liquidacao", "entry_count", "valor_extrato")
 
     days = (
         tables.read(TABLE)
@@ -98,6 +89,15 @@ def _apply(tables: Transaction, events: DataFrame, rules: BankRules) -> None:
     tables.overwrite(TABLE, days.withColumn("match_status", status))
 
 
+def _take_in_reports(tables: Transaction, arrived: DataFrame) -> DataFrame:
+    """Store the reports that are newer than the stored ones, and return what that does to days."""
+    stored = SETTLEMENTS.read(tables, only=arrived)
+    stored = stored.select(*INSTALMENT, F.col("report").alias("replaced"))
+    newer = arrived.join(stored, INSTALMENT, "left").where("replaced IS NULL OR report > replaced")
+    effects = F.array(_effect("report", 1), _effect("replaced", -1))
+    return SETTLEMENTS.upsert(tables, newer).select(F.inline(effects))
+
+
 def _effect(report: str, sign: int) -> Column:
     """What counting a report (1) or taking it back (-1) does to its day."""
     return F.struct(

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cardrecon.schemas import SCHEMAS
 from cardrecon.sources.deliveries import BINARY_FILE_SCHEMA, as_statement_files
-from cardrecon.sources.tables import locate_table, table_path
+from cardrecon.sources.tables import locate_table
 from cardrecon.storage.scratch import new_folder
 
 # Left to itself, Spark ignores a file that is a week older than the newest one it has seen.
@@ -55,9 +55,11 @@ def replay(
 
     A folder of enough files is streamed where it lies. Anything else is split into scratch files.
     """
-    stored, folder = locate_table(spark, data_dir, table), table_path(data_dir, table)
+    stored = locate_table(spark, data_dir, table)
     rows = stored.read(spark).select(*(columns or ["*"]))
-    if stored.folders != [folder] or len(rows.inputFiles()) <= batches:
+    if len(stored.folders) == 1 and len(rows.inputFiles()) > batches:
+        [folder] = stored.folders
+    else:
         folder = new_folder(spark, f"replay-{table}")
         rows_per_file = math.ceil(rows.count() / batches / spark.sparkContext.defaultParallelism)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)

@@ -3,7 +3,9 @@
 import json
 from datetime import date
 
-from cardrecon.cli import main
+import pytest
+
+from cardrecon.cli import FILES_FAILED, main
 from cardrecon.queries.catalog import QUERIES
 from tests import made_up
 from tests.comparing import values_of
@@ -21,15 +23,17 @@ def test_a_warehouse_is_filled_corrected_and_queried(spark, tmp_path, capsys):
     warehouse, drop = str(tmp_path / "warehouse"), tmp_path / "drop"
 
     def command(name: str, *arguments: object) -> tuple[int, dict]:
-        status = main([name, warehouse, *map(str, arguments), "--inputs", inputs], spark)
+        status = main([name, warehouse, *map(str, arguments)], spark)
         return status, json.loads(capsys.readouterr().out or "{}")
 
     drop.mkdir()
     (drop / "EXTRATO_1").write_bytes(made_up.extrato(made_up.detail(tipo_lancamento="1")))
     (drop / "EXTRATO_2").write_bytes(b"")
-    assert command("init") == (0, {})
+    with pytest.raises(SystemExit, match="no warehouse"):
+        command("run", drop)
+    assert command("init", "--inputs", inputs, "--buckets", 2) == (0, {})
     status, totals = command("run", drop)
-    assert status == 1
+    assert status == FILES_FAILED
     assert totals.items() >= {"processed": 1, "failed": 1, "total": 2, "matched": 1}.items()
 
     (drop / "EXTRATO_1").write_bytes(made_up.extrato(made_up.detail(valor_liquido_venda="190.00")))
@@ -39,6 +43,7 @@ def test_a_warehouse_is_filled_corrected_and_queried(spark, tmp_path, capsys):
     report = spark.read.parquet(str(output))
     assert values_of(report, "codigo_produto", "mdr_nominal") == [("Visa Crédito", 10)]
 
+    assert command("compact", "transacoes", "conciliacao_master") == (0, {})
     assert command("delete", "EXTRATO_1", "EXTRATO_9") == (0, {"deleted": 1})
     assert command("refresh", "--from-scratch")[1]["portal"] == 0
     assert command("rebuild", drop)[1].items() >= {"controle_arquivos": 2, "transacoes": 1}.items()
