@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrecon.functions import names
 from cardrecon.functions.audit import audit_times, local_time, stable_id
 from cardrecon.operators.upsert import upsert
 from cardrecon.operators.validation import REASONS
@@ -45,21 +44,23 @@ def not_yet_loaded(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(loaded_files(ledger), "file_name", "left_anti")
 
 
-def outcomes(verdicts: DataFrame, ledger: DataFrame, run_at: datetime) -> DataFrame:
-    """Add what a run records about each judged file: `status`, `file_id` and `data_geracao`.
-
-    A retried file keeps its id. A file without a readable header date is dated by the run.
-    """
-    name = F.col("file_name")
+def with_file_ids(files: DataFrame, ledger: DataFrame, run_at: datetime) -> DataFrame:
+    """Add the `file_id` under which each file will be registered. A retried file keeps its id."""
     known_ids = entries(one_per_name(ledger)).select("file_name", "file_id")
-    return verdicts.join(known_ids, "file_name", "left").withColumns(
-        {
-            "file_id": F.coalesce("file_id", stable_id(LEDGER, name, local_time(run_at))),
-            "status": F.when(F.col("reason").isNull(), LOADED).otherwise(FAILED),
-            "data_geracao": F.coalesce("header_date", F.lit(run_at.date())),
-            "target_table": names.target_table(name),
-        }
-    )
+    new_id = stable_id(LEDGER, F.col("file_name"), local_time(run_at))
+    identified = files.join(known_ids, "file_name", "left")
+    return identified.withColumn("file_id", F.coalesce("file_id", new_id))
+
+
+def issue_date(run_at: datetime) -> Column:
+    """A file's `data_geracao`. One without a readable header date is dated by the run."""
+    return F.coalesce("header_date", F.lit(run_at.date()))
+
+
+def outcomes(verdicts: DataFrame, run_at: datetime) -> DataFrame:
+    """Add the `status` and `data_geracao` that a run records for each judged file."""
+    status = F.when(F.col("reason").isNull(), LOADED).otherwise(FAILED)
+    return verdicts.withColumns({"status": status, "data_geracao": issue_date(run_at)})
 
 
 def register(

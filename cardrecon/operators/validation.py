@@ -100,9 +100,10 @@ def accepted_reports(
 ) -> DataFrame:
     """These fields of the reports that loading the files would store, with each `header_date`."""
     statements = of_family(files, names.EXTRATO)
-    accepted = verdicts(statements, stores, rules).where(F.col("reason").isNull())
-    accepted = materialize(accepted.select("file_name", "header_date"), "accepted-files")
-    return extrato.reports(statements.join(accepted, "file_name"), "header_date", fields=fields)
+    rejected = verdicts(statements, stores, rules).where(F.col("reason").isNotNull())
+    rejected = materialize(rejected.select("file_name"), "rejected-files")
+    accepted = statements.join(rejected, "file_name", "left_anti")
+    return extrato.reports(accepted, "header_date", fields=fields)
 
 
 def rejection_trend(file_verdicts: DataFrame) -> DataFrame:

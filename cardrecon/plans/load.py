@@ -30,6 +30,7 @@ _CONTROL_AMOUNTS = {
     "tricard_financeiro": "valor_lancamento",
     "tricard_saldos": "valor_liquido",
 }
+_MOST_BROADCAST_NAMES = 500_000
 _TRICARD_KINDS = {table: kind for kind, table in names.TRICARD_TABLES.items()}
 
 
@@ -37,29 +38,15 @@ _TRICARD_KINDS = {table: kind for kind, table in names.TRICARD_TABLES.items()}
 class JudgedFiles:
     """A load's files with their verdicts.
 
-    `contents` has the bytes, `outcomes` one small row per file, and `accepted` the number of
-    accepted files for each fact table.
+    `outcomes` has one small row per file, `contents` the bytes of the accepted ones, and
+    `accepted` their number for each fact table.
     """
 
     run_at: datetime
-    contents: DataFrame
     outcomes: DataFrame
+    contents: DataFrame
     accepted: dict[str, int]
 
-    def accepted_names(self, *target_tables: str) -> DataFrame:
-        """The `file_name` of each accepted file of these fact tables."""
-        return self._accepted(target_tables).select("file_name")
-
-    def accepted_contents(self, *target_tables: str) -> DataFrame:
-        """The accepted files of these fact tables, with `file_id` and `data_geracao`."""
-        identities = self._accepted(target_tables).select("file_name", "file_id", "data_geracao")
-        contents = self.contents.where(F.col("target_table").isin(*target_tables))
-        return contents.join(identities, "file_name")
-
-    def _accepted(self, target_tables: tuple[str, ...]) -> DataFrame:
-        accepted = self.outcomes.where(F.col("status") == ledger.LOADED)
-        return accepted.where(F.col("target_table").isin(*target_tables))
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -119,17 +106,28 @@ def judge_files(
     Later steps read only their own part, and see the very bytes that were judged even if the
     source changes in the meantime.
     """
-    inspected = validation.inspect_files(files, rules)
-    routed = inspected.withColumn("target_table", names.target_table(F.col("file_name")))
-    contents = materialize(routed, "judged-files", partition_by="target_table")
+    files = ledger.with_file_ids(files, tables.read(LEDGER), run_at)
+    files = files.withColumn("target_table", names.target_table(F.col("file_name")))
+    inspected = materialize(validation.inspect_files(files, rules), "judged-files", "target_table")
 
     stores = tables.read("loja") if known_stores is None else known_stores
-    verdicts = validation.apply_store_rule(contents, stores)
-    outcomes = ledger.outcomes(verdicts, tables.read(LEDGER), run_at)
-    accepted_into = F.when(F.col("status") == ledger.LOADED, F.col("target_table"))
-    counts = {table: F.count_if(accepted_into == table) for table in FACT_TABLES}
-    outcomes, accepted = materialize_and_measure(outcomes, "file-outcomes", **counts)
-    return JudgedFiles(run_at, contents, outcomes, accepted)
+    outcomes = ledger.outcomes(validation.apply_store_rule(inspected, stores), run_at)
+    is_accepted, is_overturned = F.col("reason").isNull(), F.col("reason") == "new_store"
+    outcomes, counts = materialize_and_measure(
+        outcomes,
+        "file-outcomes",
+        overturned=F.count_if(is_overturned),
+        **{each: F.count_if(is_accepted & (F.col("target_table") == each)) for each in FACT_TABLES},
+    )
+
+    # Only the store rule can overturn a file's own verdict. As long as it does so for few files,
+    # their names go to the bytes and the bytes stay where they are.
+    overturned = outcomes.where(is_overturned).select("file_name")
+    if counts.pop("overturned") <= _MOST_BROADCAST_NAMES:
+        overturned = F.broadcast(overturned)
+    contents = inspected.where(is_accepted).join(overturned, "file_name", "left_anti")
+    contents = contents.withColumn("data_geracao", ledger.issue_date(run_at))
+    return JudgedFiles(run_at, outcomes, contents, counts)
 
 
 def store_facts(tables: Transaction, judged: JudgedFiles) -> LoadResult:
@@ -138,8 +136,9 @@ def store_facts(tables: Transaction, judged: JudgedFiles) -> LoadResult:
     def store(table: str) -> DataFrame:
         if not judged.accepted[table]:
             return tables.read(table).limit(0)
-        facts = _facts(table, judged.accepted_contents(table), judged.run_at)
-        return tables.replace_keys(table, judged.accepted_names(table), facts)
+        files = judged.contents.where(F.col("target_table") == table)
+        facts = _facts(table, files, judged.run_at)
+        return tables.replace_keys(table, files.select("file_name"), facts)
 
     stored = side_by_side(tables.spark, [partial(store, table) for table in FACT_TABLES])
     return LoadResult(judged, dict(zip(FACT_TABLES, stored)))
@@ -217,5 +216,5 @@ def _facts(table: str, files: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def _archive(tables: Transaction, judged: JudgedFiles) -> None:
-    copies = judged.accepted_contents(*FACT_TABLES).withColumn("size_bytes", F.length("raw_bytes"))
-    tables.replace_keys(ARCHIVE, judged.accepted_names(*FACT_TABLES), copies)
+    copies = judged.contents.withColumn("size_bytes", F.length("raw_bytes"))
+    tables.replace_keys(ARCHIVE, copies.select("file_name"), copies)

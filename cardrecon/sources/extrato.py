@@ -70,7 +70,10 @@ def details(files: DataFrame) -> DataFrame:
 def reports(
     accepted_files: DataFrame, *carried: str, fields: Sequence[str] = FACT_FIELDS
 ) -> DataFrame:
-    """The details of accepted files as they are stored: typed, labelled and unpadded."""
+    """The details of accepted files as they are stored: typed, labelled and unpadded.
+
+    `carried` may name columns of `accepted_files`, and `header_date`.
+    """
     kept = [*_ORIGIN, *carried]
     layouts = {layout.DETAIL_CODE: {name: DETAIL[name] for name in fields}}
     typed = cut_lines(_detail_lines(accepted_files, *carried), layouts, _typed, kept)
@@ -117,16 +120,15 @@ def with_findings(opened: DataFrame, rules: StatementRules) -> DataFrame:
     sold_too_early = F.expr(
         f"exists(details, line -> {DETAIL['data_transacao'].text('line')} < '{FIRST_SALE_YEAR}')"
     )
-    header_date = F.expr(_date(HEADER["data_geracao"].text("header")))
     content_fault = (
-        F.when(header_date.isNull(), "header_date")
+        F.when(F.col("header_date").isNull(), "header_date")
         .when(F.size("details") == 0, "no_details")
         .when(F.size("faults") > 0, "fields")
         .when(sold_too_early, "sale_year")
     )
     findings = F.struct(
         F.coalesce(_envelope_fault(rules), content_fault).alias("reason"),
-        header_date.alias("header_date"),
+        "header_date",
         F.size("details").alias("detail_count"),
         "faults",
         _distinct_stores().alias("stores"),
@@ -136,12 +138,13 @@ def with_findings(opened: DataFrame, rules: StatementRules) -> DataFrame:
         .withColumn("details", F.when(is_extrato, detail_lines))
         .withColumn("faults", faults)
         .withColumn("extrato_findings", F.when(is_extrato, findings))
-        .drop("header", "trailer", "details", "faults")
+        .drop("header", "trailer", "header_date", "details", "faults")
     )
 
 
 def _with_envelope(opened: DataFrame) -> DataFrame:
-    return opened.withColumns({"header": F.expr(_HEADER_LINE), "trailer": F.expr(_TRAILER_LINE)})
+    ends = opened.withColumns({"header": F.expr(_HEADER_LINE), "trailer": F.expr(_TRAILER_LINE)})
+    return ends.withColumn("header_date", F.expr(_date(HEADER["data_geracao"].text("header"))))
 
 
 def _envelope_fault(rules: StatementRules) -> Column:
@@ -169,7 +172,8 @@ def _distinct_stores() -> Column:
 
 
 def _detail_lines(files: DataFrame, *carried: str) -> DataFrame:
-    return spread_lines(open_files(of_family(files, EXTRATO)), *carried).where(is_detail())
+    opened = _with_envelope(open_files(of_family(files, EXTRATO)))
+    return spread_lines(opened, *carried).where(is_detail())
 
 
 def _date(text: str) -> str:
