@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrecon.functions.money import TOTAL, difference, total
+from cardrecon.functions.reports import FORECAST, SETTLED, has_status
 from cardrecon.operators import deposits, set_search
 from cardrecon.operators.ordered_groups import HEAVY_GROUP_ROWS, OrderedGroups, over_ordered_groups
-from cardrecon.operators.versions import INSTALMENT
+from cardrecon.operators.versions import INSTALMENT, newest_per_instalment
 from cardrecon.settings import BankRules
 from cardrecon.storage.scratch import materialize
 
@@ -38,73 +39,90 @@ def explain_divergence(
     most_days_late: int = 4,
     heavy_rows: int = HEAVY_GROUP_ROWS,
 ) -> DataFrame:
-    """One row per instalment and per card credit of the days that do not match.
+    """One row per `item` of the days that do not match: an instalment, a credit or a forecast.
 
     `bank_date` is the day whose credits the item was compared with, `item_date` its own day, and
-    `extrato_id` the credit that an instalment was matched to. `gap_share` is the item's part in
-    expected minus credited; it is 0 where a match is exact. The `finding` of an instalment is
-    paid, paid_late, paid_in_pool, paid_early (an override explains it), unpaid or unresolved.
-    That of a credit is matched, off_by_cents, in_pool, repeated, reversal, no_amount or
-    unexplained.
+    `extrato_id` the credit that it was matched to. `gap_share` is the item's part in expected
+    minus credited. The `finding` is
+
+    - for a settled instalment: paid, paid_late, paid_in_pool, paid_early (an override explains
+      it), unpaid or unresolved;
+    - for a credit: matched, off_by_cents, in_pool, repeated, reversal, no_amount or unexplained;
+    - for a forecast: paid_unreported. Forecasts are tried only on days with too much money, which
+      mostly means that a statement is still missing, and are listed only if a credit pays them.
     """
-    entered = overrides.select(*INSTALMENT, F.lit(True).alias("has_override")).distinct()
-    settled = deposits.settled_instalments(reports).join(entered, INSTALMENT, "left")
-    settled = materialize(settled, "settled-instalments")
+    instalments = materialize(_due_instalments(reports, overrides), "due-instalments")
     credits = deposits.card_credits(bank_entries, rules)
+    days = _days_to_explain(instalments, credits, rules, most_days_late)
+    days = materialize(days, "divergent-days")
 
-    days = materialize(_days_to_explain(settled, credits, rules, most_days_late), "divergent-days")
-    items = _as_items(settled, credits).join(F.broadcast(days), "item_date")
+    items = _as_items(instalments, credits).join(F.broadcast(days), "item_date")
+    items = items.where("has_surplus OR NOT is_forecast")
     items = materialize(_pair_equal_amounts(items, heavy_rows), "paired-items")
-    items = materialize(_match_sets(items), "matched-items")
-    return _findings(items, rules)
+    items = _match_sets(items).where("credit_key IS NOT NULL OR NOT is_forecast")
+    return _findings(materialize(items, "matched-items"), rules)
+
+
+def _due_instalments(reports: DataFrame, overrides: DataFrame) -> DataFrame:
+    instalments = newest_per_instalment(
+        reports,
+        *deposits.settlement_columns(),
+        F.col("data_lancamento").alias("item_date"),
+        keep_if=has_status(SETTLED, FORECAST),
+    )
+    entered = overrides.select(*INSTALMENT, F.lit(True).alias("has_override")).distinct()
+    return instalments.join(entered, INSTALMENT, "left")
 
 
 def _days_to_explain(
-    settled: DataFrame, credits: DataFrame, rules: BankRules, most_days_late: int
+    instalments: DataFrame, credits: DataFrame, rules: BankRules, most_days_late: int
 ) -> DataFrame:
     """For each day in question, the `bank_date` whose credits should have paid it.
 
     That is the day itself, unless it has no credits and the next day with any has too many. The
     result has one row per calendar day at most, which makes it safe to broadcast.
     """
-    expected = deposits.deposits_of(settled).withColumnRenamed("data_liquidacao", "item_date")
+    expected = deposits.deposits_of(instalments).withColumnRenamed("data_liquidacao", "item_date")
     credited = deposits.bank_days(credits).withColumnRenamed("bank_date", "item_date")
     day, has_credits = F.col("item_date"), F.col("entry_count").isNotNull()
-    gap = difference(F.zeroifnull("total_liquido_esperado"), "valor_extrato")
-    status = deposits.match_status(has_credits, gap, rules.tolerance)
+    owed = F.zeroifnull("total_liquido_esperado")
+    status = deposits.match_status(has_credits, difference(owed, "valor_extrato"), rules.tolerance)
+    surplus = difference(F.zeroifnull("valor_extrato"), owed)
 
-    has_surplus = gap <= -rules.tolerance
-    credited_day = F.when(has_credits, F.struct(day.alias("day"), has_surplus.alias("has_surplus")))
+    credited_day = F.when(has_credits, F.struct(day.alias("day"), surplus.alias("surplus")))
     upcoming = F.min(credited_day).over(Window.orderBy(F.desc(day)))
-    came_late = upcoming["has_surplus"] & (F.datediff(upcoming["day"], day) <= most_days_late)
-    expects_money = F.count("qtd_parcelas").over(Window.partitionBy("bank_date")) > 0
+    is_soon = F.datediff(upcoming["day"], day) <= most_days_late
+    came_late = is_soon & (upcoming["surplus"] >= rules.tolerance)
+    paid_together = Window.partitionBy("bank_date")
     return (
         expected.join(credited, "item_date", "full")
         .withColumn("bank_date", F.when(came_late, upcoming["day"]).otherwise(day))
         .where(status != deposits.MATCHED)
-        .withColumn("expects_money", expects_money)
-        .where("expects_money")
-        .select("item_date", "bank_date")
+        .withColumn("deposits", F.count("qtd_parcelas").over(paid_together))
+        .withColumn("has_surplus", F.sum(surplus).over(paid_together) >= rules.tolerance)
+        .where("deposits > 0")
+        .select("item_date", "bank_date", "has_surplus")
     )
 
 
-def _as_items(settled: DataFrame, credits: DataFrame) -> DataFrame:
-    instalments = settled.select(
-        F.col("data_liquidacao_portal").alias("item_date"),
+def _as_items(instalments: DataFrame, credits: DataFrame) -> DataFrame:
+    owed = instalments.select(
+        "item_date",
         F.lit(False).alias("is_credit"),
         F.to_json(F.array(*INSTALMENT)).alias("item_key"),
         _cents("valor_liquido"),
-        F.col("has_override").isNotNull().alias("has_override"),
+        F.col("data_liquidacao_portal").isNull().alias("is_forecast"),
+        "has_override",
         *INSTALMENT,
     )
-    entries = credits.select(
+    received = credits.select(
         F.col("bank_date").alias("item_date"),
         F.lit(True).alias("is_credit"),
         F.col("id").cast("string").alias("item_key"),
         _cents("valorlancamento"),
-        F.lit(False).alias("has_override"),
+        F.col("valorlancamento").isNull().alias("lacks_amount"),
     )
-    return instalments.unionByName(entries, allowMissingColumns=True)
+    return owed.unionByName(received, allowMissingColumns=True).fillna(False)
 
 
 def _cents(amount: str) -> Column:
@@ -121,8 +139,8 @@ def _pair_equal_amounts(items: DataFrame, heavy_rows: int) -> DataFrame:
     def numbered(rows: DataFrame, groups: OrderedGroups) -> DataFrame:
         return groups.with_neighbours(rows, F.lit(0)).select(*items.columns, "position")
 
-    alike = ["bank_date", "cents", "is_credit"]
-    ranked = over_ordered_groups(items, alike, ["item_key"], numbered, heavy_rows=heavy_rows)
+    alike, settled_first = ["bank_date", "cents", "is_credit"], ["is_forecast", "item_key"]
+    ranked = over_ordered_groups(items, alike, settled_first, numbered, heavy_rows=heavy_rows)
     pair = Window.partitionBy("bank_date", "cents", "position")
     is_paired = (F.count("*").over(pair) == 2) & (F.col("cents") > 0)
     credit_key = F.max(F.when(F.col("is_credit"), F.col("item_key"))).over(pair)
@@ -150,9 +168,9 @@ def _match_sets(items: DataFrame) -> DataFrame:
 
 
 def _findings(items: DataFrame, rules: BankRules) -> DataFrame:
-    is_credit, cents = F.col("is_credit"), F.col("cents")
-    is_repeat = is_credit & (F.col("position") > 1)
-    pools = items.where(_is_open() & ~is_repeat).groupBy("bank_date")
+    is_credit, is_forecast, cents = F.col("is_credit"), F.col("is_forecast"), F.col("cents")
+    is_repeat = is_credit & (F.col("position") > 1) & F.col("has_surplus")
+    pools = items.where((_is_open() & ~is_repeat) | F.col("lacks_amount")).groupBy("bank_date")
     pools = pools.agg(
         F.bool_or(is_credit).alias("has_open_credit"),
         total(_reais(F.when(is_credit, -cents).otherwise(cents))).alias("pool_gap"),
@@ -161,7 +179,8 @@ def _findings(items: DataFrame, rules: BankRules) -> DataFrame:
 
     is_paid = F.col("credit_key").isNotNull()
     instalment_finding = (
-        F.when(is_paid & (F.col("item_date") < F.col("bank_date")), "paid_late")
+        F.when(is_forecast, "paid_unreported")
+        .when(is_paid & (F.col("item_date") < F.col("bank_date")), "paid_late")
         .when(is_paid | (cents == 0), "paid")
         .when(pool_evens_out & (cents > 0), "paid_in_pool")
         .when(F.col("has_open_credit") | (cents < 0), "unresolved")
@@ -177,10 +196,16 @@ def _findings(items: DataFrame, rules: BankRules) -> DataFrame:
         .when(pool_evens_out, "in_pool")
         .otherwise("unexplained")
     )
-    gap_share = F.when(is_credit, F.col("paid_cents") - cents).when(is_paid, 0).otherwise(cents)
+    gap_share = (
+        F.when(is_credit, F.col("paid_cents") - cents)
+        .when(is_forecast, -cents)
+        .when(is_paid, 0)
+        .otherwise(cents)
+    )
+    item = F.when(is_credit, "credit").when(is_forecast, "forecast").otherwise("instalment")
     return items.join(F.broadcast(pools), "bank_date", "left").select(
         "bank_date",
-        F.when(is_credit, "credit").otherwise("instalment").alias("item"),
+        item.alias("item"),
         "item_date",
         *INSTALMENT,
         F.col("credit_key").cast("bigint").alias("extrato_id"),

@@ -70,7 +70,9 @@ class FolderSource:
             "chosen-copies",
         )
         paths = [row[0] for row in chosen.select("file_path").take(self._most_named_paths + 1)]
-        if 0 < len(paths) <= self._most_named_paths:
+        if not paths:
+            return _without_content(chosen).drop("file_path")
+        if len(paths) <= self._most_named_paths:
             scan = _scan(self._spark, *map(_escape_wildcards, paths))
         else:
             scan = _scan(self._spark, *self._folders)

@@ -12,25 +12,23 @@ from cardrecon.queries import reconciliation
 from cardrecon.queries.catalog import sql_for
 from cardrecon.schemas import REPORTS
 from tests.comparing import rows_of, run_sql
-from tests.made_up import SETTLED, bank_entry, frame, override, report
+from tests.made_up import FORECAST, SETTLED, bank_entry, frame, override, report
 
 
 def day(number: int) -> date:
     return date(2025, 1, 1) + timedelta(number)
 
 
-def explain(spark, instalments: dict, credits: dict, overridden=()) -> list[dict]:
+def explain(spark, instalments: dict, credits: dict, overridden=(), forecast=()) -> list[dict]:
     """Amounts by day on both sides. An instalment is named after its day and place."""
-    reports = [
-        report(
-            f"{number}/{at}", status=SETTLED, data_lancamento=day(number), valor_liquido_venda=net
-        )
-        for number, nets in instalments.items()
-        for at, net in enumerate(nets)
-    ]
-    bank = [
-        bank_entry(day(number), paid) for number, amounts in credits.items() for paid in amounts
-    ]
+    reports, bank = [], []
+    for number, nets in instalments.items():
+        for at, net in enumerate(nets):
+            nsu = f"{number}/{at}"
+            status = FORECAST if nsu in forecast else SETTLED
+            row = report(nsu, "0", status, data_lancamento=day(number), valor_liquido_venda=net)
+            reports.append(row)
+        bank += [bank_entry(day(number), amount) for amount in credits.get(number, [])]
     overrides = [override(nsu, "0", None, None) for nsu in overridden]
     result = explain_divergence(
         frame(spark, REPORTS, reports),
@@ -50,16 +48,20 @@ def test_each_kind_of_divergence_is_named(spark):
         30: ["41.50", "8"],
         40: ["50", "77"],
         50: ["1", "2", "4", "16", "64"],
+        60: ["600", "700", "800"],
+        70: ["900"],
     }
     credits = {
         0: ["30"],
         10: ["11", "70"],
         21: ["31", "32"],
-        30: ["49.48", "-3", None],
+        30: ["49.48", "-3"],
         40: ["50", "50", "60"],
         50: ["87", "-5"],
+        60: ["1300"],
+        70: [None],
     }
-    rows = explain(spark, instalments, credits, overridden=["10/4"])
+    rows = explain(spark, instalments, credits, overridden=["10/4"], forecast=["60/1", "60/2"])
     found = sorted((row["item"], float(row["amount"]), row["finding"]) for row in rows)
     assert found == [
         ("credit", -5, "reversal"),
@@ -74,6 +76,8 @@ def test_each_kind_of_divergence_is_named(spark):
         ("credit", 60, "unexplained"),
         ("credit", 70, "matched"),
         ("credit", 87, "in_pool"),
+        ("credit", 1300, "matched"),
+        ("forecast", 700, "paid_unreported"),
         ("instalment", 1, "paid_in_pool"),
         ("instalment", 2, "paid_in_pool"),
         ("instalment", 4, "paid_in_pool"),
@@ -90,6 +94,8 @@ def test_each_kind_of_divergence_is_named(spark):
         ("instalment", 77, "unresolved"),
         ("instalment", 100, "unpaid"),
         ("instalment", 500, "paid_early"),
+        ("instalment", 600, "paid"),
+        ("instalment", 900, "unresolved"),
     ]
 
 
@@ -134,7 +140,7 @@ def test_the_items_add_up_to_each_divergent_day(spark, request, folder):
     for row in rows:
         count[row["item"], row["item_date"]] += 1
         amount[row["item"], row["item_date"]] += row["amount"]
-        gap[row["bank_date"]] += row["amount"] * (-1 if row["item"] == "credit" else 1)
+        gap[row["bank_date"]] += row["amount"] * {"instalment": 1, "credit": -1}.get(row["item"], 0)
         share[row["bank_date"]] += row["gap_share"]
     assert gap == share
 

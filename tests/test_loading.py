@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from cardrecon.plans import daily_run, load, maintenance
 from cardrecon.queries import loading
@@ -172,6 +173,22 @@ def test_loading_again_stores_nothing_twice(spark, loaded):
     assert {table: values_of(loaded.read(table)) for table in STAR_TABLES} == before
 
 
+def test_tasks_that_die_and_are_repeated_leave_no_trace(spark, first_run, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this executor is lost")
+
+    files = made_up.files(spark, GOOD | BAD)
+    with warehouse.transaction() as tables:
+        result = load.load_statements(tables, files.mapInArrow(die_once, files.schema), RUN_AT)
+    assert result.files_loaded == len(GOOD)
+    for table in FACT_TABLES:
+        stored, undisturbed = (each.read(table) for each in (warehouse, first_run.warehouse))
+        is_new = "file_name != 'EXTRATO_retried'"
+        assert values_of(stored.where(is_new)) == values_of(undisturbed.where(is_new))
+
+
 def test_a_rejected_correction_still_takes_the_old_facts_away(spark, loaded):
     with loaded.transaction() as tables:
         load.reload_files(tables, made_up.files(spark, {"EXTRATO_new": b""}), NEXT_DAY)
