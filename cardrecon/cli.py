@@ -77,6 +77,8 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
         _bank_rules(options),
         trial=options.trial,
     )
+    if options.report:
+        report.files_and_losses().write.csv(options.report, header=True)
     counts = report.refresh_counts
     print(json.dumps(report.totals | ({} if counts is None else counts.first().asDict())))
     report.raise_for_failures()
@@ -129,6 +131,11 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(json.dumps(dict(maintenance.row_counts(tables).collect())))
 
 
+def _gather(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    with warehouse.transaction() as tables:
+        maintenance.gather_statements(tables, _source(warehouse, options))
+
+
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     with warehouse.transaction() as tables:
         maintenance.compact(tables, *options.tables)
@@ -206,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--buckets", type=int, help="keep a large master in so many buckets")
     added = command("run", _run, "load waiting statements and refresh the reconciliation", folders)
     added.add_argument("--trial", action="store_true", help="do not archive the loaded files")
+    added.add_argument("--report", help="new folder for a CSV of what became of each file")
     command("resume", _resume, "remove unrecorded facts, then load waiting statements", folders)
     added = command("watch", _watch, "load statements as a stream", folders)
     added.add_argument("--every", help='such as "10 minutes"; without it, end when up to date')
@@ -215,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     added = command("reload", _reload, "replace loaded files by corrected copies", folders)
     added.add_argument("names", nargs="+")
     command("rebuild", _rebuild, "empty the star schema and load all statements", folders)
+    command("gather", _gather, "copy the folders into tables that queries can read", folders)
     added = command("compact", _compact, "merge the small files of tables")
     added.add_argument("tables", nargs="+")
 

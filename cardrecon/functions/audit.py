@@ -5,6 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What turns 32 hex digits into a UUID: hyphens, two of them with the version and variant digit.
+_UUID_MARKS = {9: "-", 14: "-3", 19: "-8", 24: "-"}
+
 
 def local_time(moment: datetime) -> Column:
     """A wall-clock time as a literal that no time zone setting can shift."""
@@ -16,18 +19,10 @@ def stable_id(table: str, *key: Column) -> Column:
 
     Unlike a random id it comes out the same when a lost task or a whole run is repeated.
     """
-    digest = F.md5(F.concat_ws("|", F.lit(table), *(part.cast("string") for part in key)))
-    return F.concat(
-        digest.substr(1, 8),
-        F.lit("-"),
-        digest.substr(9, 4),
-        F.lit("-3"),
-        digest.substr(14, 3),
-        F.lit("-8"),
-        digest.substr(18, 3),
-        F.lit("-"),
-        digest.substr(21, 12),
-    )
+    text = F.md5(F.concat_ws("|", F.lit(table), *(part.cast("string") for part in key)))
+    for position, mark in _UUID_MARKS.items():
+        text = F.overlay(text, F.lit(mark), position, len(mark) - 1)
+    return text
 
 
 def audit_times(run_at: datetime) -> dict[str, Column]:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from cardrecon.functions.reports import sale_date
 from cardrecon.operators.versions import newest_per_sale
 
-# How many expected sales it takes before half of an apparent effect is believed. Weekdays differ
-# a lot; parts of the month, months and the brands' own weekly habits differ little.
-_WEEKDAY_CAUTION = 5
-_CALENDAR_CAUTION = 100
+# How many expected sales it takes before half of an apparent effect is believed. Retail surely
+# has a weekly rhythm, probably a payday and a December peak, and perhaps other habits.
+_SURE, _LIKELY, _POSSIBLE = 5, 100, 1000
 _TREND_CAUTION = 25
 
 
@@ -49,12 +48,12 @@ def forecast(days: DataFrame, train_until: date) -> DataFrame:
     days = days.where("predicted_sales > 0")
 
     week_of_month = F.least(F.floor((F.day(day) - 1) / 7), F.lit(3))
-    days = _with_factor(days, _WEEKDAY_CAUTION, F.weekday(day))
-    days = _with_factor(days, _CALENDAR_CAUTION, week_of_month)
-    days = _with_factor(days, _CALENDAR_CAUTION, F.month(day) == 12)
+    days = _with_factor(days, _SURE, F.weekday(day))
+    days = _with_factor(days, _LIKELY, week_of_month)
+    days = _with_factor(days, _LIKELY, F.month(day) == 12)
     days = _with_trend(days, F.datediff(day, F.lit(train_until)) / 365)
-    days = _with_factor(days, _CALENDAR_CAUTION * 10, F.month(day))
-    days = _with_factor(days, _CALENDAR_CAUTION * 10, brand, F.weekday(day))
+    days = _with_factor(days, _POSSIBLE, F.month(day))
+    days = _with_factor(days, _POSSIBLE, brand, F.weekday(day))
     return days.where(day > train_until).select(
         brand, day, "actual_sales", F.round("predicted_sales", 6).alias("predicted_sales")
     )

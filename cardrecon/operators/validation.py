@@ -34,7 +34,8 @@ def inspect_files(files: DataFrame, rules: StatementRules = StatementRules()) ->
     """Apply every check that needs only the file itself, in one pass and without a shuffle.
 
     Keeps the columns of `files` and adds `family`, `reason` (null if nothing is wrong so far),
-    `header_date`, `detail_count`, `bad_detail_count`, `failed_fields` and `stores`.
+    `header_date`, `detail_count`, `bad_detail_count`, `failed_fields` and `stores`. A rejected
+    file has no `stores`: in a garbled one, every line would seem to name another.
     """
     opened = tricard.with_findings(extrato.with_findings(open_files(of_family(files)), rules))
 
@@ -42,6 +43,7 @@ def inspect_files(files: DataFrame, rules: StatementRules = StatementRules()) ->
         return F.coalesce(f"extrato_findings.{name}", f"tricard_findings.{name}")
 
     field_order = F.split(F.lit(" ".join(_FIELD_ORDER)), " ")
+    failed_fields = F.array_intersect(field_order, F.flatten(finding("faults")))
     return opened.select(
         *files.columns,
         "family",
@@ -49,10 +51,8 @@ def inspect_files(files: DataFrame, rules: StatementRules = StatementRules()) ->
         finding("header_date").alias("header_date"),
         finding("detail_count").cast("bigint").alias("detail_count"),
         F.size(finding("faults")).cast("bigint").alias("bad_detail_count"),
-        F.array_join(F.array_intersect(field_order, F.flatten(finding("faults"))), "\n").alias(
-            "failed_fields"
-        ),
-        "extrato_findings.stores",
+        F.array_join(failed_fields, "\n").alias("failed_fields"),
+        F.when(finding("reason").isNull(), F.col("extrato_findings.stores")).alias("stores"),
     )
 
 

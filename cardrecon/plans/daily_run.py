@@ -63,6 +63,11 @@ class RunReport:
             F.zeroifnull("rows_loaded").alias("rows_loaded"),
         )
 
+    def files_and_losses(self) -> DataFrame:
+        """`files`, followed by the loaded files that are missing from the archive."""
+        lost = self.work.out_of_sync.withColumn("outcome", F.lit(inventory.OUT_OF_SYNC))
+        return self.files().unionByName(lost, allowMissingColumns=True)
+
     def raise_for_failures(self) -> None:
         """Tell a scheduler that the run needs attention, if any file failed."""
         totals = self.totals

@@ -1,4 +1,4 @@
-"""Creating and emptying the warehouse, and taking files out of it."""
+"""Setting the warehouse up, keeping it tidy, and taking files out of it."""
 
 from functools import partial, reduce
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.operators import ledger
+from cardrecon.operators.inventory import listed_copies
 from cardrecon.operators.versions import INSTALMENT
 from cardrecon.schemas import (
     FACT_TABLES,
+    INPUT_SCHEMAS,
     LEDGER,
     MASTER,
     REFRESH_DUE,
@@ -16,6 +18,7 @@ from cardrecon.schemas import (
     WAREHOUSE_SCHEMAS,
 )
 from cardrecon.session import side_by_side
+from cardrecon.sources.deliveries import StatementSource
 from cardrecon.sources.tables import INPUTS_FOLDER, locate_table
 from cardrecon.storage.buckets import Buckets
 from cardrecon.storage.files import Folder
@@ -40,6 +43,14 @@ def adopt_tables(tables: Transaction, data_dir: str, *names: str) -> None:
         tables.adopt(name, locate_table(tables.spark, data_dir, name))
 
 
+def gather_statements(tables: Transaction, source: StatementSource) -> None:
+    """Store what the source holds now as `file_listing` and `statement_files`, without loading."""
+    files = source.fetch(listed_copies(source.listing).select("file_name"))
+    for name, rows in {"file_listing": source.listing, "statement_files": files}.items():
+        tables.create(name, INPUT_SCHEMAS[name])
+        tables.overwrite(name, rows)
+
+
 def reset_tables(tables: Transaction) -> None:
     """Empty the ledger, the dimensions and the facts."""
     for name in STAR_TABLES:

@@ -61,25 +61,21 @@ def parse_cards(cards: DataFrame) -> DataFrame:
 
     Every card has at least one row. A bad card gives rows with a problem and stops nothing.
     """
-    products = _members(cards.select("card_id", _tagged("taxas_json").alias("card")), "card")
-    products = products.withColumnsRenamed({"name": "codigo_produto", "member": "types"})
-    entries = _members(products, "types")
-    entries = entries.withColumnsRenamed({"name": "tipo_parcelamento", "member": "entry"})
-
     product, type_name = F.col("codigo_produto"), F.col("tipo_parcelamento")
-    is_rate = F.lit(_STRING_TAG + RATE_KEY)
-    stated = F.get(F.filter(_last_members("entry"), lambda each: each["key"] == is_rate), 0)
-    rate = stated["value"].try_cast(RATE)
+    documents = cards.select("card_id", _tagged("taxas_json").alias("value"))
+    products = _members(documents.withColumn("is_card", _is_object()), "codigo_produto")
+    entries = _members(products.withColumn("has_types", _is_object()), "tipo_parcelamento")
+
+    stated = F.filter(_key_value_pairs(), lambda pair: pair["key"] == _STRING_TAG + RATE_KEY)
+    rate = F.try_element_at(stated, F.lit(-1))["value"].try_cast(RATE).alias("rate")
     no_types = F.format_string("%s is not an object", product)
     no_rate = F.format_string(f"%s / %s has no numeric {RATE_KEY}", product, type_name)
     problem = (
-        F.when(~_is_object("card"), "the rate card is not a JSON object")
-        .when(product.isNotNull() & ~_is_object("types"), no_types)
+        F.when(~F.col("is_card"), "the rate card is not a JSON object")
+        .when(product.isNotNull() & ~F.col("has_types"), no_types)
         .when(type_name.isNotNull() & rate.isNull(), no_rate)
     )
-    return entries.select(
-        "card_id", product, type_name, rate.alias("rate"), problem.alias("problem")
-    )
+    return entries.select("card_id", product, type_name, rate, problem.alias("problem"))
 
 
 def _tagged(json_text: str) -> Column:
@@ -94,20 +90,20 @@ def _tagged(json_text: str) -> Column:
     return F.when((F.size(pair) == 2) & (F.get(pair, 1) == ""), F.get(pair, 0))
 
 
-def _is_object(value: str) -> Column:
-    return F.coalesce(F.col(value).startswith("{"), F.lit(False))
+def _is_object() -> Column:
+    return F.coalesce(F.col("value").startswith("{"), F.lit(False))
 
 
-def _last_members(value: str) -> Column:
-    """An object's members as `key` and `value`. Of repeated keys the last counts."""
-    text = F.when(_is_object(value), F.col(value))
-    members = F.reverse(F.map_entries(F.from_json(text, "map<string,string>", _STRICT_JSON)))
-    return F.filter(
-        members, lambda each, at: F.array_position(members["key"], each["key"]) == at + 1
-    )
+def _key_value_pairs() -> Column:
+    """The members of the object in `value`, repeated keys included; null if it is no object."""
+    text = F.when(_is_object(), F.col("value"))
+    return F.map_entries(F.from_json(text, "map<string,string>", _STRICT_JSON))
 
 
-def _members(rows: DataFrame, value: str) -> DataFrame:
-    exploded = rows.select("*", F.inline_outer(_last_members(value)))
-    name = F.substr("key", F.lit(len(_STRING_TAG) + 1))
-    return exploded.select(*rows.columns, name.alias("name"), F.col("value").alias("member"))
+def _members(objects: DataFrame, name: str) -> DataFrame:
+    """One level down: a row per member, its key as `name`. Of repeated keys the last counts."""
+    backwards = objects.withColumn("pairs", F.reverse(_key_value_pairs()))
+    backwards = backwards.withColumn("keys", F.col("pairs.key"))
+    last = F.filter("pairs", lambda pair, at: F.array_position("keys", pair["key"]) == at + 1)
+    members = backwards.select(*objects.drop("value").columns, F.inline_outer(last))
+    return members.withColumn(name, F.substr("key", F.lit(len(_STRING_TAG) + 1))).drop("key")

@@ -2,6 +2,8 @@
 
 import pytest
 
+from cardrecon.plans import maintenance
+from cardrecon.queries import quality, statements
 from cardrecon.sources import deliveries, lines
 from tests import made_up
 from tests.comparing import values_of
@@ -49,3 +51,12 @@ def test_each_wanted_file_is_fetched_once_and_from_the_archive_if_possible(
 def test_nothing_is_fetched_when_nothing_is_wanted(spark, folders):
     source = deliveries.FolderSource(spark, *folders)
     assert source.fetch(made_up.files(spark, {}).select("file_name")).collect() == []
+
+
+def test_gathered_folders_can_be_queried(spark, folders, warehouse):
+    with warehouse.transaction() as tables:
+        maintenance.gather_statements(tables, deliveries.FolderSource(spark, *folders))
+    verdicts = quality.validate_files(spark, warehouse.root)
+    assert values_of(verdicts, "reason") == [("no_header",)] * 4
+    inventory = statements.file_inventory(spark, warehouse.root)
+    assert ("EXTRATO_1", 2, 8) in values_of(inventory, "file_name", "copy_count", "max_size_bytes")

@@ -79,7 +79,12 @@ def counts_of(warehouse) -> dict[str, int]:
 def test_a_run_finishes_its_work_and_then_reports_the_failures(first_run):
     report = first_run.report
     assert report.totals == {"processed": 5, "failed": 2, "total": 7}
-    assert values_of(report.work.out_of_sync) == [("EXTRATO_lost",)]
+    assert values_of(report.files_and_losses(), "file_name", "outcome")[:4] == [
+        ("EXTRATO_bad", "rejected"),
+        ("EXTRATO_gone", "unavailable"),
+        ("EXTRATO_lost", "DESINCRONIZADO"),
+        ("EXTRATO_new", "loaded"),
+    ]
     assert values_of(report.refresh_counts, "depositos", "matched", "portal") == [(1, 1, 2)]
     with pytest.raises(daily_run.FilesFailed, match="2 of 7"):
         report.raise_for_failures()
