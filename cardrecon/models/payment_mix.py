@@ -54,7 +54,12 @@ def _k_means(points: DataFrame, segments: int) -> DataFrame:
     ordered = points.orderBy(*SHARES)
     vectors = VectorAssembler(inputCols=SHARES, outputCol="features").transform(ordered)
     learner = KMeans(
-        k=segments, weightCol="stores", predictionCol="cluster", maxIter=1000, tol=1e-9
+        k=segments,
+        initSteps=segments,
+        weightCol="stores",
+        predictionCol="cluster",
+        maxIter=1000,
+        tol=1e-9,
     )
     for seed in _SEEDS:
         model = learner.setSeed(seed).fit(vectors)

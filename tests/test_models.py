@@ -147,6 +147,13 @@ def test_every_store_is_nearest_to_the_centre_of_its_own_segment(spark, request,
     assert values_of(insights.store_segments(spark, data_dir)) == stores
 
 
+def test_mixes_that_barely_differ_still_fill_every_segment(spark):
+    shares = [0.0] * 50 + [1e-7, 1e-5, 1e-3, 1.0]
+    rows = [(f"{number:02d}", 1, share, 0.0, 0.0) for number, share in enumerate(shares)]
+    mix = spark.createDataFrame(rows, ["identificacao_loja", "sale_count", *payment_mix.SHARES])
+    assert set(values_of(payment_mix.segment(mix), "segment_no")) == {(1,), (2,), (3,), (4,)}
+
+
 def test_with_few_distinct_mixes_each_is_a_segment(spark):
     sales = [("b", "D", "0"), ("a", "C", "3"), ("a", "V", "1"), ("c", "D", ""), ("c", "D", "0")]
     rows = [
