@@ -1,7 +1,7 @@
 """Loading statement files into the star schema, each file whole or not at all.
 
-All files of a load go through each step together: judge, store the facts, then record the new
-dimension rows and the outcomes.
+All files of a load go through each step together. First they are judged. Then their facts are
+stored while their outcomes are recorded, and last the dimensions gain what the facts call for.
 """
 
 from dataclasses import dataclass
@@ -89,8 +89,14 @@ def load_statements(
     twice. `known_stores` stands in for the store dimension when judging which stores are new.
     """
     judged = judge_files(tables, files, run_at, rules, known_stores)
-    result = store_facts(tables, judged)
-    record_outcomes(tables, result, archive)
+    result, _ = side_by_side(
+        tables.spark,
+        [partial(store_facts, tables, judged), partial(_record_outcomes, tables, judged, archive)],
+    )
+    if judged.accepted[REPORTS]:
+        _extend_dimensions(tables, result)
+    if result.files_loaded:
+        tables.marks[REFRESH_DUE] = True
     return result
 
 
@@ -144,27 +150,6 @@ def store_facts(tables: Transaction, judged: JudgedFiles) -> LoadResult:
     return LoadResult(judged, dict(zip(FACT_TABLES, stored)))
 
 
-def record_outcomes(tables: Transaction, result: LoadResult, archive: bool = False) -> None:
-    """Add the unseen dimension keys, update the ledger and, if asked, archive the loaded files."""
-    judged, reports = result.judged, result.facts[REPORTS]
-    steps = [partial(register_outcomes, tables, judged.outcomes, judged.run_at, archive)]
-    if judged.accepted[REPORTS]:
-        candidates = {
-            "tempo": dimensions.sale_dates(reports),
-            "loja": dimensions.stores(validation.store_sightings(judged.outcomes)),
-            "produto": dimensions.products(reports),
-            "pagamento": dimensions.brands(reports),
-        }
-        steps += [
-            partial(insert_unseen, tables, *each, judged.run_at) for each in candidates.items()
-        ]
-    if archive and result.files_loaded:
-        steps.append(partial(_archive, tables, judged))
-    side_by_side(tables.spark, steps)
-    if result.files_loaded:
-        tables.marks[REFRESH_DUE] = True
-
-
 def register_outcomes(
     tables: Transaction, outcomes: DataFrame, run_at: datetime, archived: bool = False
 ) -> None:
@@ -215,6 +200,20 @@ def _facts(table: str, files: DataFrame, run_at: datetime) -> DataFrame:
     return details.withColumns({"id": row_id, **audit_times(run_at)})
 
 
-def _archive(tables: Transaction, judged: JudgedFiles) -> None:
-    copies = judged.contents.withColumn("size_bytes", F.length("raw_bytes"))
-    tables.replace_keys(ARCHIVE, copies.select("file_name"), copies)
+def _record_outcomes(tables: Transaction, judged: JudgedFiles, archive: bool) -> None:
+    register_outcomes(tables, judged.outcomes, judged.run_at, archive)
+    if archive and any(judged.accepted.values()):
+        copies = judged.contents.withColumn("size_bytes", F.length("raw_bytes"))
+        tables.replace_keys(ARCHIVE, copies.select("file_name"), copies)
+
+
+def _extend_dimensions(tables: Transaction, result: LoadResult) -> None:
+    judged, reports = result.judged, result.facts[REPORTS]
+    candidates = {
+        "tempo": dimensions.sale_dates(reports),
+        "loja": dimensions.stores(validation.store_sightings(judged.outcomes)),
+        "produto": dimensions.products(reports),
+        "pagamento": dimensions.brands(reports),
+    }
+    inserts = [partial(insert_unseen, tables, *each, judged.run_at) for each in candidates.items()]
+    side_by_side(tables.spark, inserts)
