@@ -111,15 +111,18 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _delete(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    names = _named_files(warehouse, options)
     with warehouse.transaction() as tables:
-        removed = maintenance.delete_files(tables, _named_files(warehouse, options))
+        removed = maintenance.delete_files(tables, names, options.from_archive)
     print(json.dumps({"deleted": removed.count()}))
 
 
 def _reload(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    copies = _source(warehouse, options).fetch(_named_files(warehouse, options))
+    source = FolderSource(warehouse.spark, options.drop_folder)
+    copies = source.fetch(_named_files(warehouse, options))
+    rules = _statement_rules(options)
     with warehouse.transaction() as tables:
-        result = load.reload_files(tables, copies, options.at, _statement_rules(options), True)
+        result = load.reload_files(tables, copies, options.at, rules, archive=True)
     print(json.dumps({"processed": result.files_loaded}))
 
 
@@ -219,8 +222,11 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--every", help='such as "10 minutes"; without it, end when up to date')
     added = command("refresh", _refresh, "refresh the reconciliation")
     added.add_argument("--from-scratch", action="store_true", help="forget earlier refreshes")
-    command("delete", _delete, "withdraw files").add_argument("names", nargs="+")
-    added = command("reload", _reload, "replace loaded files by corrected copies", folders)
+    added = command("delete", _delete, "withdraw files")
+    added.add_argument("names", nargs="+")
+    added.add_argument("--from-archive", action="store_true", help="so that no run reloads them")
+    added = command("reload", _reload, "replace loaded files by corrected copies")
+    added.add_argument("drop_folder", help="where the corrected copies lie")
     added.add_argument("names", nargs="+")
     command("rebuild", _rebuild, "empty the star schema and load all statements", folders)
     command("gather", _gather, "copy the folders into tables that queries can read", folders)

@@ -12,7 +12,7 @@ from cardrecon.operators.ordered_groups import HEAVY_GROUP_ROWS, OrderedGroups,
 from cardrecon.operators.versions import instalment_key, newest_per_sale
 from cardrecon.sources.extrato import FIRST_SALE_YEAR
 from cardrecon.sources.extrato_layout import LABELS
-from cardrecon.storage.scratch import materialize
+from cardrecon.storage.scratch import broadcast_if_few, materialize_and_measure
 
 
 def check_table(
@@ -102,7 +102,8 @@ def repeated_reports(reports: DataFrame) -> DataFrame:
     """
     alike = F.xxhash64("nsu_host_transacao", "numero_parcela", "tipo_lancamento", "data_lancamento")
     hashes = reports.groupBy(alike.alias("repeated_hash")).count().where("count > 1").drop("count")
-    hashes = materialize(hashes, "repeated-hashes")
+    hashes, found = materialize_and_measure(hashes, "repeated-hashes", hashes=F.count("*"))
+    hashes = broadcast_if_few(hashes, found["hashes"])
     return (
         reports.join(hashes, alike == F.col("repeated_hash"), "left_semi")
         .groupBy(*instalment_key(), "tipo_lancamento", "data_lancamento")

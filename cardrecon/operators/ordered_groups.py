@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrecon.storage.scratch import materialize, materialize_and_measure
+from cardrecon.storage.scratch import broadcast_if_few, materialize, materialize_and_measure
 
 HEAVY_GROUP_ROWS = 10_000
 
@@ -101,6 +101,7 @@ def over_ordered_groups(
     if found["groups"] == 0:
         return compute(rows, OrderedGroups(keys, order))
 
+    heavy = broadcast_if_few(heavy, found["groups"])
     is_heavy = key_hash == F.col("heavy_hash")
     ordinary = rows.join(heavy, is_heavy, "left_anti")
     ranges = rows.join(heavy, is_heavy, "left_semi").repartitionByRange(*keys, *order)

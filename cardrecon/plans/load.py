@@ -20,7 +20,7 @@ from cardrecon.schemas import ARCHIVE, FACT_TABLES, LEDGER, REFRESH_DUE, REPORTS
 from cardrecon.session import side_by_side
 from cardrecon.settings import StatementRules
 from cardrecon.sources import extrato, tricard
-from cardrecon.storage.scratch import materialize, materialize_and_measure
+from cardrecon.storage.scratch import broadcast_if_few, materialize, materialize_and_measure
 from cardrecon.storage.warehouse import Snapshot, Transaction
 
 # The amount by which a load of each fact table is summed up.
@@ -30,7 +30,6 @@ _CONTROL_AMOUNTS = {
     "tricard_financeiro": "valor_lancamento",
     "tricard_saldos": "valor_liquido",
 }
-_MOST_BROADCAST_NAMES = 500_000
 _TRICARD_KINDS = {table: kind for kind, table in names.TRICARD_TABLES.items()}
 
 
@@ -38,13 +37,14 @@ _TRICARD_KINDS = {table: kind for kind, table in names.TRICARD_TABLES.items()}
 class JudgedFiles:
     """A load's files with their verdicts.
 
-    `outcomes` has one small row per file, `contents` the bytes of the accepted ones, and
-    `accepted` their number for each fact table.
+    `outcomes` has one small row for each of the `file_count` files, `contents` the bytes of the
+    accepted ones, and `accepted` their number for each fact table.
     """
 
     run_at: datetime
     outcomes: DataFrame
     contents: DataFrame
+    file_count: int
     accepted: dict[str, int]
 
 
@@ -122,18 +122,18 @@ def judge_files(
     outcomes, counts = materialize_and_measure(
         outcomes,
         "file-outcomes",
+        files=F.count("*"),
         overturned=F.count_if(is_overturned),
         **{each: F.count_if(is_accepted & (F.col("target_table") == each)) for each in FACT_TABLES},
     )
 
-    # Only the store rule can overturn a file's own verdict. As long as it does so for few files,
-    # their names go to the bytes and the bytes stay where they are.
+    # Only the store rule can overturn a file's own verdict, and it seldom does.
     overturned = outcomes.where(is_overturned).select("file_name")
-    if counts.pop("overturned") <= _MOST_BROADCAST_NAMES:
-        overturned = F.broadcast(overturned)
+    overturned = broadcast_if_few(overturned, counts["overturned"])
     contents = inspected.where(is_accepted).join(overturned, "file_name", "left_anti")
     contents = contents.withColumn("data_geracao", ledger.issue_date(run_at))
-    return JudgedFiles(run_at, outcomes, contents, counts)
+    accepted = {table: counts[table] for table in FACT_TABLES}
+    return JudgedFiles(run_at, outcomes, contents, counts["files"], accepted)
 
 
 def store_facts(tables: Transaction, judged: JudgedFiles) -> LoadResult:
@@ -201,7 +201,8 @@ def _facts(table: str, files: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def _record_outcomes(tables: Transaction, judged: JudgedFiles, archive: bool) -> None:
-    register_outcomes(tables, judged.outcomes, judged.run_at, archive)
+    if judged.file_count:
+        register_outcomes(tables, judged.outcomes, judged.run_at, archive)
     if archive and any(judged.accepted.values()):
         copies = judged.contents.withColumn("size_bytes", F.length("raw_bytes"))
         tables.replace_keys(ARCHIVE, copies.select("file_name"), copies)

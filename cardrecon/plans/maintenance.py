@@ -9,6 +9,7 @@ from cardrecon.operators import ledger
 from cardrecon.operators.inventory import listed_copies
 from cardrecon.operators.versions import INSTALMENT
 from cardrecon.schemas import (
+    ARCHIVE,
     FACT_TABLES,
     INPUT_SCHEMAS,
     LEDGER,
@@ -86,16 +87,21 @@ def row_counts(tables: Snapshot, names: tuple[str, ...] = STAR_TABLES) -> DataFr
     return reduce(DataFrame.union, counts)
 
 
-def delete_files(tables: Transaction, file_names: DataFrame) -> DataFrame:
+def delete_files(
+    tables: Transaction, file_names: DataFrame, from_archive: bool = False
+) -> DataFrame:
     """Withdraw files: remove their ledger rows and the facts that point at those rows.
 
-    Unregistered names change nothing, and dimensions stay. Returns `file_name` and `file_id` of
-    the files that were removed.
+    Unregistered names change nothing, and dimensions stay. The next run loads the files again
+    unless they are also taken `from_archive` and have left the drop folder. Returns `file_name`
+    and `file_id` of the files that were removed.
     """
     registered = ledger.entries(tables.read(LEDGER)).select("file_name", "file_id")
     removed = materialize(registered.join(file_names, "file_name", "left_semi"), "removed-files")
     doomed = {name: removed.select("file_id") for name in FACT_TABLES}
     doomed[LEDGER] = removed.select(F.col("file_id").alias("id"))
+    if from_archive:
+        doomed[ARCHIVE] = removed.select("file_name")
     side_by_side(tables.spark, [partial(tables.delete, *each) for each in doomed.items()])
     tables.marks[REFRESH_DUE] = True
     return removed

@@ -15,9 +15,12 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cardrecon.storage.files import OwnFolder, write_parquet
 
+_MOST_BROADCAST_KEYS = 500_000
+
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
@@ -57,6 +60,15 @@ def materialize_and_measure(
     return materialize(rows.observe(observation, *named), purpose), observation.get
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Keys that were counted, marked for broadcast if they are few enough.
+
+    The rows joined to them then stay where they are, however many share a key. With more keys the
+    join shuffles, and adaptive execution splits its oversized partitions.
+    """
+    return F.broadcast(keys) if count <= _MOST_BROADCAST_KEYS else keys
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """Only a local session may leave the setting out; it then gets a temporary folder."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

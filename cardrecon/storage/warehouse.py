@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from cardrecon.session import side_by_side
 from cardrecon.storage.buckets import Buckets
 from cardrecon.storage.files import Folder, write_parquet
-from cardrecon.storage.scratch import materialize_and_measure
+from cardrecon.storage.scratch import broadcast_if_few, materialize_and_measure
 
 _PART_NAME = "_metadata.file_name"
 
@@ -100,9 +100,13 @@ class Snapshot:
             return None
         rows = self.read(name)
         keys_by_part = rows.select(*keys.columns, F.col(_PART_NAME).alias("part")).distinct()
-        found = keys_by_part.join(keys, keys.columns, "left_semi")
-        found, measured = materialize_and_measure(found, "found-keys", parts=F.collect_set("part"))
-        parts = measured["parts"]
+        found, measured = materialize_and_measure(
+            keys_by_part.join(keys, keys.columns, "left_semi"),
+            "found-keys",
+            parts=F.collect_set("part"),
+            keys=F.count("*"),
+        )
+        parts, found = measured["parts"], broadcast_if_few(found.drop("part"), measured["keys"])
         return (parts, rows.where(F.col(_PART_NAME).isin(parts)), found) if parts else None
 
 

@@ -171,6 +171,15 @@ def test_deleted_files_leave_every_fact_table_and_come_back_from_the_archive(spa
     assert counts_of(loaded) == before
 
 
+def test_a_file_taken_from_the_archive_stays_away_and_an_idle_run_writes_nothing(spark, loaded):
+    with loaded.transaction() as tables:
+        maintenance.delete_files(tables, names(spark, "EXTRATO_new"), from_archive=True)
+    version = loaded.snapshot().version
+    nothing = TableSource(made_up.frame(spark, "file_listing", []), made_up.files(spark, {}))
+    assert daily_run.load_waiting(loaded, nothing, NEXT_DAY).totals["total"] == 0
+    assert loaded.snapshot().version == version
+
+
 def test_loading_again_stores_nothing_twice(spark, loaded):
     before = {table: values_of(loaded.read(table)) for table in STAR_TABLES}
     with loaded.transaction() as tables:
