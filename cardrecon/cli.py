@@ -14,7 +14,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrecon.operators.inventory import listed_copies
 from cardrecon.plans import daily_run, load, maintenance
 from cardrecon.plans.refresh import refresh
 from cardrecon.queries.catalog import QUERIES
@@ -124,13 +123,17 @@ def _reload(warehouse: Warehouse, options: argparse.Namespace) -> None:
     with warehouse.transaction() as tables:
         result = load.reload_files(tables, copies, options.at, rules, archive=True)
     print(json.dumps({"processed": result.files_loaded}))
+    if failed := len(set(options.names)) - result.files_loaded:
+        raise daily_run.FilesFailed(f"{failed} files were rejected or not found")
 
 
 def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
     source = _source(warehouse, options)
-    files = source.fetch(listed_copies(source.listing))
     with warehouse.transaction() as tables:
-        load.rebuild(tables, files, options.at, _statement_rules(options), archive=True)
+        # With an empty ledger every statement is waiting, also those that only the archive has.
+        maintenance.reset_tables(tables)
+        files = daily_run.work_list(tables, source).contents
+        load.load_statements(tables, files, options.at, _statement_rules(options), archive=True)
     print(json.dumps(dict(maintenance.row_counts(tables).collect())))
 
 

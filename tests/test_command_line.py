@@ -37,7 +37,7 @@ def test_a_warehouse_is_filled_corrected_and_queried(spark, tmp_path, capsys):
     assert totals.items() >= {"processed": 1, "failed": 1, "total": 2, "matched": 1}.items()
 
     (drop / "EXTRATO_1").write_bytes(made_up.extrato(made_up.detail(valor_liquido_venda="190.00")))
-    assert command("reload", drop, "EXTRATO_1") == (0, {"processed": 1})
+    assert command("reload", drop, "EXTRATO_1", "EXTRATO_9") == (FILES_FAILED, {"processed": 1})
     output = tmp_path / "report"
     command("query", "mdr_by_product_month", "--set", "month=2025-03-01", "--output", output)
     report = spark.read.parquet(str(output))
@@ -46,4 +46,6 @@ def test_a_warehouse_is_filled_corrected_and_queried(spark, tmp_path, capsys):
     assert command("compact", "transacoes", "conciliacao_master") == (0, {})
     assert command("delete", "EXTRATO_1", "EXTRATO_9") == (0, {"deleted": 1})
     assert command("refresh", "--from-scratch")[1]["portal"] == 0
+
+    (drop / "EXTRATO_1").unlink()
     assert command("rebuild", drop)[1].items() >= {"controle_arquivos": 2, "transacoes": 1}.items()
