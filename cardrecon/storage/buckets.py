@@ -25,13 +25,23 @@ class Buckets:
             writer = rows.write.format("parquet").bucketBy(self.count, *self.keys)
             writer.saveAsTable(name, path=folder)
 
+    def append(self, rows: DataFrame, schema: str, folder: str) -> None:
+        """Add files to a folder of such buckets, which need not exist yet."""
+        with self._table(rows.sparkSession, schema, folder) as name:
+            rows.write.insertInto(name, overwrite=False)
+
     def read(self, spark: SparkSession, schema: str, folder: str) -> DataFrame:
         """A scan that Spark knows to be partitioned by the keys."""
+        with self._table(spark, schema, folder) as name:
+            return spark.table(name)
+
+    @contextmanager
+    def _table(self, spark: SparkSession, schema: str, folder: str) -> Iterator[str]:
         layout = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self.count} BUCKETS"
         with _passing_name(spark) as name:
             statement = f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION :folder"
             spark.sql(statement, {"folder": folder})
-            return spark.table(name)
+            yield name
 
 
 @contextmanager
