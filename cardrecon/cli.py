@@ -5,6 +5,8 @@ import inspect
 import json
 import logging
 import sys
+import time
+import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -67,6 +69,7 @@ def _init(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    started = time.monotonic()
     report = daily_run.run(
         warehouse,
         _source(warehouse, options),
@@ -76,10 +79,11 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
         _bank_rules(options),
         trial=options.trial,
     )
-    if options.report:
-        report.files_and_losses().write.csv(options.report, header=True)
-    counts = report.refresh_counts
-    print(json.dumps(report.totals | ({} if counts is None else counts.first().asDict())))
+    run_name = f"{options.at:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+    folder = options.report or f"{warehouse.root}/run_reports/{run_name}"
+    report.files_and_losses().write.csv(folder, header=True)
+    counts = {} if report.refresh_counts is None else report.refresh_counts.first().asDict()
+    print(json.dumps(report.totals | counts | {"report": folder} | _elapsed(started)))
     report.raise_for_failures()
 
 
@@ -104,9 +108,14 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    started = time.monotonic()
     inputs = read_tables(warehouse.spark, warehouse.root, *_BANK_AND_OVERRIDES)
     counts = refresh(warehouse, *inputs, options.at, _bank_rules(options), options.from_scratch)
-    print(json.dumps(counts.first().asDict()))
+    print(json.dumps(counts.first().asDict() | _elapsed(started)))
+
+
+def _elapsed(started: float) -> dict[str, float]:
+    return {"elapsed_seconds": round(time.monotonic() - started, 1)}
 
 
 def _delete(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -147,6 +156,10 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
         maintenance.compact(tables, *options.tables)
 
 
+def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    print(json.dumps({"unused": maintenance.unused_folders(warehouse)}))
+
+
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     parameters = inspect.signature(query).parameters
@@ -219,7 +232,9 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--buckets", type=int, help="keep a large master in so many buckets")
     added = command("run", _run, "load waiting statements and refresh the reconciliation", folders)
     added.add_argument("--trial", action="store_true", help="do not archive the loaded files")
-    added.add_argument("--report", help="new folder for a CSV of what became of each file")
+    added.add_argument(
+        "--report", help="another new folder for the CSV of what became of each file"
+    )
     command("resume", _resume, "remove unrecorded facts, then load waiting statements", folders)
     added = command("watch", _watch, "load statements as a stream", folders)
     added.add_argument("--every", help='such as "10 minutes"; without it, end when up to date')
@@ -235,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     command("gather", _gather, "copy the folders into tables that queries can read", folders)
     added = command("compact", _compact, "merge the small files of tables")
     added.add_argument("tables", nargs="+")
+    command("unused", _unused, "name the warehouse's folders that no job reads any more")
 
     commands.add_parser("list", help="name the queries")
     added = command("query", _query, "run a query")

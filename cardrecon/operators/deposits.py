@@ -37,6 +37,18 @@ def deposits_of(instalments: DataFrame) -> DataFrame:
     )
 
 
+def moved(days: DataFrame, taken_out: DataFrame, put_in: DataFrame) -> DataFrame:
+    """The `deposits_of` some instalments after those `taken_out` are replaced by those `put_in`."""
+    less = deposits_of(taken_out).selectExpr(
+        "data_liquidacao", "-total_liquido_esperado", "-qtd_parcelas"
+    )
+    changes = days.union(less).union(deposits_of(put_in)).groupBy("data_liquidacao")
+    return changes.agg(
+        total("total_liquido_esperado").alias("total_liquido_esperado"),
+        F.sum("qtd_parcelas").alias("qtd_parcelas"),
+    ).where("qtd_parcelas > 0")
+
+
 def settled_instalments(reports: DataFrame) -> DataFrame:
     """The instalments that are settled normally, with the `settlement_columns`.
 

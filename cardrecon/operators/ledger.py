@@ -1,6 +1,7 @@
 """The ledger, `controle_arquivos`: one row per file name, saying how its last load went."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,42 @@ from cardrecon.functions.audit import audit_times, local_time, stable_id
 from cardrecon.operators.upsert import upsert
 from cardrecon.operators.validation import REASONS
 from cardrecon.schemas import ARCHIVE, LEDGER
+from cardrecon.storage.scratch import counted_keys
 
 LOADED = "SUCESSO"
 FAILED = "ERRO"
 STATUSES = (LOADED, FAILED, "PROCESSANDO")
 
 
+class LoadDays(NamedTuple):
+    """The days from the first to the last attempt to load some files; None if there was none.
+
+    Facts are stored under the day of their load, so those of the files can lie under no other.
+    """
+
+    first_day: str | None
+    last_day: str | None
+
+    def covers(self, day: str) -> bool:
+        """Whether any of the files may have been loaded on this ISO date."""
+        return self.first_day is not None and self.first_day <= day <= self.last_day
+
+
+def load_day_bounds(where: Column | bool = True) -> dict[str, Column]:
+    """Aggregates for `LoadDays` over rows with the `attempts` of the ledger."""
+    days = F.when(F.lit(where), F.col("attempts").cast("array<date>").cast("array<string>"))
+    return {"first_day": F.min(F.array_min(days)), "last_day": F.max(F.array_max(days))}
+
+
+def attempted(ledger: DataFrame) -> DataFrame:
+    """Each registered file's `file_name`, `file_id`, and its first and last `attempts`."""
+    return ledger.select(
+        F.col("nome_arquivo").alias("file_name"),
+        F.col("id").alias("file_id"),
+        F.array("created_at", "data_processamento").alias("attempts"),
+    )
+
+
 def entries(ledger: DataFrame) -> DataFrame:
     """Each registered file's `file_name`, `file_id`, `ledger_status` and `ledger_error`."""
     return ledger.select(
@@ -40,16 +71,23 @@ def loaded_files(ledger: DataFrame) -> DataFrame:
 
 
 def not_yet_loaded(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The files that are unregistered, have failed or were left unfinished."""
-    return files.join(loaded_files(ledger), "file_name", "left_anti")
+    """The files that are unregistered, have failed or were left unfinished.
+
+    Only their names meet the ledger, so that their bytes need not move.
+    """
+    waiting = files.select("file_name").join(loaded_files(ledger), "file_name", "left_anti")
+    return files.join(counted_keys(waiting, "waiting-files"), "file_name", "left_semi")
+
+
+def new_file_id(run_at: datetime) -> Column:
+    """The id of a file that this run registers for the first time."""
+    return stable_id(LEDGER, F.col("file_name"), local_time(run_at))
 
 
-def with_file_ids(files: DataFrame, ledger: DataFrame, run_at: datetime) -> DataFrame:
-    """Add the `file_id` under which each file will be registered. A retried file keeps its id."""
-    known_ids = entries(one_per_name(ledger)).select("file_name", "file_id")
-    new_id = stable_id(LEDGER, F.col("file_name"), local_time(run_at))
-    identified = files.join(known_ids, "file_name", "left")
-    return identified.withColumn("file_id", F.coalesce("file_id", new_id))
+def with_file_ids(verdicts: DataFrame, ledger: DataFrame, run_at: datetime) -> DataFrame:
+    """Add each file's `file_id` and earlier `attempts`. A retried file keeps its id."""
+    identified = verdicts.join(attempted(one_per_name(ledger)), "file_name", "left")
+    return identified.withColumn("file_id", F.coalesce("file_id", new_file_id(run_at)))
 
 
 def issue_date(run_at: datetime) -> Column:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.functions.audit import audit_times, local_time
-from cardrecon.functions.reports import SETTLED, SETTLED_EARLY, sale_date
+from cardrecon.functions.reports import FORECAST, SETTLED, SETTLED_EARLY, sale_date
 from cardrecon.operators.deposits import deposit_id, settlement_columns
 from cardrecon.operators.upsert import upsert
 from cardrecon.operators.versions import (
     INSTALMENT,
     by_instalment,
+    instalment_key,
     newest,
     newest_forecast_date,
     newest_per_instalment,
@@ -79,6 +80,22 @@ def apply_overrides(states: DataFrame, winners: DataFrame) -> DataFrame:
     return _set_where(joined, F.col("override").isNotNull(), overridden).drop("override")
 
 
+def changed_keys(stored: DataFrame, added: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The instalments that have an added report, or another override than the stored row shows."""
+    entry = F.struct("data_antecipacao", "valor_antecipado")
+    applied = stored.where("antecipado").select(*INSTALMENT, "has_reports", entry.alias("applied"))
+    entered = winning_overrides(overrides).select(*INSTALMENT, entry.alias("entered"))
+    differing = applied.join(entered, INSTALMENT, "full").where(
+        "NOT applied <=> entered AND (has_reports OR entered IS NOT NULL)"
+    )
+    return added.select(*instalment_key()).union(differing.select(*INSTALMENT)).distinct()
+
+
+def stage() -> Column:
+    """`open` or `paid`. Rows are stored apart by it, since paid ones hardly ever change again."""
+    return F.when(F.col("portal_last_status") == FORECAST, "open").otherwise("paid")
+
+
 def link_deposits(states: DataFrame, stored_deposits: DataFrame) -> DataFrame:
     """Point each normally settled instalment at its day's deposit, stored already or not.
 

@@ -15,7 +15,7 @@ from cardrecon.plans.refresh import refresh
 from cardrecon.schemas import ARCHIVE, LEDGER, REFRESH_DUE
 from cardrecon.settings import BankRules, StatementRules
 from cardrecon.sources.deliveries import ARCHIVED, REMOTE, StatementSource
-from cardrecon.storage.scratch import materialize_and_measure
+from cardrecon.storage.scratch import broadcast_if_few, materialize_and_measure
 from cardrecon.storage.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -143,13 +143,17 @@ def work_list(tables: Snapshot, source: StatementSource) -> WorkList:
         decisions.where(is_planned | is_out_of_sync),
         "work-list",
         planned=F.count_if(is_planned),
+        archived=F.count_if(is_planned & F.col("is_archived")),
         out_of_sync=F.count_if(is_out_of_sync),
     )
 
     planned = decisions.where(is_planned).select("file_name", "family", "is_archived")
     wanted = planned.select("file_name")
-    own_copies = tables.lookup(ARCHIVE, wanted).drop("size_bytes")
-    fetched = source.fetch(wanted.join(own_copies, "file_name", "left_anti"))
-    contents = fetched.unionByName(own_copies)
+    own_copies = tables.tables[ARCHIVE].only([]).read(tables.spark)
+    if found["archived"]:
+        own_copies = tables.lookup(ARCHIVE, wanted)
+    elsewhere = wanted.join(own_copies.select("file_name"), "file_name", "left_anti")
+    fetched = source.fetch(broadcast_if_few(elsewhere, found["planned"]))
+    contents = fetched.unionByName(own_copies.drop("size_bytes"))
     out_of_sync = decisions.where(is_out_of_sync).select("file_name")
     return WorkList(planned, found["planned"], contents, out_of_sync, found["out_of_sync"])

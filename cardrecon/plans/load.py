@@ -16,10 +16,10 @@ from cardrecon.functions.audit import audit_times, stable_id
 from cardrecon.functions.money import or_zero
 from cardrecon.operators import dimensions, ledger, validation
 from cardrecon.plans.maintenance import create_tables, delete_files, reset_tables
-from cardrecon.schemas import ARCHIVE, FACT_TABLES, LEDGER, REFRESH_DUE, REPORTS
+from cardrecon.schemas import ARCHIVE, FACT_DATES, FACT_TABLES, LEDGER, REFRESH_DUE, REPORTS
 from cardrecon.session import side_by_side
 from cardrecon.settings import StatementRules
-from cardrecon.sources import extrato, tricard
+from cardrecon.sources import extrato, lines, tricard
 from cardrecon.storage.scratch import broadcast_if_few, materialize, materialize_and_measure
 from cardrecon.storage.warehouse import Snapshot, Transaction
 
@@ -38,7 +38,8 @@ class JudgedFiles:
     """A load's files with their verdicts.
 
     `outcomes` has one small row for each of the `file_count` files, `contents` the bytes of the
-    accepted ones, and `accepted` their number for each fact table.
+    accepted ones, `accepted` their number for each fact table, and `earlier_loads` the days on
+    which any of them may have been loaded before.
     """
 
     run_at: datetime
@@ -46,6 +47,7 @@ class JudgedFiles:
     contents: DataFrame
     file_count: int
     accepted: dict[str, int]
+    earlier_loads: ledger.LoadDays
 
 
 @dataclass(frozen=True)
@@ -89,9 +91,9 @@ def load_statements(
     twice. `known_stores` stands in for the store dimension when judging which stores are new.
     """
     judged = judge_files(tables, files, run_at, rules, known_stores)
+    store = partial(store_facts, tables, judged, run_at.date().isoformat())
     result, _ = side_by_side(
-        tables.spark,
-        [partial(store_facts, tables, judged), partial(_record_outcomes, tables, judged, archive)],
+        tables.spark, [store, partial(_record_outcomes, tables, judged, archive)]
     )
     if judged.accepted[REPORTS]:
         _extend_dimensions(tables, result)
@@ -110,41 +112,57 @@ def judge_files(
     """Read the files once, judge them, and set them aside by fact table.
 
     Later steps read only their own part, and see the very bytes that were judged even if the
-    source changes in the meantime.
+    source changes in the meantime. The bytes are never shuffled: only verdicts meet the ledger.
     """
-    files = ledger.with_file_ids(files, tables.read(LEDGER), run_at)
-    files = files.withColumn("target_table", names.target_table(F.col("file_name")))
-    inspected = materialize(validation.inspect_files(files, rules), "judged-files", "target_table")
+    parts = {"target_table": names.target_table(F.col("file_name")), "is_long": lines.is_long()}
+    inspected = validation.inspect_files(files.withColumns(parts), rules)
+    inspected = materialize(inspected, "judged-files", *parts)
 
     stores = tables.read("loja") if known_stores is None else known_stores
-    outcomes = ledger.outcomes(validation.apply_store_rule(inspected, stores), run_at)
+    verdicts = validation.apply_store_rule(inspected, stores)
+    outcomes = ledger.outcomes(ledger.with_file_ids(verdicts, tables.read(LEDGER), run_at), run_at)
     is_accepted, is_overturned = F.col("reason").isNull(), F.col("reason") == "new_store"
+    # Most files need nothing from their outcome: the store rule seldom overturns a file's own
+    # verdict, and only a retried file has an id that its name does not give.
+    is_exception = is_overturned | (is_accepted & F.col("attempts").isNotNull())
     outcomes, counts = materialize_and_measure(
         outcomes,
         "file-outcomes",
         files=F.count("*"),
-        overturned=F.count_if(is_overturned),
+        exceptions=F.count_if(is_exception),
+        **ledger.load_day_bounds(is_accepted),
         **{each: F.count_if(is_accepted & (F.col("target_table") == each)) for each in FACT_TABLES},
     )
 
-    # Only the store rule can overturn a file's own verdict, and it seldom does.
-    overturned = outcomes.where(is_overturned).select("file_name")
-    overturned = broadcast_if_few(overturned, counts["overturned"])
-    contents = inspected.where(is_accepted).join(overturned, "file_name", "left_anti")
-    contents = contents.withColumn("data_geracao", ledger.issue_date(run_at))
+    exceptions = outcomes.where(is_exception).select("file_name", "file_id", "status")
+    contents = (
+        inspected.where(is_accepted)
+        .join(broadcast_if_few(exceptions, counts["exceptions"]), "file_name", "left")
+        .where(~F.col("status").eqNullSafe(ledger.FAILED))
+        .withColumn("file_id", F.coalesce("file_id", ledger.new_file_id(run_at)))
+        .withColumn("data_geracao", ledger.issue_date(run_at))
+    )
     accepted = {table: counts[table] for table in FACT_TABLES}
-    return JudgedFiles(run_at, outcomes, contents, counts["files"], accepted)
+    earlier_loads = ledger.LoadDays(counts["first_day"], counts["last_day"])
+    return JudgedFiles(run_at, outcomes, contents, counts["files"], accepted, earlier_loads)
+
 
+def store_facts(
+    tables: Transaction, judged: JudgedFiles, load_day: str | None = None
+) -> LoadResult:
+    """Parse the accepted files into their fact tables, in place of earlier rows of those files.
 
-def store_facts(tables: Transaction, judged: JudgedFiles) -> LoadResult:
-    """Parse the accepted files into their fact tables, in place of earlier rows of those files."""
+    Name the `load_day` only if the same transaction records the files in the ledger. Later loads
+    then skip these facts unless the ledger points at that day.
+    """
 
     def store(table: str) -> DataFrame:
         if not judged.accepted[table]:
-            return tables.read(table).limit(0)
+            return tables.tables[table].only([]).read(tables.spark)
         files = judged.contents.where(F.col("target_table") == table)
-        facts = _facts(table, files, judged.run_at)
-        return tables.replace_keys(table, files.select("file_name"), facts)
+        facts = _facts(table, files, judged.run_at).sortWithinPartitions(FACT_DATES[table])
+        earlier = judged.earlier_loads.covers
+        return tables.replace_keys(table, files.select("file_name"), facts, load_day, earlier)
 
     stored = side_by_side(tables.spark, [partial(store, table) for table in FACT_TABLES])
     return LoadResult(judged, dict(zip(FACT_TABLES, stored)))
@@ -153,8 +171,13 @@ def store_facts(tables: Transaction, judged: JudgedFiles) -> LoadResult:
 def register_outcomes(
     tables: Transaction, outcomes: DataFrame, run_at: datetime, archived: bool = False
 ) -> None:
-    """Store the ledger with these outcomes merged in."""
-    tables.overwrite(LEDGER, ledger.register(tables.read(LEDGER), outcomes, run_at, archived))
+    """Merge these stored outcomes into the ledger.
+
+    Its rows are kept apart by status, so a retry rewrites only parts that hold failures.
+    """
+    names_tried = outcomes.where("attempts IS NOT NULL").selectExpr("file_name AS nome_arquivo")
+    merged = ledger.register(tables.delete(LEDGER, names_tried), outcomes, run_at, archived)
+    tables.append(LEDGER, merged, F.col("status_processamento"))
 
 
 def insert_unseen(
@@ -172,8 +195,12 @@ def reload_files(
     rules: StatementRules = StatementRules(),
     archive: bool = False,
 ) -> LoadResult:
-    """Replace loaded files by corrected copies. The old facts go even if a copy is rejected."""
-    delete_files(tables, files.select("file_name"))
+    """Replace loaded files by corrected copies.
+
+    The old facts go even if a copy is rejected, and so do the archived bytes, from which the next
+    run would otherwise bring them back.
+    """
+    delete_files(tables, files.select("file_name"), from_archive=True)
     return load_statements(tables, files, run_at, rules, archive)
 
 

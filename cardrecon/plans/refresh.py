@@ -1,15 +1,20 @@
 """Refreshing the reconciliation: `conciliacao_master` and `deposito_diario`."""
 
+import logging
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.operators import deposits, master
-from cardrecon.schemas import DEPOSITS, MASTER, REFRESH_DUE, REPORTS
+from cardrecon.schemas import DEPOSITS, MASTER, REFRESH_DUE, REPORTS, SCHEMAS, SETTLED_DAYS
 from cardrecon.settings import BankRules
+from cardrecon.storage.scratch import counted_keys
 from cardrecon.storage.warehouse import Snapshot, Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
 _REFRESHED_IN = "refreshed_in_version"
 
 
@@ -23,24 +28,47 @@ def refresh(
 ) -> DataFrame:
     """Bring both tables up to date in one transaction, and return their `counts`.
 
-    After ordinary loads only the added reports are read. The whole history is read, once, if
-    reports were removed or are not newer than the others. Either way the deposits are summed from
-    the written master. A refresh removes no row; after withdrawing files, do it `from_scratch`.
+    After ordinary loads only the added reports are read, only the master's parts with a changed
+    instalment are rewritten, and the deposits move by the differences. The whole history is read,
+    once, if reports were removed or are not newer than the others. A refresh removes no row; after
+    withdrawing files, do it `from_scratch`.
     """
+    started = time.monotonic()
     with warehouse.transaction() as tables:
         if from_scratch:
             tables.truncate(MASTER)
             tables.truncate(DEPOSITS)
         added = _added_reports(warehouse, tables)
-        reports = tables.read(REPORTS) if added is None else added
-        instalments = refresh_master(tables, reports, overrides, run_at, added is not None)
-        expected = deposits.deposits_of(instalments.where("has_reports"))
+        if added is not None and SETTLED_DAYS in tables.tables and not tables.tables[
+            MASTER
+        ].buckets:
+            expected = _refresh_changed(tables, added, overrides, run_at)
+        else:
+            reports = tables.read(REPORTS) if added is None else added
+            instalments = refresh_master(tables, reports, overrides, run_at, added is not None)
+            expected = deposits.deposits_of(instalments.where("has_reports"))
+        tables.create(SETTLED_DAYS, SCHEMAS[SETTLED_DAYS])
+        expected = tables.overwrite(SETTLED_DAYS, expected)
         refresh_deposits(tables, expected, bank_entries, run_at, rules)
         tables.marks[_REFRESHED_IN] = tables.version + 1
         tables.marks.pop(REFRESH_DUE, None)
+    log.info("refreshed the reconciliation in %.1f seconds", time.monotonic() - started)
     return counts(tables)
 
 
+def _refresh_changed(
+    tables: Transaction, added: DataFrame, overrides: DataFrame, run_at: datetime
+) -> DataFrame:
+    """Replace just the master rows that change, and return what each day now expects."""
+    changed = master.changed_keys(tables.read(MASTER), added, overrides)
+    old = tables.delete(MASTER, counted_keys(changed, "changed-instalments"))
+    merged = master.merge(old, added, overrides, tables.read(DEPOSITS), run_at, only_added=True)
+    new = tables.append(MASTER, merged, master.stage())
+    return deposits.moved(
+        tables.read(SETTLED_DAYS), old.where("has_reports"), new.where("has_reports")
+    )
+
+
 def _added_reports(warehouse: Warehouse, tables: Snapshot) -> DataFrame | None:
     """The reports added since the last refresh, if they are all that the master has to take in."""
     if _REFRESHED_IN not in tables.marks:
@@ -64,7 +92,7 @@ def refresh_master(
     stored, stored_deposits = tables.read(MASTER), tables.read(DEPOSITS)
     buckets = tables.tables[MASTER].buckets
     merged = master.merge(stored, reports, overrides, stored_deposits, run_at, only_added, buckets)
-    return tables.overwrite(MASTER, merged)
+    return tables.overwrite(MASTER, merged, master.stage())
 
 
 def refresh_deposits(

@@ -137,9 +137,11 @@ def register_files(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
     files = read_table(spark, data_dir, "statement_files")
     with scratch_warehouse(spark, data_dir, LEDGER, "loja").transaction() as tables:
         registered = tables.read(LEDGER)
-        waiting = ledger.with_file_ids(ledger.not_yet_loaded(files, registered), registered, run_at)
-        verdicts = validation.verdicts(waiting, tables.read("loja"))
-        load.register_outcomes(tables, ledger.outcomes(verdicts, run_at), run_at)
+        verdicts = validation.verdicts(
+            ledger.not_yet_loaded(files, registered), tables.read("loja")
+        )
+        outcomes = ledger.outcomes(ledger.with_file_ids(verdicts, registered, run_at), run_at)
+        load.register_outcomes(tables, materialize(outcomes, "file-outcomes"), run_at)
     return _leading_with(tables.read(LEDGER).drop("arquivo_google_drive_path"), "nome_arquivo")
 
 

@@ -5,12 +5,21 @@ REPORTS = "transacoes"
 DEPOSITS = "deposito_diario"
 MASTER = "conciliacao_master"
 ARCHIVE = "statement_archive"
+# What the master adds up to per day. Unlike the deposits, it has no day that was emptied since.
+SETTLED_DAYS = "settled_days"
 
 # A mark that is set together with a change of the facts and cleared by a refresh, so that a stop
 # between the two loses nothing.
 REFRESH_DUE = "refresh_due"
 
-FACT_TABLES = (REPORTS, "tricard_vendas", "tricard_financeiro", "tricard_saldos")
+# The date by which each fact table is sorted, so that a filter on it skips row groups and pages.
+FACT_DATES = {
+    REPORTS: "data_transacao",
+    "tricard_vendas": "data_venda",
+    "tricard_financeiro": "data_lancamento",
+    "tricard_saldos": "data_vencimento",
+}
+FACT_TABLES = tuple(FACT_DATES)
 DIMENSION_KEYS = {
     "tempo": "data",
     "loja": "identificacao_loja",
@@ -74,6 +83,7 @@ WAREHOUSE_SCHEMAS = {
         id string, data_liquidacao date, total_liquido_esperado decimal(25,2),
         qtd_parcelas bigint, extrato_id bigint, valor_extrato decimal(25,2),
         diferenca decimal(25,2), match_status string, matched_at timestamp_ntz, {_AUDIT}""",
+    SETTLED_DAYS: "data_liquidacao date, total_liquido_esperado decimal(25,2), qtd_parcelas bigint",
     MASTER: f"""
         nsu string, parcela string, data_venda date, valor_bruto_venda decimal(15,2),
         valor_liquido decimal(15,2), numero_total_parcelas string, portal_last_status string,

@@ -2,10 +2,10 @@
 
 A file is one row with `file_name` and `raw_bytes`. Headers and trailers are defined by position
 and files are accepted whole, so the lines stay together in an array until the file has been
-judged. The work spreads over the files; only the lines of unusually long ones are shuffled.
+judged. The work spreads over the files; a load shuffles only the lines of unusually long ones.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.functions import names
@@ -23,8 +23,13 @@ def of_family(files: DataFrame, *families: str) -> DataFrame:
     return files.where(names.family(F.col("file_name")).isin(*wanted))
 
 
+def is_long() -> Column:
+    """Whether a file has so many lines that one task should not parse them alone."""
+    return F.length("raw_bytes") > LONG_FILE_BYTES
+
+
 def open_files(files: DataFrame) -> DataFrame:
-    """Add each file's `family`, `kind` and `lines`, and whether it `is_long`.
+    """Add each file's `family`, `kind` and `lines`.
 
     Every byte is one Latin-1 character, so accents never shift an offset. CRLF, CR and LF end a
     line, and a final ending opens no new one.
@@ -36,7 +41,6 @@ def open_files(files: DataFrame) -> DataFrame:
         "*",
         names.family(F.col("file_name")).alias("family"),
         names.kind(F.col("file_name")).alias("kind"),
-        (F.length("raw_bytes") > LONG_FILE_BYTES).alias("is_long"),
         F.explode_outer(F.array(lines)).alias("lines"),
     )
 
@@ -55,7 +59,13 @@ def explode_lines(opened: DataFrame, *carried: str) -> DataFrame:
 
 
 def spread_lines(opened: DataFrame, *carried: str) -> DataFrame:
-    """`explode_lines`, with those of long files dealt out in blocks for all cores to parse."""
+    """`explode_lines`, with those of long files dealt out in blocks for all cores to parse.
+
+    That takes one scan for the long files and one for the others. So it is done only for files
+    that were stored partitioned by `is_long`, where the two scans read each file once between them.
+    """
+    if "is_long" not in opened.columns:
+        return explode_lines(opened, *carried)
     lines = explode_lines(opened, "is_long", *carried)
     cores = opened.sparkSession.sparkContext.defaultParallelism
     block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)

@@ -90,7 +90,6 @@ def accepted_details(files: DataFrame, kind: str) -> DataFrame:
     judged = with_findings(open_files(_of_kind(files, kind)))
     accepted = judged.select(
         "file_name",
-        "is_long",
         "tricard_findings.header_date",
         F.when(F.col("tricard_findings.reason").isNull(), F.col("lines")).alias("lines"),
     )

@@ -13,10 +13,10 @@ _HEAVY_ROW_OPTIONS = {
 }
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write the rows to a folder that does not exist yet."""
     options = _HEAVY_ROW_OPTIONS if "raw_bytes" in rows.columns else {}
-    rows.write.options(**options).parquet(folder, partitionBy=partition_by)
+    rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
 
 
 class Folder:
@@ -34,6 +34,13 @@ class Folder:
         """Whether the file has been published."""
         return self._file_system.exists(self._inside(name))
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside; none if this one does not exist."""
+        if not self._file_system.exists(self._path):
+            return []
+        entries = self._file_system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def read(self, name: str) -> str:
         """The file's text."""
         stream = self._file_system.open(self._inside(name))

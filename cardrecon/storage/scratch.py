@@ -43,11 +43,11 @@ def job_scope(spark: SparkSession) -> Iterator[None]:
             _job_folder.reset(outer)
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return a scan of that table."""
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    write_parquet(rows, folder, partition_by)
+    write_parquet(rows, folder, *partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -69,6 +69,12 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= _MOST_BROADCAST_KEYS else keys
 
 
+def counted_keys(keys: DataFrame, purpose: str) -> DataFrame:
+    """Narrow rows as a scratch table, marked for broadcast if they turn out to be few."""
+    keys, measured = materialize_and_measure(keys, purpose, count=F.count("*"))
+    return broadcast_if_few(keys, measured["count"])
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """Only a local session may leave the setting out; it then gets a temporary folder."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -3,17 +3,23 @@
 Parquet has no update, delete or transaction. So every write goes to a new folder, and a job ends
 by publishing one small JSON file that lists each table's folders. Until then readers see the old
 tables, whenever the job stops. Nothing is overwritten or removed. One job writes at a time.
+
+A folder may carry a label, such as the day on which its rows were loaded. A delete that knows the
+labels under which its rows can lie neither lists nor opens any other folder.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,23 +28,32 @@ from cardrecon.storage.buckets import Buckets
 from cardrecon.storage.files import Folder, write_parquet
 from cardrecon.storage.scratch import broadcast_if_few, materialize_and_measure
 
-_PART_NAME = "_metadata.file_name"
+LabelTest = Callable[[str], bool]
+
+UNLABELLED = "none"
 
 
 @dataclass
 class StoredTable:
-    """A table's Parquet folders, and the part files in them that a delete has superseded."""
+    """A table's Parquet folders and their labels. A folder that lost a part is listed by file."""
 
     schema: str
     folders: list[str] = field(default_factory=list)
-    superseded: list[str] = field(default_factory=list)
+    labels: dict[str, str] = field(default_factory=dict)
     buckets: Buckets | None = None
 
     @classmethod
-    def from_json(cls, described: dict[str, Any]) -> "StoredTable":
-        """The table that a note describes."""
+    def from_json(cls, spark: SparkSession, described: dict[str, Any]) -> "StoredTable":
+        """The table that a note describes. Older notes name the parts that were dropped."""
         buckets = described["buckets"] and Buckets(**described["buckets"])
-        return cls(**described | {"buckets": buckets})
+        table = cls(described["schema"], described["folders"], described.get("labels", {}), buckets)
+        if dropped := tuple(described.get("superseded", ())):
+            table.folders = [p for p in _parts_of(table.read(spark)) if not p.endswith(dropped)]
+        return table
+
+    def only(self, paths: list[str]) -> "StoredTable":
+        """The table made of just these folders or part files."""
+        return StoredTable(self.schema, paths)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows. The optimizer can tell if there is no folder, and then drops any join."""
@@ -47,8 +62,8 @@ class StoredTable:
             return spark.range(0).select(no_row).select("row.*").limit(0)
         if self.buckets and len(self.folders) == 1:
             return self.buckets.read(spark, self.schema, self.folders[0])
-        rows = spark.read.schema(self.schema).parquet(*self.folders)
-        return rows.where(~F.col(_PART_NAME).isin(self.superseded)) if self.superseded else rows
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in self.folders]
+        return spark.read.schema(self.schema).parquet(*literal)
 
 
 class Snapshot:
@@ -57,7 +72,9 @@ class Snapshot:
     def __init__(self, spark: SparkSession, version: int, note: dict[str, Any]):
         self.spark = spark
         self.version = version
-        self.tables = {name: StoredTable.from_json(table) for name, table in note["tables"].items()}
+        self.tables = {
+            name: StoredTable.from_json(spark, table) for name, table in note["tables"].items()
+        }
         self.marks: dict[str, Any] = note["marks"]
 
     def has_data(self, name: str) -> bool:
@@ -70,44 +87,36 @@ class Snapshot:
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of `keys`, read from only the part files with any."""
-        if holding := self._parts_holding(name, keys):
-            _, rows, found = holding
-            return rows.join(found, keys.columns, "left_semi")
-        return self.read(name).limit(0)
+        parts, found = self._parts_holding(self.tables[name], keys)
+        return self.tables[name].only(parts).read(self.spark).join(found, keys.columns, "left_semi")
 
     def added_since(self, name: str, earlier: "Snapshot") -> DataFrame | None:
         """The rows appended to the table since then; None if it has changed in any other way."""
         now, then = self.tables[name], earlier.tables[name]
         known = len(then.folders)
-        if now.folders[:known] != then.folders or now.superseded != then.superseded:
+        if now.folders[:known] != then.folders:
             return None
-        return StoredTable(now.schema, now.folders[known:]).read(self.spark)
+        return now.only(now.folders[known:]).read(self.spark)
 
     def to_json(self) -> str:
         """The note that describes this snapshot."""
         tables = {name: asdict(table) for name, table in self.tables.items()}
         return json.dumps({"tables": tables, "marks": self.marks}, indent=1)
 
-    def _parts_holding(
-        self, name: str, keys: DataFrame
-    ) -> tuple[list[str], DataFrame, DataFrame] | None:
-        """The part files with any of the keys, all their rows, and the keys found; None if none.
-
-        Only the key columns are scanned. The names that are collected are a subset of the listing
-        that Spark keeps to plan any scan of the table.
-        """
-        if not self.has_data(name):
-            return None
-        rows = self.read(name)
-        keys_by_part = rows.select(*keys.columns, F.col(_PART_NAME).alias("part")).distinct()
+    def _parts_holding(self, table: StoredTable, keys: DataFrame) -> tuple[list[str], DataFrame]:
+        """The part files with any of the keys, and the keys found. Only key columns are scanned."""
+        if not table.folders:
+            return [], keys.limit(0)
+        part = F.col("_metadata.file_path").alias("part")
+        keys_by_part = table.only(table.folders).read(self.spark).select(*keys.columns, part)
         found, measured = materialize_and_measure(
-            keys_by_part.join(keys, keys.columns, "left_semi"),
+            keys_by_part.distinct().join(keys, keys.columns, "left_semi"),
             "found-keys",
             parts=F.collect_set("part"),
             keys=F.count("*"),
         )
-        parts, found = measured["parts"], broadcast_if_few(found.drop("part"), measured["keys"])
-        return (parts, rows.where(F.col(_PART_NAME).isin(parts)), found) if parts else None
+        parts = sorted(map(_as_path, measured["parts"] or []))
+        return parts, broadcast_if_few(found.drop("part"), measured["keys"])
 
 
 class Transaction(Snapshot):
@@ -125,7 +134,7 @@ class Transaction(Snapshot):
         """Start an empty table from existing Parquet data, without copying or touching it."""
         if self.has_data(name):
             raise ValueError(f"{name} has rows already")
-        self.tables[name] = existing
+        self.tables[name] = replace(existing, labels={})
 
     def drop(self, name: str) -> None:
         """Forget the table, if it exists."""
@@ -133,7 +142,7 @@ class Transaction(Snapshot):
 
     def truncate(self, name: str) -> None:
         """Empty the table."""
-        self.tables[name] = replace(self.tables[name], folders=[], superseded=[])
+        self.tables[name] = replace(self.tables[name], folders=[], labels={})
 
     def bucket(self, name: str, buckets: Buckets) -> None:
         """Store the table in buckets from now on. That pays for one that is overwritten whole."""
@@ -142,41 +151,92 @@ class Transaction(Snapshot):
         if had_data:
             self.overwrite(name, buckets.align(rows))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows, matching columns by name, and return a scan of just these rows."""
-        return self._add_folder(name, self._write(name, rows))
+    def append(self, name: str, rows: DataFrame, label: Column | str | None = None) -> DataFrame:
+        """Add rows, matching columns by name, and return a scan of just these rows.
+
+        `label` is a text for all of them, or a column of plain words by which they are partitioned.
+        """
+        return self._add(name, self._write(name, rows, label))
 
-    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
+    def overwrite(self, name: str, rows: DataFrame, label: Column | None = None) -> DataFrame:
         """Replace the table's rows. `rows` may be computed from the table itself."""
-        folder = self._write(name, rows)
+        written = self._write(name, rows, label)
         self.truncate(name)
-        return self._add_folder(name, folder)
+        return self._add(name, written)
 
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove the rows that equal a row of `keys`, rewriting only the part files with any."""
-        if holding := self._parts_holding(name, keys):
-            parts, rows, found = holding
-            self.append(name, rows.join(found, keys.columns, "left_anti"))
-            self.tables[name].superseded.extend(parts)
+    def delete(self, name: str, keys: DataFrame, may_hold: LabelTest | None = None) -> DataFrame:
+        """Remove and return the rows that equal a row of `keys`, rewriting only the parts with any.
 
-    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        Folders whose label fails `may_hold` are not searched; those without a label always are.
+        """
+        table = self.tables[name]
+        searched = [
+            folder
+            for folder in table.folders
+            if may_hold is None or folder not in table.labels or may_hold(table.labels[folder])
+        ]
+        parts, found = self._parts_holding(table.only(searched), keys)
+        kept = {
+            label: table.only(paths).read(self.spark).join(found, keys.columns, "left_anti")
+            for label, paths in self._take_out(table, parts).items()
+        }
+        if len(kept) == 1:
+            [(label, rows)] = kept.items()
+            self.append(name, rows, label)
+        elif kept:
+            marked = [rows.withColumn("label", F.lit(label)) for label, rows in kept.items()]
+            self.append(name, reduce(DataFrame.union, marked), F.col("label"))
+        removed = table.only(parts).read(self.spark)
+        return removed.join(found, keys.columns, "left_semi").select(*removed.columns)
+
+    def replace_keys(
+        self,
+        name: str,
+        keys: DataFrame,
+        rows: DataFrame,
+        label: str | None = None,
+        may_hold: LabelTest | None = None,
+    ) -> DataFrame:
         """`delete` the keys and `append` the rows, doing the work of both at once."""
-        _, folder = side_by_side(
-            self.spark, [lambda: self.delete(name, keys), lambda: self._write(name, rows)]
-        )
-        return self._add_folder(name, folder)
+        both = [lambda: self.delete(name, keys, may_hold), lambda: self._write(name, rows, label)]
+        return self._add(name, side_by_side(self.spark, both)[1])
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        schema = StructType.fromDDL(self.tables[name].schema)
+    def _write(self, name: str, rows: DataFrame, label: Column | str | None) -> dict[str, str]:
+        """The new folders, each with its label."""
+        schema, buckets = StructType.fromDDL(self.tables[name].schema), self.tables[name].buckets
         folder = f"{self._root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        buckets = self.tables[name].buckets
-        write = buckets.write if buckets else write_parquet
-        write(rows.selectExpr(*schema.names).to(schema), folder)
-        return folder
-
-    def _add_folder(self, name: str, folder: str) -> DataFrame:
-        self.tables[name].folders.append(folder)
-        return StoredTable(self.tables[name].schema, [folder]).read(self.spark)
+        if buckets:
+            buckets.write(rows.selectExpr(*schema.names).to(schema), folder)
+            return {folder: UNLABELLED}
+        if not isinstance(label, Column):
+            write_parquet(rows.selectExpr(*schema.names).to(schema), folder)
+            return {folder: label or UNLABELLED}
+        labelled = rows.select(*schema.names, F.coalesce(label, F.lit(UNLABELLED)).alias("label"))
+        write_parquet(labelled.to(schema.add("label", "string")), folder, "label")
+        partitions = Folder(self.spark, folder).subfolders()
+        return {f"{folder}/{each}": each.removeprefix("label=") for each in partitions}
+
+    def _add(self, name: str, written: dict[str, str]) -> DataFrame:
+        table = self.tables[name]
+        table.folders += written
+        table.labels |= {path: label for path, label in written.items() if label != UNLABELLED}
+        return table.only(list(written)).read(self.spark)
+
+    def _take_out(self, table: StoredTable, parts: list[str]) -> dict[str, list[str]]:
+        """Unlist these part files, and return them by label. Their folders' other parts stay."""
+        taken, by_label = set(parts), {}
+        affected = {part[: end.start()] for part in parts for end in re.finditer("/|$", part)}
+        for entry in [entry for entry in table.folders if entry in affected]:
+            label = table.labels.pop(entry, UNLABELLED)
+            its_parts = set(_parts_of(table.only([entry]).read(self.spark)))
+            by_label.setdefault(label, []).extend(its_parts & taken)
+            table.folders.remove(entry)
+            table.folders += sorted(its_parts - taken)
+            if label != UNLABELLED:
+                table.labels |= dict.fromkeys(its_parts - taken, label)
+        if sum(map(len, by_label.values())) != len(taken):
+            raise ValueError("a part file lies in none of the table's folders as they are listed")
+        return by_label
 
 
 class Warehouse:
@@ -225,5 +285,14 @@ class Warehouse:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused)
 
 
+def _parts_of(scan: DataFrame) -> list[str]:
+    return [_as_path(uri) for uri in scan.inputFiles()]
+
+
+def _as_path(uri: str) -> str:
+    """A file's URI written the way `Folder.absolute_path` writes folders."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def _note_name(version: int) -> str:
     return f"{version:08d}.json"

@@ -13,6 +13,7 @@ from cardrecon.plans.refresh import refresh
 from cardrecon.schemas import LEDGER, REFRESH_DUE
 from cardrecon.settings import BankRules, StatementRules
 from cardrecon.sources.lines import of_family
+from cardrecon.storage.scratch import counted_keys
 from cardrecon.storage.warehouse import Transaction, Warehouse
 from cardrecon.streaming import sink
 
@@ -66,5 +67,6 @@ def _one_per_name(batch: DataFrame) -> DataFrame:
     """The last arrival of each name. Only files read from sub-folders can share one."""
     if "file_path" not in batch.columns:
         return batch
-    copy = F.max_by(F.struct("arrived_at", "raw_bytes"), F.struct("arrived_at", "file_path"))
-    return batch.groupBy("file_name").agg(copy.alias("copy")).select("file_name", "copy.*")
+    last = F.max(F.struct("arrived_at", "file_path"))["file_path"].alias("file_path")
+    chosen = batch.groupBy("file_name").agg(last).select("file_path")
+    return batch.join(counted_keys(chosen, "last-arrivals"), "file_path", "left_semi")

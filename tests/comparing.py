@@ -1,6 +1,7 @@
 """Running SQL in DuckDB over a data folder, and comparing its rows with Spark's."""
 
 import math
+import re
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -32,6 +33,11 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
+def steps_of(frame: DataFrame, name: str) -> list[str]:
+    """The descriptions of the plan's steps of one kind, such as "Exchange" or "Scan parquet"."""
+    return re.findall(rf"(?ms)^\(\d+\) {name}\b.*?^$", plan_of(frame))
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order: doubles nearly, everything else exactly."""
 

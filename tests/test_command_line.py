@@ -7,6 +7,7 @@ import pytest
 
 from cardrecon.cli import FILES_FAILED, main
 from cardrecon.queries.catalog import QUERIES
+from cardrecon.storage.warehouse import Warehouse
 from tests import made_up
 from tests.comparing import values_of
 
@@ -35,6 +36,8 @@ def test_a_warehouse_is_filled_corrected_and_queried(spark, tmp_path, capsys):
     status, totals = command("run", drop)
     assert status == FILES_FAILED
     assert totals.items() >= {"processed": 1, "failed": 1, "total": 2, "matched": 1}.items()
+    outcomes = spark.read.csv(totals["report"], header=True)
+    assert values_of(outcomes, "outcome") == [("loaded",), ("rejected",)]
 
     (drop / "EXTRATO_1").write_bytes(made_up.extrato(made_up.detail(valor_liquido_venda="190.00")))
     assert command("reload", drop, "EXTRATO_1", "EXTRATO_9") == (FILES_FAILED, {"processed": 1})
@@ -49,3 +52,28 @@ def test_a_warehouse_is_filled_corrected_and_queried(spark, tmp_path, capsys):
 
     (drop / "EXTRATO_1").unlink()
     assert command("rebuild", drop)[1].items() >= {"controle_arquivos": 2, "transacoes": 1}.items()
+
+
+def test_a_warehouse_is_watched_resumed_and_tidied(spark, tmp_path, capsys):
+    leftover = made_up.report(file_name="EXTRATO_stopped", file_id="unrecorded")
+    inputs = made_up.write_tables(tmp_path / "inputs", transacoes=[leftover])
+    warehouse, drop = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "drop"
+
+    def command(name: str, *arguments: object) -> dict:
+        assert main([name, warehouse.root, *map(str, arguments)], spark) == 0
+        return json.loads(capsys.readouterr().out or "{}")
+
+    drop.mkdir()
+    command("init", "--inputs", inputs, "--adopt", "transacoes")
+    (drop / "EXTRATO_1").write_bytes(made_up.extrato(made_up.detail()))
+    command("watch", drop)
+    (drop / "EXTRATO_2").write_bytes(made_up.extrato(made_up.detail()))
+    assert command("resume", drop) == {"processed": 1, "failed": 0, "total": 1}
+    assert values_of(warehouse.read("transacoes"), "file_name") == [("EXTRATO_1",), ("EXTRATO_2",)]
+
+    assert command("refresh")["elapsed_seconds"] > 0
+    unused = command("unused")["unused"]
+    current = [path for table in warehouse.snapshot().tables.values() for path in table.folders]
+    assert any("/conciliacao_master/" in folder for folder in unused)
+    assert all(folder.startswith(warehouse.root) for folder in unused)
+    assert not any(path.startswith(tuple(unused)) for path in current)

@@ -1,19 +1,25 @@
 """What loads, deletes and the daily run leave in the warehouse. The statements are made up."""
 
+from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
 from cardrecon.plans import daily_run, load, maintenance
-from cardrecon.queries import loading
+from cardrecon.queries import loading, statements
 from cardrecon.queries.catalog import sql_for
 from cardrecon.schemas import ARCHIVE, FACT_TABLES, LEDGER, MASTER, REPORTS, STAR_TABLES
 from cardrecon.sources.deliveries import TableSource
+from cardrecon.sources.tables import table_path
+from cardrecon.storage import scratch
+from cardrecon.storage import warehouse as storage
 from cardrecon.storage.warehouse import Warehouse
 from tests import made_up
-from tests.comparing import rows_of, run_sql, values_of
+from tests.comparing import rows_of, run_sql, steps_of, values_of
 from tests.made_up import LONG_AGO, RUN_AT, as_bytes, detail, tricard_header
 
 NEW_STORE = "099999999000199"
@@ -209,6 +215,125 @@ def test_a_rejected_correction_still_takes_the_old_facts_away(spark, loaded):
     assert values_of(loaded.read(REPORTS), "file_name") == [("EXTRATO_retried",)]
 
 
+def test_after_a_rejected_correction_the_next_run_loads_the_new_copy(spark, warehouse):
+    def with_net(net: str) -> dict[str, bytes]:
+        return {"EXTRATO_1": made_up.extrato(detail(valor_liquido_venda=net))}
+
+    run(warehouse, with_net("11.00"), ["EXTRATO_1"])
+    with warehouse.transaction() as tables:
+        load.reload_files(tables, made_up.files(spark, with_net("broken")), NEXT_DAY, archive=True)
+    run(warehouse, with_net("22.00"), ["EXTRATO_1"], NEXT_DAY + timedelta(1))
+    assert values_of(warehouse.read(REPORTS), "valor_liquido_venda") == [(22,)]
+
+
+def test_a_daily_load_neither_shuffles_bytes_nor_parses_a_file_twice(
+    spark, loaded, tmp_path, monkeypatch, without_automatic_broadcasts
+):
+    offered = dict.fromkeys(["EXTRATO_bad", "EXTRATO_more"], GOOD["EXTRATO_new"])
+    data_dir = made_up.write_tables(
+        tmp_path / "offered",
+        statement_files=made_up.downloads(offered),
+        file_listing=made_up.listed(*offered),
+    )
+    tables = ("file_listing", "statement_files")
+    source = TableSource(*(spark.read.parquet(table_path(data_dir, name)) for name in tables))
+    shuffles, scans, write = [], [], scratch.write_parquet
+
+    def watched(rows, *arguments):
+        shuffles.extend(steps_of(rows, "Exchange"))
+        scans.extend(step for step in steps_of(rows, "Scan parquet") if "raw_bytes" in step)
+        write(rows, *arguments)
+
+    for module in (scratch, storage):
+        monkeypatch.setattr(module, "write_parquet", watched)
+    assert daily_run.load_waiting(loaded, source, NEXT_DAY).totals["processed"] == 2
+    assert shuffles and not any("raw_bytes" in step for step in shuffles)
+    # One scan judges the files; the two that parse them each read a partition of their own.
+    pruning = [step.partition("PartitionFilters")[2].partition("\n")[0] for step in scans]
+    assert sorted(("is_long" in f, "NOT is_long" in f) for f in pruning) == [
+        (False, False),
+        (True, False),
+        (True, True),
+    ]
+    assert len(steps_of(statements.extrato_details(spark, data_dir), "Scan parquet")) == 1
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_loads_and_deletes_never_open_the_facts_of_other_days(spark, warehouse, compacted):
+    def load_on(day: int, name: str) -> None:
+        with warehouse.transaction() as tables:
+            files = made_up.files(spark, {name: made_up.extrato(detail())})
+            load.load_statements(tables, files, RUN_AT + timedelta(day))
+
+    load_on(0, "EXTRATO_old")
+    load_on(1, "EXTRATO_wrong")
+    if compacted:
+        with warehouse.transaction() as tables:
+            maintenance.compact(tables, REPORTS, LEDGER)
+    old = warehouse.read(REPORTS).where("file_name = 'EXTRATO_old'")
+    part = Path(old.select("_metadata.file_path").first()[0].removeprefix("file:"))
+    # Corrupted on purpose, so that any attempt to read it fails.
+    sound = part.read_bytes()
+    part.write_bytes(b"unreadable")
+    load_on(2, "EXTRATO_new")
+    with warehouse.transaction() as tables:
+        maintenance.delete_files(tables, names(spark, "EXTRATO_wrong"))
+    part.write_bytes(sound)
+    assert values_of(warehouse.read(REPORTS), "file_name") == [("EXTRATO_new",), ("EXTRATO_old",)]
+
+
+def test_a_backfill_is_stored_so_that_a_month_is_in_few_row_groups(spark, warehouse):
+    details = [detail(data_transacao=f"2024{n % 12 + 1:02}15") for n in range(2400)]
+    spark.conf.set("parquet.block.size", 1024)
+    try:
+        with warehouse.transaction() as tables:
+            files = made_up.files(spark, {"EXTRATO_1": made_up.extrato(*details)})
+            load.load_statements(tables, files, RUN_AT)
+    finally:
+        spark.conf.unset("parquet.block.size")
+    parts = [
+        pq.read_metadata(uri.removeprefix("file://")) for uri in tables.read(REPORTS).inputFiles()
+    ]
+    sold = [
+        part.row_group(n).column(1).statistics for part in parts for n in range(part.num_row_groups)
+    ]
+    assert 0 < sum(dates.min.month <= 6 <= dates.max.month for dates in sold) <= len(sold) / 6
+
+
+def test_a_resumed_run_stores_each_file_once_and_records_it(spark, tmp_path, monkeypatch):
+    offered = {name: GOOD["EXTRATO_new"] for name in ("EXTRATO_new", "EXTRATO_stopped")} | BAD
+    data_dir = made_up.write_tables(
+        tmp_path,
+        statement_files=made_up.downloads(offered),
+        file_listing=made_up.listed(*offered),
+        controle_arquivos=[
+            made_up.ledger_row("EXTRATO_done"),
+            made_up.ledger_row("EXTRATO_stopped", "PROCESSANDO"),
+        ],
+        transacoes=[
+            made_up.report(file_name=f"EXTRATO_{name}", file_id=f"id-EXTRATO_{name}")
+            for name in ("done", "stopped", "unregistered")
+        ],
+    )
+    resumed, resume = [], daily_run.resume
+
+    def watched(warehouse, *arguments):
+        resumed.append(warehouse)
+        return resume(warehouse, *arguments)
+
+    monkeypatch.setattr(daily_run, "resume", watched)
+    assert values_of(loading.resume_stopped_run(spark, data_dir)) == [
+        ("EXTRATO_done", 0, 1, 100),
+        ("EXTRATO_new", 0, 2, 400),
+        ("EXTRATO_stopped", 1, 2, 400),
+        ("EXTRATO_unregistered", 1, 0, 0),
+    ]
+    [warehouse] = resumed
+    recorded = warehouse.read(LEDGER).where("status_processamento = 'SUCESSO'")
+    with_facts = set(values_of(warehouse.read(REPORTS), "file_name", "file_id"))
+    assert Counter(values_of(recorded, "nome_arquivo", "id")) == Counter(with_facts)
+
+
 def test_tables_can_be_emptied_dropped_and_created_again(loaded):
     with loaded.transaction() as tables:
         maintenance.create_tables(tables)

@@ -110,14 +110,11 @@ def test_taking_in_only_the_added_reports_equals_reading_the_whole_history(
     )
     merge, took_only_added = master.merge, []
 
-    def merge_both_ways(stored, added, entered, stored_deposits, run_at, only_added, buckets):
+    def noting_the_way(stored, added, entered, days, run_at, only_added, buckets=None):
         took_only_added.append(only_added)
-        merged = merge(stored, added, entered, stored_deposits, run_at, only_added, buckets)
-        from_history = merge(stored, warehouse.read(REPORTS), entered, stored_deposits, run_at)
-        assert values_of(merged) == values_of(from_history)
-        return merged
+        return merge(stored, added, entered, days, run_at, only_added, buckets)
 
-    monkeypatch.setattr(master, "merge", merge_both_ways)
+    monkeypatch.setattr(master, "merge", noting_the_way)
     loads_and_overrides = [
         ("created_at < '2024-07-01'", "true"),
         ("created_at = '2024-07-01'", "valor_antecipado > 0"),
@@ -132,9 +129,38 @@ def test_taking_in_only_the_added_reports_equals_reading_the_whole_history(
             if step == 1 and bucket_count:
                 maintenance.bucket_master(tables, bucket_count)
         refresh.refresh(warehouse, bank, overrides.where(entered), RUN_AT)
+        stored, history, days = map(tables.read, (MASTER, REPORTS, DEPOSITS))
+        from_history = merge(stored, history, overrides.where(entered), days, RUN_AT)
+        assert values_of(warehouse.read(MASTER)) == values_of(from_history)
+        days = deposits.merge(days, deposits.expected_deposits(history), bank, RUN_AT)
+        assert values_of(warehouse.read(DEPOSITS)) == values_of(days)
     assert took_only_added == [False, False, True, False]
 
 
+def test_a_small_load_rewrites_only_the_part_of_the_master_that_it_changes(spark, warehouse):
+    history = [settled(str(n), DAYS[n % 2]) for n in range(200)]
+    history += [settled("moved", DAYS[2]), report("due"), report("later")]
+    refresh_with(warehouse, history)
+    no_inputs = frame(spark, "extrato_juridica", []), frame(spark, "antecipacao_override", [])
+
+    def load_and_refresh(row: dict, at: datetime) -> set[str]:
+        before = set(warehouse.read(MASTER).inputFiles())
+        with warehouse.transaction() as tables:
+            tables.append(REPORTS, frame(spark, REPORTS, [row | {"created_at": at}]))
+        refresh.refresh(warehouse, *no_inputs, at)
+        return before - set(warehouse.read(MASTER).inputFiles())
+
+    [rewritten] = load_and_refresh(settled("due", DAYS[0], "2"), RUN_AT)
+    assert spark.read.parquet(rewritten).count() <= 2
+    assert len(load_and_refresh(settled("moved", DAYS[1], "3"), RUN_AT + timedelta(1))) == 1
+    assert warehouse.read(MASTER).count() == 203
+    assert values_of(warehouse.read(DEPOSITS), "data_liquidacao", "total_liquido_esperado") == [
+        (DAYS[0], 9802),
+        (DAYS[1], 9803),
+        (DAYS[2], 98),
+    ]
+
+
 def test_a_bucketed_master_is_refreshed_bucket_by_bucket(warehouse):
     with warehouse.transaction() as tables:
         maintenance.bucket_master(tables, 3)

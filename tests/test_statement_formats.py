@@ -33,7 +33,7 @@ def test_the_lines_of_a_long_file_are_parsed_by_many_tasks(spark):
     count = lines.LONG_FILE_BYTES // 396 + 1
     long_file = made_up.extrato(*(made_up.detail(nsu_origem=str(n)) for n in range(1, count + 1)))
     contents = {"EXTRATO_long": long_file, "EXTRATO_short": made_up.extrato(made_up.detail())}
-    parsed = extrato.details(made_up.files(spark, contents))
+    parsed = extrato.details(made_up.files(spark, contents).withColumn("is_long", lines.is_long()))
     rows = parsed.select("line_no", "nsu_origem", F.spark_partition_id()).collect()
     expected = [(1, "123"), *((n, str(n)) for n in range(1, count + 1))]
     assert sorted(row[:2] for row in rows) == sorted(expected)

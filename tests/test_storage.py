@@ -1,5 +1,6 @@
 """Transactions on the warehouse, and the choice of scratch folder."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -64,11 +65,32 @@ def test_a_delete_rewrites_only_the_affected_part_and_removes_no_file(spark, num
     with numbers.transaction() as tables:
         tables.delete("numbers", spark.range(3, 5))
     assert ids_in(numbers) == [0, 1, 2, *range(5, 40)]
-    assert len(tables.tables["numbers"].superseded) == 1
+    old_parts = set(numbers.snapshot(version=1).read("numbers").inputFiles())
+    assert len(old_parts - set(numbers.read("numbers").inputFiles())) == 1
     assert spark.read.parquet(tables.tables["numbers"].folders[-1]).count() == 8
     assert files_before < set(tmp_path.rglob("*"))
 
 
+def test_a_delete_searches_only_the_labels_that_may_hold_its_keys_and_keeps_them(spark, numbers):
+    with numbers.transaction() as tables:
+        tables.append("numbers", spark.range(40, 70), F.expr("string(id div 10)"))
+        removed = tables.delete("numbers", spark.range(35, 70, 10), lambda label: label != "6")
+    assert values_of(removed) == [(35,), (45,), (55,)]
+    table = numbers.snapshot().tables["numbers"]
+    forties = table.only([path for path, label in table.labels.items() if label == "4"])
+    assert values_of(forties.read(spark)) == [(n,) for n in range(40, 50) if n != 45]
+    assert ids_in(numbers) == [n for n in range(70) if n not in (35, 45, 55)]
+
+
+def test_an_older_note_that_names_dropped_parts_is_still_read(numbers, tmp_path):
+    note = json.loads(numbers.snapshot().to_json())
+    del note["tables"]["numbers"]["labels"]
+    first_part = min(numbers.read("numbers").inputFiles()).rpartition("/")[2]
+    note["tables"]["numbers"]["superseded"] = [first_part]
+    (tmp_path / "a warehouse" / "_versions" / "00000002.json").write_text(json.dumps(note))
+    assert ids_in(numbers) == list(range(10, 40))
+
+
 def test_a_lookup_finds_the_stored_rows_of_some_keys(spark, numbers):
     tables = numbers.snapshot()
     assert values_of(tables.lookup("numbers", spark.range(38, 50))) == [(38,), (39,)]
