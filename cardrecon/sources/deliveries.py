@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrecon.functions.names import base_name
-from cardrecon.storage.scratch import materialize
+from cardrecon.sources.folders import list_files, read_files
 
 REMOTE = "remote"
 ARCHIVED = "archive"
@@ -32,79 +32,39 @@ class TableSource:
     files: DataFrame
 
     def fetch(self, file_names: DataFrame) -> DataFrame:
-        """The named rows of the table."""
+        """The named rows of the table. They do not move if the names are marked for broadcast."""
         return self.files.join(file_names, "file_name", "left_semi")
 
 
 class FolderSource:
-    """The acquirer's drop folder and, optionally, a folder of archived statements."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        drop_folder: str,
-        archive_folder: str | None = None,
-        most_named_paths: int = 100_000,
-    ):
-        self._spark = spark
-        self._folders = [drop_folder]
-        self._most_named_paths = most_named_paths
-        listing = list_folder(spark, drop_folder, REMOTE)
+    """The acquirer's drop folder and, optionally, a folder of archived statements.
+
+    A folder that cannot be reached counts as empty, with a warning, so a run goes on with the rest.
+    """
+
+    def __init__(self, spark: SparkSession, drop_folder: str, archive_folder: str | None = None):
+        def listed(folder: str, label: str) -> DataFrame:
+            return list_files(spark, folder, tolerant=True).withColumn("folder", F.lit(label))
+
+        self.listing = listed(drop_folder, REMOTE)
         if archive_folder:
-            self._folders.append(archive_folder)
-            listing = listing.union(list_folder(spark, archive_folder, ARCHIVED))
-        self.listing = materialize(listing, "listing")
+            self.listing = self.listing.union(listed(archive_folder, ARCHIVED))
 
     def fetch(self, file_names: DataFrame) -> DataFrame:
         """One copy of each named file: an archived one if there is any, and of those the newest.
 
-        A day's few files are opened by path. Beyond `most_named_paths`, as in a backfill, the
-        folders are scanned whole instead.
+        Only those copies are opened. One that has vanished or cannot be read is left out.
         """
         copies = self.listing.withColumn("file_name", base_name("file_path"))
-        preference = F.struct(F.col("folder") == ARCHIVED, "modified_at", "file_path", "size_bytes")
+        preference = F.struct(F.col("folder") == ARCHIVED, "modified_at", "file_path")
         chosen = copies.join(file_names, "file_name", "left_semi").groupBy("file_name")
-        chosen = chosen.agg(F.max(preference).alias("copy"))
-        chosen = materialize(
-            chosen.select("file_name", "copy.file_path", "copy.modified_at", "copy.size_bytes"),
-            "chosen-copies",
-        )
-        paths = [row[0] for row in chosen.select("file_path").take(self._most_named_paths + 1)]
-        if not paths:
-            return _without_content(chosen).drop("file_path")
-        if len(paths) <= self._most_named_paths:
-            scan = _scan(self._spark, *map(_escape_wildcards, paths))
-        else:
-            scan = _scan(self._spark, *self._folders)
-        contents = as_statement_files(scan).join(chosen, "file_path", "left_semi")
-        empty_files = _without_content(chosen.where("size_bytes = 0"))
-        return contents.unionByName(empty_files).drop("file_path")
-
-
-def list_folder(spark: SparkSession, folder: str, label: str = REMOTE) -> DataFrame:
-    """The files below a folder in the shape of `file_listing`. No content is read.
-
-    Spark's scans skip empty files, but an empty statement must be seen to be rejected. Those are
-    taken from the listing that Spark has made to plan the scan.
-    """
-    scan = _scan(spark, folder)
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    every_file = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
-    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
-    every_file = every_file.select(F.regexp_replace(decoded, "^file:///", "file:/").alias("path"))
-    return every_file.join(scan, "path", "left").select(
-        F.col("path").alias("file_path"),
-        F.lit(label).alias("folder"),
-        F.zeroifnull("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    )
+        chosen = chosen.agg(F.max(preference).alias("copy")).select("copy.*")
+        return read_files(chosen, tolerant=True).drop("file_path")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder, named by its base name, with its `file_path` and bytes."""
-    empty_files = _without_content(list_folder(spark, folder).where("size_bytes = 0"))
-    return as_statement_files(_scan(spark, folder)).unionByName(empty_files)
+    return read_files(list_files(spark, folder))
 
 
 def as_statement_files(binary_files: DataFrame) -> DataFrame:
@@ -115,20 +75,3 @@ def as_statement_files(binary_files: DataFrame) -> DataFrame:
         F.col("content").alias("raw_bytes"),
         F.col("path").alias("file_path"),
     )
-
-
-def _scan(spark: SparkSession, *paths: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-
-
-def _escape_wildcards(path: str) -> str:
-    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
-
-
-def _without_content(listing: DataFrame) -> DataFrame:
-    return listing.select(
-        base_name("file_path").alias("file_name"),
-        F.col("modified_at").alias("arrived_at"),
-        F.lit(b"").alias("raw_bytes"),
-        "file_path",
-    )

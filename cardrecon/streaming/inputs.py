@@ -36,11 +36,12 @@ def table_stream(
 def statement_stream(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """Statement files as they arrive below a folder.
 
-    Spark reads a path only once and skips empty files. Those, and files corrected in place, are
-    picked up by the daily run.
+    Spark reads a path only once, and skips empty or unreadable files and names that start with `_`
+    or `.`. Those, and files corrected in place, are picked up by the daily run.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    reader = reader.options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
     return as_statement_files(reader.option("maxFileAge", _NO_AGE_LIMIT).load(folder))
 
 
@@ -57,11 +58,16 @@ def replay(
     """
     stored = locate_table(spark, data_dir, table)
     rows = stored.read(spark).select(*(columns or ["*"]))
-    if len(stored.folders) == 1 and len(rows.inputFiles()) > batches:
+    if len(stored.folders) == 1 and _file_count(rows) > batches:
         [folder] = stored.folders
     else:
         folder = new_folder(spark, f"replay-{table}")
         rows_per_file = math.ceil(rows.count() / batches / spark.sparkContext.defaultParallelism)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return table_stream(spark, folder, table, columns, math.ceil(len(rows.inputFiles()) / batches))
+    return table_stream(spark, folder, table, columns, math.ceil(_file_count(rows) / batches))
+
+
+def _file_count(scan: DataFrame) -> int:
+    """Counted in the JVM's own listing, so that the names are not copied into Python."""
+    return len(scan._jdf.inputFiles())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardrecon.plans import maintenance
+from cardrecon.plans import daily_run, maintenance
 from cardrecon.queries import quality, statements
 from cardrecon.sources import deliveries, lines
 from tests import made_up
@@ -34,11 +34,8 @@ def test_a_folder_is_read_with_its_subfolders_and_empty_files(spark, folders):
     assert values_of(lines.numbered_lines(files), "line_text") == [("aç",), ("b",), ("remote",)]
 
 
-@pytest.mark.parametrize("most_named_paths", [100, 1])
-def test_each_wanted_file_is_fetched_once_and_from_the_archive_if_possible(
-    spark, folders, most_named_paths
-):
-    source = deliveries.FolderSource(spark, *folders, most_named_paths)
+def test_each_wanted_file_is_fetched_once_and_from_the_archive_if_possible(spark, folders):
+    source = deliveries.FolderSource(spark, *folders)
     wanted = dict.fromkeys(["EXTRATO_1", "EXTRATO [2]+50%", "EXTRATO_empty", "EXTRATO_gone"], b"")
     fetched = source.fetch(made_up.files(spark, wanted).select("file_name"))
     assert values_of(fetched, "file_name", "raw_bytes") == [
@@ -48,6 +45,41 @@ def test_each_wanted_file_is_fetched_once_and_from_the_archive_if_possible(
     ]
 
 
+def test_every_file_is_read_whatever_its_name(spark, tmp_path):
+    paths = ["_x", ".x", "_dir/x", ".dir/deeper/EXTRATO_12:30.txt", "a=b/plain.gz"]
+    for path in paths:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(path)
+    files = deliveries.read_folder(spark, str(tmp_path))
+    assert values_of(files, "raw_bytes") == [(path.encode(),) for path in sorted(paths)]
+    with pytest.raises(OSError, match="nowhere"):
+        deliveries.read_folder(spark, str(tmp_path / "nowhere"))
+
+
+def test_a_vanished_or_unreadable_file_fails_alone(spark, warehouse, tmp_path):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    for name in ("EXTRATO_12:30", "EXTRATO_gone", "EXTRATO_unreadable"):
+        (drop / name).write_bytes(made_up.extrato(made_up.detail()))
+    source = deliveries.FolderSource(spark, str(drop))
+    (drop / "EXTRATO_gone").unlink()
+    (drop / "EXTRATO_unreadable").unlink()
+    (drop / "EXTRATO_unreadable").mkdir()
+    report = daily_run.load_waiting(warehouse, source, made_up.RUN_AT)
+    assert values_of(report.files(), "file_name", "outcome") == [
+        ("EXTRATO_12:30", "loaded"),
+        ("EXTRATO_gone", "unavailable"),
+        ("EXTRATO_unreadable", "unavailable"),
+    ]
+
+
+def test_without_the_drop_folder_the_archive_is_still_offered(spark, folders, tmp_path, caplog):
+    source = deliveries.FolderSource(spark, str(tmp_path / "nowhere"), folders[1])
+    assert "nowhere" in caplog.text
+    wanted = made_up.files(spark, {"EXTRATO_1": b""}).select("file_name")
+    assert values_of(source.fetch(wanted), "raw_bytes") == [(b"archived",)]
+
+
 def test_nothing_is_fetched_when_nothing_is_wanted(spark, folders):
     source = deliveries.FolderSource(spark, *folders)
     assert source.fetch(made_up.files(spark, {}).select("file_name")).collect() == []
