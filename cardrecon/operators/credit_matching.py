@@ -2,17 +2,14 @@
 
 The bank says nothing but an amount about a credit, so matching goes by amounts, in three steps:
 
-1. A credit and an instalment of equal amount are paired off. This is a join and has no limit.
-2. Where few instalments remain on a day, a task looks for small sets that add up to a credit.
+1. A credit and an instalment of equal amount are paired off. This is a join.
+2. Each other credit gets the simplest set that adds up to it, by the rule in `set_search`.
 3. Whatever is left of a day, however much, is compared as a pool.
 
 Every instalment and credit of those days is reported once, so the result always adds up to the
 difference between the deposits and the bank.
 """
 
-from math import isqrt
-
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +21,6 @@ from cardrecon.operators.versions import INSTALMENT, newest_per_instalment
 from cardrecon.settings import BankRules
 from cardrecon.storage.scratch import materialize
 
-# The search travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(set_search)
-
-# Beyond this many open items, a day has too many pairs of instalments for any search.
-_MOST_SEARCHED_ITEMS = 2 * isqrt(2 * set_search.MOST_SETS)
-
 
 def explain_divergence(
     reports: DataFrame,
@@ -37,6 +28,7 @@ def explain_divergence(
     overrides: DataFrame,
     rules: BankRules = BankRules(),
     most_days_late: int = 4,
+    largest_set: int = 4,
     heavy_rows: int = HEAVY_GROUP_ROWS,
 ) -> DataFrame:
     """One row per `item` of the days that do not match: an instalment, a credit or a forecast.
@@ -47,7 +39,8 @@ def explain_divergence(
 
     - for a settled instalment: paid, paid_late, paid_in_pool, paid_early (an override explains
       it), unpaid or unresolved;
-    - for a credit: matched, off_by_cents, in_pool, repeated, reversal, no_amount or unexplained;
+    - for a credit: matched, off_by_cents, in_pool, repeated, reversal, no_amount, ambiguous (two
+      explanations fit equally well) or unexplained (no set of up to `largest_set` fits);
     - for a forecast: paid_unreported. Forecasts are tried only on days with too much money, which
       mostly means that a statement is still missing, and are listed only if a credit pays them.
     """
@@ -59,7 +52,7 @@ def explain_divergence(
     items = _as_items(instalments, credits).join(F.broadcast(days), "item_date")
     items = items.where("has_surplus OR NOT is_forecast")
     items = materialize(_pair_equal_amounts(items, heavy_rows), "paired-items")
-    items = _match_sets(items).where("credit_key IS NOT NULL OR NOT is_forecast")
+    items = _match_sets(items, largest_set).where("credit_key IS NOT NULL OR NOT is_forecast")
     return _findings(materialize(items, "matched-items"), rules)
 
 
@@ -158,13 +151,33 @@ def _is_open() -> Column:
     return unmatched.otherwise(F.col("credit_key").isNull()) & (F.col("cents") > 0)
 
 
-def _match_sets(items: DataFrame) -> DataFrame:
-    open_items = items.groupBy("bank_date").agg(F.count_if(_is_open()).alias("open_items"))
-    counted = items.join(F.broadcast(open_items), "bank_date")
-    is_searched = _is_open() & (F.col("open_items") <= _MOST_SEARCHED_ITEMS)
-    searched = counted.where(is_searched).select(*items.columns).groupBy("bank_date")
-    matched = searched.applyInPandas(set_search.match_sets, items.schema)
-    return matched.union(counted.where(~is_searched).select(*items.columns))
+def _match_sets(items: DataFrame, largest_set: int) -> DataFrame:
+    """Fill in `credit_key` of instalments in sets, and `paid_cents` or `is_ambiguous` of credits.
+
+    Of several open credits of one amount, the first gets the set.
+    """
+    alike, is_credit = ["bank_date", "cents"], F.col("is_credit")
+    amounts = items.where(_is_open()).groupBy(*alike, "is_credit")
+    amounts = amounts.agg(F.count("*").alias("count"), F.min("item_key").alias("payer"))
+    amounts = materialize(amounts, "open-amounts")
+    owed, credits = amounts.where(~is_credit), amounts.where(is_credit).select(*alike, "payer")
+    found = set_search.match_sets(owed, credits, largest_set).join(credits, alike)
+
+    set_cents = F.aggregate("amounts", F.lit(0).cast("bigint"), lambda so_far, one: so_far + one)
+    of_credits = found.select(
+        *alike, F.lit(True).alias("is_credit"), "payer", set_cents.alias("set_cents")
+    )
+    paid = F.explode(F.array_distinct("amounts"))
+    of_instalments = found.select("bank_date", paid, F.lit(False), "payer", F.lit(None))
+    payer = F.when(_is_open(), F.col("payer"))
+    pays_set = F.when(is_credit & (payer == F.col("item_key")), F.col("set_cents"))
+    return items.join(of_credits.union(of_instalments), [*alike, "is_credit"], "left").withColumns(
+        {
+            "credit_key": F.coalesce("credit_key", payer),
+            "paid_cents": F.coalesce(pays_set, "paid_cents"),
+            "is_ambiguous": payer.isNotNull() & F.col("set_cents").isNull(),
+        }
+    )
 
 
 def _findings(items: DataFrame, rules: BankRules) -> DataFrame:
@@ -194,6 +207,7 @@ def _findings(items: DataFrame, rules: BankRules) -> DataFrame:
         .when(F.col("paid_cents") > 0, "off_by_cents")
         .when(is_repeat, "repeated")
         .when(pool_evens_out, "in_pool")
+        .when(F.col("is_ambiguous"), "ambiguous")
         .otherwise("unexplained")
     )
     gap_share = (

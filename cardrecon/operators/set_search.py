@@ -1,63 +1,128 @@
-"""Finding, inside one task, which few instalments add up to each of a day's bank credits."""
+"""Which sets of a day's open instalments its open bank credits pay.
 
-from collections import Counter
-from itertools import chain
-from math import comb
+One rule holds for every day, however large. A credit pays the *simplest* set that adds up to it:
+an exact sum before one that is off by rounding, and then fewer instalments before more. It is
+*ambiguous* if two sets are equally simple, or if another credit has as simple a claim to one of the
+instalments. Every match takes instalments away, so ambiguous credits are tried again until a day
+has no new match.
+
+The work is split by day and block of credits. A task sees the day's distinct amounts, not its
+instalments, and stops at a credit's second set.
+"""
+
+import sys
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice, product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cardrecon.storage.scratch import materialize_and_measure
+
+# The search travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# With more sets than this, nearly every amount is hit by chance and a match proves nothing.
-MOST_SETS = 60_000
-LARGEST_SET = 4
 ROUNDING_CENTS = 2
 
-# Exact sums are tried before near ones, and small sets before large ones.
-_SEARCHES = [(size, slack) for slack in (0, ROUNDING_CENTS) for size in range(1, LARGEST_SET + 1)]
-
-
-def match_sets(items: pd.DataFrame) -> pd.DataFrame:
-    """Fill in `credit_key` of the instalments that a credit pays, and its own `paid_cents`."""
-    items = items.sort_values("item_key", ignore_index=True)
-    cents = items["cents"].to_numpy(np.int64)
-    is_credit = items["is_credit"].to_numpy(bool)
-    is_open = np.ones(len(items), bool)
-    keys, credit_key = items["item_key"].to_numpy(), items["credit_key"].to_numpy(object, copy=True)
-    paid_cents = items["paid_cents"].to_numpy(np.int64, copy=True)
-    while matches := _next_matches(cents, is_open & is_credit, is_open & ~is_credit):
-        for credit, instalments in matches.items():
-            is_open[[credit, *instalments]] = False
-            credit_key[instalments] = keys[credit]
-            paid_cents[credit] = cents[instalments].sum()
-    return items.assign(credit_key=credit_key, paid_cents=paid_cents)
-
-
-def _next_matches(cents: np.ndarray, credits: np.ndarray, instalments: np.ndarray) -> dict:
-    """The unambiguous matches of the first search that has any."""
-    members, payers = np.flatnonzero(instalments), np.flatnonzero(credits)
-    amounts, first_of_amount = np.unique(cents[payers], return_index=True)
-    for size, slack in _SEARCHES:
-        if not 0 < comb(len(members), size) * (2 * slack + 1) ** 2 <= MOST_SETS:
-            continue
-        sets = members[_sets_of(size, len(members))]
-        sums = cents[sets].sum(axis=1)
-        by_sum = np.argsort(sums)
-        start = np.searchsorted(sums, amounts - slack, "left", by_sum)
-        is_only_set = np.searchsorted(sums, amounts + slack, "right", by_sum) - start == 1
-        found = dict(zip(payers[first_of_amount[is_only_set]], sets[by_sum[start[is_only_set]]]))
-        claims = Counter(chain.from_iterable(found.values()))
-        undisputed = {
-            credit: paid for credit, paid in found.items() if all(claims[one] == 1 for one in paid)
-        }
-        if undisputed:
-            return undisputed
-    return {}
-
-
-def _sets_of(size: int, count: int) -> np.ndarray:
-    """Every choice of `size` positions out of `count`, one per row."""
-    sets = np.arange(count).reshape(-1, 1)
-    for _ in range(size - 1):
-        shorter, added = np.nonzero(sets[:, -1:] < np.arange(count))
-        sets = np.column_stack([sets[shorter], added])
-    return sets
+_CREDITS_PER_BLOCK = 256
+_FOUND = "bank_date date, cents bigint, complexity bigint, amounts array<bigint>"
+
+
+def match_sets(owed: DataFrame, credits: DataFrame, largest_set: int) -> DataFrame:
+    """The credits (`bank_date`, `cents`) that some set of up to `largest_set` instalments fits.
+
+    `owed` has the `count` of open instalments for each `bank_date` and positive `cents`, `credits`
+    the distinct open amounts. `amounts` lists what a credit pays, which is all open instalments of
+    those amounts; it is null for an ambiguous credit.
+    """
+    decided, is_matched = [], F.col("amounts").isNotNull()
+    while True:
+        found = _without_disputed(_simplest_sets(owed, credits, largest_set))
+        found = found.withColumn(
+            "goes_on", F.bool_or(is_matched).over(Window.partitionBy("bank_date"))
+        )
+        is_retried = F.col("goes_on") & ~is_matched
+        found, counts = materialize_and_measure(found, "found-sets", retried=F.count_if(is_retried))
+        decided.append(found.where(~is_retried).select("bank_date", "cents", "amounts"))
+        if counts["retried"] == 0:
+            return reduce(DataFrame.union, decided)
+        paid = found.select("bank_date", F.explode("amounts").alias("cents"))
+        owed = owed.join(paid, ["bank_date", "cents"], "left_anti")
+        credits = found.where(is_retried).select("bank_date", "cents")
+
+
+def _simplest_sets(owed: DataFrame, credits: DataFrame, largest_set: int) -> DataFrame:
+    # One row per calendar day, so it can always be broadcast.
+    blocks = F.ceil(F.count("*") / _CREDITS_PER_BLOCK).cast("int").alias("blocks")
+    days = F.broadcast(credits.groupBy("bank_date").agg(blocks, F.max("cents").alias("largest")))
+    asked = credits.join(days, "bank_date").select(
+        "bank_date", F.pmod(F.hash("cents"), "blocks").alias("block"), "cents"
+    )
+    offered = (
+        owed.join(days, "bank_date")
+        .where(F.col("cents") <= F.col("largest") + ROUNDING_CENTS)
+        .selectExpr("bank_date", "explode(sequence(0, blocks - 1)) AS block", "cents", "count")
+    )
+
+    def search(block: pa.Table, of_day: pa.Table) -> pa.Table:
+        return _search_block(block, of_day.sort_by("cents"), largest_set)
+
+    # Both sides stem from one table, and a cogroup needs them to have columns of their own.
+    asked, offered = (
+        side.toDF(*side.columns).groupBy("bank_date", "block") for side in (asked, offered)
+    )
+    return asked.cogroup(offered).applyInArrow(search, _FOUND)
+
+
+def _without_disputed(found: DataFrame) -> DataFrame:
+    claims = found.withColumn("claimed", F.explode_outer(F.array_distinct("amounts")))
+    as_simple = Window.partitionBy("bank_date", "claimed").orderBy("complexity")
+    claims = claims.withColumn("is_alone", F.count("*").over(as_simple) == 1)
+    credits = claims.groupBy("bank_date", "cents", "amounts").agg(
+        F.bool_and("is_alone").alias("wins")
+    )
+    return credits.select(
+        "bank_date", "cents", F.when(F.col("wins"), F.col("amounts")).alias("amounts")
+    )
+
+
+def _search_block(credits: pa.Table, owed: pa.Table, largest_set: int) -> pa.Table:
+    # Once an amount occurs more often than a set has places, further copies change no answer.
+    amounts = owed["cents"].to_numpy().repeat(np.minimum(owed["count"].to_numpy(), largest_set + 1))
+    searches = list(product((0, ROUNDING_CENTS), range(1, largest_set + 1)))
+    rows, complexities, paid = [], [], []
+    for row, cents in enumerate(credits["cents"].to_pylist()):
+        for complexity, (slack, size) in enumerate(searches):
+            if sets := list(islice(sets_between(amounts, size, cents - slack, cents + slack), 2)):
+                rows.append(row)
+                complexities.append(complexity)
+                paid.append(sets[0] if len(sets) == 1 else None)
+                break
+    return (
+        credits.select(["bank_date", "cents"])
+        .take(pa.array(rows, pa.int64()))
+        .append_column("complexity", pa.array(complexities, pa.int64()))
+        .append_column("amounts", pa.array(paid, pa.list_(pa.int64())))
+    )
+
+
+def sets_between(amounts: np.ndarray, size: int, low: int, high: int) -> Iterator[list[int]]:
+    """Every choice of `size` of the ascending amounts whose sum is from `low` to `high`, lazily."""
+    if len(amounts) < size or (size > 2 and high - high % np.gcd.reduce(amounts) < low):
+        return
+    # The largest member is at least the mean, and leaves room for the smallest others.
+    first = max(amounts.searchsorted(-(-low // size)), size - 1)
+    largest = np.arange(first, amounts.searchsorted(high - amounts[: size - 1].sum(), "right"))
+    if size == 2:
+        complements = amounts.searchsorted(low - amounts[largest])
+        beyond = amounts.searchsorted(high - amounts[largest], "right")
+        largest = largest[complements < np.minimum(beyond, largest)]
+    for place in largest[::-1]:
+        member = int(amounts[place])
+        rest = sets_between(amounts[:place], size - 1, low - member, high - member)
+        for others in rest if size > 1 else [[]]:
+            yield [*others, member]

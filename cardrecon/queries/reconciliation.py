@@ -182,11 +182,11 @@ def deposit_allocation(
 
 
 def explain_divergence(
-    spark: SparkSession, data_dir: str, rules: BankRules = BankRules()
+    spark: SparkSession, data_dir: str, rules: BankRules = BankRules(), largest_set: int = 4
 ) -> DataFrame:
     """Which credit paid which instalments on the days that do not match, and what is left over."""
     tables = read_tables(spark, data_dir, REPORTS, _BANK, _OVERRIDES)
-    return credit_matching.explain_divergence(*tables, rules)
+    return credit_matching.explain_divergence(*tables, rules, largest_set=largest_set)
 
 
 def _card_credits(spark: SparkSession, data_dir: str, rules: BankRules) -> DataFrame:

@@ -3,11 +3,14 @@
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 
 from cardrecon.operators.credit_matching import explain_divergence
+from cardrecon.operators.set_search import sets_between
 from cardrecon.queries import reconciliation
 from cardrecon.queries.catalog import sql_for
 from cardrecon.schemas import REPORTS
@@ -19,7 +22,9 @@ def day(number: int) -> date:
     return date(2025, 1, 1) + timedelta(number)
 
 
-def explain(spark, instalments: dict, credits: dict, overridden=(), forecast=()) -> list[dict]:
+def explain(
+    spark, instalments: dict, credits: dict, overridden=(), forecast=(), **options
+) -> list[dict]:
     """Amounts by day on both sides. An instalment is named after its day and place."""
     reports, bank = [], []
     for number, nets in instalments.items():
@@ -35,6 +40,7 @@ def explain(spark, instalments: dict, credits: dict, overridden=(), forecast=())
         frame(spark, "extrato_juridica", bank),
         frame(spark, "antecipacao_override", overrides),
         heavy_rows=100,
+        **options,
     )
     return rows_of(result)
 
@@ -132,6 +138,50 @@ def test_planted_payments_are_recovered_and_a_huge_day_is_still_accounted_for(sp
     }
 
 
+def test_the_search_lists_the_same_sets_as_trying_all():
+    random = Random(1)
+    for _ in range(2000):
+        step = random.choice([1, 5])
+        amounts = sorted(step * random.randint(1, 12) for _ in range(random.randint(0, 9)))
+        size, low = random.randint(1, 5), random.randint(-1, 40 * step)
+        high = low + random.choice([0, 4])
+        every = [list(one) for one in combinations(amounts, size) if low <= sum(one) <= high]
+        assert sorted(sets_between(np.array(amounts, int), size, low, high)) == sorted(every)
+
+
+def test_sets_are_found_among_any_number_of_other_instalments(spark):
+    planted = ["11.11", "22.22", "101", "103", "107", "201.01", "202.03", "204.07", "208.15"]
+    sizes = {0: 30, 10: 400, 20: 5000}
+    instalments = {n: planted + [str(1000 + k) for k in range(size)] for n, size in sizes.items()}
+    rows = explain(spark, instalments, dict.fromkeys(sizes, ["33.33", "311", "815.26"]))
+    for number, size in sizes.items():
+        of_day = [row for row in rows if row["bank_date"] == day(number)]
+        assert Counter(row["finding"] for row in of_day) == {
+            "matched": 3, "paid": 9, "unpaid": size
+        }
+        assert sum(row["gap_share"] for row in of_day) == sum(range(1000, 1000 + size))
+
+
+def test_a_credit_is_ambiguous_only_while_two_sets_fit(spark):
+    instalments = {
+        0: ["1", "9", "3", "7", "500"],
+        10: ["1", "9", "3", "7", "100", "500"],
+        20: ["1", "20", "300", "5000"],
+        30: ["1", "2", "4", "8", "16", "500"],
+    }
+    credits = {0: ["10"], 10: ["10", "103"], 20: ["21", "301"], 30: ["31"]}
+    rows = explain(spark, instalments, credits, largest_set=5)
+    found = sorted(
+        (r["bank_date"], r["amount"], r["finding"]) for r in rows if r["item"] == "credit"
+    )
+    assert [finding for _, _, finding in found] == [
+        "ambiguous",
+        *["matched"] * 2,
+        *["ambiguous"] * 2,
+        "matched",
+    ]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_the_items_add_up_to_each_divergent_day(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
