@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 TOTAL = "decimal(25,2)"
 UNROUNDED = "decimal(38,8)"
 RATE = "decimal(12,4)"
+# Rates are read this wide, so that an absurd one is priced as it stands.
+STATED_RATE = "decimal(34,4)"
 
 
 def as_column(value: Column | str) -> Column:
@@ -41,10 +43,14 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 
 def fee_at_rate(volume: Column | str, rate_percent: Column | str) -> Column:
-    """The unrounded fee on `volume`.
+    """The unrounded fee on `volume`, or null if it would have more than 28 whole digits.
 
-    The rate becomes a fraction first: that keeps the product within 38 digits, beyond which
-    Spark would give up decimal places.
+    The rate becomes a whole multiple and a fraction first: that keeps both products within 38
+    digits, beyond which Spark would give up decimal places.
     """
-    fraction = (as_column(rate_percent).cast(RATE) * F.lit(Decimal("0.01"))).cast("decimal(12,6)")
-    return as_column(volume).cast(TOTAL) * fraction
+    volume, rate = as_column(volume).cast(TOTAL), as_column(rate_percent).cast(STATED_RATE)
+    share = rate * F.lit(Decimal("0.01"))
+    fraction = (share % 1).cast("decimal(7,6)")
+    multiple = (share - fraction).cast("decimal(28,0)")
+    whole = F.try_multiply(volume, multiple).try_cast("decimal(30,2)")
+    return (whole + volume * fraction).cast(UNROUNDED)

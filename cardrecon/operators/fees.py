@@ -22,6 +22,7 @@ from cardrecon.functions.reports import (
     volume,
 )
 from cardrecon.operators.versions import INSTALMENT, by_instalment, instalment_key, newest_per_sale
+from cardrecon.storage.scratch import counted_keys
 
 SALE = ["nsu_host_transacao", "codigo_produto", "valor_bruto_venda", "valor_liquido_venda"]
 
@@ -208,11 +209,13 @@ def by_brand(reports: DataFrame, as_of: date) -> DataFrame:
     """Volume and charged fees of the trailing year per month, card brand and fee category.
 
     These are the cells of a brand rate card. An instalment counts with all reports of the last
-    load that put its sale in that year, repeats included. The reports of a load are summed before
-    that load is picked, so no heap of repeats reaches the join.
+    load that put its sale in that year, repeats included. No such load is older than the first
+    one with a sale of that year, so its time is looked up right away and bounds the other scan.
     """
+    of_the_year = reports.where(sold_in_trailing_year(as_of))
+    [first_load] = of_the_year.agg(F.min("created_at").cast("string")).first()
     cell = ["mes", "bandeira", "category"]
-    amounts = reports.select(
+    amounts = reports.where(F.col("created_at") >= F.lit(first_load).cast("timestamp_ntz")).select(
         *instalment_key(),
         "created_at",
         sale_month().alias("mes"),
@@ -222,10 +225,10 @@ def by_brand(reports: DataFrame, as_of: date) -> DataFrame:
         charged_fee().alias("mdr_cobrado"),
     )
     sums = [total(name).alias(name) for name in ("volume_bruto", "mdr_cobrado")]
-    load = [*INSTALMENT, "created_at"]
-    of_the_year = by_instalment(reports.where(sold_in_trailing_year(as_of)))
-    last_loads = of_the_year.agg(F.max("created_at").alias("created_at"))
-    counted = amounts.groupBy(*load, *cell).agg(*sums).join(last_loads, load, "left_semi")
+    last_loads = by_instalment(of_the_year).agg(F.max("created_at").alias("created_at"))
+    # Written down, so that Spark knows its size and can split a join that repeats have skewed.
+    last_loads = counted_keys(last_loads, "last-loads")
+    counted = amounts.join(last_loads, [*INSTALMENT, "created_at"], "left_semi")
     return counted.groupBy(*cell).agg(*sums).withColumn("mes", month_label("mes"))
 
 

@@ -38,17 +38,15 @@ def current_reports(reports: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
     ]
-    instalments = by_instalment(reports).agg(
-        newest(*shown).alias("report"),
-        F.count("*").alias("report_count"),
-        F.max("created_at").alias("last_load"),
+    loads = reports.groupBy(*instalment_key(), "created_at").agg(
+        newest(*shown, order=ISSUE_ORDER).alias("report"), F.count("*").alias("tied_count")
     )
-    # Few loads report an instalment twice, so only those are carried over to the join.
-    ties = reports.groupBy(*instalment_key(), "created_at").count().where("count > 1")
-    last_ties = ties.groupBy(*INSTALMENT).agg(F.max(F.struct("created_at", "count")).alias("tie"))
-    tied_count = F.when(F.col("tie.created_at") == F.col("last_load"), F.col("tie.count"))
-    return instalments.join(last_ties, INSTALMENT, "left").select(
-        *INSTALMENT, "report.*", "report_count", tied_count.otherwise(1).alias("tied_count")
+    instalments = loads.groupBy(*INSTALMENT).agg(
+        F.max_by(F.struct("report", "tied_count"), "created_at").alias("last_load"),
+        F.sum("tied_count").alias("report_count"),
+    )
+    return instalments.select(
+        *INSTALMENT, "last_load.report.*", "report_count", "last_load.tied_count"
     )
 
 

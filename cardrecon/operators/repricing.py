@@ -51,7 +51,8 @@ def card_problems(card_entries: DataFrame) -> DataFrame:
 def rank_cards(card_entries: DataFrame, monthly: DataFrame) -> DataFrame:
     """Price many cards at once and rank the valid ones, cheapest first.
 
-    The sales are summed per product and type once, so further cards cost next to nothing.
+    The sales are summed per product and type once, so further cards cost next to nothing. A valid
+    card whose fees are too large to write down has no impact and no rank.
     """
     cells = monthly.groupBy(*_CELL).agg(
         F.sum("total_transacoes").alias("total_transacoes"),
@@ -60,13 +61,15 @@ def rank_cards(card_entries: DataFrame, monthly: DataFrame) -> DataFrame:
     )
     priced = _with_proposal(card_entries.join(cells, _CELL, "left"))
     is_valid = F.count("problem") == 0
+    is_priced = is_valid & (F.count(fee_at_rate("volume_total", "rate")) == F.count("volume_total"))
     cards = priced.groupBy("card_id").agg(
         is_valid.alias("is_valid"),
         F.when(is_valid, F.zeroifnull(F.sum("total_transacoes"))).alias("repriced_sales"),
-        F.when(is_valid, F.zeroifnull(F.sum("diferenca_mdr"))).alias("impacto_total"),
+        F.when(is_priced, F.zeroifnull(F.sum("diferenca_mdr"))).alias("impacto_total"),
     )
     cheapest_first = Window.orderBy(F.asc_nulls_last("impacto_total"))
-    return cards.withColumn("card_rank", F.when(F.col("is_valid"), F.rank().over(cheapest_first)))
+    has_impact = F.col("impacto_total").isNotNull()
+    return cards.withColumn("card_rank", F.when(has_impact, F.rank().over(cheapest_first)))
 
 
 def sales_above_card(

@@ -7,7 +7,16 @@ priced on the cells of `fees.by_brand`, never on the reports.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrecon.functions.money import RATE, TOTAL, difference, fee_at_rate, or_zero, percent, total
+from cardrecon.functions.money import (
+    RATE,
+    STATED_RATE,
+    TOTAL,
+    difference,
+    fee_at_rate,
+    or_zero,
+    percent,
+    total,
+)
 
 # What every brand pays per fee category until an edit says otherwise, in percent.
 DEFAULT_RATES = {"Debit": "1.2", "Sight": "1.8", "2-6x": "2.5", "7-12x": "3.5", "Other": "0"}
@@ -26,16 +35,24 @@ def default_rates(scenarios: DataFrame) -> DataFrame:
 
 
 def edited_rates(scenarios: DataFrame) -> DataFrame:
-    """The last edit of each cell of each scenario. Text that is not a number counts as 0."""
+    """The last edit of each cell of each scenario. Text that is not a number counts as 0.
+
+    A number never does: one of over 30 digits is an error.
+    """
     edits = scenarios.select("scenario_id", F.posexplode("edits").alias("typed_at", "edit"))
     text = F.col("edit.rate_text")
-    rate = F.coalesce(F.when(text.rlike(_TYPED_RATE), text.try_cast(RATE)), F.lit(0).cast(RATE))
+    too_large = F.raise_error(F.concat(F.lit("a scenario has a rate too large to price: "), text))
+    rate = F.when(text.rlike(_TYPED_RATE), F.coalesce(text.try_cast(STATED_RATE), too_large))
+    rate = rate.otherwise(F.lit(0).cast(STATED_RATE))
     cells = edits.groupBy("scenario_id", "edit.bandeira", "edit.category")
     return cells.agg(F.max_by(rate, "typed_at").alias("edited_rate"))
 
 
 def reprice(brand_cells: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Every month, brand and category at each scenario's rate, unrounded."""
+    """Every month, brand and category at each scenario's rate, unrounded.
+
+    A rate of over eight whole digits is priced, but shown as null.
+    """
     rate = F.coalesce("edited_rate", "default_rate")
     return (
         brand_cells.join(default_rates(scenarios), "category")
@@ -43,7 +60,7 @@ def reprice(brand_cells: DataFrame, scenarios: DataFrame) -> DataFrame:
         .select(
             "scenario_id",
             *brand_cells.columns,
-            rate.alias("rate_percent"),
+            rate.try_cast(RATE).alias("rate_percent"),
             fee_at_rate("volume_bruto", rate).alias("mdr_proposto"),
             "monthly_fee",
         )

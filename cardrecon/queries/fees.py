@@ -19,7 +19,7 @@ from cardrecon.schemas import LEDGER, REPORTS
 from cardrecon.sources import tricard
 from cardrecon.sources.rate_cards import PROPOSED_CARD, RateCard, parse_cards
 from cardrecon.sources.tables import read_table, read_tables
-from cardrecon.storage.scratch import new_folder
+from cardrecon.storage.scratch import counted_keys, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,8 @@ def mdr_by_product_month(
 def distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single sales that the product ranking counts, to trace a figure back."""
     reports, products = read_tables(spark, data_dir, REPORTS, "produto")
-    return fees.distinct_sales(reports).join(products, "codigo_produto", "left_semi")
+    known = counted_keys(products.select("codigo_produto"), "known-products")
+    return fees.distinct_sales(reports).join(known, "codigo_produto", "left_semi")
 
 
 def mdr_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

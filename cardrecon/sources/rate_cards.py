@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrecon.functions.money import RATE
+from cardrecon.functions.money import STATED_RATE
 
 RateCard = Mapping[str, Mapping[str, Mapping[str, Any]]]
 
@@ -27,6 +27,9 @@ PROPOSED_CARD: RateCard = {
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
+# How a member that is a number begins. Spark writes one beyond the range of doubles as a word.
+_JSON_NUMBER = '^"?-?([0-9]|Infinity)'
+_TOO_LARGE = 10**12
 
 
 def flatten_card(card: RateCard) -> dict[tuple[str, str], Decimal]:
@@ -43,6 +46,8 @@ def flatten_card(card: RateCard) -> dict[tuple[str, str], Decimal]:
             rate = members(entry, f"{product} / {type_name}").get(RATE_KEY)
             if type(rate) not in (int, float, Decimal) or not math.isfinite(rate):
                 raise ValueError(f"{product} / {type_name} has no numeric {RATE_KEY}")
+            if abs(rate) >= _TOO_LARGE:
+                raise ValueError(f"{product} / {type_name} has a rate too large to price")
             rates[product, type_name] = Decimal(str(rate))
     return rates
 
@@ -52,14 +57,15 @@ def card_rate(card: RateCard) -> Column:
     rate = F.when(F.lit(False), None)
     for (product, type_name), percent in flatten_card(card).items():
         applies = (F.col("codigo_produto") == product) & (F.col("tipo_parcelamento") == type_name)
-        rate = rate.when(applies, F.lit(f"{percent:f}").cast(RATE))
-    return rate.cast(RATE)
+        rate = rate.when(applies, F.lit(f"{percent:f}").cast(STATED_RATE))
+    return rate.cast(STATED_RATE)
 
 
 def parse_cards(cards: DataFrame) -> DataFrame:
     """The entries of cards given as JSON: `card_id`, product, type, `rate` and any `problem`.
 
-    Every card has at least one row. A bad card gives rows with a problem and stops nothing.
+    Every card has at least one row. A bad card gives rows with a problem and stops nothing. Any
+    JSON number is a valid rate, though one of over 30 digits is given as null.
     """
     product, type_name = F.col("codigo_produto"), F.col("tipo_parcelamento")
     documents = cards.select("card_id", _tagged("taxas_json").alias("value"))
@@ -67,13 +73,15 @@ def parse_cards(cards: DataFrame) -> DataFrame:
     entries = _members(products.withColumn("has_types", _is_object()), "tipo_parcelamento")
 
     stated = F.filter(_key_value_pairs(), lambda pair: pair["key"] == _STRING_TAG + RATE_KEY)
-    rate = F.try_element_at(stated, F.lit(-1))["value"].try_cast(RATE).alias("rate")
+    rate_text = F.try_element_at(stated, F.lit(-1))["value"]
+    is_number = F.coalesce(rate_text.rlike(_JSON_NUMBER), F.lit(False))
+    rate = F.when(is_number, rate_text.try_cast(STATED_RATE)).alias("rate")
     no_types = F.format_string("%s is not an object", product)
     no_rate = F.format_string(f"%s / %s has no numeric {RATE_KEY}", product, type_name)
     problem = (
         F.when(~F.col("is_card"), "the rate card is not a JSON object")
         .when(product.isNotNull() & ~F.col("has_types"), no_types)
-        .when(type_name.isNotNull() & rate.isNull(), no_rate)
+        .when(type_name.isNotNull() & ~is_number, no_rate)
     )
     return entries.select("card_id", product, type_name, rate, problem.alias("problem"))
 

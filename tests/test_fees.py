@@ -1,7 +1,7 @@
 """Fee reports and repricing: parameters, rounding, order and what reaches the scan."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -10,7 +10,7 @@ from cardrecon.functions import reports as terms
 from cardrecon.queries import fees
 from cardrecon.schemas import REPORTS
 from tests import made_up
-from tests.comparing import plan_of, values_of
+from tests.comparing import plan_of, steps_of, values_of
 
 
 @pytest.fixture
@@ -136,5 +136,34 @@ def test_date_filters_and_column_choice_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(data_transacao,2024-12-01" in of_month
     assert "LessThan(data_transacao,2025-01-01" in of_month
     assert "numero_cartao" not in of_month
-    of_year = plan_of(fees.mdr_by_brand(spark, sample_dir))
-    assert "GreaterThanOrEqual(data_transacao,2024-06-30" in of_year
+    scans = steps_of(fees.mdr_by_brand(spark, sample_dir), "Scan parquet")
+    [of_facts] = [scan for scan in scans if REPORTS in scan]
+    assert "GreaterThanOrEqual(created_at,2024-07" in of_facts
+
+
+def test_a_tied_report_counts_for_the_year_even_if_its_sale_is_older(spark, tmp_path):
+    old = {"data_transacao": datetime(2023, 1, 5)}
+    earlier_load = made_up.report(created_at=datetime(2025, 3, 1))
+    reports = [earlier_load, made_up.report(), made_up.report(**old), made_up.report("2", **old)]
+    cells = fees.mdr_by_brand(spark, made_up.write_tables(tmp_path, transacoes=reports))
+    assert values_of(cells, "mes", "volume_bruto") == [("2023-01", 100), ("2025-03", 100)]
+
+
+def test_absurdly_large_rates_keep_their_meaning(spark, tmp_path):
+    rates = ["100000000.0001", "-250.5", "1e40", "1e999"]
+    cards = [f'{{"Outros": {{"a_vista": {{"mdr_percentual": {rate}}}}}}}' for rate in rates]
+    edit = {"bandeira": "Visa", "category": "Sight", "rate_text": "100000000"}
+    data_dir = made_up.write_tables(
+        tmp_path,
+        transacoes=[made_up.report(codigo_produto="Outros")],
+        produto=[made_up.product("Outros")],
+        rate_cards=[{"card_id": n, "taxas_json": card} for n, card in enumerate(cards)],
+        brand_scenarios=[{"scenario_id": 1, "edits": [edit]}],
+    )
+    assert values_of(fees.repricing_impact(spark, data_dir)) == [
+        (0, True, 1, Decimal("99999998.0001"), 2),
+        (1, True, 1, Decimal("-252.5"), 1),
+        (2, True, 1, None, None),
+        (3, True, 1, None, None),
+    ]
+    assert values_of(fees.scenario_totals(spark, data_dir), "total_proposto") == [(100_000_000,)]
