@@ -11,6 +11,7 @@ from cardrecon.storage.scratch import materialize, materialize_and_measure
 SHARES = ["debit_share", "voucher_share", "instalment_share"]
 
 _SEEDS = range(20)
+_MOST_ITERATIONS = 1000
 
 
 def of_stores(reports: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def segment(mix: DataFrame, segments: int = 4) -> DataFrame:
 
 
 def _k_means(points: DataFrame, segments: int) -> DataFrame:
-    """Iterate until no point changes its cluster. A start that leaves one empty is abandoned."""
+    """Iterate until no point moves. A start that never settles or empties a cluster is dropped."""
     # The seeded choice of starting centres repeats only if the rows come in the same order.
     ordered = points.orderBy(*SHARES)
     vectors = VectorAssembler(inputCols=SHARES, outputCol="features").transform(ordered)
@@ -58,11 +59,11 @@ def _k_means(points: DataFrame, segments: int) -> DataFrame:
         initSteps=segments,
         weightCol="stores",
         predictionCol="cluster",
-        maxIter=1000,
+        maxIter=_MOST_ITERATIONS,
         tol=1e-9,
     )
     for seed in _SEEDS:
         model = learner.setSeed(seed).fit(vectors)
-        if all(model.summary.clusterSizes):
+        if all(model.summary.clusterSizes) and model.summary.numIter < _MOST_ITERATIONS:
             return model.transform(vectors).drop("features")
-    raise RuntimeError(f"k-means found no split into {segments} non-empty segments")
+    raise RuntimeError(f"k-means did not converge on {segments} non-empty segments")

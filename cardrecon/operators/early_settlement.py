@@ -10,6 +10,8 @@ from cardrecon.operators.versions import newest_per_instalment
 _DAYS_PER_MONTH = 30
 _NEWTON_STEPS = 100
 _CONVERGED = 1e-14
+# A last step this short may be rounding noise; a longer one means that the root was not reached.
+_NOISE = 1e-10
 
 
 def _settled_early(reports: DataFrame, *columns: Column | str) -> DataFrame:
@@ -83,9 +85,13 @@ def _discount_rate(flows: Column, received: Column) -> Column:
         improved = F.struct((force + change).alias("force"), change.alias("change"))
         return F.when(state["change"] > _CONVERGED, improved).otherwise(state)
 
+    def as_rate(state: Column) -> Column:
+        failure = F.raise_error("the effective rate did not converge")
+        rate = F.expm1(F.greatest(state["force"], F.lit(0.0)))
+        return F.when(state["change"] > _NOISE, failure).otherwise(rate)
+
     start = F.struct(F.lit(0.0).alias("force"), F.lit(1.0).alias("change"))
-    solved = F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), start, step)
-    return F.expm1(F.greatest(solved["force"], F.lit(0.0)))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), start, step, as_rate)
 
 
 def _sum(values: Column) -> Column:

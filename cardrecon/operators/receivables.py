@@ -1,5 +1,6 @@
 """Money that the acquirer still owes, and how punctually it pays."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,9 @@ from cardrecon.operators.versions import (
     newest_per_instalment,
 )
 
+# The codes of receivables operations that a statement can carry.
+OPERATION_CODES = ("C", "G", "P", "R", "A", "F", "E", "U")
+
 
 def _receivable() -> list[Column]:
     return [
@@ -62,19 +66,29 @@ def cash_flow(receivables: DataFrame, as_of: date) -> DataFrame:
     return days.withColumn("running_net", F.sum("expected_net").over(so_far).cast(TOTAL))
 
 
-def pledged(reports: DataFrame, overrides: DataFrame) -> DataFrame:
-    """How much of what each store expects per month is tied up in a receivables operation."""
+def pledged(
+    reports: DataFrame, overrides: DataFrame, codes: Sequence[str] = OPERATION_CODES
+) -> DataFrame:
+    """How much of what each store expects per month is tied up in an operation with these `codes`.
+
+    Which codes tie money up depends on the agreement with the acquirer, so `by_code` shows the
+    amount under every code that occurs, whether it was counted or not.
+    """
     operation, amount = "tipo_operacao_recebivel", "valor_operacao_recebivel"
-    is_pledged = F.col(operation) != ""
-    return (
+    store_month = ["identificacao_loja", F.trunc("due_date", "month").alias("due_month")]
+    by_code = (
         open_instalments(reports, overrides, operation, amount)
-        .groupBy("identificacao_loja", F.trunc("due_date", "month").alias("due_month"))
-        .agg(
-            total("net").alias("open_net"),
-            F.count_if(is_pledged).alias("pledged_count"),
-            total(amount, is_pledged).alias("pledged_amount"),
-            difference(total("net"), total(amount, is_pledged)).alias("free_net"),
-        )
+        .groupBy(*store_month, F.col(operation).alias("code"))
+        .agg(total("net").alias("net"), F.count("*").alias("count"), total(amount).alias("amount"))
+    )
+    is_pledged = F.col("code").isin(*codes)
+    entry = F.when(F.col("code") != "", F.struct("code", "amount"))
+    return by_code.groupBy("identificacao_loja", "due_month").agg(
+        total("net").alias("open_net"),
+        F.sum(F.when(is_pledged, F.col("count")).otherwise(0)).alias("pledged_count"),
+        total("amount", is_pledged).alias("pledged_amount"),
+        difference(total("net"), total("amount", is_pledged)).alias("free_net"),
+        F.sort_array(F.collect_list(entry)).alias("by_code"),
     )
 
 

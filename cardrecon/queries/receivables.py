@@ -1,5 +1,6 @@
 """What is still to be received, and when."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,12 @@ def cash_flow_schedule(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return receivables.cash_flow(_open_instalments(spark, data_dir), as_of)
 
 
-def pledged_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+def pledged_receivables(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] = receivables.OPERATION_CODES
+) -> DataFrame:
     """What each store is owed per month, and how much of it is not pledged to a lender."""
-    return receivables.pledged(*read_tables(spark, data_dir, REPORTS, "antecipacao_override"))
+    reports, overrides = read_tables(spark, data_dir, REPORTS, "antecipacao_override")
+    return receivables.pledged(reports, overrides, codes)
 
 
 def receivables_month_end(
