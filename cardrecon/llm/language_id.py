@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from cardrecon.llm import web_pages
 from cardrecon.llm.characters import UPPER, code_points, kinds_of, lowered
-from cardrecon.llm.rows import batch_udf, lookup_table, packed, row_key, text_of, unpacked
+from cardrecon.llm.rows import batch_udf, packed, row_key, text_of, unpacked
 from cardrecon.llm.site_priors import with_site_priors
-from cardrecon.storage.scratch import materialize
+from cardrecon.storage.scratch import counted_keys, materialize
 
 UNDETERMINED = "und"
 
@@ -148,7 +148,7 @@ def drop_rejected(
     language = F.col("language")
     is_wanted = language != UNDETERMINED if wanted is None else language.isin(*wanted)
     rejected = identified.where(~is_wanted | (F.col("confidence") < least_confidence))
-    rejected = lookup_table(rejected.select("row_key"), "rejected-languages")
+    rejected = counted_keys(rejected.select("row_key"), "rejected-languages")
     return unpacked(docs.select(row_key(docs), packed()).join(rejected, "row_key", "left_anti"))
 
 

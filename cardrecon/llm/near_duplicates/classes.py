@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from cardrecon.llm.near_duplicates import crowds, forest
 from cardrecon.llm.near_duplicates.links import Classes, nodes_in
 from cardrecon.llm.near_duplicates.shingles import Similarity, in_full, signed
-from cardrecon.llm.rows import fields_of, lookup_table, row_key, rows_for, text_of
+from cardrecon.llm.rows import fields_of, row_key, rows_for, text_of
 from cardrecon.llm.spread import salted_join
-from cardrecon.storage.scratch import job_scope, materialize, new_folder
+from cardrecon.storage.scratch import counted_keys, job_scope, materialize, new_folder
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -62,7 +62,7 @@ def _class_heads(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> Da
     pairs, crowded = forest.search(nodes, similarity.trees)
 
     proposed = nodes_in(pairs).union(crowded.select("node")).distinct()
-    wanted = lookup_table(nodes.join(proposed, "node").select("row_key", "node"), "proposed")
+    wanted = counted_keys(nodes.join(proposed, "node").select("row_key", "node"), "proposed")
     texts = docs.select(row_key(docs), "text").join(wanted, "row_key").dropDuplicates(["node"])
     sets = materialize(texts.select("node", fields_of(in_full(text_of(), similarity))), "sets")
 

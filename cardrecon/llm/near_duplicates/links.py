@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrecon.llm.rows import counted, lookup_table
+from cardrecon.llm.rows import counted
 from cardrecon.operators.store_groups import connected_components
-from cardrecon.storage.scratch import broadcast_if_few, materialize
+from cardrecon.storage.scratch import broadcast_if_few, counted_keys, materialize
 
 LINKS_PER_TASK = 2_000_000
 
@@ -54,7 +54,7 @@ class Classes:
         shared = F.size(F.array_intersect("left_shingles", "right_shingles"))
         links = compared.where(self._is_similar(F.expr("left_size + right_size") - 2 * shared))
         labels = components(links.select("left", "right").union(self.labels))
-        self.labels = lookup_table(labels, "classes")
+        self.labels = counted_keys(labels, "classes")
 
     def _is_similar(self, differences: Column) -> Column:
         """Jaccard similarity against the threshold, from the number of unshared shingles."""
