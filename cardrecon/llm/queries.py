@@ -65,10 +65,17 @@ def token_counts(
     )
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every web page, with a text model learnt from the documents' tags."""
-    model = language_id.fit(read_table(spark, data_dir, "documents"), F.col("lang"))
-    return language_id.identify_pages(read_table(spark, data_dir, "pages"), model)
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document (`doc_id`) and of every web page (`page_id`).
+
+    The text model is learnt from the documents' tags. A page also has its markup and address to go
+    by; for a document, its tag and its source stand in for them.
+    """
+    docs = _texts(spark, data_dir, "lang", "source")
+    model = language_id.fit(docs, F.col("lang"))
+    of_docs = language_id.identify(docs, model, F.col("lang"), [F.col("source")]).drop("row_key")
+    of_pages = language_id.identify_pages(read_table(spark, data_dir, "pages"), model)
+    return of_docs.unionByName(of_pages, allowMissingColumns=True)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

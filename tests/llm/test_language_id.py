@@ -63,9 +63,11 @@ def test_addresses(spark, url, parts):
 
 
 def test_the_query_agrees_with_nearly_all_declared_languages(spark, sample_dir):
-    found = queries.page_languages(spark, sample_dir).collect()
-    assert len(found) == queries.read_table(spark, sample_dir, "pages").count()
-    assert sum(row.text_language == row.declared_language for row in found) > 0.95 * len(found)
+    everything = queries.languages(spark, sample_dir).collect()
+    for table, key in {"documents": "doc_id", "pages": "page_id"}.items():
+        found = [row for row in everything if row[key] is not None]
+        assert len(found) == queries.read_table(spark, sample_dir, table).count()
+        assert sum(row.text_language == row.declared_language for row in found) > 0.95 * len(found)
 
 
 def test_odd_rows_are_kept_unchanged_if_they_have_a_language(odd_docs, model):
