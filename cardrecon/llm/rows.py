@@ -81,7 +81,9 @@ def row_key(docs: DataFrame) -> Column:
 
 def rows_for(decisions: DataFrame, docs: DataFrame) -> DataFrame:
     """One whole document for each row of `decisions`, with that row's columns but `row_key`."""
-    distinct = docs.select(row_key(docs), packed()).dropDuplicates(["row_key"])
+    # A stored key has nullable fields. Left to the join, that cast would cost a second shuffle.
+    key = row_key(docs).cast(decisions.schema["row_key"].dataType).alias("row_key")
+    distinct = docs.select(key, packed()).dropDuplicates(["row_key"])
     return unpacked(distinct.join(decisions, "row_key"), *decisions.drop("row_key").columns)
 
 

@@ -2,8 +2,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cardrecon.llm.rows import bounded_sample, row_key
+from cardrecon.llm.rows import bounded_sample, row_key, rows_for
 from cardrecon.llm.spread import hot_keys, join_intervals, salted_join, with_offsets
+from cardrecon.storage.scratch import materialize
+from tests.comparing import steps_of
 from tests.llm.made_up import frame, multiset
 
 
@@ -42,3 +44,9 @@ def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
 def test_row_keys_tell_where_a_null_is(spark):
     docs = frame(spark, [(1, None, "a"), (1, "a", None)], "doc_id int, text string, source string")
     assert docs.select(row_key(docs)).distinct().count() == 2
+
+
+def test_texts_are_shuffled_once_to_meet_their_decisions(sample_docs, without_automatic_broadcasts):
+    decisions = materialize(sample_docs.select(row_key(sample_docs)), "decisions")
+    shuffles = steps_of(rows_for(decisions, sample_docs), "Exchange")
+    assert len(shuffles) == 2
