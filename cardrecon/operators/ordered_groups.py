@@ -24,6 +24,10 @@ class OrderedGroups:
         self.keys = list(keys)
         self.order = list(order)
 
+    def gather(self, rows: DataFrame, *some_keys: str) -> DataFrame:
+        """Shuffle by only some of the keys, so that a later step on those needs no shuffle."""
+        return rows.repartition(*some_keys)
+
     def with_neighbours(self, rows: DataFrame, value: Column) -> DataFrame:
         """Add `position` (from 1), `group_size`, and `value` of the `first`, `previous` and
         `following` row of the group. Columns that go unused are optimized away.
@@ -44,6 +48,10 @@ class OrderedGroups:
 class SlicedGroups(OrderedGroups):
     """The same results for rows that carry the number of their slice."""
 
+    def gather(self, rows: DataFrame, *some_keys: str) -> DataFrame:
+        """The slices of a group must stay apart."""
+        return rows
+
     def with_neighbours(self, rows: DataFrame, value: Column) -> DataFrame:
         """Work out the neighbours within each slice, then repair the edges of the slices."""
         one_slice = [*self.keys, _SLICE]

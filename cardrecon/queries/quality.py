@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrecon.functions.names import EXTRATO
-from cardrecon.operators import dimensions, integrity, validation
+from cardrecon.operators import dimensions, fact_audit, integrity, validation
 from cardrecon.schemas import LEDGER, REPORTS
 from cardrecon.settings import StatementRules
 from cardrecon.sources import extrato
@@ -73,6 +73,14 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphans(*read_tables(spark, data_dir, REPORTS, "loja", "produto", LEDGER))
 
 
+def audit_stored_facts(
+    spark: SparkSession, data_dir: str, rules: StatementRules = StatementRules()
+) -> DataFrame:
+    """Each stored report beside its statement's line: the same, changed, missing or extra."""
+    tables = read_tables(spark, data_dir, "statement_files", REPORTS, LEDGER, "loja")
+    return fact_audit.audit(*tables, rules)
+
+
 def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports that are stored twice or more, and whether their files, stores or amounts differ."""
     return integrity.repeated_reports(read_table(spark, data_dir, REPORTS))
