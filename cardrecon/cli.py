@@ -6,7 +6,6 @@ import json
 import logging
 import sys
 import time
-import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -16,13 +15,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrecon.plans import daily_run, load, maintenance
+from cardrecon.plans import daily_run, fact_layout, load, maintenance
 from cardrecon.plans.refresh import refresh
 from cardrecon.queries.catalog import QUERIES
-from cardrecon.schemas import STAR_TABLES
+from cardrecon.schemas import ARCHIVE, FACT_TABLES, REPORTS, STAR_TABLES
 from cardrecon.session import build_session
 from cardrecon.settings import BankRules, StatementRules
 from cardrecon.sources.deliveries import FolderSource
+from cardrecon.sources.folders import write_files
 from cardrecon.sources.tables import read_table, read_tables
 from cardrecon.storage.scratch import job_scope
 from cardrecon.storage.warehouse import Warehouse
@@ -69,7 +69,6 @@ def _init(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    started = time.monotonic()
     report = daily_run.run(
         warehouse,
         _source(warehouse, options),
@@ -79,11 +78,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
         _bank_rules(options),
         trial=options.trial,
     )
-    run_name = f"{options.at:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
-    folder = options.report or f"{warehouse.root}/run_reports/{run_name}"
-    report.files_and_losses().write.csv(folder, header=True)
-    counts = {} if report.refresh_counts is None else report.refresh_counts.first().asDict()
-    print(json.dumps(report.totals | counts | {"report": folder} | _elapsed(started)))
+    print(json.dumps(report.save(warehouse, options.report)))
     report.raise_for_failures()
 
 
@@ -104,6 +99,7 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
         bank_rules=_bank_rules(options),
         archive=True,
         every=options.every,
+        keep_versions=options.keep_versions,
     ).awaitTermination()
 
 
@@ -157,7 +153,20 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    print(json.dumps({"unused": maintenance.unused_folders(warehouse)}))
+    print(json.dumps({"unused": warehouse.unused_folders()}))
+
+
+def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    print(json.dumps({"exported": write_files(warehouse.read(ARCHIVE), options.target_folder)}))
+
+
+def _facts(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    tables = warehouse.snapshot()
+    if options.month:
+        facts = fact_layout.of_month(tables, options.table, options.month)
+    else:
+        facts = fact_layout.of_files(tables, options.table, _named_files(warehouse, options))
+    _deliver(facts, options)
 
 
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -173,7 +182,10 @@ def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
         if name not in parameters:
             raise SystemExit(f"{options.name} has no parameter {name}")
         values[name] = _parse_value(text, parameters[name].annotation)
-    result = query(warehouse.spark, options.folder, **values)
+    _deliver(query(warehouse.spark, options.folder, **values), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.format(options.format).option("header", True).save(options.output)
     else:
@@ -186,6 +198,10 @@ def _parse_value(text: str, wanted: Any) -> Any:
     return text if wanted in (str, str | None) else json.loads(text)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _source(warehouse: Warehouse, options: argparse.Namespace) -> FolderSource:
     return FolderSource(warehouse.spark, options.drop_folder, options.archive_folder)
 
@@ -218,6 +234,11 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("drop_folder", help="where the acquirer's statements arrive")
     folders.add_argument("--archive-folder", help="statements that were archived as plain files")
 
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder for the whole result")
+    result.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    result.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+
     parser = argparse.ArgumentParser(prog="cardrecon")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -238,6 +259,9 @@ def _parser() -> argparse.ArgumentParser:
     command("resume", _resume, "remove unrecorded facts, then load waiting statements", folders)
     added = command("watch", _watch, "load statements as a stream", folders)
     added.add_argument("--every", help='such as "10 minutes"; without it, end when up to date')
+    added.add_argument(
+        "--keep-versions", type=int, help="free what this job wrote and so many versions do without"
+    )
     added = command("refresh", _refresh, "refresh the reconciliation")
     added.add_argument("--from-scratch", action="store_true", help="forget earlier refreshes")
     added = command("delete", _delete, "withdraw files")
@@ -251,12 +275,16 @@ def _parser() -> argparse.ArgumentParser:
     added = command("compact", _compact, "merge the small files of tables")
     added.add_argument("tables", nargs="+")
     command("unused", _unused, "name the warehouse's folders that no job reads any more")
+    added = command("export", _export, "write the archived statements as plain files")
+    added.add_argument("target_folder", help="a folder that does not exist yet")
+    added = command("facts", _facts, "look up the facts of a month or of some files", result)
+    added.add_argument("--table", default=REPORTS, choices=FACT_TABLES)
+    wanted = added.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--month", type=_month, help="such as 2025-03")
+    wanted.add_argument("--files", nargs="+", dest="names", metavar="NAME")
 
     commands.add_parser("list", help="name the queries")
-    added = command("query", _query, "run a query")
+    added = command("query", _query, "run a query", result)
     added.add_argument("name", choices=QUERIES, metavar="name")
     added.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-    added.add_argument("--output", help="new folder for the whole result")
-    added.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
-    added.add_argument("--rows", type=int, default=50, help="rows to show without --output")
     return parser

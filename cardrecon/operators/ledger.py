@@ -1,5 +1,6 @@
 """The ledger, `controle_arquivos`: one row per file name, saying how its last load went."""
 
+import re
 from datetime import datetime
 from typing import NamedTuple
 
@@ -20,15 +21,21 @@ STATUSES = (LOADED, FAILED, "PROCESSANDO")
 class LoadDays(NamedTuple):
     """The days from the first to the last attempt to load some files; None if there was none.
 
-    Facts are stored under the day of their load, so those of the files can lie under no other.
+    Facts are labelled with the days of their load, so those of the files can lie under no others.
     """
 
     first_day: str | None
     last_day: str | None
 
-    def covers(self, day: str) -> bool:
-        """Whether any of the files may have been loaded on this ISO date."""
-        return self.first_day is not None and self.first_day <= day <= self.last_day
+    def covers(self, label: str) -> bool:
+        """Whether any of the files may have been loaded on or between the label's ISO dates.
+
+        A label without dates rules nothing out.
+        """
+        days = re.findall(r"\d{4}-\d\d-\d\d", label)
+        if not days or self.first_day is None:
+            return not days
+        return self.first_day <= days[-1] and days[0] <= self.last_day
 
 
 def load_day_bounds(where: Column | bool = True) -> dict[str, Column]:

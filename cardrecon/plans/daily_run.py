@@ -1,8 +1,11 @@
 """The daily run: find the statements that need loading, load them, refresh the reconciliation."""
 
 import logging
+import time
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +46,7 @@ class RunReport:
     work: WorkList
     load: LoadResult
     refresh_counts: DataFrame | None = None
+    elapsed_seconds: float | None = None
 
     @property
     def totals(self) -> dict[str, int]:
@@ -66,7 +70,18 @@ class RunReport:
     def files_and_losses(self) -> DataFrame:
         """`files`, followed by the loaded files that are missing from the archive."""
         lost = self.work.out_of_sync.withColumn("outcome", F.lit(inventory.OUT_OF_SYNC))
-        return self.files().unionByName(lost, allowMissingColumns=True)
+        return self.files().unionByName(lost, allowMissingColumns=True).fillna({"rows_loaded": 0})
+
+    def save(self, warehouse: Warehouse, folder: str | None = None) -> dict[str, Any]:
+        """Write `files_and_losses` as CSV, by default below the warehouse's `run_reports`.
+
+        Returns the run's summary: its totals, the refresh's counts, its seconds and the `report`.
+        """
+        run_name = f"{self.load.judged.run_at:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+        folder = folder or f"{warehouse.root}/run_reports/{run_name}"
+        self.files_and_losses().write.csv(folder, header=True)
+        counts = {} if self.refresh_counts is None else self.refresh_counts.first().asDict()
+        return self.totals | counts | {"report": folder, "elapsed_seconds": self.elapsed_seconds}
 
     def raise_for_failures(self) -> None:
         """Tell a scheduler that the run needs attention, if any file failed."""
@@ -91,11 +106,11 @@ def run(
     A bad file never stops another. A `trial` run does everything except archive the files.
     `always_refresh` takes in new bank entries and overrides even on a day without statements.
     """
+    started, counts = time.monotonic(), None
     report = load_waiting(warehouse, source, run_at, rules, archive=not trial)
-    if not (always_refresh or warehouse.snapshot().marks.get(REFRESH_DUE)):
-        return report
-    counts = refresh(warehouse, bank_entries, overrides, run_at, bank_rules)
-    return RunReport(report.work, report.load, counts)
+    if always_refresh or warehouse.snapshot().marks.get(REFRESH_DUE):
+        counts = refresh(warehouse, bank_entries, overrides, run_at, bank_rules)
+    return RunReport(report.work, report.load, counts, round(time.monotonic() - started, 1))
 
 
 def resume(

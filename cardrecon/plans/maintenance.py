@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cardrecon.operators import ledger, master
 from cardrecon.operators.inventory import listed_copies
 from cardrecon.operators.versions import INSTALMENT
+from cardrecon.plans import fact_layout
 from cardrecon.schemas import (
     ARCHIVE,
-    FACT_DATES,
     FACT_TABLES,
     INPUT_SCHEMAS,
     LEDGER,
@@ -25,7 +25,7 @@ from cardrecon.sources.tables import INPUTS_FOLDER, locate_table
 from cardrecon.storage.buckets import Buckets
 from cardrecon.storage.files import Folder
 from cardrecon.storage.scratch import broadcast_if_few, materialize, materialize_and_measure
-from cardrecon.storage.warehouse import UNLABELLED, Snapshot, Transaction, Warehouse
+from cardrecon.storage.warehouse import Snapshot, Transaction
 
 
 def create_tables(tables: Transaction) -> None:
@@ -76,22 +76,13 @@ def bucket_master(tables: Transaction, count: int) -> None:
 def compact(tables: Transaction, *names: str) -> None:
     """Rewrite tables into few large files.
 
-    Facts are laid out by the day of their load and sorted by date. After that, loads and deletes
-    skip the other days even of a table that was adopted.
+    Facts are merged month by month as `fact_layout` describes. After that, reports, loads and
+    deletes skip most even of a table that was adopted.
     """
     for name in names:
         rows, label = tables.read(name), None
         if name in FACT_TABLES:
-            days = ledger.one_per_name(tables.read(LEDGER)).selectExpr(
-                "nome_arquivo AS file_name",
-                "id AS file_id",
-                "string(date(data_processamento)) AS load_day",
-            )
-            # Rows that the ledger does not cover get no day, and so are always searched.
-            rows = materialize(rows.join(days, ["file_name", "file_id"], "left"), "dated-facts")
-            rows = rows.fillna({"load_day": UNLABELLED})
-            order, label = ["load_day", FACT_DATES[name]], F.col("load_day")
-            rows = rows.repartitionByRange(*order, "id").sortWithinPartitions(*order)
+            rows, label = fact_layout.merged(tables, name), F.col("piece")
         elif name == MASTER:
             label = master.stage()
         elif name == LEDGER:
@@ -99,29 +90,6 @@ def compact(tables: Transaction, *names: str) -> None:
         tables.overwrite(name, rows, label)
 
 
-def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The folders that the warehouse wrote and no job reads any more. Nothing is removed.
-
-    Left out are adopted tables, the folders of a job that may be running, and the versions that
-    marks point at, such as the one from which a stream takes its known stores.
-    """
-    current = warehouse.snapshot()
-    pinned = [version for mark, version in current.marks.items() if mark.endswith("_version")]
-    used = {
-        "/".join(path.removeprefix(f"{warehouse.root}/").split("/")[:2])
-        for snapshot in (current, *map(warehouse.snapshot, pinned))
-        for table in snapshot.tables.values()
-        for path in table.folders
-    }
-    return [
-        f"{warehouse.root}/{table}/{folder}"
-        for table in current.tables
-        for folder in Folder(warehouse.spark, f"{warehouse.root}/{table}").subfolders()
-        if folder[:8].isdigit() and int(folder[:8]) <= current.version
-        if f"{table}/{folder}" not in used
-    ]
-
-
 def row_counts(tables: Snapshot, names: tuple[str, ...] = STAR_TABLES) -> DataFrame:
     """`table_name` and `row_count` of each table."""
     counts = [
@@ -140,19 +108,14 @@ def delete_files(
     unless they are also taken `from_archive` and have left the drop folder. Returns `file_name`
     and `file_id` of the files that were removed.
     """
-    registered = ledger.attempted(tables.read(LEDGER)).join(file_names, "file_name", "left_semi")
-    removed, found = materialize_and_measure(
-        registered, "removed-files", files=F.count("*"), **ledger.load_day_bounds()
-    )
-    days = ledger.LoadDays(found["first_day"], found["last_day"])
-    keys = broadcast_if_few(removed, found["files"])
+    keys, days = fact_layout.registered(tables, file_names)
     doomed = [(name, keys.select("file_id"), days.covers) for name in FACT_TABLES]
     doomed.append((LEDGER, keys.select(F.col("file_id").alias("id"))))
     if from_archive:
         doomed.append((ARCHIVE, keys.select("file_name")))
     side_by_side(tables.spark, [partial(tables.delete, *each) for each in doomed])
     tables.marks[REFRESH_DUE] = True
-    return removed.drop("attempts")
+    return keys
 
 
 def discard_leftovers(tables: Transaction) -> None:

@@ -40,9 +40,13 @@ def sql_for(name: str) -> str:
     """The query's result as one DuckDB statement over views named like the input tables.
 
     The SQL is written for plainness, independently of the Spark code, and the tests compare the
-    two. A file's `-- uses:` line names the shared definitions in `sql/terms` that it builds on.
+    two.
     """
-    text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
+    return with_terms((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_terms(text: str) -> str:
+    """The statement preceded by those definitions in `sql/terms` that its `-- uses:` line names."""
     definitions = ",\n".join(f"{term} AS (\n{sql})" for term, sql in _terms_of(text).items())
     return f"WITH {definitions}\nSELECT * FROM (\n{text})" if definitions else text
 

@@ -10,7 +10,7 @@ from cardrecon.functions.money import or_zero, total
 from cardrecon.functions.names import EXTRATO, TRICARD
 from cardrecon.operators import dimensions, inventory, ledger, validation
 from cardrecon.operators.versions import INSTALMENT, newest_per_instalment
-from cardrecon.plans import daily_run, load, maintenance
+from cardrecon.plans import daily_run, fact_layout, load, maintenance
 from cardrecon.queries.common import RUN_AT, scratch_warehouse
 from cardrecon.schemas import DEPOSITS, LEDGER, MASTER, REPORTS
 from cardrecon.session import side_by_side
@@ -18,7 +18,7 @@ from cardrecon.settings import StatementRules
 from cardrecon.sources.deliveries import TableSource
 from cardrecon.sources.lines import of_family
 from cardrecon.sources.tables import read_table, read_tables
-from cardrecon.storage.scratch import materialize
+from cardrecon.storage.scratch import job_scope, materialize
 from cardrecon.storage.warehouse import Warehouse
 
 
@@ -210,6 +210,33 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, run_at: datetime = RUN
     return maintenance.row_counts(warehouse.snapshot())
 
 
+def compact_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the reports, withdraw unfinished loads, compact, and sum up per month and file.
+
+    The storage that the imports and the withdrawal used is freed before the table is read.
+    """
+    warehouse = scratch_warehouse(spark, data_dir, LEDGER)
+    with job_scope(spark):
+        fact_layout.import_history(warehouse, REPORTS, read_table(spark, data_dir, REPORTS))
+        with warehouse.transaction() as tables:
+            maintenance.discard_leftovers(tables)
+        with warehouse.transaction() as tables:
+            maintenance.compact(tables, REPORTS)
+    warehouse.free_unused()
+    sold = F.col("data_transacao").cast("date")
+    return (
+        warehouse.read(REPORTS)
+        .groupBy(F.trunc(sold, "month").alias("mes"), "file_id")
+        .agg(
+            F.count("*").alias("report_count"),
+            total("valor_bruto_venda").alias("gross_total"),
+            F.min(sold).alias("first_sale"),
+            F.max(sold).alias("last_sale"),
+            F.max("updated_at").alias("last_updated_at"),
+        )
+    )
+
+
 def dim_time(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Fill `tempo` from the stored reports, then add the sale dates that new statements bring."""
     stored, files, stores = read_tables(spark, data_dir, REPORTS, "statement_files", "loja")

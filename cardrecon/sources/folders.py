@@ -1,4 +1,4 @@
-"""Listing and reading folders of plain files inside tasks.
+"""Listing, reading and writing folders of plain files inside tasks.
 
 Spark's own file sources skip empty files and names that start with `_` or `.`, keep every path on
 the driver, and fail as a whole on one unreadable file. Here each task opens the files itself, with
@@ -82,6 +82,21 @@ def read_files(listed: DataFrame, tolerant: bool = False) -> DataFrame:
     )
 
 
+def write_files(files: DataFrame, folder: str) -> int:
+    """Write each row's `raw_bytes` as the plain file `file_name` of a new folder, and count them.
+
+    Names must be unique; one that would lead out of the folder fails the job. A task that is tried
+    again writes the same bytes again.
+    """
+    target = Folder(files.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    path = target.create()
+    contents = files.select("file_name", "raw_bytes")
+    written = contents.mapInArrow(lambda batches: _write(batches, path), "files bigint")
+    return written.agg(F.zeroifnull(F.sum("files"))).first()[0]
+
+
 def _spread(paths: DataFrame) -> DataFrame:
     """Paths weigh next to nothing, so left to itself Spark would give them all to one task."""
     return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
@@ -128,6 +143,17 @@ def _read(batches: Iterator[pa.RecordBatch], tolerant: bool) -> Iterator[pa.Reco
                 contents, size = {}, 0
 
 
+def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    store, inner = _locate(folder, {})
+    for batch in batches:
+        for name, content in zip(batch["file_name"].to_pylist(), batch["raw_bytes"]):
+            if name in ("", ".", "..") or "/" in name:
+                raise ValueError(f"{name!r} is not the name of a file")
+            with store.open_output_stream(f"{inner}/{name}", compression=None) as stream:
+                stream.write(content.as_buffer())
+        yield pa.record_batch({"files": [len(batch)]})
+
+
 def _locate(path: str, stores: dict) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Hadoop writes it, connected once, and the path inside it."""
     scheme, authority, inner = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")

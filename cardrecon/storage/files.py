@@ -30,13 +30,22 @@ class Folder:
         """The folder's path with its scheme, which means the same from anywhere."""
         return self._file_system.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether anything lies at the folder's path."""
+        return self._file_system.exists(self._path)
+
+    def create(self) -> str:
+        """Make the folder, and return its `absolute_path`."""
+        self._file_system.mkdirs(self._path)
+        return self.absolute_path()
+
     def has(self, name: str) -> bool:
         """Whether the file has been published."""
         return self._file_system.exists(self._inside(name))
 
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside; none if this one does not exist."""
-        if not self._file_system.exists(self._path):
+        if not self.exists():
             return []
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
@@ -65,14 +74,20 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A new, uniquely named folder that lasts as long as a `with` block, which gets its path."""
+    """A new, uniquely named folder: the only kind that the library ever removes.
+
+    Used in a `with` block, which gets its path, it lasts as long as the block.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/job-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "job"):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._file_system.delete(self._path, True)
 
     def __enter__(self) -> str:
-        self._file_system.mkdirs(self._path)
-        return self.absolute_path()
+        return self.create()
 
     def __exit__(self, *error: object) -> None:
-        self._file_system.delete(self._path, True)
+        self.remove()

@@ -52,12 +52,12 @@ def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
 
 
 def materialize_and_measure(
-    rows: DataFrame, purpose: str, **aggregates: Column
+    rows: DataFrame, purpose: str, *partition_by: str, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize` the rows, and take some aggregates over them while they are written."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named), purpose), observation.get
+    return materialize(rows.observe(observation, *named), purpose, *partition_by), observation.get
 
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:

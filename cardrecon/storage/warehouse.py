@@ -2,7 +2,8 @@
 
 Parquet has no update, delete or transaction. So every write goes to a new folder, and a job ends
 by publishing one small JSON file that lists each table's folders. Until then readers see the old
-tables, whenever the job stops. Nothing is overwritten or removed. One job writes at a time.
+tables, whenever the job stops. Nothing is overwritten. One job writes at a time, and may ask to
+free those of its own folders that later versions have replaced.
 
 A folder may carry a label, such as the day on which its rows were loaded. A delete that knows the
 labels under which its rows can lie neither lists nor opens any other folder.
@@ -10,12 +11,10 @@ labels under which its rows can lie neither lists nor opens any other folder.
 
 import json
 import re
-import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
@@ -25,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from cardrecon.session import side_by_side
 from cardrecon.storage.buckets import Buckets
-from cardrecon.storage.files import Folder, write_parquet
+from cardrecon.storage.files import Folder, OwnFolder, write_parquet
 from cardrecon.storage.scratch import broadcast_if_few, materialize_and_measure
 
 LabelTest = Callable[[str], bool]
@@ -55,6 +54,11 @@ class StoredTable:
         """The table made of just these folders or part files."""
         return StoredTable(self.schema, paths)
 
+    def where(self, may_hold: LabelTest | None) -> "StoredTable":
+        """The table without the folders whose label fails the test. Unlabelled ones always stay."""
+        skipped = {path for path, label in self.labels.items() if may_hold and not may_hold(label)}
+        return self.only([path for path in self.folders if path not in skipped])
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows. The optimizer can tell if there is no folder, and then drops any join."""
         if not self.folders:
@@ -85,9 +89,9 @@ class Snapshot:
         """The table's rows. Later changes do not affect the returned DataFrame."""
         return self.tables[name].read(self.spark)
 
-    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+    def lookup(self, name: str, keys: DataFrame, may_hold: LabelTest | None = None) -> DataFrame:
         """The rows that equal a row of `keys`, read from only the part files with any."""
-        parts, found = self._parts_holding(self.tables[name], keys)
+        parts, found = self._parts_holding(self.tables[name].where(may_hold), keys)
         return self.tables[name].only(parts).read(self.spark).join(found, keys.columns, "left_semi")
 
     def added_since(self, name: str, earlier: "Snapshot") -> DataFrame | None:
@@ -122,9 +126,15 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes that become visible together. Different tables may be changed side by side."""
 
-    def __init__(self, spark: SparkSession, version: int, note: dict[str, Any], root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        version: int,
+        note: dict[str, Any],
+        new_folder: Callable[[str, int], str],
+    ):
         super().__init__(spark, version, note)
-        self._root = root
+        self._new_folder = new_folder
 
     def create(self, name: str, schema: str) -> None:
         """Add an empty table, unless it exists."""
@@ -170,22 +180,14 @@ class Transaction(Snapshot):
         Folders whose label fails `may_hold` are not searched; those without a label always are.
         """
         table = self.tables[name]
-        searched = [
-            folder
-            for folder in table.folders
-            if may_hold is None or folder not in table.labels or may_hold(table.labels[folder])
-        ]
-        parts, found = self._parts_holding(table.only(searched), keys)
-        kept = {
-            label: table.only(paths).read(self.spark).join(found, keys.columns, "left_anti")
-            for label, paths in self._take_out(table, parts).items()
-        }
-        if len(kept) == 1:
-            [(label, rows)] = kept.items()
-            self.append(name, rows, label)
-        elif kept:
-            marked = [rows.withColumn("label", F.lit(label)) for label, rows in kept.items()]
-            self.append(name, reduce(DataFrame.union, marked), F.col("label"))
+        parts, found = self._parts_holding(table.where(may_hold), keys)
+        labels = self._take_out(table, parts)
+        if len(set(labels.values())) == 1:
+            rows = table.only(parts).read(self.spark)
+            self.append(name, rows.join(found, keys.columns, "left_anti"), labels[parts[0]])
+        elif labels:
+            rows = self._with_labels(table, labels)
+            self.append(name, rows.join(found, keys.columns, "left_anti"), F.col("label"))
         removed = table.only(parts).read(self.spark)
         return removed.join(found, keys.columns, "left_semi").select(*removed.columns)
 
@@ -204,7 +206,7 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame, label: Column | str | None) -> dict[str, str]:
         """The new folders, each with its label."""
         schema, buckets = StructType.fromDDL(self.tables[name].schema), self.tables[name].buckets
-        folder = f"{self._root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(name, self.version + 1)
         if buckets:
             buckets.write(rows.selectExpr(*schema.names).to(schema), folder)
             return {folder: UNLABELLED}
@@ -222,21 +224,30 @@ class Transaction(Snapshot):
         table.labels |= {path: label for path, label in written.items() if label != UNLABELLED}
         return table.only(list(written)).read(self.spark)
 
-    def _take_out(self, table: StoredTable, parts: list[str]) -> dict[str, list[str]]:
-        """Unlist these part files, and return them by label. Their folders' other parts stay."""
-        taken, by_label = set(parts), {}
+    def _take_out(self, table: StoredTable, parts: list[str]) -> dict[str, str]:
+        """Unlist these part files, and return their labels. Their folders' other parts stay."""
+        taken, labels = set(parts), {}
         affected = {part[: end.start()] for part in parts for end in re.finditer("/|$", part)}
         for entry in [entry for entry in table.folders if entry in affected]:
             label = table.labels.pop(entry, UNLABELLED)
             its_parts = set(_parts_of(table.only([entry]).read(self.spark)))
-            by_label.setdefault(label, []).extend(its_parts & taken)
+            labels |= dict.fromkeys(its_parts & taken, label)
             table.folders.remove(entry)
             table.folders += sorted(its_parts - taken)
             if label != UNLABELLED:
                 table.labels |= dict.fromkeys(its_parts - taken, label)
-        if sum(map(len, by_label.values())) != len(taken):
+        if len(labels) != len(taken):
             raise ValueError("a part file lies in none of the table's folders as they are listed")
-        return by_label
+        return labels
+
+    def _with_labels(self, table: StoredTable, labels: dict[str, str]) -> DataFrame:
+        """The rows of these part files, each with its part's `label`, from a single scan."""
+        rows = table.only(list(labels)).read(self.spark)
+        by_uri = {_as_uri(uri): labels[_as_path(uri)] for uri in rows.inputFiles()}
+        pairs = F.explode(F.from_json(F.lit(json.dumps(by_uri)), "map<string, string>"))
+        parts = self.spark.range(1).select(pairs.alias("part", "label"))
+        part = F.regexp_replace("_metadata.file_path", ":///", ":/").alias("part")
+        return rows.select("*", part).join(broadcast_if_few(parts, len(labels)), "part", "left")
 
 
 class Warehouse:
@@ -246,6 +257,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).absolute_path()
         self._notes = Folder(spark, f"{self.root}/_versions")
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables now, or as of an earlier version."""
@@ -261,12 +273,53 @@ class Warehouse:
 
         Raises `FileExistsError` if another job has published in the meantime.
         """
-        transaction = Transaction(self.spark, *self._note(), self.root)
+        transaction = Transaction(self.spark, *self._note(), self._new_folder)
         unchanged = transaction.to_json()
         yield transaction
         if transaction.to_json() != unchanged:
             self._notes.publish(_note_name(transaction.version + 1), transaction.to_json())
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that the warehouse wrote and that none of its last versions reads.
+
+        Left out are adopted tables, the folders of a job that may be running, and the versions that
+        marks point at, such as the one from which a stream takes its known stores.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        current = self.snapshot()
+        kept = {version for mark, version in current.marks.items() if mark.endswith("_version")}
+        kept.update(range(max(current.version - keep_versions + 1, 1), current.version))
+        used = {
+            "/".join(path.removeprefix(f"{self.root}/").split("/")[:2])
+            for snapshot in (current, *map(self.snapshot, kept))
+            for table in snapshot.tables.values()
+            for path in table.folders
+        }
+        return [
+            f"{self.root}/{table}/{folder}"
+            for table in current.tables
+            for folder in Folder(self.spark, f"{self.root}/{table}").subfolders()
+            if folder[:8].isdigit() and int(folder[:8]) <= current.version
+            if f"{table}/{folder}" not in used
+        ]
+
+    def free_unused(self, keep_versions: int = 1) -> list[str]:
+        """Remove and return those `unused_folders` that were written through this very object.
+
+        What earlier runs wrote is never removed. Keep as many versions as a reader may lag behind.
+        """
+        unused = set(self.unused_folders(keep_versions))
+        freed = [path for path in list(self._own_folders) if path in unused]
+        for path in freed:
+            self._own_folders.pop(path).remove()
+        return freed
+
+    def _new_folder(self, table: str, version: int) -> str:
+        folder = OwnFolder(self.spark, f"{self.root}/{table}", f"{version:08d}")
+        self._own_folders[folder.absolute_path()] = folder
+        return folder.absolute_path()
+
     def _note(self, version: int | None = None) -> tuple[int, dict[str, Any]]:
         version = self._latest_version() if version is None else version
         if version == 0:
@@ -289,9 +342,14 @@ def _parts_of(scan: DataFrame) -> list[str]:
     return [_as_path(uri) for uri in scan.inputFiles()]
 
 
+def _as_uri(uri: str) -> str:
+    """Spark writes a URI without a host now with one slash, now with three."""
+    return uri.replace(":///", ":/", 1)
+
+
 def _as_path(uri: str) -> str:
     """A file's URI written the way `Folder.absolute_path` writes folders."""
-    return unquote(uri).replace(":///", ":/", 1)
+    return unquote(_as_uri(uri))
 
 
 def _note_name(version: int) -> str:

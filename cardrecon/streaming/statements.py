@@ -34,12 +34,14 @@ def start(
     bank_rules: BankRules = BankRules(),
     archive: bool = False,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
     """Load each arriving statement that is not loaded yet, and log it in `streamed_files`.
 
     Whether a store is new is judged by the dimension as it was when the job first started, so a
     verdict depends neither on the order of arrival nor on restarts. Bank entries and overrides
-    are read anew for each refresh.
+    are read anew for each refresh. With `keep_versions`, the job frees those of its own folders
+    that so many of the last versions do without; a batch publishes two versions.
     """
     with warehouse.transaction() as tables:
         tables.create(TABLE, SCHEMA)
@@ -51,11 +53,13 @@ def start(
         result = load_statements(tables, waiting, clock(), rules, archive, known_stores)
         tables.append(TABLE, result.summary())
 
-    def refresh_if_due() -> None:
+    def after_batch() -> None:
         if warehouse.snapshot().marks.get(REFRESH_DUE):
             refresh(warehouse, read_bank_entries(), read_overrides(), clock(), bank_rules)
+        if keep_versions is not None:
+            warehouse.free_unused(keep_versions)
 
-    return sink.start(of_family(files), warehouse, TABLE, load, every, refresh_if_due)
+    return sink.start(of_family(files), warehouse, TABLE, load, every, after_batch)
 
 
 def read(warehouse: Warehouse) -> DataFrame:

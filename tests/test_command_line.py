@@ -47,6 +47,11 @@ def test_a_warehouse_is_filled_corrected_and_queried(spark, tmp_path, capsys):
     assert values_of(report, "codigo_produto", "mdr_nominal") == [("Visa Crédito", 10)]
 
     assert command("compact", "transacoes", "conciliacao_master") == (0, {})
+    for option, value in {"--month": "2025-03", "--files": "EXTRATO_1"}.items():
+        command("facts", option, value, "--output", tmp_path / value)
+        assert values_of(spark.read.parquet(str(tmp_path / value)), "line_no") == [(1,)]
+    assert command("export", tmp_path / "plain") == (0, {"exported": 1})
+    assert (tmp_path / "plain/EXTRATO_1").read_bytes() == (drop / "EXTRATO_1").read_bytes()
     assert command("delete", "EXTRATO_1", "EXTRATO_9") == (0, {"deleted": 1})
     assert command("refresh", "--from-scratch")[1]["portal"] == 0
 

@@ -5,6 +5,7 @@ import pytest
 from cardrecon.plans import daily_run, maintenance
 from cardrecon.queries import quality, statements
 from cardrecon.sources import deliveries, lines
+from cardrecon.sources.folders import write_files
 from tests import made_up
 from tests.comparing import values_of
 
@@ -92,3 +93,16 @@ def test_gathered_folders_can_be_queried(spark, folders, warehouse):
     assert values_of(verdicts, "reason") == [("no_header",)] * 4
     inventory = statements.file_inventory(spark, warehouse.root)
     assert ("EXTRATO_1", 2, 8) in values_of(inventory, "file_name", "copy_count", "max_size_bytes")
+
+
+def test_written_files_are_read_back_and_nothing_else_is_touched(spark, tmp_path):
+    contents = {".hidden": b"\xe7\r\n", "_empty": b"", "a 12:30 [50%].gz": b"not compressed"}
+    folder = str(tmp_path / "_old" / ".kept")
+    assert write_files(made_up.files(spark, contents), folder) == 3
+    read_back = deliveries.read_folder(spark, folder)
+    assert values_of(read_back, "file_name", "raw_bytes") == sorted(contents.items())
+    with pytest.raises(FileExistsError):
+        write_files(made_up.files(spark, contents), folder)
+    with pytest.raises(Exception, match="not the name of a file"):
+        write_files(made_up.files(spark, {"../outside": b""}), str(tmp_path / "other"))
+    assert not (tmp_path / "outside").exists()
