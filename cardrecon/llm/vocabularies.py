@@ -4,12 +4,16 @@ A boundary between two tokens is *stable* if the tokens after it do not depend o
 it, nor the other way round. Only there may two encodings of overlapping chunks be spliced.
 """
 
+import base64
 import os
 from collections.abc import Callable
 from functools import cached_property, partial
 from pathlib import Path
 from typing import NamedTuple
 
+# How byte-level vocabularies split a text into words before merging. Rank files do not store it.
+_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 class Encoding(NamedTuple):
     """Where each token starts, and a test of the boundary before the token of a given number."""
@@ -87,15 +91,36 @@ class WordVocabulary:
             if token == 0 or not self._reach <= position <= len(text) - self._reach:
                 return False
             space = position - (text[position] != " ")
-            lone_space = text[space] == " " and len(text[space - 1 : space + 2].split()) == 2
-            return lone_space and words[token] != words[token - 1]
+            return _is_lone_space(text, space) and words[token] != words[token - 1]
 
         return Encoding(starts, is_stable)
 
 
-Vocabulary = PieceVocabulary | WordVocabulary
+class RankVocabulary:
+    """A `tiktoken` rank file. It has no special tokens, and never merges across words."""
+
+    def __init__(self, model: bytes):
+        import tiktoken
+
+        entries = map(bytes.split, model.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        self._encoding = tiktoken.Encoding(
+            "ranks", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens in each text."""
+        return [len(self._encoding.encode_ordinary(text)) for text in texts]
+
+    def encode(self, text: str) -> Encoding:
+        """A boundary is stable before a single space, where the pattern always starts a word."""
+        _, starts = self._encoding.decode_with_offsets(self._encoding.encode_ordinary(text))
+        return Encoding(starts, lambda token: _is_lone_space(text, starts[token]))
+
 
-_BY_SUFFIX = {".model": PieceVocabulary, ".json": WordVocabulary}
+Vocabulary = PieceVocabulary | WordVocabulary | RankVocabulary
+
+_BY_SUFFIX = {".model": PieceVocabulary, ".json": WordVocabulary, ".tiktoken": RankVocabulary}
 
 
 def vocabulary_loader(file: str) -> Callable[[], Vocabulary]:
@@ -105,5 +130,9 @@ def vocabulary_loader(file: str) -> Callable[[], Vocabulary]:
     """
     path = Path(os.environ.get("TOKENIZER_DIR", ""), file)
     if path.suffix not in _BY_SUFFIX:
-        raise ValueError(f"{file} is neither a SentencePiece .model nor a tokenizers .json file")
+        raise ValueError(f"{file} ends in none of {', '.join(_BY_SUFFIX)}")
     return partial(_BY_SUFFIX[path.suffix], path.read_bytes())
+
+
+def _is_lone_space(text: str, position: int) -> bool:
+    return text[position] == " " and len(text[position - 1 : position + 2].split()) == 2

@@ -1,8 +1,10 @@
+import base64
 import os
 import random
 
 import pytest
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from cardrecon.llm import queries
@@ -10,6 +12,8 @@ from cardrecon.llm.token_counts import with_token_counts
 from tests.llm.made_up import by_id, multiset, numbered, prose
 
 PIECES = "piece_bpe_32k.model"
+RANKS = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def whole_text_counter(file: str):
@@ -17,6 +21,11 @@ def whole_text_counter(file: str):
     if file.endswith(".model"):
         processor = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda text: len(processor.encode(text or ""))
+    if file.endswith(".tiktoken"):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        encoding = tiktoken.Encoding(file, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        return lambda text: len(encoding.encode_ordinary(text or ""))
     tokenizer = tokenizers.Tokenizer.from_file(path)
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
@@ -31,7 +40,7 @@ def hard_texts() -> list[str]:
     return [*mixed, *runs, prose(0, 2000), prose(1, 200) + "." * 900 + prose(2, 200)]
 
 
-@pytest.mark.parametrize("file", [PIECES, "byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("file", [PIECES, "byte_bpe_50k.json", "word_bpe_49k.json", *RANKS])
 def test_spliced_chunks_count_like_the_whole_text(spark, file):
     texts, count = hard_texts(), whole_text_counter(file)
     found = by_id(
@@ -40,8 +49,9 @@ def test_spliced_chunks_count_like_the_whole_text(spark, file):
     assert [found[n].n_tokens for n in range(len(texts))] == list(map(count, texts))
 
 
-def test_ordinary_text_aligns_without_widening(spark):
-    counts = with_token_counts(numbered(spark, [prose(0, 5000)]), PIECES, chunk_chars=1000)
+@pytest.mark.parametrize("file", [PIECES, RANKS[0]])
+def test_ordinary_text_aligns_without_widening(spark, file):
+    counts = with_token_counts(numbered(spark, [prose(0, 5000)]), file, chunk_chars=1000)
     assert len({name.rsplit("/", 2)[1] for name in counts.inputFiles() if "totals" in name}) == 1
 
 
