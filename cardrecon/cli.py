@@ -100,6 +100,7 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
         archive=True,
         every=options.every,
         keep_versions=options.keep_versions,
+        drop_folder=options.drop_folder,
     ).awaitTermination()
 
 

@@ -4,15 +4,21 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardrecon.functions.names import base_name
 from cardrecon.schemas import SCHEMAS
 from cardrecon.sources.deliveries import BINARY_FILE_SCHEMA, as_statement_files
+from cardrecon.sources.folders import list_files
 from cardrecon.sources.tables import locate_table
+from cardrecon.storage.files import Folder
 from cardrecon.storage.scratch import new_folder
 
 # Left to itself, Spark ignores a file that is a week older than the newest one it has seen.
 _NO_AGE_LIMIT = "36500d"
+# The files and sub-folders that Spark's file sources take to be hidden.
+_HIDDEN = r"/(\.|_[^/=]*(/|\z))"
 
 
 def table_stream(
@@ -36,8 +42,8 @@ def table_stream(
 def statement_stream(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """Statement files as they arrive below a folder.
 
-    Spark reads a path only once, and skips empty or unreadable files and names that start with `_`
-    or `.`. Those, and files corrected in place, are picked up by the daily run.
+    Spark never offers the files that are `skipped_by_streams`, and tries any other path only once.
+    Files that were unreadable or are corrected in place are picked up by the daily run.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
@@ -45,6 +51,14 @@ def statement_stream(spark: SparkSession, folder: str, files_per_batch: int = 10
     return as_statement_files(reader.option("maxFileAge", _NO_AGE_LIMIT).load(folder))
 
 
+def skipped_by_streams(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing, with `file_name`, of files that are empty or whose path Spark hides."""
+    listed = list_files(spark, folder, tolerant=True)
+    below = F.substr("file_path", F.lit(len(Folder(spark, folder).absolute_path().rstrip("/")) + 1))
+    skipped = listed.where((F.col("size_bytes") == 0) | below.rlike(_HIDDEN))
+    return skipped.withColumn("file_name", base_name("file_path"))
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,

@@ -12,10 +12,12 @@ from cardrecon.plans.load import load_statements
 from cardrecon.plans.refresh import refresh
 from cardrecon.schemas import LEDGER, REFRESH_DUE
 from cardrecon.settings import BankRules, StatementRules
+from cardrecon.sources.folders import read_files
 from cardrecon.sources.lines import of_family
-from cardrecon.storage.scratch import counted_keys
+from cardrecon.storage.scratch import counted_keys, job_scope, materialize
 from cardrecon.storage.warehouse import Transaction, Warehouse
 from cardrecon.streaming import sink
+from cardrecon.streaming.inputs import skipped_by_streams
 
 TABLE = "streamed_files"
 SCHEMA = """file_name string, family string, status string, reason string, rows_loaded bigint,
@@ -35,13 +37,17 @@ def start(
     archive: bool = False,
     every: str | None = None,
     keep_versions: int | None = None,
+    drop_folder: str | None = None,
 ) -> StreamingQuery:
     """Load each arriving statement that is not loaded yet, and log it in `streamed_files`.
 
     Whether a store is new is judged by the dimension as it was when the job first started, so a
     verdict depends neither on the order of arrival nor on restarts. Bank entries and overrides
     are read anew for each refresh. With `keep_versions`, the job frees those of its own folders
-    that so many of the last versions do without; a batch publishes two versions.
+    that so many of the last versions do without; a batch publishes up to three versions.
+
+    Name the `drop_folder` that `files` come from to have its empty and hidden files tried too,
+    which no stream offers. They are looked for at the start and after each batch.
     """
     with warehouse.transaction() as tables:
         tables.create(TABLE, SCHEMA)
@@ -53,12 +59,27 @@ def start(
         result = load_statements(tables, waiting, clock(), rules, archive, known_stores)
         tables.append(TABLE, result.summary())
 
+    def load_skipped(tables: Transaction) -> None:
+        skipped = of_family(skipped_by_streams(warehouse.spark, drop_folder))
+        if skipped.isEmpty():
+            return
+        untried = skipped.join(tables.read(TABLE).select("file_name"), "file_name", "left_anti")
+        waiting = not_yet_loaded(untried, tables.read(LEDGER))
+        if not waiting.isEmpty():
+            load(tables, materialize(read_files(waiting, tolerant=True), "skipped-files"))
+
     def after_batch() -> None:
+        if drop_folder:
+            with warehouse.transaction() as tables:
+                load_skipped(tables)
         if warehouse.snapshot().marks.get(REFRESH_DUE):
             refresh(warehouse, read_bank_entries(), read_overrides(), clock(), bank_rules)
         if keep_versions is not None:
             warehouse.free_unused(keep_versions)
 
+    if drop_folder:
+        with job_scope(warehouse.spark):
+            after_batch()
     return sink.start(of_family(files), warehouse, TABLE, load, every, after_batch)
 
 

@@ -82,3 +82,23 @@ def test_a_warehouse_is_watched_resumed_and_tidied(spark, tmp_path, capsys):
     assert any("/conciliacao_master/" in folder for folder in unused)
     assert all(folder.startswith(warehouse.root) for folder in unused)
     assert not any(path.startswith(tuple(unused)) for path in current)
+
+
+def test_watching_tries_hidden_and_empty_files_once_and_frees_what_it_replaced(spark, tmp_path):
+    warehouse, drop = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "drop"
+    (drop / "_late").mkdir(parents=True)
+    for name in ("EXTRATO_plain", ".EXTRATO_dot", "_late/EXTRATO_below"):
+        (drop / name).write_bytes(made_up.extrato(made_up.detail()))
+    (drop / "EXTRATO_empty").write_bytes(b"")
+    main(["init", warehouse.root, "--inputs", made_up.write_tables(tmp_path / "inputs")], spark)
+    for _ in range(2):
+        assert main(["watch", warehouse.root, str(drop), "--keep-versions", "1"], spark) == 0
+        assert values_of(warehouse.read("streamed_files"), "file_name", "status") == [
+            (".EXTRATO_dot", "SUCESSO"),
+            ("EXTRATO_below", "SUCESSO"),
+            ("EXTRATO_empty", "ERRO"),
+            ("EXTRATO_plain", "SUCESSO"),
+        ]
+    assert warehouse.unused_folders() == []
+    counts = {name: warehouse.read(name).count() for name in warehouse.snapshot().tables}
+    assert counts.items() >= {"transacoes": 3, "conciliacao_master": 1}.items()
