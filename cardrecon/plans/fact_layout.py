@@ -26,7 +26,8 @@ from cardrecon.storage.warehouse import Snapshot, Warehouse
 def import_history(warehouse: Warehouse, name: str, facts: DataFrame) -> None:
     """Append facts that another system stored, unchanged, in one load per month of `created_at`.
 
-    The oldest month goes first. Each is published on its own and rewrites no earlier fact.
+    The oldest month goes first. Each is published on its own and rewrites no earlier fact. An
+    import that stopped goes on after its last published month, so give it the same facts again.
     """
     dated = _with_month_and_load_day(warehouse.snapshot(), name, facts)
     dated, found = materialize_and_measure(
@@ -36,11 +37,16 @@ def import_history(warehouse: Warehouse, name: str, facts: DataFrame) -> None:
         months=F.collect_set("created_in"),
     )
     piece = _label(F.trunc("load_day", "month"), F.last_day("load_day"))
-    for month in sorted(found["months"] or []):
+    progress = f"{name}.imported_through"
+    published = warehouse.snapshot().marks.get(progress, "")
+    months = sorted(month for month in found["months"] or [] if month > published)
+    for month in months:
         rows = dated.where(F.col("created_in") == month).withColumn("piece", piece)
         with warehouse.transaction() as tables:
             tables.append(name, rows.sortWithinPartitions("piece", "file_id"), F.col("piece"))
-            tables.marks[REFRESH_DUE] = True
+            tables.marks |= {REFRESH_DUE: True, progress: month}
+            if month == months[-1]:
+                del tables.marks[progress]
 
 
 def merged(tables: Snapshot, name: str) -> DataFrame:

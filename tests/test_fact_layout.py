@@ -162,3 +162,20 @@ def test_a_stopped_compaction_harms_nothing_and_only_own_storage_is_freed(
     assert on_disk(imported) == needed
     assert values_of(imported.read(REPORTS)) == given
     assert read_table(spark, history, LEDGER).count() == 5
+
+
+def test_a_stopped_import_goes_on_and_stores_nothing_twice(spark, warehouse, history, monkeypatch):
+    facts, publish = read_table(spark, history, REPORTS), Folder.publish
+
+    def stop_at_third_month(folder, name, text):
+        if warehouse.snapshot().version == 3:
+            raise ConnectionError("stopped")
+        publish(folder, name, text)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Folder, "publish", stop_at_third_month)
+        fact_layout.import_history(warehouse, REPORTS, facts)
+    assert warehouse.read(REPORTS).count() == 3
+    fact_layout.import_history(warehouse, REPORTS, facts)
+    assert values_of(warehouse.read(REPORTS)) == values_of(facts)
+    assert warehouse.snapshot().marks == {"refresh_due": True}
