@@ -16,6 +16,9 @@ from cardrecon.llm.rows import counted
 from cardrecon.llm.spread import hot_keys, salted_join
 from cardrecon.storage.scratch import broadcast_if_few, materialize
 
+# Whether a set's size suits any of some other sets, going by the extremes of those.
+_COULD_MEET = "smallest <= largest_partner AND size <= widest"
+
 
 def settle(crowded: DataFrame, sets: DataFrame, classes: Classes, threshold: Fraction) -> None:
     """Merge all classes that have a link between two sets of one crowded region."""
@@ -36,16 +39,35 @@ def settle(crowded: DataFrame, sets: DataFrame, classes: Classes, threshold: Fra
     classes.merge(postings.selectExpr("node AS left", "centre AS right"))
     postings = classes.with_class(postings, "node", "component")
     outsiders = classes.with_class(postings, "centre", "majority").where("component != majority")
-    could_link = (
-        "one.component != other.component "
-        "AND one.size <= other.largest_partner AND other.size <= one.largest_partner"
+    outsiders, count = counted(outsiders, "outsiders")
+    if count:
+        classes.merge(pairs_across_classes(outsiders, postings))
+
+
+def pairs_across_classes(outsiders: DataFrame, postings: DataFrame) -> DataFrame:
+    """Per shingle, the pairs (`left` > `right`) from two classes whose sizes allow a link.
+
+    `outsiders` are the `postings` that are not of their shingle's `majority` class. Each first finds
+    the other classes that have its shingle, and only then their members, so the members of a group
+    of copies never meet each other. Both joins are salted.
+    """
+    rivals = postings.groupBy("shingle", F.col("component").alias("rival")).agg(
+        F.min("size").alias("smallest"), F.max("largest_partner").alias("widest")
     )
-    pairs = outsiders.alias("one").join(postings.alias("other"), "shingle").where(could_link)
-    classes.merge(
-        pairs.selectExpr(
-            "greatest(one.node, other.node) AS left", "least(one.node, other.node) AS right"
+    asking = (
+        salted_join(outsiders, rivals, "shingle", "node")
+        .where(f"(rival = majority OR rival < component) AND {_COULD_MEET}")
+        .select(
+            F.array("shingle", "rival").alias("holding"),
+            F.struct("node", "size", "largest_partner").alias("asker"),
         )
     )
+    members = postings.withColumn("holding", F.array("shingle", "component"))
+    return (
+        salted_join(members, asking, "holding", "node")
+        .where("size <= asker.largest_partner AND asker.size <= largest_partner")
+        .selectExpr("greatest(node, asker.node) AS left", "least(node, asker.node) AS right")
+    )
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -95,5 +117,4 @@ def _with_centres(prefixes: DataFrame, classes: Classes) -> DataFrame:
         .where("classes > 1")
     )
     joined = salted_join(prefixes, contested, "shingle", "node")
-    could_meet = joined.where("smallest <= largest_partner AND size <= widest")
-    return could_meet.select(*prefixes.columns, "centre")
+    return joined.where(_COULD_MEET).select(*prefixes.columns, "centre")

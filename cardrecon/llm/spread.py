@@ -41,9 +41,9 @@ def salted_join(
     how: str = "inner",
     hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `table` with one row per `key`, as an inner or left join.
+    """Join `rows` to a `table` on `key`, as an inner or left join.
 
-    The rows of a hot key are dealt into lanes by their `spread_by` column, and the table's row is
+    The rows of a hot key are dealt into lanes by their `spread_by` column, and the table's rows are
     copied to each lane. The keys are counted first, unless their `hot_keys` are passed in.
     """
     hot = hot_keys(rows.groupBy(key).count(), key) if hot is None else hot

@@ -4,6 +4,7 @@ from fractions import Fraction
 import pytest
 
 from cardrecon.llm.near_duplicates.classes import drop_near_duplicates, duplicate_classes
+from cardrecon.llm.near_duplicates.crowds import pairs_across_classes
 from cardrecon.llm.near_duplicates.links import components
 from cardrecon.llm.near_duplicates.shingles import Similarity
 from tests.llm.made_up import frame, multiset, numbered, prose
@@ -84,3 +85,18 @@ def test_a_stricter_threshold_needs_fewer_trees():
     assert (Similarity(0.8).trees, Similarity(0.85).trees) == (31, 22)
     with pytest.raises(ValueError):
         Similarity(0.2)
+
+
+def test_a_common_shingle_pairs_other_classes_once_and_no_class_with_itself(spark):
+    classes = [5] * 600 + [9] * 300 + [1, 2, 7, 12]
+    sets = [(node, of, 90 + node % 21, 88 + node % 9) for node, of in enumerate(classes)]
+    schema = "node bigint, component bigint, size bigint, largest_partner bigint"
+    postings = frame(spark, sets, schema).selectExpr("*", "77L AS shingle", "5L AS majority")
+    found = pairs_across_classes(postings.where("component != majority"), postings).collect()
+    expected = [
+        (node, other)
+        for node, of, size, largest in sets
+        for other, other_of, other_size, other_largest in sets[:node]
+        if of != other_of and size <= other_largest and other_size <= largest
+    ]
+    assert expected and sorted(map(tuple, found)) == expected
