@@ -133,9 +133,8 @@ def schedule(sources: DataFrame, slots: int) -> DataFrame:
 
 def _targets(members: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's `source_size`, `target`, and the number of `blocks` that hold it."""
-    weights = weights.groupBy(
-        F.struct("source").alias("source")
-    ).agg(F.sum("weight").alias("weight"))
+    source = F.struct("source").alias("source")
+    weights = weights.groupBy(source).agg(F.sum("weight").alias("weight"))
     sizes = members.groupBy("source").agg(F.sum("size").alias("source_size"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     sources = materialize(sizes.join(weights, "source", "left"), "mix-sources")

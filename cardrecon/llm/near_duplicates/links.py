@@ -59,9 +59,8 @@ class Classes:
     def _is_similar(self, differences: Column) -> Column:
         """Jaccard similarity against the threshold, from the number of unshared shingles."""
         needed, out_of = self._threshold.as_integer_ratio()
-        return differences * (out_of + needed) <= F.expr(
-            "left_size + right_size"
-        ) * (out_of - needed)
+        both_sizes = F.expr("left_size + right_size")
+        return differences * (out_of + needed) <= both_sizes * (out_of - needed)
 
     @staticmethod
     def _with_sets(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:

@@ -59,10 +59,10 @@ class PieceVocabulary:
             for start in reversed(range(reach))
             for end in range(reach + 1, start + reach + 1)
         )
+        if not self._pieces.isdisjoint(across):
+            return False
         # The proof holds only where the model's normaliser leaves the characters as they are.
-        return self._pieces.isdisjoint(
-            across
-        ) and self._processor.normalize(around).endswith(marked)
+        return self._processor.normalize(around).endswith(marked)
 
 
 class WordVocabulary:
