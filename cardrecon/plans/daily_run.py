@@ -15,9 +15,9 @@ from cardrecon.operators.ledger import LOADED
 from cardrecon.plans.load import LoadResult, load_statements
 from cardrecon.plans.maintenance import discard_leftovers
 from cardrecon.plans.refresh import refresh
-from cardrecon.schemas import ARCHIVE, LEDGER, REFRESH_DUE
+from cardrecon.schemas import ARCHIVE, LEDGER, REFRESH_DUE, WITHDRAWN
 from cardrecon.settings import BankRules, StatementRules
-from cardrecon.sources.deliveries import ARCHIVED, REMOTE, StatementSource
+from cardrecon.sources.deliveries import ARCHIVED, REMOTE, StatementSource, without_archived_copies
 from cardrecon.storage.scratch import broadcast_if_few, materialize_and_measure
 from cardrecon.storage.warehouse import Snapshot, Warehouse
 
@@ -144,7 +144,12 @@ def load_waiting(
 
 
 def work_list(tables: Snapshot, source: StatementSource) -> WorkList:
-    """Compare the source and the warehouse's own archive with the ledger."""
+    """Compare the source and the warehouse's own archive with the ledger.
+
+    The source's archived copies of withdrawn files are passed over, since they hold the old facts.
+    """
+    if WITHDRAWN in tables.tables and tables.has_data(WITHDRAWN):
+        source = without_archived_copies(source, tables.read(WITHDRAWN))
     own_listing = tables.read(ARCHIVE).select(
         F.col("file_name").alias("file_path"),
         F.lit(ARCHIVED).alias("folder"),

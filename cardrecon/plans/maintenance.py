@@ -18,6 +18,7 @@ from cardrecon.schemas import (
     REFRESH_DUE,
     STAR_TABLES,
     WAREHOUSE_SCHEMAS,
+    WITHDRAWN,
 )
 from cardrecon.session import side_by_side
 from cardrecon.sources.deliveries import StatementSource
@@ -105,15 +106,19 @@ def delete_files(
     """Withdraw files: remove their ledger rows and the facts that point at those rows.
 
     Unregistered names change nothing, and dimensions stay. The next run loads the files again
-    unless they are also taken `from_archive` and have left the drop folder. Returns `file_name`
-    and `file_id` of the files that were removed.
+    unless they are also taken `from_archive` and have left the drop folder. An outside archive is
+    never changed, so its copies are noted as withdrawn instead. Returns `file_name` and `file_id`
+    of the files that were removed.
     """
     keys, days = fact_layout.registered(tables, file_names)
     doomed = [(name, keys.select("file_id"), days.covers) for name in FACT_TABLES]
     doomed.append((LEDGER, keys.select(F.col("file_id").alias("id"))))
+    changes = [partial(tables.delete, *each) for each in doomed]
     if from_archive:
-        doomed.append((ARCHIVE, keys.select("file_name")))
-    side_by_side(tables.spark, [partial(tables.delete, *each) for each in doomed])
+        tables.create(WITHDRAWN, WAREHOUSE_SCHEMAS[WITHDRAWN])
+        changes.append(partial(tables.delete, ARCHIVE, keys.select("file_name")))
+        changes.append(partial(tables.append, WITHDRAWN, keys.select("file_name")))
+    side_by_side(tables.spark, changes)
     tables.marks[REFRESH_DUE] = True
     return keys
 

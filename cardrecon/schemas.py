@@ -5,6 +5,8 @@ REPORTS = "transacoes"
 DEPOSITS = "deposito_diario"
 MASTER = "conciliacao_master"
 ARCHIVE = "statement_archive"
+# The files that were taken from the archive. Their copies in an outside archive no longer count.
+WITHDRAWN = "withdrawn_copies"
 # What the master adds up to per day. Unlike the deposits, it has no day that was emptied since.
 SETTLED_DAYS = "settled_days"
 
@@ -92,6 +94,7 @@ WAREHOUSE_SCHEMAS = {
         data_prevista_pagamento date, deposito_diario_id string, remessa_bb date,
         linked_deposit_date date, has_reports boolean, {_AUDIT}""",
     ARCHIVE: "file_name string, arrived_at timestamp_ntz, raw_bytes binary, size_bytes bigint",
+    WITHDRAWN: "file_name string",
 }
 
 INPUT_SCHEMAS = {

@@ -1,5 +1,6 @@
 """Where statements come from: tables of downloaded files, or folders that Spark can read."""
 
+import copy
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -62,6 +63,14 @@ class FolderSource:
         return read_files(chosen, tolerant=True).drop("file_path")
 
 
+def without_archived_copies(source: StatementSource, file_names: DataFrame) -> StatementSource:
+    """The source as if its archive lacked the named files. Their copies in the drop folder stay."""
+    is_named = (F.col("folder") == ARCHIVED) & (base_name("file_path") == F.col("file_name"))
+    narrowed = copy.copy(source)
+    narrowed.listing = source.listing.join(file_names, is_named, "left_anti")
+    return narrowed
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder, named by its base name, with its `file_path` and bytes."""
     return read_files(list_files(spark, folder))

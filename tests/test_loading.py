@@ -13,7 +13,7 @@ from cardrecon.plans import daily_run, load, maintenance
 from cardrecon.queries import loading, statements
 from cardrecon.queries.catalog import sql_for
 from cardrecon.schemas import ARCHIVE, FACT_TABLES, LEDGER, MASTER, REPORTS, STAR_TABLES
-from cardrecon.sources.deliveries import TableSource
+from cardrecon.sources.deliveries import FolderSource, TableSource
 from cardrecon.sources.tables import table_path
 from cardrecon.storage import scratch
 from cardrecon.storage import warehouse as storage
@@ -372,3 +372,24 @@ def test_a_name_that_is_registered_twice_does_not_double_its_facts(spark, wareho
         load.load_statements(tables, files, RUN_AT)
     assert values_of(warehouse.read(REPORTS), "file_id", "line_no") == [("b", 1), ("b", 2)]
     assert values_of(warehouse.read(LEDGER), "id", "status_processamento") == [("b", "SUCESSO")]
+
+
+def test_an_outside_archive_does_not_bring_withdrawn_facts_back(spark, warehouse, tmp_path):
+    drop, archive = tmp_path / "drop", tmp_path / "archive"
+    for folder, net in {archive: "11.00", drop: "22.00"}.items():
+        folder.mkdir()
+        for name in ("EXTRATO_corrected", "EXTRATO_other"):
+            (folder / name).write_bytes(made_up.extrato(detail(valor_liquido_venda=net)))
+    original = (archive / "EXTRATO_corrected").read_bytes()
+    with warehouse.transaction() as tables:
+        load.load_statements(tables, made_up.files(spark, {"EXTRATO_corrected": original}), RUN_AT)
+    with warehouse.transaction() as tables:
+        load.reload_files(tables, made_up.files(spark, {"EXTRATO_corrected": b""}), RUN_AT)
+
+    source = FolderSource(spark, str(drop), str(archive))
+    report = daily_run.load_waiting(warehouse, source, NEXT_DAY)
+    stored = values_of(warehouse.read(REPORTS), "file_name", "valor_liquido_venda")
+    assert stored == [("EXTRATO_corrected", 22), ("EXTRATO_other", 11)]
+    origins = values_of(report.files(), "file_name", "fetched_from")
+    assert origins == [("EXTRATO_corrected", "remote"), ("EXTRATO_other", "archive")]
+    assert (archive / "EXTRATO_corrected").read_bytes() == original
