@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrecon.llm import web_pages
 from cardrecon.llm.characters import DIGIT, SYMBOL, UPPER, code_points, kinds_of
 from cardrecon.llm.rows import batch_udf, bounded_sample, row_key, text_of
 from cardrecon.llm.site_priors import with_site_priors
@@ -102,6 +103,20 @@ def score(docs: DataFrame, model: QualityModel, site: Sequence[Column]) -> DataF
     )
 
 
+def score_pages(pages: DataFrame, model: QualityModel) -> DataFrame:
+    """`score` web pages (`page_id`, `url`, `html`) by their prose, their host and their path.
+
+    The path's level is its first folder. A page at the top has only its host's prior, and one with
+    a null or malformed address the corpus's. A page with null `html` or no prose scores 0.
+    """
+    # The gaps that tags leave behind would count as very long words and empty lines.
+    in_lines = F.regexp_replace(web_pages.prose(F.col("html")), r"[^\S\n]+", " ")
+    text = F.btrim(F.regexp_replace(in_lines, r" ?\n\s*", "\n"), F.lit(" \n"))
+    docs = pages.select(F.col("page_id").alias("doc_id"), "url", text.alias("text"))
+    site = [web_pages.host(F.col("url")), web_pages.section(F.col("url"))]
+    return score(docs, model, site).drop("row_key").withColumnRenamed("doc_id", "page_id")
+
+
 def text_statistics(text: str) -> np.ndarray | None:
     """Measures of length, repetition and noise over the whole text, whatever its language."""
     words = text.split()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cardrecon.llm import quality, queries
 from cardrecon.llm.site_priors import with_site_priors
-from tests.llm.made_up import ODD_ROWS, by_id, frame
+from tests.llm.made_up import ODD_ROWS, by_id, frame, numbered, prose
 
 SITE = "source", "lang"
 VOTER = "row_key int, site array<string>, votes array<double>"
@@ -60,6 +60,30 @@ def test_sparse_sites_inherit_and_large_ones_earn_their_prior(spark):
     assert farm < 0.1 and ads < 0.15 < tiny < nowhere < 0.9 < docs
 
 
+def test_equal_pages_are_judged_by_their_host_and_path(spark):
+    texts = [prose(n, 80) if n % 2 else " ".join(["BUY", str(n)] * 40) for n in range(120)]
+    labels = frame(spark, [(n, n % 2) for n in range(120)], "doc_id bigint, quality int")
+    model = quality.fit(numbered(spark, texts), labels)
+
+    # The addresses are made up. Junk fills the first and third place, and prose the other two.
+    places = ["mixed.example/ads", "mixed.example/docs", "farm.example/a", "fine.example/a"]
+    pages = [(n, f"https://{places[n % 4]}/{n}", f"<p>{text}</p>") for n, text in enumerate(texts)]
+    first, second = prose("asked", 40), " ".join(["BUY", "7"] * 20)
+    html = f"<nav>Home</nav>\n\n  <p><b>{first}</b></p>\n\t<p>{second}</p>\n"
+    asked = [*places[:2], "farm.example/new", "fine.example/new"]
+    pages += [(200 + n, f"https://{place}/x", html) for n, place in enumerate(asked)]
+    pages += [(300, None, html), (301, "no address", None), (302, None, "<br>")]
+    pages = frame(spark, pages, "page_id bigint, url string, html string")
+    found = by_id(quality.score_pages(pages.withColumn("text", F.lit(0)), model), "page_id")
+
+    ads, docs, farm, fine, nowhere = (found[n] for n in (200, 201, 202, 203, 300))
+    assert max(ads.quality, farm.quality) < nowhere.quality < min(docs.quality, fine.quality)
+    log_odds = model.evidence(f"{first}\n{second}") + model.training_log_odds
+    assert ads.text_score == fine.text_score == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-6)
+    assert found[301].quality == found[302].quality == 0
+    assert quality.score_pages(pages.limit(0), model).collect() == []
+
+
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     labels = frame(
         spark, [(1, 1), (1, 1), (3, 0), (6, 0), (7, None), (None, 1)], "doc_id int, quality int"
