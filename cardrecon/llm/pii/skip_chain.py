@@ -8,10 +8,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cardrecon.llm.pii.token_graph import ABSENT, CHAIN, SKIP, Edges, TokenGraph
+from cardrecon.llm.pii.token_graph import ABSENT, CHAIN, CUES, SKIP, Edges, TokenGraph
 
-# Enough to carry the evidence of a first mention to the thousandth.
-_SWEEPS = 10
+# A message has settled once it would change by less than this share.
+_TOLERANCE = 1e-4
+# Messages that still move after so many sweeps take half steps, so that loops stop swinging.
+_UNDAMPED_SWEEPS = 20
+_SPARE_SWEEPS = 10_000
 _TRAINING_STEPS = 150
 _LEARNING_RATE = 0.5
 _RIDGE = 0.02
@@ -30,18 +33,29 @@ class SkipChain(NamedTuple):
     pairs: np.ndarray
 
     def labels(self, graph: TokenGraph) -> np.ndarray:
-        """Each node's most probable label."""
-        messages = _Messages(graph.edges, self.weights.shape[1])
-        places = np.searchsorted(self.features, graph.features, side="right") - 1
-        places *= self.features[places] == graph.features
+        """Each node's most probable label, once all messages have settled."""
+        places = _without_repeated_cues(self._places(graph.features), graph)
         scores = sum(self.weights.take(row, axis=0) for row in places)
-        return messages.propagate(scores, self.pairs, _SWEEPS).argmax(axis=1)
+        messages = _Messages(graph.edges, self.weights.shape[1])
+        return messages.propagate(scores, self.pairs).argmax(axis=1)
+
+    def _places(self, features: np.ndarray) -> np.ndarray:
+        """Each feature's row of `weights`. Most have none, which their top bits give away."""
+        is_taken = np.zeros(1 << 18, bool)
+        is_taken[self.features[1:] >> 46] = True
+        likely = np.flatnonzero(is_taken.take((features >> 46).view(np.int64)))
+        hashes = features.take(likely)
+        nearest = np.searchsorted(self.features, hashes, side="right") - 1
+        places = np.zeros(features.shape, np.intp)
+        places.put(likely, nearest * (self.features[nearest] == hashes))
+        return places
 
 
 def train(graph: TokenGraph, truth: np.ndarray, labels: int) -> SkipChain:
     """Maximise the penalised likelihood of the true labels with Adam."""
     used, features = np.unique(np.append(np.uint64(ABSENT), graph.features), return_inverse=True)
-    features = features[1:].reshape(graph.features.shape)
+    features = _without_repeated_cues(features[1:].reshape(graph.features.shape), graph)
+    cues = np.unique(features[CUES])
     wanted = np.eye(labels)[truth]
     wanted_pairs = np.zeros((len((CHAIN, SKIP)), labels, labels))
     for kind, earlier, later in graph.edges:
@@ -66,6 +80,8 @@ def train(graph: TokenGraph, truth: np.ndarray, labels: int) -> SkipChain:
         pull = _LASSO * rates[: len(used)]
         weights -= np.clip(weights, -pull, pull)
         weights[used == ABSENT] = 0
+        # Cues only speak for an entity, so that no number of bare mentions outvotes a cued one.
+        weights[cues] = np.maximum(weights.take(cues, axis=0), 0) * (np.arange(labels) > 0)
         # Skip edges only penalise disagreement, so that no label gains from a token's frequency.
         np.fill_diagonal(pairs[SKIP], 0)
 
@@ -73,6 +89,25 @@ def train(graph: TokenGraph, truth: np.ndarray, labels: int) -> SkipChain:
     return SkipChain(used[matters], weights[matters], pairs.copy())
 
 
+def _without_repeated_cues(places: np.ndarray, graph: TokenGraph) -> np.ndarray:
+    """Blank each cue that an earlier mention of the token has, so that weak ones never add up."""
+    for row in places[CUES]:
+        cued = np.flatnonzero(row)
+        _, firsts = np.unique(row[cued] * len(row) + graph.first_mention[cued], return_index=True)
+        row[np.delete(cued, firsts)] = 0
+    return places
+
+
+class _Way(NamedTuple):
+    """Some edges in one direction, with the messages `sent` along it and `received` against it."""
+
+    sources: np.ndarray
+    targets: np.ndarray
+    potential: np.ndarray
+    sent: np.ndarray
+    received: np.ndarray
+
+
 class _Messages:
     """The sum-product messages along every edge, in both directions."""
 
@@ -81,17 +116,32 @@ class _Messages:
         self._forward = [np.ones((len(some.later), labels)) for some in edges]
         self._backward = [np.ones((len(some.later), labels)) for some in edges]
 
-    def propagate(self, scores: np.ndarray, pairs: np.ndarray, sweeps: int) -> np.ndarray:
-        """Update all messages `sweeps` times, and return each node's probability per label."""
-        beliefs, potentials = np.exp(scores, dtype=float), np.exp(pairs)
+    def propagate(
+        self, scores: np.ndarray, pairs: np.ndarray, sweeps: int | None = None
+    ) -> np.ndarray:
+        """Each node's probability per label when no message moves any more, or after `sweeps`.
+
+        Only nodes with news send again, so a text's result does not depend on the other texts.
+        """
+        beliefs = np.exp(scores, dtype=float)
         for (_, earlier, later), forward, backward in self._by_edges():
             beliefs[later] *= forward
             beliefs[earlier] *= backward
-        for _ in range(sweeps):
-            for (kind, earlier, later), forward, backward in self._by_edges():
-                _send(beliefs, earlier, later, potentials[kind], forward, backward)
-                _send(beliefs, later, earlier, potentials[kind].T, backward, forward)
-        return _normalised(beliefs)
+        schedule = self._schedule(np.exp(pairs))
+        turn, changed_at = 0, np.zeros(len(scores), np.int64)
+        for sweep in range(1, len(scores) + _SPARE_SWEEPS):
+            is_damped = sweep > _UNDAMPED_SWEEPS
+            for way in schedule:
+                turn += 1
+                due = np.flatnonzero(changed_at.take(way.sources) >= turn - len(schedule))
+                if len(due):
+                    moved = _send(beliefs, way, due, is_damped)
+                    changed_at[way.targets[moved]] = turn
+                    if is_damped:
+                        changed_at[way.sources[moved]] = turn
+            if sweep == sweeps or changed_at.max(initial=0) <= turn - len(schedule):
+                return _normalised(beliefs)
+        raise ArithmeticError("the random field's beliefs did not settle")
 
     def expected_pairs(self, beliefs: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """How many edges of each kind the model expects to have each two labels."""
@@ -102,22 +152,33 @@ class _Messages:
             expected[kind] += potentials[kind] * ((one / total).T @ other)
         return expected
 
+    def _schedule(self, potentials: np.ndarray) -> list[_Way]:
+        """One sweep: up the mention trees level by level, along the chains, and down again."""
+        up, down = [], []
+        for (kind, earlier, later), forward, backward in self._by_edges():
+            up.append(_Way(later, earlier, potentials[kind].T, backward, forward))
+            down.append(_Way(earlier, later, potentials[kind], forward, backward))
+        return up[::-1] + down
+
     def _by_edges(self) -> zip:
         return zip(self._edges, self._forward, self._backward)
 
 
-def _send(
-    beliefs: np.ndarray,
-    sources: np.ndarray,
-    targets: np.ndarray,
-    potential: np.ndarray,
-    sent: np.ndarray,
-    received: np.ndarray,
-) -> None:
-    """Tell each target what its source believes, leaving out what the source heard from it."""
-    message = _normalised((beliefs.take(sources, axis=0) / received) @ potential)
-    beliefs[targets] = beliefs.take(targets, axis=0) * (message / sent)
-    sent[:] = message
+def _send(beliefs: np.ndarray, way: _Way, due: np.ndarray, is_damped: bool) -> np.ndarray:
+    """Tell each target what its source believes, leaving out what the source heard from it.
+
+    Returns those of the `due` edges whose message has moved.
+    """
+    own = beliefs.take(way.sources[due], axis=0) / way.received.take(due, axis=0)
+    message = _normalised(own @ way.potential)
+    change = message / way.sent.take(due, axis=0)
+    moves = np.flatnonzero(np.abs(change - 1) @ np.ones(change.shape[1]) > _TOLERANCE)
+    moved, change = due[moves], change.take(moves, axis=0)
+    if is_damped:
+        change = (1 + change) / 2
+    for values, rows in ((beliefs, way.targets[moved]), (way.sent, moved)):
+        values[rows] = values.take(rows, axis=0) * change
+    return moved
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:

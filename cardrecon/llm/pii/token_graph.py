@@ -31,6 +31,8 @@ from cardrecon.llm.pii.patterns import KINDS, Span
 CHAIN, SKIP = 0, 1
 # Stands in for a feature that a node lacks. Its weights are always zero.
 ABSENT = 0
+# The rows of features that tell of a mention's context. Those before them tell of a token's looks.
+CUES = slice(5, None)
 
 # Stands between texts, so that the first token of each has the same two words before it.
 _BORDER = "\nborder border\n"
@@ -51,7 +53,10 @@ class Edges(NamedTuple):
 
 
 class TokenGraph:
-    """The graph of several texts at once. No edge or feature reaches from one text to another."""
+    """The graph of several texts at once. No edge or feature reaches from one text to another.
+
+    `edges` has the chain, and then the levels of the mention trees from the roots down.
+    """
 
     def __init__(self, texts: Sequence[str], matches: Sequence[Sequence[Span]]):
         points = code_points(_BORDER + _BORDER.join(texts) + _BORDER)
@@ -84,11 +89,16 @@ class TokenGraph:
         self.edges = [Edges(CHAIN, chained - 1, chained)]
         mentions, rank = _ranked(np.flatnonzero(is_linked), word, self._text_no)
         parents = np.arange(len(rank)) - rank + (rank - 1) // 2
-        for is_child in (rank % 2 == 1, (rank % 2 == 0) & (rank > 0)):
-            self.edges.append(Edges(SKIP, mentions[parents[is_child]], mentions[is_child]))
-
-        is_first = np.ones(len(token), bool)
-        is_first[mentions] = rank == 0
+        depth = np.frexp(rank + 1)[1] - 1
+        for level in range(1, depth.max(initial=0) + 1):
+            of_level = np.flatnonzero(depth == level)
+            for side in (1, 0):
+                children = of_level[rank[of_level] % 2 == side]
+                self.edges.append(Edges(SKIP, mentions[parents[children]], mentions[children]))
+
+        self.first_mention = np.arange(len(token))
+        self.first_mention[mentions] = mentions[np.arange(len(rank)) - rank]
+        is_first = self.first_mention == np.arange(len(token))
         self.features = _hashed(
             (is_first, [word]),
             (is_first, [shape]),

@@ -92,6 +92,13 @@ def test_one_cue_labels_distant_mentions_through_skip_edges(spark, model):
     assert finds(spark, model, texts) == expected
 
 
+@pytest.mark.parametrize("mentions, cued", [(1000, 999), (5000, 0), (5000, 4999)])
+def test_one_cue_reaches_any_number_of_mentions(spark, model, mentions, cued):
+    text = " ".join(f"{prose(n, 3)} {'Dr. ' * (n == cued)}Quorvell" for n in range(mentions))
+    found = finds(spark, model, [text, text.replace("Dr. ", "")])
+    assert found == [[("name", "Quorvell")] * mentions, []]
+
+
 def test_held_out_entities_are_found(spark, model, sample_docs):
     carriers = sample_docs.where("doc_id >= 700 AND NOT text RLIKE '[0-9]'").collect()
     examples = [planted_example(doc.text) for doc in carriers]
