@@ -2,7 +2,8 @@
 
 Every value is invented. An entity is introduced once with a cue, such as a title, and may recur
 without one. Places, years and checksums of the same shapes recur in the same way but are never
-cued, so only the skip edges can tell a bare name from them.
+cued, so only the skip edges can tell a bare name from them. Some entities are in lower case or
+in scripts without case, and some cues are followed by an ordinary word instead.
 """
 
 import random
@@ -27,6 +28,17 @@ _CUES = {
         'password = "{}"|password: {}|Bearer {}|Passwort: {}|mot de passe : {}|contraseña: {}'
     ),
 }
+# Chinese, Arabic and Hebrew: what introduces a name, its letters, and the lengths of its words.
+_CASELESS_NAMES = (
+    ("我叫{}，|我的名字是{}。|姓名：{}", [*map(chr, range(0x4E00, 0x9FA6))], ([2], [3])),
+    ("اسمي {}|السيد {}|السيدة {}", "ابتجحخدرزسشصطعفقكلمنهوي", ([4], [5], [4, 5])),
+    ("שמי {}|מר {}|גברת {}", "אבגדהוזחטיכלמנסעפצקרשת", ([3], [5], [4, 5])),
+)
+_EVERYDAY_CUE_WORDS = "dear name key secret token password bearer phone passport".split()
+_FUNCTION_WORDS = (
+    "the and that for with not this from was our your of to in is on or it as by "
+    "der die das und mit von ist les des une est pour qui de la le et en los las que por con"
+).split()
 _SYLLABLES = "al an ber da el fer ga hu in jo ka li ma nes ol pe ra ric sa son ta vi wen".split()
 _NUMBER_FORMS = (
     "###-####", "###-###-####", "###-##-####", "#### ######", "#########", "XX########"
@@ -42,7 +54,7 @@ def planted_example(carrier: str) -> tuple[str, list[Span]]:
     """The text with entities and look-alikes between its words, and the spans of the entities."""
     chance = random.Random(carrier)
     pieces = [[(word, None)] for word in carrier.split(" ")]
-    for mention in _mentions(chance):
+    for mention in (*_mentions(chance), *_idle_cues(carrier, chance)):
         pieces.insert(chance.randint(0, len(pieces)), mention)
     text, spans = "", []
     for piece in pieces:
@@ -55,10 +67,9 @@ def planted_example(carrier: str) -> tuple[str, list[Span]]:
 
 
 def _mentions(chance: random.Random) -> Iterator[list[tuple[str, str | None]]]:
-    for kind in ("name", *_CUES):
-        entity, look_alike = _value(kind, chance), _value(kind, chance)
-        before, after = chance.choice(_CUES[kind].split("|")).split("{}")
-        if kind == "name" and chance.random() < 0.15:
+    for kind, cues, entity, look_alike in _entities(chance):
+        before, after = chance.choice(cues.split("|")).split("{}")
+        if kind == "name" and entity.isascii() and chance.random() < 0.15:
             yield [(entity.lower().replace(" ", "."), kind), ("@example.org", None)]
         elif kind == "number" and entity[0].isdigit() and chance.random() < 0.25:
             yield [(f"+{chance.randint(10, 99)} {entity}", kind), (",", None)]
@@ -67,6 +78,7 @@ def _mentions(chance: random.Random) -> Iterator[list[tuple[str, str | None]]]:
         for value, label, least in ((entity, kind, 0), (look_alike, None, 1)):
             for _ in range(least + chance.choice((0, 1, 1, 2, 3, 6))):
                 said = chance.choice([value, *value.split()]) if kind == "name" else value
+                said = said.lower() if chance.random() < 0.15 else said
                 opening, closing = chance.choice(
                     ("", "", "", "so. ")
                 ), chance.choice(("", "", ",", "."))
@@ -74,6 +86,28 @@ def _mentions(chance: random.Random) -> Iterator[list[tuple[str, str | None]]]:
     yield [(str(chance.randint(1, 2100)), None)]
 
 
+def _entities(chance: random.Random) -> Iterator[tuple[str, str, str, str]]:
+    """Each entity's kind, its possible cues, its value, and another value of the same looks."""
+    for kind in ("name", *_CUES):
+        yield kind, _CUES[kind], _value(kind, chance), _value(kind, chance)
+    for kind, joint in (("name", " "), ("secret", "")):
+        values = [_value("name", chance).lower().replace(" ", joint) for _ in range(2)]
+        yield kind, _CUES[kind], *values
+    cues, letters, forms = chance.choice(_CASELESS_NAMES)
+    values = [
+        " ".join("".join(chance.choices(letters, k=length)) for length in chance.choice(forms))
+        for _ in range(2)
+    ]
+    yield "name", chance.choice((cues, cues, _CUES["name"])), *values
+
+
+def _idle_cues(carrier: str, chance: random.Random) -> Iterator[list[tuple[str, None]]]:
+    """Cues that introduce nothing, as in "key finding" or "signed by the"."""
+    if words := [word for word in carrier.split() if word.isalpha() and word == word.lower()]:
+        yield [(f"{chance.choice(_EVERYDAY_CUE_WORDS)} {chance.choice(words)}", None)]
+    yield [(chance.choice(_CUES["name"].split("|")).format(chance.choice(_FUNCTION_WORDS)), None)]
+
+
 def _value(kind: str, chance: random.Random) -> str:
     if kind == "name":
         words = ["".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4))) for _ in range(2)]

@@ -53,9 +53,14 @@ class SkipChain(NamedTuple):
 
 def train(graph: TokenGraph, truth: np.ndarray, labels: int) -> SkipChain:
     """Maximise the penalised likelihood of the true labels with Adam."""
-    used, features = np.unique(np.append(np.uint64(ABSENT), graph.features), return_inverse=True)
+    # A context that no entity has would keep its weight of zero, and nearly all are such.
+    hashes = graph.features.copy()
+    for row in hashes[CUES]:
+        row[~np.isin(row, row[truth != 0])] = ABSENT
+    used, features = np.unique(np.append(np.uint64(ABSENT), hashes), return_inverse=True)
     features = _without_repeated_cues(features[1:].reshape(graph.features.shape), graph)
     cues = np.unique(features[CUES])
+    nodes, present = np.nonzero(features)[1], features[features != 0]
     wanted = np.eye(labels)[truth]
     wanted_pairs = np.zeros((len((CHAIN, SKIP)), labels, labels))
     for kind, earlier, later in graph.edges:
@@ -68,8 +73,8 @@ def train(graph: TokenGraph, truth: np.ndarray, labels: int) -> SkipChain:
     messages = _Messages(graph.edges, labels)
     for step in range(1, _TRAINING_STEPS + 1):
         beliefs = messages.propagate(sum(weights.take(row, axis=0) for row in features), pairs, 2)
-        surprise = np.tile((wanted - beliefs).T, len(features))
-        by_feature = np.array([np.bincount(features.ravel(), row, len(used)) for row in surprise]).T
+        surprise = (wanted - beliefs).T.copy()
+        by_feature = np.array([np.bincount(present, row[nodes], len(used)) for row in surprise]).T
         by_pair = wanted_pairs - messages.expected_pairs(beliefs, pairs)
         slope = np.vstack([by_feature, *by_pair]) - _RIDGE * parameters
         mean += 0.2 * (slope - mean)
@@ -85,6 +90,8 @@ def train(graph: TokenGraph, truth: np.ndarray, labels: int) -> SkipChain:
         # Skip edges only penalise disagreement, so that no label gains from a token's frequency.
         np.fill_diagonal(pairs[SKIP], 0)
 
+    # With rows that sum to one, bare mentions favour no label, even by the thousand.
+    pairs[SKIP] -= np.log(np.exp(pairs[SKIP]).sum(axis=1, keepdims=True))
     matters = weights.any(axis=1) | (used == ABSENT)
     return SkipChain(used[matters], weights[matters], pairs.copy())
 
@@ -125,8 +132,8 @@ class _Messages:
         """
         beliefs = np.exp(scores, dtype=float)
         for (_, earlier, later), forward, backward in self._by_edges():
-            beliefs[later] *= forward
-            beliefs[earlier] *= backward
+            _multiply_rows(beliefs, later, forward)
+            _multiply_rows(beliefs, earlier, backward)
         schedule = self._schedule(np.exp(pairs))
         turn, changed_at = 0, np.zeros(len(scores), np.int64)
         for sweep in range(1, len(scores) + _SPARE_SWEEPS):
@@ -176,10 +183,16 @@ def _send(beliefs: np.ndarray, way: _Way, due: np.ndarray, is_damped: bool) -> n
     moved, change = due[moves], change.take(moves, axis=0)
     if is_damped:
         change = (1 + change) / 2
-    for values, rows in ((beliefs, way.targets[moved]), (way.sent, moved)):
-        values[rows] = values.take(rows, axis=0) * change
+    _multiply_rows(beliefs, way.targets[moved], change)
+    _multiply_rows(way.sent, moved, change)
     return moved
 
 
+def _multiply_rows(values: np.ndarray, rows: np.ndarray, factors: np.ndarray) -> None:
+    """`values[rows] *= factors`, but several times faster, by storing each row as one item."""
+    whole_row = np.dtype((np.void, values.shape[1] * values.itemsize))
+    values.view(whole_row).put(rows, (values.take(rows, axis=0) * factors).view(whole_row))
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / (rows @ np.ones((rows.shape[1],) * 2))

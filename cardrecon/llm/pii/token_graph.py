@@ -1,13 +1,13 @@
 """The graph of a skip-chain random field over some texts: its nodes, features and edges.
 
-A token is a run of letters and digits. One that is all in lower case and in no pattern match is
-never personal data by itself: it is context for the others, which are the nodes. *Chain* edges join
-nodes that follow each other. *Skip* edges join the mentions of one token anywhere in a text,
-whatever their case or accents. The mentions form a balanced binary tree, so that evidence crosses
-any number of them in a few steps, with one edge per mention.
+A token is a run of letters and digits, or one Chinese character, since no spaces part those. Every
+token is a node. *Chain* edges join nodes that follow each other. *Skip* edges join the mentions of
+one token anywhere in a text, whatever their case or accents. The mentions form a balanced binary
+tree, so that evidence crosses any number of them in a few steps, with one edge per mention.
 
 Mere repetition must not pile up as evidence. So a token's looks count only at its first mention,
-and two tokens are chained only where they first follow each other.
+and two tokens are chained only where they first follow each other. Words without capitals or digits
+stand beside nearly every mention, so a pair with one is chained only where both tokens are new.
 """
 
 import unicodedata
@@ -34,8 +34,11 @@ ABSENT = 0
 # The rows of features that tell of a mention's context. Those before them tell of a token's looks.
 CUES = slice(5, None)
 
-# Stands between texts, so that the first token of each has the same two words before it.
-_BORDER = "\nborder border\n"
+# Stands between texts, so that the first token of each has the same four words before it.
+_BORDER = "\nborder border border border\n"
+# Further kinds of letter, beside the bits of `characters`.
+_CASELESS, _IDEOGRAPH = 32, 64
+_IDEOGRAPH_BLOCKS = ((0x3400, 0x4DC0), (0x4E00, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000))
 _SHORTEST_LINKED = 3
 _LENGTH_CLASSES = (2, 3, 4, 5, 7, 10, 16, 24)
 _LATIN = [chr(point) for point in range(0x250)]
@@ -44,6 +47,19 @@ _TO_UNACCENTED = np.array(
 )
 
 
+def _token_kinds() -> np.ndarray:
+    """Each code point's kind, or 0 if it is no part of a token. The last stands for the rest."""
+    kinds = kinds_of(np.arange(_IDEOGRAPH_BLOCKS[-1][1] + 1)) & (LOWER | UPPER | DIGIT)
+    letters = np.flatnonzero(kinds == LOWER).tolist()
+    kinds[[point for point in letters if unicodedata.category(chr(point)) == "Lo"]] |= _CASELESS
+    for first, beyond in _IDEOGRAPH_BLOCKS:
+        kinds[first:beyond] = _IDEOGRAPH
+    return kinds
+
+
+_TOKEN_KINDS = _token_kinds()
+
+
 class Edges(NamedTuple):
     """Edges that share the potential of one `kind`. No node is twice at the same end."""
 
@@ -59,34 +75,29 @@ class TokenGraph:
     """
 
     def __init__(self, texts: Sequence[str], matches: Sequence[Sequence[Span]]):
-        points = code_points(_BORDER + _BORDER.join(texts) + _BORDER)
+        points = code_points(_BORDER.join(["", *texts, ""]))
         self._origins = np.cumsum([len(_BORDER)] + [len(text) + len(_BORDER) for text in texts])
-        kinds = kinds_of(points) & (LOWER | UPPER | DIGIT)
-        bounds = np.flatnonzero(np.diff(kinds != 0)) + 1
-        starts, ends = bounds[::2], bounds[1::2]
+        kinds = _TOKEN_KINDS.take(points, mode="clip")
+        bounds = np.flatnonzero(np.diff(kinds != 0) | ((kinds[:-1] | kinds[1:]) >= _IDEOGRAPH)) + 1
+        starts, ends = bounds[kinds[bounds] != 0], bounds[kinds[bounds - 1] != 0]
         mixture = np.bitwise_or.reduceat(kinds, starts)
-        matched = self._covering(starts, ends, matches, KINDS)
-        token = np.flatnonzero((mixture != LOWER) | (matched != 0))
-        self._starts, self._ends, self._matched = starts[token], ends[token], matched[token]
-        self._text_no = np.searchsorted(self._origins, self._starts, side="right") - 1
+        next_text = np.searchsorted(self._origins, starts, side="right")
+        token = np.flatnonzero(starts < self._origins[next_text] - len(_BORDER))
+        self._starts, self._ends, self._text_no = starts[token], ends[token], next_text[token] - 1
+        self._matched = self.labels(matches, KINDS)
 
         plain = lowered(points)
         hashes = RollingHash(plain ^ _TO_UNACCENTED.take(plain, mode="clip"))
-        word, last, before_last = (
-            hashes.between(starts[token - back], ends[token - back]) for back in range(3)
-        )
-        gap = hashes.between(ends[token - 1], self._starts)
-        next_gap = hashes.between(self._ends, starts[token + 1])
+        words, gaps = hashes.between(starts, ends), hashes.between(ends[:-1], starts[1:])
+        word, last, before_last, third_last, fourth_last = (words[token - n] for n in range(5))
+        next_gap, gap, last_gap = (gaps[token - n] for n in range(3))
         length = self._ends - self._starts
-        shape = (mixture[token] * 8 + kinds[self._starts]).astype(np.uint64)
+        shape = mixture[token].astype(np.uint64) * 256 + kinds[self._starts]
+        stands_out = (mixture & (UPPER | DIGIT)) != 0
+        is_ideograph = mixture[token] == _IDEOGRAPH
 
-        spacing = self._starts[1:] - self._ends[:-1]
-        self._adjoining = np.flatnonzero((spacing == 1) & (points[self._ends[:-1]] != ord("\n")))
-        pairs, rank = _ranked(self._adjoining + 1, scrambled(last) + word, self._text_no)
-        is_linked = length >= _SHORTEST_LINKED
-        is_tied = is_linked[pairs] & is_linked[pairs - 1] & ((rank > 0) | (word == last)[pairs])
-        chained = pairs[~is_tied]
-        self.edges = [Edges(CHAIN, chained - 1, chained)]
+        self.edges = []
+        is_linked = (length >= _SHORTEST_LINKED) | is_ideograph
         mentions, rank = _ranked(np.flatnonzero(is_linked), word, self._text_no)
         parents = np.arange(len(rank)) - rank + (rank - 1) // 2
         depth = np.frexp(rank + 1)[1] - 1
@@ -99,6 +110,17 @@ class TokenGraph:
         self.first_mention = np.arange(len(token))
         self.first_mention[mentions] = mentions[np.arange(len(rank)) - rank]
         is_first = self.first_mention == np.arange(len(token))
+
+        spacing = self._starts[1:] - self._ends[:-1]
+        self._adjoining = np.flatnonzero((spacing <= 1) & (points[self._ends[:-1]] != ord("\n")))
+        is_marked = stands_out[token] | (self._matched != 0)
+        may_chain = (is_marked[:-1] & is_marked[1:]) | (is_first[:-1] & is_first[1:])
+        pairs = self._adjoining[may_chain[self._adjoining]] + 1
+        pairs, rank = _ranked(pairs, scrambled(last) + word, self._text_no)
+        is_tied = is_linked[pairs] & is_linked[pairs - 1] & ((rank > 0) | (word == last)[pairs])
+        chained = np.sort(pairs[~is_tied])
+        self.edges.insert(0, Edges(CHAIN, chained - 1, chained))
+
         self.features = _hashed(
             (is_first, [word]),
             (is_first, [shape]),
@@ -106,10 +128,14 @@ class TokenGraph:
             (is_first, [shape, gap, mixture[token - 1]]),
             (is_first, [shape, next_gap]),
             (self._matched != 0, [shape, self._matched]),
-            (True, [shape, last, gap]),
+            (True, [shape, last, gap, mixture[token - 1]]),
+            (True, [shape, last, gap, next_gap, mixture[token - 1]]),
             (True, [last, gap]),
             (True, [before_last, last]),
-            (mixture[token - 1] != LOWER, [shape, before_last, gap]),
+            (stands_out[token - 1], [shape, before_last, gap]),
+            (True, [shape, before_last, last_gap, gap, mixture[token - 1], mixture[token - 2]]),
+            (True, [shape, third_last, before_last, gap, mixture[token - 1]]),
+            (is_ideograph, [fourth_last, third_last, last_gap, gap]),
         )
 
     def labels(self, spans: Sequence[Sequence[Span]], names: Sequence[str]) -> np.ndarray:

@@ -99,6 +99,28 @@ def test_one_cue_reaches_any_number_of_mentions(spark, model, mentions, cued):
     assert found == [[("name", "Quorvell")] * mentions, []]
 
 
+def test_lower_case_and_caseless_entities_are_found(spark, model):
+    # The password and the names are made up for the test.
+    expected = {
+        "password: correcthorse": [("secret", "correcthorse")],
+        "my name is john smith": [("name", "john smith")],
+        "we met Mrs. Quorvell and then quorvell left": [("name", "Quorvell"), ("name", "quorvell")],
+        "we met quorvell today": [],
+        "我叫王伟。今天王伟很忙。": [("name", "王伟")] * 2,
+        "اسمي خالد، رأيت خالد أمس": [("name", "خالد")] * 2,
+        "שמי דניאל, ראיתי את דניאל היום": [("name", "דניאל")] * 2,
+    }
+    assert dict(zip(expected, finds(spark, model, list(expected)))) == expected
+
+
+def test_annotated_spans_in_lower_case_are_learnt(spark):
+    names = [prose(number, 1) for number in range(120)]
+    rows = [(f"our pal {name} left", [("name", 8, 8 + len(name))]) for name in names[:60]]
+    rows += [(f"our town {name} grew", None) for name in names[60:]]
+    taught = tagging.fit(frame(spark, rows, EXAMPLE))
+    assert finds(spark, taught, ["a pal zorbu in town kalix"]) == [[("name", "zorbu")]]
+
+
 def test_held_out_entities_are_found(spark, model, sample_docs):
     carriers = sample_docs.where("doc_id >= 700 AND NOT text RLIKE '[0-9]'").collect()
     examples = [planted_example(doc.text) for doc in carriers]
