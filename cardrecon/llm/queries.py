@@ -79,10 +79,16 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is to be good. Its source is its host, its language its section."""
+    """How likely every document (`doc_id`) and every web page (`page_id`) is to be good.
+
+    The classifier is learnt from the documents' labels. A page has the priors of its own host and
+    path; for a document, its source and its language stand in for them.
+    """
     docs = _texts(spark, data_dir, "source", "lang")
     model = quality.fit(docs, read_table(spark, data_dir, "labels"))
-    return quality.score(docs, model, [F.col("source"), F.col("lang")]).drop("row_key")
+    of_docs = quality.score(docs, model, [F.col("source"), F.col("lang")]).drop("row_key")
+    of_pages = quality.score_pages(read_table(spark, data_dir, "pages"), model)
+    return of_docs.unionByName(of_pages, allowMissingColumns=True)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,15 @@ def test_equal_pages_are_judged_by_their_host_and_path(spark):
     assert quality.score_pages(pages.limit(0), model).collect() == []
 
 
+def test_the_query_scores_every_document_and_every_page(spark, sample_dir, sample_docs):
+    found = queries.quality_scores(spark, sample_dir).collect()
+    pages = queries.read_table(spark, sample_dir, "pages")
+    for key, other, table in (("doc_id", "page_id", sample_docs), ("page_id", "doc_id", pages)):
+        rows = [row for row in found if row[other] is None]
+        assert sorted(row[key] for row in rows) == sorted(by_id(table.select(key), key))
+        assert all(0 < row.site_prior < 1 for row in rows) and any(row.good for row in rows)
+
+
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     labels = frame(
         spark, [(1, 1), (1, 1), (3, 0), (6, 0), (7, None), (None, 1)], "doc_id int, quality int"
