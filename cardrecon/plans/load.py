@@ -39,7 +39,8 @@ class JudgedFiles:
 
     `outcomes` has one small row for each of the `file_count` files, `contents` the bytes of the
     accepted ones, `accepted` their number for each fact table, and `earlier_loads` the days on
-    which any of them may have been loaded before.
+    which any of them may have been loaded before. `loaded_names` are the files of all earlier
+    loads that succeeded.
     """
 
     run_at: datetime
@@ -48,6 +49,7 @@ class JudgedFiles:
     file_count: int
     accepted: dict[str, int]
     earlier_loads: ledger.LoadDays
+    loaded_names: DataFrame
 
 
 @dataclass(frozen=True)
@@ -144,7 +146,8 @@ def judge_files(
     )
     accepted = {table: counts[table] for table in FACT_TABLES}
     earlier_loads = ledger.LoadDays(counts["first_day"], counts["last_day"])
-    return JudgedFiles(run_at, outcomes, contents, counts["files"], accepted, earlier_loads)
+    loaded = ledger.loaded_files(tables.read(LEDGER)).select("file_name")
+    return JudgedFiles(run_at, outcomes, contents, counts["files"], accepted, earlier_loads, loaded)
 
 
 def store_facts(
@@ -153,7 +156,8 @@ def store_facts(
     """Parse the accepted files into their fact tables, in place of earlier rows of those files.
 
     Name the `load_day` only if the same transaction records the files in the ledger. Later loads
-    then skip these facts unless the ledger points at that day.
+    then skip these facts unless the ledger points at that day. Where old facts must be rewritten,
+    those of other stopped loads are set apart, so that their retry need not rewrite the rest again.
     """
 
     def store(table: str) -> DataFrame:
@@ -161,8 +165,8 @@ def store_facts(
             return tables.tables[table].only([]).read(tables.spark)
         files = judged.contents.where(F.col("target_table") == table)
         facts = _facts(table, files, judged.run_at).sortWithinPartitions(FACT_DATES[table])
-        earlier = judged.earlier_loads.covers
-        return tables.replace_keys(table, files.select("file_name"), facts, load_day, earlier)
+        keys, earlier = files.select("file_name"), judged.earlier_loads.covers
+        return tables.replace_keys(table, keys, facts, load_day, earlier, judged.loaded_names)
 
     stored = side_by_side(tables.spark, [partial(store, table) for table in FACT_TABLES])
     return LoadResult(judged, dict(zip(FACT_TABLES, stored)))

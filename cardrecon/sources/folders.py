@@ -82,17 +82,21 @@ def read_files(listed: DataFrame, tolerant: bool = False) -> DataFrame:
     )
 
 
-def write_files(files: DataFrame, folder: str) -> int:
+def write_files(files: DataFrame, folder: str, subfolders: int = 0) -> int:
     """Write each row's `raw_bytes` as the plain file `file_name` of a new folder, and count them.
 
     Names must be unique; one that would lead out of the folder fails the job. A task that is tried
-    again writes the same bytes again.
+    again writes the same bytes again. Tasks queue up to add files to one folder, and one task lists
+    it, so very many files are better dealt out over some numbered `subfolders`.
     """
     target = Folder(files.sparkSession, folder)
     if target.exists():
         raise FileExistsError(folder)
     path = target.create()
-    contents = files.select("file_name", "raw_bytes")
+    below = F.lit("")
+    if subfolders:
+        below = F.concat(F.pmod(F.xxhash64("file_name"), subfolders).cast("string"), F.lit("/"))
+    contents = files.select(below.alias("below"), "file_name", "raw_bytes")
     written = contents.mapInArrow(lambda batches: _write(batches, path), "files bigint")
     return written.agg(F.zeroifnull(F.sum("files"))).first()[0]
 
@@ -145,11 +149,16 @@ def _read(batches: Iterator[pa.RecordBatch], tolerant: bool) -> Iterator[pa.Reco
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     store, inner = _locate(folder, {})
+    made = {""}
     for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["raw_bytes"]):
+        places, names = batch["below"].to_pylist(), batch["file_name"].to_pylist()
+        for below in set(places) - made:
+            store.create_dir(f"{inner}/{below}")
+            made.add(below)
+        for below, name, content in zip(places, names, batch["raw_bytes"]):
             if name in ("", ".", "..") or "/" in name:
                 raise ValueError(f"{name!r} is not the name of a file")
-            with store.open_output_stream(f"{inner}/{name}", compression=None) as stream:
+            with store.open_output_stream(f"{inner}/{below}{name}", compression=None) as stream:
                 stream.write(content.as_buffer())
         yield pa.record_batch({"files": [len(batch)]})
 

@@ -12,10 +12,17 @@ _HEAVY_ROW_OPTIONS = {
     "parquet.page.size.row.check.max": 16,
 }
 
+# Parquet looks each value up in its column's dictionary. With dozens of columns, small
+# dictionaries are much quicker to fill, and still hold every code, label and date.
+_WIDE_ROW_OPTIONS = {"parquet.dictionary.page.size": 32 << 10}
+_WIDE_ROW_COLUMNS = 20
+
 
 def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write the rows to a folder that does not exist yet."""
     options = _HEAVY_ROW_OPTIONS if "raw_bytes" in rows.columns else {}
+    if len(rows.columns) >= _WIDE_ROW_COLUMNS:
+        options = options | _WIDE_ROW_OPTIONS
     rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
 
 

@@ -15,6 +15,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -174,20 +175,31 @@ class Transaction(Snapshot):
         self.truncate(name)
         return self._add(name, written)
 
-    def delete(self, name: str, keys: DataFrame, may_hold: LabelTest | None = None) -> DataFrame:
+    def delete(
+        self,
+        name: str,
+        keys: DataFrame,
+        may_hold: LabelTest | None = None,
+        lasting: DataFrame | None = None,
+    ) -> DataFrame:
         """Remove and return the rows that equal a row of `keys`, rewriting only the parts with any.
 
         Folders whose label fails `may_hold` are not searched; those without a label always are.
+        `lasting` names the keys that are expected to stay. The rows of all others are rewritten to
+        parts of their own, so that deleting them later leaves the bulk of the table alone.
         """
         table = self.tables[name]
         parts, found = self._parts_holding(table.where(may_hold), keys)
         labels = self._take_out(table, parts)
-        if len(set(labels.values())) == 1:
-            rows = table.only(parts).read(self.spark)
-            self.append(name, rows.join(found, keys.columns, "left_anti"), labels[parts[0]])
-        elif labels:
-            rows = self._with_labels(table, labels)
-            self.append(name, rows.join(found, keys.columns, "left_anti"), F.col("label"))
+        if labels:
+            if len(set(labels.values())) == 1:
+                rows, label = table.only(parts).read(self.spark), labels[parts[0]]
+            else:
+                rows, label = self._with_labels(table, labels), F.col("label")
+            kept = _lasting_and_others(rows.join(found, keys.columns, "left_anti"), lasting)
+            writes = [partial(self._write, name, each, label) for each in kept]
+            for written in side_by_side(self.spark, writes):
+                self._add(name, written)
         removed = table.only(parts).read(self.spark)
         return removed.join(found, keys.columns, "left_semi").select(*removed.columns)
 
@@ -198,9 +210,13 @@ class Transaction(Snapshot):
         rows: DataFrame,
         label: str | None = None,
         may_hold: LabelTest | None = None,
+        lasting: DataFrame | None = None,
     ) -> DataFrame:
         """`delete` the keys and `append` the rows, doing the work of both at once."""
-        both = [lambda: self.delete(name, keys, may_hold), lambda: self._write(name, rows, label)]
+        both = [
+            partial(self.delete, name, keys, may_hold, lasting),
+            partial(self._write, name, rows, label),
+        ]
         return self._add(name, side_by_side(self.spark, both)[1])
 
     def _write(self, name: str, rows: DataFrame, label: Column | str | None) -> dict[str, str]:
@@ -338,6 +354,20 @@ class Warehouse:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused)
 
 
+def _lasting_and_others(rows: DataFrame, lasting: DataFrame | None) -> list[DataFrame]:
+    """The rows in two shares by their key; in one if there is nothing to set apart."""
+    if lasting is None:
+        return [rows]
+    key = lasting.columns
+    others, measured = materialize_and_measure(
+        rows.select(key).distinct().join(lasting, key, "left_anti"), "other-keys", keys=F.count("*")
+    )
+    if not measured["keys"]:
+        return [rows]
+    others = broadcast_if_few(others, measured["keys"])
+    return [rows.join(others, key, "left_anti"), rows.join(others, key, "left_semi")]
+
+
 def _parts_of(scan: DataFrame) -> list[str]:
     return [_as_path(uri) for uri in scan.inputFiles()]
 

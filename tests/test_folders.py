@@ -106,3 +106,13 @@ def test_written_files_are_read_back_and_nothing_else_is_touched(spark, tmp_path
     with pytest.raises(Exception, match="not the name of a file"):
         write_files(made_up.files(spark, {"../outside": b""}), str(tmp_path / "other"))
     assert not (tmp_path / "outside").exists()
+
+
+def test_files_dealt_out_over_subfolders_are_all_read_back(spark, tmp_path):
+    contents = {f"_file {number}": b"x" * number for number in range(40)}
+    folder = tmp_path / "dealt out"
+    assert write_files(made_up.files(spark, contents), str(folder), subfolders=3) == 40
+    assert sorted(path.name for path in folder.iterdir()) == ["0", "1", "2"]
+    read_back = deliveries.read_folder(spark, str(folder))
+    assert dict(values_of(read_back, "file_name", "raw_bytes")) == contents
+    assert read_back.count() == 40

@@ -393,3 +393,28 @@ def test_an_outside_archive_does_not_bring_withdrawn_facts_back(spark, warehouse
     origins = values_of(report.files(), "file_name", "fetched_from")
     assert origins == [("EXTRATO_corrected", "remote"), ("EXTRATO_other", "archive")]
     assert (archive / "EXTRATO_corrected").read_bytes() == original
+
+
+def test_retrying_stopped_loads_day_after_day_rewrites_the_history_only_once(warehouse, tmp_path):
+    stopped = ["EXTRATO_first", "EXTRATO_second", "EXTRATO_unregistered"]
+    data_dir = made_up.write_tables(
+        tmp_path / "history",
+        transacoes=[made_up.report("9", file_name=name) for name in ["EXTRATO_done"] * 5 + stopped],
+        controle_arquivos=[
+            made_up.ledger_row("EXTRATO_done"),
+            *(made_up.ledger_row(name, "PROCESSANDO") for name in stopped[:2]),
+        ],
+    )
+    with warehouse.transaction() as tables:
+        maintenance.adopt_tables(tables, data_dir, LEDGER, REPORTS)
+
+    parts_of_history = []
+    for day, name in enumerate(stopped):
+        files = made_up.files(warehouse.spark, {name: made_up.extrato(detail(), detail())})
+        with warehouse.transaction() as tables:
+            load.load_statements(tables, files, RUN_AT + timedelta(day))
+        history = warehouse.read(REPORTS).where("file_name = 'EXTRATO_done'")
+        parts_of_history.append(values_of(history.select("_metadata.file_path")))
+    assert parts_of_history == [parts_of_history[0]] * 3
+    stored = Counter(name for (name,) in values_of(warehouse.read(REPORTS), "file_name"))
+    assert stored == {"EXTRATO_done": 5, **dict.fromkeys(stopped, 2)}

@@ -82,6 +82,17 @@ def test_a_delete_searches_only_the_labels_that_may_hold_its_keys_and_keeps_them
     assert ids_in(numbers) == [n for n in range(70) if n not in (35, 45, 55)]
 
 
+def test_a_delete_sets_apart_the_keys_that_may_not_last_and_loses_no_row(spark, numbers):
+    with numbers.transaction() as tables:
+        rows = spark.sql("SELECT explode(array(1L, 2, 2, 3, 3, NULL)) AS id").coalesce(1)
+        tables.overwrite("numbers", rows, F.lit("old"))
+        tables.delete("numbers", spark.range(1, 2), lasting=rows.where("id = 2 OR id IS NULL"))
+    table = numbers.snapshot().tables["numbers"]
+    shares = [table.only([folder]).read(spark).sort("id").collect() for folder in table.folders]
+    assert shares == [[(None,), (2,), (2,)], [(3,), (3,)]]
+    assert list(table.labels.values()) == ["old", "old"]
+
+
 def test_an_older_note_that_names_dropped_parts_is_still_read(numbers, tmp_path):
     note = json.loads(numbers.snapshot().to_json())
     del note["tables"]["numbers"]["labels"]
