@@ -5,6 +5,7 @@ import time
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from cardrecon.plans.refresh import refresh
 from cardrecon.schemas import ARCHIVE, LEDGER, REFRESH_DUE, WITHDRAWN
 from cardrecon.settings import BankRules, StatementRules
 from cardrecon.sources.deliveries import ARCHIVED, REMOTE, StatementSource, without_archived_copies
-from cardrecon.storage.scratch import broadcast_if_few, materialize_and_measure
+from cardrecon.storage.scratch import broadcast_if_few, materialize, materialize_and_measure
 from cardrecon.storage.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -68,9 +69,14 @@ class RunReport:
         )
 
     def files_and_losses(self) -> DataFrame:
-        """`files`, followed by the loaded files that are missing from the archive."""
+        """`files` and the loaded files that are missing from the archive, worked out only once."""
+        return self._files_and_losses
+
+    @cached_property
+    def _files_and_losses(self) -> DataFrame:
         lost = self.work.out_of_sync.withColumn("outcome", F.lit(inventory.OUT_OF_SYNC))
-        return self.files().unionByName(lost, allowMissingColumns=True).fillna({"rows_loaded": 0})
+        both = self.files().unionByName(lost, allowMissingColumns=True)
+        return materialize(both.fillna({"rows_loaded": 0}), "run-report")
 
     def save(self, warehouse: Warehouse, folder: str | None = None) -> dict[str, Any]:
         """Write `files_and_losses` as CSV, by default below the warehouse's `run_reports`.

@@ -240,11 +240,14 @@ def _record_outcomes(tables: Transaction, judged: JudgedFiles, archive: bool) ->
 
 def _extend_dimensions(tables: Transaction, result: LoadResult) -> None:
     judged, reports = result.judged, result.facts[REPORTS]
+    seen = reports.select("data_transacao", "codigo_produto", "codigo_bandeira", "tipo_transacao")
+    # The calendar and the layout's labels bound these rows, so one task can take them unshuffled.
+    seen = materialize(seen.distinct(), "days-and-labels").coalesce(1)
     candidates = {
-        "tempo": dimensions.sale_dates(reports),
+        "tempo": dimensions.sale_dates(seen),
         "loja": dimensions.stores(validation.store_sightings(judged.outcomes)),
-        "produto": dimensions.products(reports),
-        "pagamento": dimensions.brands(reports),
+        "produto": dimensions.products(seen),
+        "pagamento": dimensions.brands(seen),
     }
     inserts = [partial(insert_unseen, tables, *each, judged.run_at) for each in candidates.items()]
     side_by_side(tables.spark, inserts)

@@ -3,8 +3,9 @@
 import logging
 import time
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardrecon.operators import deposits, master
@@ -33,7 +34,7 @@ def refresh(
     once, if reports were removed or are not newer than the others. A refresh removes no row; after
     withdrawing files, do it `from_scratch`.
     """
-    started = time.monotonic()
+    started, figures = time.monotonic(), None
     with warehouse.transaction() as tables:
         if from_scratch:
             tables.truncate(MASTER)
@@ -44,16 +45,17 @@ def refresh(
         ].buckets:
             expected = _refresh_changed(tables, added, overrides, run_at)
         else:
-            reports = tables.read(REPORTS) if added is None else added
-            instalments = refresh_master(tables, reports, overrides, run_at, added is not None)
-            expected = deposits.deposits_of(instalments.where("has_reports"))
+            only_added, written = added is not None, Observation()
+            reports = added if only_added else tables.read(REPORTS)
+            instalments = refresh_master(tables, reports, overrides, run_at, only_added, written)
+            expected, figures = deposits.deposits_of(instalments.where("has_reports")), written.get
         tables.create(SETTLED_DAYS, SCHEMAS[SETTLED_DAYS])
         expected = tables.overwrite(SETTLED_DAYS, expected)
         refresh_deposits(tables, expected, bank_entries, run_at, rules)
         tables.marks[_REFRESHED_IN] = tables.version + 1
         tables.marks.pop(REFRESH_DUE, None)
     log.info("refreshed the reconciliation in %.1f seconds", time.monotonic() - started)
-    return counts(tables)
+    return counts(tables, figures)
 
 
 def _refresh_changed(
@@ -87,11 +89,17 @@ def refresh_master(
     overrides: DataFrame,
     run_at: datetime,
     only_added: bool = False,
+    written: Observation | None = None,
 ) -> DataFrame:
-    """Merge the reports and overrides into the stored master, and return it."""
+    """Merge the reports and overrides into the stored master, and return it.
+
+    `written` receives the master's figures, which are taken while it is stored.
+    """
     stored, stored_deposits = tables.read(MASTER), tables.read(DEPOSITS)
     buckets = tables.tables[MASTER].buckets
     merged = master.merge(stored, reports, overrides, stored_deposits, run_at, only_added, buckets)
+    if written is not None:
+        merged = merged.observe(written, *_master_figures())
     return tables.overwrite(MASTER, merged, master.stage())
 
 
@@ -107,12 +115,12 @@ def refresh_deposits(
     return tables.overwrite(DEPOSITS, merged)
 
 
-def counts(tables: Snapshot) -> DataFrame:
+def counts(tables: Snapshot, figures: dict[str, Any] | None = None) -> DataFrame:
     """One row that sums up the two tables.
 
     Deposit days: all (`depositos`), with card credits (`matched`) and without (`sem_extrato`).
     Instalments: all (`portal`), with a forecast (`previsoes`), with an override (`overrides`) and
-    with a deposit (`linked`).
+    with a deposit (`linked`). The master is not read if its `figures` are known from writing it.
     """
     no_credits = F.col("match_status") == deposits.NO_CREDITS
     of_deposits = tables.read(DEPOSITS).agg(
@@ -120,11 +128,18 @@ def counts(tables: Snapshot) -> DataFrame:
         F.count_if(~no_credits).alias("matched"),
         F.count_if(no_credits).alias("sem_extrato"),
     )
-    of_master = tables.read(MASTER).agg(
+    names = ("portal", "previsoes", "overrides", "linked")
+    if figures:
+        return of_deposits.withColumns({name: F.lit(figures[name]).cast("long") for name in names})
+    of_master = tables.read(MASTER).agg(*_master_figures()).select(*names)
+    both = of_deposits.unionByName(of_master, allowMissingColumns=True)
+    return both.agg(*(F.max(name).alias(name) for name in both.columns))
+
+
+def _master_figures() -> list[Column]:
+    return [
         F.count("*").alias("portal"),
         F.count("data_prevista_pagamento").alias("previsoes"),
         F.count_if("antecipado").alias("overrides"),
         F.count("deposito_diario_id").alias("linked"),
-    )
-    both = of_deposits.unionByName(of_master, allowMissingColumns=True)
-    return both.agg(*(F.max(name).alias(name) for name in both.columns))
+    ]

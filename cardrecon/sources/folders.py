@@ -53,6 +53,7 @@ def list_files(spark: SparkSession, folder: str, tolerant: bool = False) -> Data
         entries, found = materialize_and_measure(
             folders.toDF("path").mapInArrow(_list, _ENTRY_DDL),
             "listing",
+            files=F.count_if(~F.col("is_folder")),
             folders=F.count_if("is_folder"),
             problems=F.count("problem"),
             example=F.min("problem"),
@@ -61,12 +62,15 @@ def list_files(spark: SparkSession, folder: str, tolerant: bool = False) -> Data
             raise OSError(found["example"])
         if found["problems"]:
             log.warning("going on without %(problems)d unreadable folders: %(example)s", found)
-        levels.append(entries.where("NOT is_folder"))
+        if found["files"]:
+            levels.append(entries)
         if not found["folders"]:
             break
-        folders = _spread(entries.where("is_folder").select("file_path"))
+        folders = entries.where("is_folder").select("file_path")
+        if found["folders"] > 1:
+            folders = _spread(folders)
     modified_at = F.timestamp_micros(F.expr("modified_ns div 1000")).cast("timestamp_ntz")
-    files = reduce(DataFrame.union, levels)
+    files = reduce(DataFrame.union, levels or [entries]).where("NOT is_folder")
     return files.select("file_path", "size_bytes", modified_at.alias("modified_at"))
 
 

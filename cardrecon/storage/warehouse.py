@@ -71,6 +71,31 @@ class StoredTable:
         return spark.read.schema(self.schema).parquet(*literal)
 
 
+class _Hits:
+    """The outcome of a search, from rows with a key, its `part` and `is_hit`, true or null.
+
+    `keys` are the keys that were hit, and `parts` the part files that hold any of them.
+    """
+
+    def __init__(self, searched: DataFrame, purpose: str):
+        self._searched, measured = materialize_and_measure(
+            searched,
+            purpose,
+            parts=F.collect_set(F.when(F.col("is_hit"), F.col("part"))),
+            keys=F.count("is_hit"),
+        )
+        self._uris = list(measured["parts"] or [])
+        keys = self._searched.where("is_hit").drop("part", "is_hit")
+        self.keys = broadcast_if_few(keys, measured["keys"])
+        self.parts = sorted(map(_as_path, self._uris))
+
+    def others(self, lasting: DataFrame) -> "_Hits":
+        """The further keys that were noted for these parts and are not among the `lasting`."""
+        beside = self._searched.where(F.col("is_hit").isNull() & F.col("part").isin(self._uris))
+        others = beside.join(lasting, lasting.columns, "left_anti")
+        return _Hits(others.withColumn("is_hit", F.lit(True)), "other-keys")
+
+
 class Snapshot:
     """The tables as of one version. `marks` holds what jobs noted about their own progress."""
 
@@ -92,8 +117,10 @@ class Snapshot:
 
     def lookup(self, name: str, keys: DataFrame, may_hold: LabelTest | None = None) -> DataFrame:
         """The rows that equal a row of `keys`, read from only the part files with any."""
-        parts, found = self._parts_holding(self.tables[name].where(may_hold), keys)
-        return self.tables[name].only(parts).read(self.spark).join(found, keys.columns, "left_semi")
+        table = self.tables[name]
+        hits = self._parts_holding(table.where(may_hold), keys)
+        parts, found = (hits.parts, hits.keys) if hits else ([], keys.limit(0))
+        return table.only(parts).read(self.spark).join(found, keys.columns, "left_semi")
 
     def added_since(self, name: str, earlier: "Snapshot") -> DataFrame | None:
         """The rows appended to the table since then; None if it has changed in any other way."""
@@ -108,20 +135,23 @@ class Snapshot:
         tables = {name: asdict(table) for name, table in self.tables.items()}
         return json.dumps({"tables": tables, "marks": self.marks}, indent=1)
 
-    def _parts_holding(self, table: StoredTable, keys: DataFrame) -> tuple[list[str], DataFrame]:
-        """The part files with any of the keys, and the keys found. Only key columns are scanned."""
+    def _parts_holding(
+        self, table: StoredTable, keys: DataFrame, note_others: bool = False
+    ) -> _Hits | None:
+        """Where the keys lie; None if nowhere. Only key columns are scanned.
+
+        With `note_others` the same scan also notes which other keys each part file holds.
+        """
         if not table.folders:
-            return [], keys.limit(0)
-        part = F.col("_metadata.file_path").alias("part")
-        keys_by_part = table.only(table.folders).read(self.spark).select(*keys.columns, part)
-        found, measured = materialize_and_measure(
-            keys_by_part.distinct().join(keys, keys.columns, "left_semi"),
-            "found-keys",
-            parts=F.collect_set("part"),
-            keys=F.count("*"),
-        )
-        parts = sorted(map(_as_path, measured["parts"] or []))
-        return parts, broadcast_if_few(found.drop("part"), measured["keys"])
+            return None
+        key, part = keys.columns, F.col("_metadata.file_path").alias("part")
+        stored = table.only(table.folders).read(self.spark).select(*key, part).distinct()
+        if note_others:
+            searched = stored.join(keys.withColumn("is_hit", F.lit(True)), key, "left")
+        else:
+            searched = stored.join(keys, key, "left_semi").withColumn("is_hit", F.lit(True))
+        hits = _Hits(searched, "found-keys")
+        return hits if hits.parts else None
 
 
 class Transaction(Snapshot):
@@ -188,20 +218,22 @@ class Transaction(Snapshot):
         `lasting` names the keys that are expected to stay. The rows of all others are rewritten to
         parts of their own, so that deleting them later leaves the bulk of the table alone.
         """
-        table = self.tables[name]
-        parts, found = self._parts_holding(table.where(may_hold), keys)
-        labels = self._take_out(table, parts)
-        if labels:
-            if len(set(labels.values())) == 1:
-                rows, label = table.only(parts).read(self.spark), labels[parts[0]]
-            else:
-                rows, label = self._with_labels(table, labels), F.col("label")
-            kept = _lasting_and_others(rows.join(found, keys.columns, "left_anti"), lasting)
-            writes = [partial(self._write, name, each, label) for each in kept]
-            for written in side_by_side(self.spark, writes):
-                self._add(name, written)
-        removed = table.only(parts).read(self.spark)
-        return removed.join(found, keys.columns, "left_semi").select(*removed.columns)
+        table, key = self.tables[name], keys.columns
+        found = self._parts_holding(table.where(may_hold), keys, lasting is not None)
+        if not found:
+            return table.only([]).read(self.spark)
+        labels = self._take_out(table, found.parts)
+        rows, label = self._rows_and_label(table, labels)
+        kept, set_apart = rows.join(found.keys, key, "left_anti"), []
+        if lasting is not None and (others := found.others(lasting)).parts:
+            kept = kept.join(others.keys, key, "left_anti")
+            mixed, its_label = self._rows_and_label(table, {p: labels[p] for p in others.parts})
+            set_apart = [(mixed.join(others.keys, key, "left_semi"), its_label)]
+        writes = [partial(self._write, name, *share) for share in [(kept, label), *set_apart]]
+        for written in side_by_side(self.spark, writes):
+            self._add(name, written)
+        removed = table.only(found.parts).read(self.spark)
+        return removed.join(found.keys, key, "left_semi").select(*removed.columns)
 
     def replace_keys(
         self,
@@ -256,6 +288,15 @@ class Transaction(Snapshot):
             raise ValueError("a part file lies in none of the table's folders as they are listed")
         return labels
 
+    def _rows_and_label(
+        self, table: StoredTable, labels: dict[str, str]
+    ) -> tuple[DataFrame, Column | str]:
+        """The rows of these part files, and the label under which to write them again."""
+        label, *further = set(labels.values())
+        if further:
+            return self._with_labels(table, labels), F.col("label")
+        return table.only(sorted(labels)).read(self.spark), label
+
     def _with_labels(self, table: StoredTable, labels: dict[str, str]) -> DataFrame:
         """The rows of these part files, each with its part's `label`, from a single scan."""
         rows = table.only(list(labels)).read(self.spark)
@@ -354,20 +395,6 @@ class Warehouse:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused)
 
 
-def _lasting_and_others(rows: DataFrame, lasting: DataFrame | None) -> list[DataFrame]:
-    """The rows in two shares by their key; in one if there is nothing to set apart."""
-    if lasting is None:
-        return [rows]
-    key = lasting.columns
-    others, measured = materialize_and_measure(
-        rows.select(key).distinct().join(lasting, key, "left_anti"), "other-keys", keys=F.count("*")
-    )
-    if not measured["keys"]:
-        return [rows]
-    others = broadcast_if_few(others, measured["keys"])
-    return [rows.join(others, key, "left_anti"), rows.join(others, key, "left_semi")]
-
-
 def _parts_of(scan: DataFrame) -> list[str]:
     return [_as_path(uri) for uri in scan.inputFiles()]
 

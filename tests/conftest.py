@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardrecon.plans.maintenance import create_tables
+from cardrecon.storage.files import write_parquet
 from cardrecon.storage.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
 from tests.made_up import write_tables
@@ -44,6 +45,20 @@ def without_automatic_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def reads(monkeypatch):
+    """Tells, for each file of a DataFrame, how many of the test's writes so far have read it."""
+    read = []
+
+    def watched(rows, *arguments):
+        read.extend(rows.inputFiles())
+        write_parquet(rows, *arguments)
+
+    for module in ("scratch", "warehouse"):
+        monkeypatch.setattr(f"cardrecon.storage.{module}.write_parquet", watched)
+    return lambda rows: [read.count(uri) for uri in sorted(rows.inputFiles())]
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return _sample("sf0.01")

@@ -5,9 +5,9 @@ import pytest
 from cardrecon.plans import daily_run, maintenance
 from cardrecon.queries import quality, statements
 from cardrecon.sources import deliveries, lines
-from cardrecon.sources.folders import write_files
+from cardrecon.sources.folders import list_files, write_files
 from tests import made_up
-from tests.comparing import values_of
+from tests.comparing import steps_of, values_of
 
 
 @pytest.fixture
@@ -35,6 +35,16 @@ def test_a_folder_is_read_with_its_subfolders_and_empty_files(spark, folders):
     assert values_of(lines.numbered_lines(files), "line_text") == [("aç",), ("b",), ("remote",)]
 
 
+def test_a_listing_leaves_out_the_levels_without_files(spark, tmp_path):
+    deep = tmp_path / "_old" / ".kept"
+    deep.mkdir(parents=True)
+    assert list_files(spark, str(tmp_path)).isEmpty()
+    (deep / "EXTRATO_1").write_bytes(b"")
+    listed = list_files(spark, str(tmp_path))
+    assert values_of(listed, "file_path") == [(f"file:{deep}/EXTRATO_1",)]
+    assert len(steps_of(listed, "Scan parquet")) == 1
+
+
 def test_each_wanted_file_is_fetched_once_and_from_the_archive_if_possible(spark, folders):
     source = deliveries.FolderSource(spark, *folders)
     wanted = dict.fromkeys(["EXTRATO_1", "EXTRATO [2]+50%", "EXTRATO_empty", "EXTRATO_gone"], b"")

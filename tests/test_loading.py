@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from cardrecon.plans import daily_run, load, maintenance
+from cardrecon.plans import daily_run, load, maintenance, refresh
 from cardrecon.queries import loading, statements
 from cardrecon.queries.catalog import sql_for
 from cardrecon.schemas import ARCHIVE, FACT_TABLES, LEDGER, MASTER, REPORTS, STAR_TABLES
@@ -139,6 +139,16 @@ def test_dimensions_gain_only_unseen_keys_of_accepted_files(first_run):
     assert values_of(read("tempo"), "data", "dia_semana") == [(date(2025, 3, 10), "Monday")]
 
 
+def test_a_run_rereads_its_facts_once_each_for_dimensions_refresh_and_report(warehouse, reads):
+    report = run(warehouse, GOOD, ["EXTRATO_new"])
+    assert report.save(warehouse)["portal"] == 2
+    facts, instalments = warehouse.read(REPORTS), warehouse.read(MASTER)
+    assert set(reads(facts)) == {3}
+    assert not set(report.files_and_losses().inputFiles()) & set(facts.inputFiles())
+    assert not set(report.refresh_counts.inputFiles()) & set(instalments.inputFiles())
+    assert rows_of(report.refresh_counts) == rows_of(refresh.counts(warehouse.snapshot()))
+
+
 def test_loaded_files_are_archived_byte_for_byte(first_run):
     assert dict(values_of(first_run.warehouse.read(ARCHIVE), "file_name", "raw_bytes")) == GOOD
 

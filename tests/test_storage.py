@@ -93,6 +93,24 @@ def test_a_delete_sets_apart_the_keys_that_may_not_last_and_loses_no_row(spark,
     assert list(table.labels.values()) == ["old", "old"]
 
 
+def test_a_delete_searches_once_and_rereads_a_part_only_for_the_shares_in_it(spark, numbers, reads):
+    before, lasting = numbers.read("numbers"), spark.range(40).where("id NOT IN (5, 35)")
+    with numbers.transaction() as tables:
+        tables.delete("numbers", spark.range(0, 30, 10), lasting=lasting)
+    assert reads(before) == [3, 2, 2, 1]
+    assert values_of(spark.read.parquet(tables.tables["numbers"].folders[-1])) == [(5,)]
+    assert ids_in(numbers) == [n for n in range(40) if n not in (0, 10, 20)]
+
+
+def test_repeated_null_or_absent_keys_remove_nothing_more(spark, numbers):
+    keys = spark.sql("SELECT explode(array(1L, 1, NULL, 99)) AS id")
+    with numbers.transaction() as tables:
+        assert values_of(tables.delete("numbers", keys, lasting=keys.limit(0))) == [(1,)]
+        assert values_of(tables.delete("numbers", keys, lasting=keys)) == []
+        assert values_of(tables.delete("numbers", keys.limit(0), lasting=keys)) == []
+    assert ids_in(numbers) == [0, *range(2, 40)]
+
+
 def test_an_older_note_that_names_dropped_parts_is_still_read(numbers, tmp_path):
     note = json.loads(numbers.snapshot().to_json())
     del note["tables"]["numbers"]["labels"]
