@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.functions.audit import audit_times, local_time
-from cardrecon.functions.reports import FORECAST, SETTLED, SETTLED_EARLY, sale_date
+from cardrecon.functions.reports import FORECAST, SETTLED, SETTLED_EARLY, has_status, sale_date
 from cardrecon.operators.deposits import deposit_id, settlement_columns
 from cardrecon.operators.upsert import upsert
 from cardrecon.operators.versions import (
     INSTALMENT,
+    STATUS_COLUMNS,
     by_instalment,
     instalment_key,
     newest,
@@ -21,6 +22,16 @@ from cardrecon.storage.buckets import Buckets
 
 OVERRIDDEN = "Antecipado"
 
+# All that the master takes from a report.
+REPORT_COLUMNS = (
+    *STATUS_COLUMNS,
+    "data_transacao",
+    "numero_total_parcelas",
+    "valor_bruto_venda",
+    "valor_liquido_venda",
+    "valor_liquido_parcela",
+)
+
 
 def winning_overrides(overrides: DataFrame) -> DataFrame:
     """The entry that counts for each key, and how many there are.
@@ -91,6 +102,26 @@ def changed_keys(stored: DataFrame, added: DataFrame, overrides: DataFrame) -> D
     return added.select(*instalment_key()).union(differing.select(*INSTALMENT)).distinct()
 
 
+def needing_history(
+    stored: DataFrame, lost: DataFrame, gained: DataFrame, is_new: Column
+) -> DataFrame:
+    """The instalments whose state the new reports and the stored row cannot tell between them.
+
+    `is_new` marks the `gained` reports that were loaded after all that `stored` was made from. An
+    older report that went or came is of no account if a new one outdates it, which for a forecast
+    takes a new forecast. A stored row without a key can stand in for nothing.
+    """
+    signed = gained.withColumn("copies", F.lit(1)).union(lost.withColumn("copies", F.lit(-1)))
+    balance = signed.groupBy(gained.columns).agg(F.sum("copies").alias("copies"))
+    is_new = F.coalesce(is_new, F.lit(False))
+    renewed = by_instalment(balance.where("copies != 0")).agg(
+        F.bool_or(is_new).alias("has_new_report"),
+        F.bool_or(F.when(has_status(FORECAST), is_new)).alias("has_new_forecast"),
+    )
+    in_doubt = renewed.where("NOT has_new_report OR NOT has_new_forecast").select(*INSTALMENT)
+    return in_doubt.union(stored.where("nsu IS NULL OR parcela IS NULL").select(*INSTALMENT))
+
+
 def stage() -> Column:
     """`open` or `paid`. Rows are stored apart by it, since paid ones hardly ever change again."""
     return F.when(F.col("portal_last_status") == FORECAST, "open").otherwise("paid")

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from cardrecon.operators import deposits, master
 from cardrecon.schemas import DEPOSITS, MASTER, REFRESH_DUE, REPORTS, SCHEMAS, SETTLED_DAYS
 from cardrecon.settings import BankRules
-from cardrecon.storage.scratch import counted_keys
+from cardrecon.storage.scratch import counted_keys, materialize
 from cardrecon.storage.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
 _REFRESHED_IN = "refreshed_in_version"
+# When the newest report that this refresh took in was loaded.
+_LAST_LOAD = "refreshed_through"
 
 
 def refresh(
@@ -30,25 +32,30 @@ def refresh(
     """Bring both tables up to date in one transaction, and return their `counts`.
 
     After ordinary loads only the added reports are read, only the master's parts with a changed
-    instalment are rewritten, and the deposits move by the differences. The whole history is read,
-    once, if reports were removed or are not newer than the others. A refresh removes no row; after
-    withdrawing files, do it `from_scratch`.
+    instalment are rewritten, and the deposits move by the differences. After a retry has replaced
+    reports, the whole master is rewritten from itself and the new ones. The whole history is read,
+    once, if reports were removed without a successor or are not newer than the others. A refresh
+    removes no row; after withdrawing files, do it `from_scratch`.
     """
     started, figures = time.monotonic(), None
     with warehouse.transaction() as tables:
         if from_scratch:
             tables.truncate(MASTER)
             tables.truncate(DEPOSITS)
-        added = _added_reports(warehouse, tables)
+        refreshed = _last_refreshed(warehouse, tables)
+        added = _added_reports(tables, refreshed) if refreshed else None
         if added is not None and SETTLED_DAYS in tables.tables and not tables.tables[
             MASTER
         ].buckets:
             expected = _refresh_changed(tables, added, overrides, run_at)
         else:
+            if refreshed and added is None:
+                added = _replacing_reports(tables, refreshed)
             only_added, written = added is not None, Observation()
             reports = added if only_added else tables.read(REPORTS)
             instalments = refresh_master(tables, reports, overrides, run_at, only_added, written)
             expected, figures = deposits.deposits_of(instalments.where("has_reports")), written.get
+            tables.marks[_LAST_LOAD] = figures["last_load"]
         tables.create(SETTLED_DAYS, SCHEMAS[SETTLED_DAYS])
         expected = tables.overwrite(SETTLED_DAYS, expected)
         refresh_deposits(tables, expected, bank_entries, run_at, rules)
@@ -64,23 +71,51 @@ def _refresh_changed(
     """Replace just the master rows that change, and return what each day now expects."""
     changed = master.changed_keys(tables.read(MASTER), added, overrides)
     old = tables.delete(MASTER, counted_keys(changed, "changed-instalments"))
+    old, written = materialize(old, "replaced-instalments"), Observation()
     merged = master.merge(old, added, overrides, tables.read(DEPOSITS), run_at, only_added=True)
+    last_load = F.greatest(F.max("portal_last_status_at"), _last_load(tables)).cast("string")
+    merged = merged.observe(written, last_load.alias("last_load"))
     new = tables.append(MASTER, merged, master.stage())
+    tables.marks[_LAST_LOAD] = written.get["last_load"]
     return deposits.moved(
         tables.read(SETTLED_DAYS), old.where("has_reports"), new.where("has_reports")
     )
 
 
-def _added_reports(warehouse: Warehouse, tables: Snapshot) -> DataFrame | None:
-    """The reports added since the last refresh, if they are all that the master has to take in."""
+def _last_refreshed(warehouse: Warehouse, tables: Snapshot) -> Snapshot | None:
+    """The tables as the last refresh left them, unless the master has changed since."""
     if _REFRESHED_IN not in tables.marks:
         return None
     refreshed = warehouse.snapshot(tables.marks[_REFRESHED_IN])
+    return refreshed if tables.tables[MASTER] == refreshed.tables[MASTER] else None
+
+
+def _last_load(tables: Snapshot) -> Column:
+    """When the master's newest report was loaded. It is read only if no refresh has noted that."""
+    if _LAST_LOAD in tables.marks:
+        loaded_at = tables.marks[_LAST_LOAD]
+    else:
+        loaded_at = tables.read(MASTER).agg(*_master_figures()).first()["last_load"]
+    return F.lit(loaded_at).cast("timestamp_ntz")
+
+
+def _added_reports(tables: Snapshot, refreshed: Snapshot) -> DataFrame | None:
+    """The reports added since the last refresh, if they are all that the master has to take in."""
     added = tables.added_since(REPORTS, refreshed)
-    if added is None or tables.tables[MASTER] != refreshed.tables[MASTER]:
+    if added is None:
+        return None
+    return added if added.where(F.col("created_at") <= _last_load(tables)).isEmpty() else None
+
+
+def _replacing_reports(tables: Snapshot, refreshed: Snapshot) -> DataFrame | None:
+    """The reports loaded since the last refresh, if they outdate all that were removed."""
+    exchanged = tables.exchanged_since(REPORTS, refreshed)
+    if exchanged is None:
         return None
-    last_load = tables.read(MASTER).agg(F.max("portal_last_status_at")).scalar()
-    return added if added.where(F.col("created_at") <= last_load).isEmpty() else None
+    lost, gained = (rows.select(*master.REPORT_COLUMNS) for rows in exchanged)
+    is_new = F.col("created_at") > _last_load(tables)
+    in_doubt = master.needing_history(tables.read(MASTER), lost, gained, is_new)
+    return None if in_doubt.count() else gained.where(is_new)
 
 
 def refresh_master(
@@ -142,4 +177,5 @@ def _master_figures() -> list[Column]:
         F.count("data_prevista_pagamento").alias("previsoes"),
         F.count_if("antecipado").alias("overrides"),
         F.count("deposito_diario_id").alias("linked"),
+        F.max("portal_last_status_at").cast("string").alias("last_load"),
     ]

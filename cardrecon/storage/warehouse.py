@@ -130,6 +130,23 @@ class Snapshot:
             return None
         return now.only(now.folders[known:]).read(self.spark)
 
+    def exchanged_since(self, name: str, earlier: "Snapshot") -> tuple[DataFrame, DataFrame] | None:
+        """The rows of the part files that the table has lost since then, and of those it gained.
+
+        None if it lost none, if they can no longer be read, or if the two weigh over half the
+        table, since comparing them then saves nothing.
+        """
+
+        def read(paths: set[str]) -> DataFrame:
+            return self.tables[name].only(sorted(paths)).read(self.spark)
+
+        now, then = set(self.tables[name].folders), set(earlier.tables[name].folders)
+        if then <= now or not all(Folder(self.spark, path).exists() for path in then - now):
+            return None
+        old, new = set(_parts_of(read(then - now))), set(_parts_of(read(now - then)))
+        lost, gained = read(old - new), read(new - old)
+        return (lost, gained) if _size(lost) + _size(gained) <= _size(read(now)) / 2 else None
+
     def to_json(self) -> str:
         """The note that describes this snapshot."""
         tables = {name: asdict(table) for name, table in self.tables.items()}
@@ -399,6 +416,11 @@ def _parts_of(scan: DataFrame) -> list[str]:
     return [_as_path(uri) for uri in scan.inputFiles()]
 
 
+def _size(scan: DataFrame) -> int:
+    """The bytes of the scan's files, which Spark knows from listing them."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _as_uri(uri: str) -> str:
     """Spark writes a URI without a host now with one slash, now with three."""
     return uri.replace(":///", ":/", 1)

@@ -161,6 +161,61 @@ def test_a_small_load_rewrites_only_the_part_of_the_master_that_it_changes(spark
     ]
 
 
+def test_a_refresh_fetches_the_master_rows_that_it_replaces_only_once(spark, warehouse, reads):
+    refresh_with(warehouse, [settled("1", DAYS[0])])
+    no_inputs = frame(spark, "extrato_juridica", []), frame(spark, "antecipacao_override", [])
+
+    def load_and_refresh(day: date, at: datetime) -> None:
+        with warehouse.transaction() as tables:
+            tables.append(REPORTS, frame(spark, REPORTS, [settled("1", day) | {"created_at": at}]))
+        refresh.refresh(warehouse, *no_inputs, at)
+
+    with warehouse.transaction() as tables:
+        # As in a warehouse from before the time of the last load was noted.
+        tables.marks.pop("refreshed_through", None)
+    stored = warehouse.read(MASTER)
+    [earlier] = reads(stored)
+    load_and_refresh(DAYS[1], RUN_AT)
+    # For its overrides, for its keys, for the rows that stay and for those that go.
+    assert reads(stored) == [earlier + 4]
+    load_and_refresh(DAYS[2], RUN_AT - timedelta(1))
+    assert values_of(warehouse.read(MASTER), "data_liquidacao_portal") == [(DAYS[1],)]
+
+
+def test_after_a_retry_the_history_is_read_only_if_the_result_needs_it(spark, warehouse, reads):
+    def file_of(rows: list[dict], name: str, at: datetime | None):
+        return frame(spark, REPORTS, [row | {"file_name": name, "created_at": at} for row in rows])
+
+    one, two, three = (settled(nsu, DAYS[1]) for nsu in "123")
+    bank = frame(spark, "extrato_juridica", [])
+    overrides = frame(spark, "antecipacao_override", [override("5", "0", DAYS[0], "90")])
+    with warehouse.transaction() as tables:
+        forecasts = frame(spark, REPORTS, [report(str(nsu)) for nsu in range(200)])
+        history = tables.append(REPORTS, forecasts.repartition(12))
+        stopped = file_of([settled("1", DAYS[0]), report("2")], "retried", RUN_AT)
+        beside = file_of([settled("4", DAYS[0])] * 2, "also stopped", None)
+        tables.append(REPORTS, stopped.union(beside).coalesce(1))
+    refresh.refresh(warehouse, bank, overrides.limit(0), RUN_AT)
+
+    retries = [
+        ([one, one, report("2", data_lancamento=DAYS[3]), three], False),
+        ([one, two, three], True),
+        ([one, two, report(None)], True),
+        ([one, two, report(None)], True),
+    ]
+    for day, (rows, needs_history) in enumerate(retries, 1):
+        at = RUN_AT + timedelta(day)
+        with warehouse.transaction() as tables:
+            retried = file_of(rows, "retried", at).coalesce(1)
+            tables.replace_keys(REPORTS, retried.select("file_name"), retried)
+        earlier = reads(history)
+        refresh.refresh(warehouse, bank, overrides, at)
+        assert (reads(history) != earlier) == needs_history
+        stored, reports, days = map(tables.read, (MASTER, REPORTS, DEPOSITS))
+        from_history = master.merge(stored, reports, overrides, days, at)
+        assert values_of(warehouse.read(MASTER)) == values_of(from_history)
+
+
 def test_a_bucketed_master_is_refreshed_bucket_by_bucket(warehouse):
     with warehouse.transaction() as tables:
         maintenance.bucket_master(tables, 3)
