compact_facts: write each fact twice, not five times

Symptom: Importing, withdrawing and compacting read every fact about ten times and wrote it about five times.
Evidence: The import and the compaction each made a full scratch copy, the import ran one job per month, and withdrawing 4,886 rows rewrote 912,337 that shared their part files.
Fix: Drop the intermediate copies. The import writes all months in one pass and still publishes them one by one, oldest first. Unfinished loads lie in pieces of their own, so withdrawing them leaves the rest alone. Compaction takes its labels from a narrow scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1493 -> 932 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 3.75 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 940 -> 856 MB; at 6 GB of input CPU 6820 -> 5564 s, shuffle 40.26 -> 41.06 GB, spill 2.82 -> 0.00 GB, read 36.84 -> 19.29 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 942 -> 780 MB; with hot keys, at 1 GB of input CPU 1791 -> 861 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 3.78 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 940 -> 856 MB.

@@ -5,7 +5,7 @@ A fact table consists of pieces, each a folder with a label that says what it ca
 - `2025-11-01`: what the daily run loaded on that day, sorted by date.
 - `2024-03_2024-03-02_2025-03-05`: facts dated in March 2024, of files that the ledger shows as
   loaded between those two days. Each file's rows lie together.
-- `2024-03`: that month's facts of files unknown to the ledger. Every search for a file opens it.
+- `2024-03`: that month's facts of all other files. Every search for a file opens it.
 
 Instalments are reported for about a year after the sale, so a file's facts can lie in about a
 year's pieces, however long the history grows.
@@ -26,27 +26,23 @@ from cardrecon.storage.warehouse import Snapshot, Warehouse
 def import_history(warehouse: Warehouse, name: str, facts: DataFrame) -> None:
     """Append facts that another system stored, unchanged, in one load per month of `created_at`.
 
-    The oldest month goes first. Each is published on its own and rewrites no earlier fact. An
-    import that stopped goes on after its last published month, so give it the same facts again.
+    The facts are read and written once. Then each month is published on its own, oldest first, and
+    rewrites no earlier fact. An import that stopped goes on after its last published month, so give
+    it the same facts again.
     """
-    dated = _with_month_and_load_day(warehouse.snapshot(), name, facts)
-    dated, found = materialize_and_measure(
-        dated.withColumn("created_in", _month("created_at")),
-        "history",
-        "created_in",
-        months=F.collect_set("created_in"),
-    )
+    start, progress = warehouse.snapshot(), f"{name}.imported_through"
+    created_in = _month("created_at")
+    waiting = facts.where(created_in > start.marks.get(progress, ""))
+    dated = _with_month_and_load_day(start, name, waiting)
     piece = _label(F.trunc("load_day", "month"), F.last_day("load_day"))
-    progress = f"{name}.imported_through"
-    published = warehouse.snapshot().marks.get(progress, "")
-    months = sorted(month for month in found["months"] or [] if month > published)
-    for month in months:
-        rows = dated.where(F.col("created_in") == month).withColumn("piece", piece)
-        with warehouse.transaction() as tables:
-            tables.append(name, rows.sortWithinPartitions("piece", "file_id"), F.col("piece"))
-            tables.marks |= {REFRESH_DUE: True, progress: month}
-            if month == months[-1]:
-                del tables.marks[progress]
+    with warehouse.staged(name, dated, created_in, piece, "file_id") as loads:
+        months = sorted(loads)
+        for month in months:
+            with warehouse.transaction() as tables:
+                tables.append(name, loads[month])
+                tables.marks |= {REFRESH_DUE: True, progress: month}
+                if month == months[-1]:
+                    del tables.marks[progress]
 
 
 def merged(tables: Snapshot, name: str) -> DataFrame:
@@ -55,17 +51,18 @@ def merged(tables: Snapshot, name: str) -> DataFrame:
     A month becomes one piece. Only the latest day's load stays apart: it is the likeliest to be
     withdrawn. Ranges end in `id`, so that a huge month or file is still written by many tasks.
     """
-    dated, found = materialize_and_measure(
-        _with_month_and_load_day(tables, name, tables.read(name)),
-        "dated-facts",
+    dated = _with_month_and_load_day(tables, name, tables.read(name))
+    days, found = materialize_and_measure(
+        dated.select("month", "load_day").distinct(),
+        "months-and-load-days",
         latest=F.max("load_day").cast("string"),
     )
     is_latest = F.col("load_day").cast("string") == F.lit(found["latest"])
     age = F.when(is_latest, "latest").when(~is_latest, "earlier").otherwise("unknown")
-    aged, group = dated.withColumn("age", age), ["month", "age"]
+    aged, group = days.withColumn("age", age), ["month", "age"]
     # At most three rows per calendar month, so it can always be broadcast.
     pieces = aged.groupBy(group).agg(_label(F.min("load_day"), F.max("load_day")).alias("piece"))
-    rows = aged.join(F.broadcast(pieces), group)
+    rows = dated.withColumn("age", age).join(F.broadcast(pieces), group)
     order = ["piece", "load_day", "file_id"]
     return rows.repartitionByRange(*order, "id").sortWithinPartitions(*order)
 
@@ -103,7 +100,9 @@ def registered(tables: Snapshot, file_names: DataFrame) -> tuple[DataFrame, ledg
 
 
 def _with_month_and_load_day(tables: Snapshot, name: str, facts: DataFrame) -> DataFrame:
-    days = ledger.one_per_name(tables.read(LEDGER)).selectExpr(
+    """Unfinished loads get no `load_day`. They then lie apart, and go without a large rewrite."""
+    latest = ledger.one_per_name(tables.read(LEDGER))
+    days = latest.where(F.col("status_processamento") == ledger.LOADED).selectExpr(
         "nome_arquivo AS file_name", "id AS file_id", "date(data_processamento) AS load_day"
     )
     dated = facts.join(counted_keys(days, "load-days"), ["file_name", "file_id"], "left")

@@ -25,8 +25,8 @@ from cardrecon.sources.deliveries import StatementSource
 from cardrecon.sources.tables import INPUTS_FOLDER, locate_table
 from cardrecon.storage.buckets import Buckets
 from cardrecon.storage.files import Folder
-from cardrecon.storage.scratch import broadcast_if_few, materialize, materialize_and_measure
-from cardrecon.storage.warehouse import Snapshot, Transaction
+from cardrecon.storage.scratch import materialize_and_measure
+from cardrecon.storage.warehouse import Snapshot, StoredTable, Transaction
 
 
 def create_tables(tables: Transaction) -> None:
@@ -124,12 +124,26 @@ def delete_files(
 
 
 def discard_leftovers(tables: Transaction) -> None:
-    """Remove the facts of loads that stopped before the ledger recorded them as successful."""
+    """Remove the facts of loads that stopped before the ledger recorded them as successful.
+
+    Pieces labelled with load days seldom hold any, and are searched again only if they do.
+    """
     loaded = ledger.loaded_files(tables.read(LEDGER))
+    has_no_days = ledger.LoadDays(None, None).covers
+
+    def file_ids(pieces: StoredTable, is_dated: bool) -> DataFrame:
+        return pieces.read(tables.spark).select("file_id", F.lit(is_dated).alias("is_dated"))
 
     def discard(name: str) -> None:
-        file_ids = tables.read(name).select("file_id").distinct()
-        tables.delete(name, materialize(file_ids.join(loaded, "file_id", "left_anti"), "leftovers"))
+        table = tables.tables[name]
+        undated = table.where(has_no_days)
+        dated = table.only(sorted(set(table.folders) - set(undated.folders)))
+        stored = file_ids(dated, True).union(file_ids(undated, False))
+        stored = stored.groupBy("file_id").agg(F.bool_or("is_dated").alias("is_dated"))
+        leftovers, found = materialize_and_measure(
+            stored.join(loaded, "file_id", "left_anti"), "leftovers", dated=F.count_if("is_dated")
+        )
+        tables.delete(name, leftovers.select("file_id"), None if found["dated"] else has_no_days)
 
     with_rows = [name for name in FACT_TABLES if tables.has_data(name)]
     side_by_side(tables.spark, [partial(discard, name) for name in with_rows])

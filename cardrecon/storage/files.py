@@ -98,3 +98,15 @@ class OwnFolder(Folder):
 
     def __exit__(self, *error: object) -> None:
         self.remove()
+
+
+class StagedFolder(Folder):
+    """A finished sub-folder of an `OwnFolder`, waiting to be moved into place."""
+
+    def __init__(self, spark: SparkSession, parent: OwnFolder, name: str):
+        super().__init__(spark, f"{parent.absolute_path()}/{name}")
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder to a path on the same file system that is not taken yet."""
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.absolute_path()} to {target.absolute_path()}")

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from cardrecon.session import side_by_side
 from cardrecon.storage.buckets import Buckets
-from cardrecon.storage.files import Folder, OwnFolder, write_parquet
+from cardrecon.storage.files import Folder, OwnFolder, StagedFolder, write_parquet
 from cardrecon.storage.scratch import broadcast_if_few, materialize_and_measure
 
 LabelTest = Callable[[str], bool]
@@ -209,11 +209,18 @@ class Transaction(Snapshot):
         if had_data:
             self.overwrite(name, buckets.align(rows))
 
-    def append(self, name: str, rows: DataFrame, label: Column | str | None = None) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame | StagedFolder, label: Column | str | None = None
+    ) -> DataFrame:
         """Add rows, matching columns by name, and return a scan of just these rows.
 
         `label` is a text for all of them, or a column of plain words by which they are partitioned.
+        A load from `Warehouse.staged` has its labels already, and is not written again.
         """
+        if isinstance(rows, StagedFolder):
+            folder = self._new_folder(name, self.version + 1)
+            rows.move_to(Folder(self.spark, folder))
+            return self._add(name, self._labelled_in(folder))
         return self._add(name, self._write(name, rows, label))
 
     def overwrite(self, name: str, rows: DataFrame, label: Column | None = None) -> DataFrame:
@@ -280,6 +287,9 @@ class Transaction(Snapshot):
             return {folder: label or UNLABELLED}
         labelled = rows.select(*schema.names, F.coalesce(label, F.lit(UNLABELLED)).alias("label"))
         write_parquet(labelled.to(schema.add("label", "string")), folder, "label")
+        return self._labelled_in(folder)
+
+    def _labelled_in(self, folder: str) -> dict[str, str]:
         partitions = Folder(self.spark, folder).subfolders()
         return {f"{folder}/{each}": each.removeprefix("label=") for each in partitions}
 
@@ -353,6 +363,31 @@ class Warehouse:
         if transaction.to_json() != unchanged:
             self._notes.publish(_note_name(transaction.version + 1), transaction.to_json())
 
+    @contextmanager
+    def staged(
+        self, name: str, rows: DataFrame, load: Column, label: Column, *order: str
+    ) -> Iterator[dict[str, StagedFolder]]:
+        """Write several loads of a table in one pass, for the block to `append` one by one.
+
+        `load` and `label` are columns of plain words, and the rows of each part file are in
+        `order`. No reader sees a load until it is appended; the others go when the block ends.
+        """
+        table = self.snapshot().tables[name]
+        if table.buckets:
+            raise ValueError(f"{name} lies in buckets, which have no labels")
+        schema = StructType.fromDDL(table.schema)
+        label = F.coalesce(label, F.lit(UNLABELLED))
+        rows = rows.select(*schema.names, load.alias("load"), label.alias("label"))
+        rows = rows.to(schema.add("load", "string").add("label", "string"))
+        rows = rows.sortWithinPartitions("load", "label", *order)
+        staging = OwnFolder(self.spark, f"{self.root}/{name}", "staged")
+        with staging as folder:
+            write_parquet(rows, f"{folder}/loads", "load", "label")
+            yield {
+                each.removeprefix("load="): StagedFolder(self.spark, staging, f"loads/{each}")
+                for each in Folder(self.spark, f"{folder}/loads").subfolders()
+            }
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The folders that the warehouse wrote and that none of its last versions reads.
 

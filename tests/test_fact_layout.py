@@ -10,7 +10,7 @@ from cardrecon.operators.ledger import LoadDays
 from cardrecon.plans import fact_layout, maintenance
 from cardrecon.schemas import LEDGER, REPORTS
 from cardrecon.sources.tables import read_table
-from cardrecon.storage.files import Folder
+from cardrecon.storage.files import Folder, write_parquet
 from cardrecon.storage.warehouse import Warehouse
 from tests import made_up
 from tests.comparing import values_of
@@ -179,3 +179,42 @@ def test_a_stopped_import_goes_on_and_stores_nothing_twice(spark, warehouse, his
     fact_layout.import_history(warehouse, REPORTS, facts)
     assert values_of(warehouse.read(REPORTS)) == values_of(facts)
     assert warehouse.snapshot().marks == {"refresh_due": True}
+
+
+def test_import_withdrawal_and_compaction_write_each_fact_only_twice(spark, warehouse, monkeypatch):
+    written = []
+
+    def counting(rows, folder, *partition_by):
+        write_parquet(rows, folder, *partition_by)
+        if "valor_bruto_venda" in rows.columns:
+            written.append(spark.read.schema("id string").parquet(folder).count())
+
+    for module in ("scratch", "warehouse"):
+        monkeypatch.setattr(f"cardrecon.storage.{module}.write_parquet", counting)
+    ledger = [made_up.ledger_row("done"), made_up.ledger_row("stopped", "PROCESSANDO")]
+    reports = [made_up.report(file_name=n, file_id=f"id-{n}") for n in ("done", "done", "stopped")]
+    with warehouse.transaction() as tables:
+        tables.append(LEDGER, made_up.frame(spark, LEDGER, ledger))
+    facts = made_up.frame(spark, REPORTS, reports).coalesce(1)
+    fact_layout.import_history(warehouse, REPORTS, facts)
+    with warehouse.transaction() as tables:
+        maintenance.discard_leftovers(tables)
+    compact(warehouse)
+    assert written == [3, 0, 2]
+
+
+def test_odd_facts_are_kept_and_leftovers_go_wherever_they_lie(spark, warehouse):
+    repeated = made_up.report(file_name="done", file_id="id-done")
+    undated = repeated | {"created_at": None, "data_transacao": None}
+    kept = [repeated, repeated, undated, made_up.report(file_name=None, file_id=None)]
+    leftovers = [made_up.report(file_name=n, file_id=f"id-{n}") for n in ("revoked", "unknown")]
+    ledger = made_up.frame(spark, LEDGER, [made_up.ledger_row(n) for n in ("done", "revoked")])
+    with warehouse.transaction() as tables:
+        tables.append(LEDGER, ledger)
+    for rows in ([], kept + leftovers):
+        fact_layout.import_history(warehouse, REPORTS, made_up.frame(spark, REPORTS, rows))
+    with warehouse.transaction() as tables:
+        tables.overwrite(LEDGER, ledger.where("nome_arquivo = 'done'"))
+        maintenance.discard_leftovers(tables)
+    compact(warehouse)
+    assert values_of(warehouse.read(REPORTS)) == values_of(made_up.frame(spark, REPORTS, kept))
